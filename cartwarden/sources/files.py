@@ -1,0 +1,49 @@
+"""The few file operations that DataFrames lack, on whichever Hadoop file system a path names."""
+
+import uuid
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def _resolve(spark: SparkSession, path: str):
+    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, located = _resolve(spark, path)
+    return file_system.exists(located)
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    file_system, located = _resolve(spark, path)
+    return file_system.isFile(located)
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    file_system, located = _resolve(spark, path)
+    file_system.mkdirs(located)
+
+
+def visible_names(spark: SparkSession, path: str) -> list[str]:
+    """The sorted entries of a folder, without those that Spark's readers skip."""
+    file_system, located = _resolve(spark, path)
+    if not file_system.exists(located):
+        return []
+    names = (status.getPath().getName() for status in file_system.listStatus(located))
+    return sorted(name for name in names if not name.startswith(("_", ".")))
+
+
+def write_whole(rows: DataFrame, parent: str, name: str, partition_by: Sequence[str] = ()) -> None:
+    """Write the new Parquet folder `parent/name` so that readers see all of it or nothing.
+
+    It is written under a hidden name and then renamed, which takes a file system with atomic renames.
+    """
+    spark = rows.sparkSession
+    pending = f"{parent}/_pending-{uuid.uuid4().hex}"
+    rows.write.partitionBy(*partition_by).parquet(pending)
+    file_system, source = _resolve(spark, pending)
+    _, target = _resolve(spark, f"{parent}/{name}")
+    if file_system.exists(target) or not file_system.rename(source, target):
+        raise OSError(f"could not commit {parent}/{name}; is another job writing this table?")
