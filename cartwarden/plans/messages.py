@@ -47,6 +47,7 @@ def inspect_messages(messages: DataFrame) -> DataFrame:
     bad_time.
     """
     value = F.col("value")
+    messages = messages.drop(*ORDER_COLUMNS, "amount_text", "reason")
     parsed = (
         messages.withColumn("_usual", holds(value.rlike(_USUAL_LAYOUT)))
         .select(
@@ -93,8 +94,9 @@ def _structure_fault(value: Column, sealed: Column) -> Column:
     """What is wrong with the syntax, the keys or the JSON types of a message, if anything."""
     fields = F.get(sealed, 0)
     is_one_object = fields.isNotNull() & (F.get(sealed, 1)["order_id"].try_cast("string") == _seal(value))
-    keys = F.json_object_keys(value)
-    lacks_key = F.size(F.array_except(F.lit(ORDER_COLUMNS), keys)) > 0
+    # A field is null if its key is absent, but also if the reader stumbled over its value.
+    keys = F.when(reduce(and_, (fields[name].isNotNull() for name in ORDER_COLUMNS)), F.lit(ORDER_COLUMNS))
+    absent_keys = F.array_except(F.lit(ORDER_COLUMNS), keys.otherwise(F.json_object_keys(value)))
     are_texts = reduce(
         and_,
         (
@@ -104,8 +106,8 @@ def _structure_fault(value: Column, sealed: Column) -> Column:
         ),
     )
     return (
-        F.when(~holds(is_one_object) | keys.isNull(), "bad_json")
-        .when(lacks_key, "missing_key")
+        F.when(~holds(is_one_object) | absent_keys.isNull(), "bad_json")
+        .when(F.size(absent_keys) > 0, "missing_key")
         .when(~holds(are_texts), "bad_text")
         .when(~F.schema_of_variant(fields["quantity"]).eqNullSafe("BIGINT"), "bad_quantity")
     )

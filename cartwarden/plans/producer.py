@@ -5,15 +5,18 @@ from pyspark.sql import functions as F
 
 from cartwarden.functions.rules import DEFAULT_POLICY, Policy
 from cartwarden.functions.text import non_empty
+from cartwarden.operators.joins import without_stored_keys
 from cartwarden.operators.ordered import with_row_number
 from cartwarden.plans.master_keys import VIOLATIONS, with_violations
 from cartwarden.plans.messages import order_json
-from cartwarden.schemas import ORDER_COLUMNS, PRODUCTS, USERS
-from cartwarden.session import save
+from cartwarden.schemas import CHECKOUT_DDL, ORDER_COLUMNS, PRODUCTS, USERS
+from cartwarden.sources import files
 from cartwarden.sources.shop import TableSource
+from cartwarden.sources.tables import AppendTable
 from cartwarden.sources.topics import Topic
 
 _REQUIRED = ("order_id", "quantity", "base_price", "created_date")
+_JOURNAL_DDL = f"{CHECKOUT_DDL}, amount bigint, prescreen string, withheld_reason string, value string"
 
 
 class NoMasterDataError(RuntimeError):
@@ -55,15 +58,29 @@ def withheld(journal: DataFrame) -> DataFrame:
 
 
 def publish_checkouts(
-    checkouts: DataFrame, masters: TableSource, topic: Topic, journal_path: str, policy: Policy = DEFAULT_POLICY
+    checkouts: DataFrame, masters: TableSource, topic: Topic, root: str, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
-    """Publish the sound checkouts, and return the journal that records what became of each checkout."""
+    """Publish the sound checkouts, and return the journal under `root` that tells what became of each.
+
+    A checkout that is in the journal is not handled again, and a run that stopped between journal and topic
+    is completed by the next, so the job can be rerun on a growing table.
+    """
+    spark = checkouts.sparkSession
     for spec in (USERS, PRODUCTS):
         if masters.read(spec).isEmpty():
             raise NoMasterDataError(f"there are no {spec.name}; ingest them before publishing orders")
-    journal = save(screen_checkouts(checkouts, masters, policy), journal_path)
-    topic.publish(sent(journal).select(F.col("checkout_seq").alias("arrival_seq"), "order_id", "value"))
-    return journal
+
+    journal = AppendTable(spark, f"{root}/journal", _JOURNAL_DDL)
+    unhandled = without_stored_keys(checkouts, journal.read(), "checkout_seq")
+    journal.append(screen_checkouts(unhandled, masters, policy))
+
+    receipts = f"{root}/published"
+    pending = set(journal.commits()) - set(files.visible_names(spark, receipts))
+    for commit in sorted(pending):
+        messages = sent(journal.read(commit)).select(F.col("checkout_seq").alias("arrival_seq"), "order_id", "value")
+        topic.publish(messages, commit)
+        files.make_folder(spark, f"{receipts}/{commit}")
+    return journal.read()
 
 
 def replay_messages(orders: DataFrame) -> DataFrame:

@@ -94,7 +94,7 @@ def price_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the sound checkouts to a topic and return the record of what was sent."""
     shop, root = ShopData(spark, data_dir), work_folder(spark, "producer")
-    journal = producer.publish_checkouts(shop.checkouts(), shop, FolderTopic(spark, f"{root}/topic"), f"{root}/journal")
+    journal = producer.publish_checkouts(shop.checkouts(), shop, FolderTopic(spark, f"{root}/topic"), root)
     return producer.sent(journal).select("checkout_seq", "order_id", "amount", "prescreen", "value")
 
 

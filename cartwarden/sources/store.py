@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwarden.functions.text import holds
-from cartwarden.schemas import TableSpec, to_ddl
-from cartwarden.sources.tables import AppendTable
+from cartwarden.schemas import TABLES, TableSpec, to_ddl
+from cartwarden.sources.tables import AppendTable, MissingTableError
 
 _FIRST_COMMIT = "created"
 
@@ -24,6 +24,15 @@ class Store:
         self.spark = spark
         self.root = root
 
+    @classmethod
+    def open(cls, spark: SparkSession, root: str) -> "Store":
+        """A store that has been set up. A mistyped location would otherwise pass for an empty store."""
+        store = cls(spark, root)
+        for spec in TABLES:
+            if not store.table(spec).commits():
+                raise MissingTableError(f"the store at {root} has no table {spec.name}")
+        return store
+
     def table(self, spec: TableSpec) -> AppendTable:
         """The table with its lineage columns."""
         return AppendTable(self.spark, f"{self.root}/{spec.name}", to_ddl(spec.fields + spec.lineage))

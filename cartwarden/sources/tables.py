@@ -6,6 +6,7 @@ names its commits after its input can thus be repeated after a crash without dou
 
 import uuid
 from collections.abc import Sequence
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,8 +17,13 @@ from cartwarden.operators.joins import without_stored_keys
 from cartwarden.sources import files
 
 
+class MissingTableError(LookupError):
+    """A table that a job depends on has never been written."""
+
+
 def new_commit_name() -> str:
-    return f"run-{uuid.uuid4().hex}"
+    """A unique name that sorts after those made earlier."""
+    return f"run-{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
 
 
 def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -82,6 +88,9 @@ class UpsertTable:
     def commits(self) -> list[str]:
         return [folder.partition("-")[2] for folder in self._folders()]
 
+    def has(self, commit: str) -> bool:
+        return commit in self.commits()
+
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those whose key occurs in `matching`. Null keys match each other."""
         folders = self._folders()

@@ -18,8 +18,8 @@ _PARTITION_BITS = 16
 
 
 class Topic(Protocol):
-    def publish(self, messages: DataFrame) -> None:
-        """Send rows of (arrival_seq, order_id, value)."""
+    def publish(self, messages: DataFrame, commit: str | None = None) -> None:
+        """Send rows of (arrival_seq, order_id, value). A retry uses the same `commit` name."""
 
     def stream(self) -> DataFrame:
         """All messages, from the earliest on."""
@@ -40,11 +40,11 @@ class FolderTopic:
         self.spark = spark
         self.messages = AppendTable(spark, path, f"{MESSAGE_DDL}, order_id string")
 
-    def publish(self, messages: DataFrame) -> None:
+    def publish(self, messages: DataFrame, commit: str | None = None) -> None:
         """Messages are stamped with the current time unless they bring their `received_at` along."""
         defaults = {"received_at": utc_reading(F.current_timestamp()), "order_id": F.lit(None).cast("string")}
         missing = (default.alias(name) for name, default in defaults.items() if name not in messages.columns)
-        self.messages.append(messages.select("*", *missing))
+        self.messages.append(messages.select("*", *missing), commit)
 
     def stream(self) -> DataFrame:
         if not files.exists(self.spark, self.messages.path):
@@ -64,7 +64,8 @@ class KafkaTopic:
         self.name = name
         self.options = {"kafka.bootstrap.servers": servers, **(options or {})}
 
-    def publish(self, messages: DataFrame) -> None:
+    def publish(self, messages: DataFrame, commit: str | None = None) -> None:
+        """At least once: Kafka can't tell a retry, which the consumer then sees as resends."""
         to_kafka_records(messages).write.format("kafka").options(**self.options, topic=self.name).save()
 
     def stream(self) -> DataFrame:

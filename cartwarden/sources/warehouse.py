@@ -5,17 +5,13 @@ from pyspark.sql import functions as F
 
 from cartwarden.schemas import Field, TableSpec, to_ddl
 from cartwarden.sources import files
-from cartwarden.sources.tables import AppendTable
+from cartwarden.sources.tables import AppendTable, MissingTableError
 
 LOAD_DAY = "load_day"
 
 _NOTICE_DDL = "table_name string, first_day date, last_day date, failed_at timestamp, error string"
 
 
-class MissingTableError(LookupError):
-    """A table that a job depends on has never been loaded."""
-
-
 class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark

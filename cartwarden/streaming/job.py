@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from cartwarden.functions.rules import DEFAULT_POLICY, Policy
+from cartwarden.sources.tables import UpsertTable
 
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -59,10 +60,21 @@ class StreamJob(ABC):
 
 
 class AggregatingJob(StreamJob):
-    """A job whose stream is an aggregation: each micro-batch holds the groups that changed."""
+    """A job whose stream is an aggregation. The groups that a micro-batch changes replace those in `table`."""
 
     output_mode = "update"
 
+    def __init__(self, spark: SparkSession, root: str, table: UpsertTable, policy: Policy = DEFAULT_POLICY):
+        super().__init__(spark, root, policy)
+        self.table = table
+
+    def write(self, batch: DataFrame, commit: str) -> None:
+        if self.table.has(commit):
+            # Spark saves the state as it computes the batch, so even a repeated one has to be computed.
+            batch.write.format("noop").mode("append").save()
+        else:
+            self.table.upsert(batch, commit)
+
     def start(self, *streams: DataFrame, every: str | None = None, progress: str | None = None) -> StreamingQuery:
         """State is never evicted, so it is kept on disk in RocksDB unless the session names another store."""
         if self.spark.conf.get(_STATE_STORE_SETTING, None):

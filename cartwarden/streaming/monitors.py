@@ -12,6 +12,15 @@ from cartwarden.plans.messages import score
 from cartwarden.sources.tables import UpsertTable
 from cartwarden.streaming.job import AggregatingJob
 
+_HOUR_DDL = "hour_start timestamp_ntz, country string, deliveries bigint, alerts bigint, alert_amount bigint"
+_BURST_DDL = (
+    "user_id string, window_start timestamp_ntz, checkout_count bigint, quantity_total bigint, voucher_checkouts bigint"
+)
+_SLOT_DDL = (
+    "user_id string, slot_start timestamp_ntz, first_at timestamp_ntz, last_at timestamp_ntz, "
+    "checkout_count bigint, quantity_total bigint, foreign_checkouts bigint"
+)
+
 
 def _time_window(length: timedelta, step: timedelta | None = None) -> Column:
     return F.window("created_date", *(f"{int(span.total_seconds())} seconds" for span in (length, step or length)))
@@ -25,13 +34,7 @@ class HourlyMonitor(AggregatingJob):
     """Deliveries and fraud alerts per order hour and country. Resends count."""
 
     def __init__(self, spark: SparkSession, root: str, policy: Policy = DEFAULT_POLICY):
-        super().__init__(spark, root, policy)
-        self.hours = UpsertTable(
-            spark,
-            f"{root}/hours",
-            "hour_start timestamp_ntz, country string, deliveries bigint, alerts bigint, alert_amount bigint",
-            ["hour_start", "country"],
-        )
+        super().__init__(spark, root, UpsertTable(spark, f"{root}/hours", _HOUR_DDL, ["hour_start", "country"]), policy)
 
     def transform(self, messages: DataFrame) -> DataFrame:
         return (
@@ -45,9 +48,6 @@ class HourlyMonitor(AggregatingJob):
             .withColumn("hour_start", F.col("window.start"))
         )
 
-    def write(self, batch: DataFrame, commit: str) -> None:
-        self.hours.upsert(batch, commit)
-
 
 class BurstMonitor(AggregatingJob):
     """Sliding windows in which one user submitted at least `min_checkouts` checkouts."""
@@ -60,17 +60,10 @@ class BurstMonitor(AggregatingJob):
         step: timedelta = timedelta(minutes=5),
         min_checkouts: int = 4,
     ):
-        super().__init__(spark, root)
+        super().__init__(spark, root, UpsertTable(spark, f"{root}/bursts", _BURST_DDL, ["user_id", "window_start"]))
         self.length = length
         self.step = step
         self.min_checkouts = min_checkouts
-        self.bursts = UpsertTable(
-            spark,
-            f"{root}/bursts",
-            "user_id string, window_start timestamp_ntz, checkout_count bigint, quantity_total bigint, "
-            "voucher_checkouts bigint",
-            ["user_id", "window_start"],
-        )
 
     def transform(self, checkouts: DataFrame) -> DataFrame:
         # Counts only grow, so a window that has passed the filter never has to be taken back.
@@ -86,9 +79,6 @@ class BurstMonitor(AggregatingJob):
             .withColumn("window_start", F.col("window.start"))
         )
 
-    def write(self, batch: DataFrame, commit: str) -> None:
-        self.bursts.upsert(batch, commit)
-
 
 class SessionTracker(AggregatingJob):
     """Shopping sessions: runs of a user's checkouts, each at most `gap` after the one before.
@@ -101,15 +91,8 @@ class SessionTracker(AggregatingJob):
     def __init__(
         self, spark: SparkSession, root: str, gap: timedelta = timedelta(minutes=30), policy: Policy = DEFAULT_POLICY
     ):
-        super().__init__(spark, root, policy)
+        super().__init__(spark, root, UpsertTable(spark, f"{root}/slots", _SLOT_DDL, ["user_id", "slot_start"]), policy)
         self.gap = gap
-        self.slots = UpsertTable(
-            spark,
-            f"{root}/slots",
-            "user_id string, slot_start timestamp_ntz, first_at timestamp_ntz, last_at timestamp_ntz, "
-            "checkout_count bigint, quantity_total bigint, foreign_checkouts bigint",
-            ["user_id", "slot_start"],
-        )
 
     def transform(self, checkouts: DataFrame) -> DataFrame:
         return (
@@ -125,15 +108,12 @@ class SessionTracker(AggregatingJob):
             .withColumn("slot_start", F.col("window.start"))
         )
 
-    def write(self, batch: DataFrame, commit: str) -> None:
-        self.slots.upsert(batch, commit)
-
     def sessions(self) -> DataFrame:
         """The sessions as they stand now. A late checkout may have joined two earlier ones."""
         by_time = Window.partitionBy("user_id").orderBy("slot_start")
         continues = holds(F.col("first_at") <= F.lag("last_at").over(by_time) + self.gap)
         return (
-            self.slots.read()
+            self.table.read()
             .withColumn("opens_session", ~continues)
             .withColumn("session", F.count_if("opens_session").over(by_time))
             .groupBy("user_id", "session")

@@ -45,3 +45,8 @@ def awkward_shop(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_shop(tmp_path_factory) -> str:
     return write_shop(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(params=["sample_shop", "awkward_shop", "empty_shop"])
+def any_shop(request) -> str:
+    return request.getfixturevalue(request.param)

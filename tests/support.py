@@ -98,6 +98,16 @@ def connect(shop: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def fetch(shop: str, sql: str) -> list[tuple]:
+    with connect(shop) as connection:
+        return connection.sql(sql).fetchall()
+
+
+def data_files(folder: Path) -> set[Path]:
+    """Spark names every file anew, so an equal set means that nothing was written."""
+    return set(folder.rglob("*.parquet"))
+
+
 def assert_matches_sql(result: DataFrame, name: str, shop: str) -> None:
     """The result has the columns, types and rows of the query's SQL definition."""
     with connect(shop) as connection:
