@@ -96,14 +96,14 @@ def stream_hourly_fraud(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliveries and alerts per order hour and country."""
     job = HourlyMonitor(spark, work_folder(spark, "hourly"))
     job.drain(ShopData(spark, data_dir).messages(stream=True))
-    return job.hours.read()
+    return job.table.read()
 
 
 def stream_order_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten-minute windows in which a user submitted four or more checkouts."""
     job = BurstMonitor(spark, work_folder(spark, "bursts"))
     job.drain(ShopData(spark, data_dir).checkouts(stream=True))
-    return job.bursts.read()
+    return job.table.read()
 
 
 def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
