@@ -110,7 +110,7 @@ def build_models(spark: SparkSession, args: Namespace) -> None:
 
 def check(spark: SparkSession, args: Namespace) -> None:
     """Test the stored orders, write those that fail, and exit with an error if there are any."""
-    results = run_checks(Store.open(spark, args.store), f"{args.output}/failed_checks")
+    results = run_checks(Store.open(spark, args.store), args.output)
     results.show(truncate=False)
     if not results.where("NOT passed").isEmpty():
         raise SystemExit("some checks failed")

@@ -1,6 +1,7 @@
 """Training, applying and judging the fraud score."""
 
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,8 @@ from cartwarden.learning.features import with_history_features, with_order_featu
 from cartwarden.learning.scorecard import HISTORY_SIGNALS, ORDER_SIGNALS, Scorecard
 from cartwarden.operators.ordered import with_running_total
 from cartwarden.reports.reviews import labelled
-from cartwarden.session import materialize, save
+from cartwarden.sources.tables import replace_table
+from cartwarden.sources.workspace import Scratch, materialize
 
 
 def train_live_model(orders: DataFrame, users: DataFrame, products: DataFrame, reviews: DataFrame) -> Scorecard:
@@ -19,6 +21,13 @@ def train_live_model(orders: DataFrame, users: DataFrame, products: DataFrame, r
     return Scorecard.fit(with_order_features(labelled(orders, reviews), users, products), ORDER_SIGNALS)
 
 
+class ScoringRun(NamedTuple):
+    weights: DataFrame
+    scores: DataFrame
+    # The model beside the rules, on those scored orders that have a label.
+    quality: DataFrame
+
+
 def score_later_orders(
     orders: DataFrame,
     users: DataFrame,
@@ -27,34 +36,29 @@ def score_later_orders(
     first_scored_day: date,
     root: str,
     policy: Policy = DEFAULT_POLICY,
-) -> tuple[DataFrame, DataFrame]:
-    """Learn from the labelled orders before a day and score all orders from that day on.
-
-    Writes `model`, `scores` and `quality` under `root`, and returns the last two. The quality compares the
-    model with the rules on those scored orders that have a label.
-    """
+) -> ScoringRun:
+    """Learn from the labelled orders before a day, score all from that day on, and save it all under `root`."""
     spark = orders.sparkSession
-    history = materialize(with_history_features(orders.drop("status"), policy), "order-history")
     is_later = F.col("created_date") >= midnight(first_scored_day)
+    with Scratch(spark) as scratch:
+        history = scratch.keep(with_history_features(orders.drop("status"), policy))
+        examples = with_order_features(labelled(history.where(~is_later), reviews), users, products, policy)
+        weights = Scorecard.fit(examples, ORDER_SIGNALS + HISTORY_SIGNALS).save(spark, root)
 
-    examples = with_order_features(labelled(history.where(~is_later), reviews), users, products, policy)
-    Scorecard.fit(examples, ORDER_SIGNALS + HISTORY_SIGNALS).save(spark, f"{root}/model")
-
-    score = Scorecard.load(spark, f"{root}/model").score()
-    later = with_order_features(history.where(is_later), users, products, policy)
-    scores = save(later.select("order_id", score.alias("fraud_score"), policy.any_rule().alias("flagged")), f"{root}/scores")
+        verdicts = Scorecard.load(spark, root).score().alias("fraud_score"), policy.any_rule().alias("flagged")
+        later = with_order_features(history.where(is_later), users, products, policy)
+        scores = replace_table(later.select("order_id", *verdicts), root, "scores")
 
     by_scorer = F.create_map(F.lit("model"), "fraud_score", F.lit("rules"), F.col("flagged").cast("double"))
     judged = labelled(scores, reviews).select("confirmed", F.explode(by_scorer).alias("scorer", "score"))
-    return scores.drop("flagged"), save(ranking_quality(judged), f"{root}/quality")
+    return ScoringRun(weights, scores.drop("flagged"), replace_table(ranking_quality(judged), root, "quality"))
 
 
 def ranking_quality(judged: DataFrame) -> DataFrame:
     """Per `scorer`, the exact area under the ROC curve of `score` against `confirmed`, ties counting half."""
-    levels = judged.groupBy("scorer", "score").agg(
-        F.count_if("confirmed").alias("frauds"), F.count_if(~F.col("confirmed")).alias("legit")
-    )
-    ranked = with_running_total(materialize(levels, "score-levels"), ["scorer"], ["score"], F.col("legit"), "legit_so_far")
+    labels = F.count_if("confirmed").alias("frauds"), F.count_if(~F.col("confirmed")).alias("legit")
+    levels = materialize(judged.groupBy("scorer", "score").agg(*labels), "score-levels")
+    ranked = with_running_total(levels, ["scorer"], ["score"], F.col("legit"), "legit_so_far")
     pairs_won = F.sum(F.col("frauds") * (F.col("legit_so_far") - F.col("legit") / 2))
     return ranked.groupBy("scorer").agg(
         F.sum("frauds").alias("fraud_orders"),

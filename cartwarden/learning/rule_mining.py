@@ -1,16 +1,17 @@
 """Proposals for new rules, learned from the reviewed orders that the present rules let through.
 
-The method is sequential covering: a rule grows by the condition with the highest FOIL gain (Quinlan, 1990),
-the orders that it covers are set aside, and the next rule is learned from the rest. Each choice is one pass
-that counts labels per feature and value. Values are cut to their leading digit first, which makes the limits
-easy to read and keeps the counts to a few hundred rows per feature for any amount of data.
+The method is sequential covering: a rule grows by the condition with the highest FOIL gain (Quinlan, 1990)
+and is pruned, the orders that it covers are set aside, and the next rule is learned from the rest. Each choice
+is one pass that counts labels per feature and value. Values are cut to their leading digit first, which makes
+the limits easy to read and keeps the counts below two hundred rows per feature for any amount of data.
 """
 
 import math
 from collections import defaultdict
+from collections.abc import Iterator
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from cartwarden.functions.numbers import total
@@ -18,20 +19,28 @@ from cartwarden.functions.rules import DEFAULT_POLICY, Policy
 from cartwarden.functions.text import holds
 from cartwarden.learning.features import HISTORY_FEATURES, ORDER_FEATURES, with_history_features, with_order_features
 from cartwarden.reports.reviews import labelled
-from cartwarden.session import materialize
+from cartwarden.sources.workspace import materialize
 
 FEATURES = ORDER_FEATURES + HISTORY_FEATURES
 
 _MAX_LIMIT = 1e18
-# A condition must lift the share of fraud by this many standard errors, or it is taken for chance.
+# How many more frauds than chance would give a condition must find, as a number and in standard errors.
+_MIN_EXCESS_FRAUDS = 2
 _MIN_STANDARD_ERRORS = 3
 
 
 class Condition(NamedTuple):
-    sql: str
+    """A test on one feature, and how many of the orders at hand pass it."""
+
+    test: str
+    limit: int | None
     frauds: int
     orders: int
 
+    @property
+    def sql(self) -> str:
+        return self.test if self.limit is None else f"{self.test} {self.limit}"
+
 
 def suggest_rules(
     orders: DataFrame,
@@ -40,14 +49,15 @@ def suggest_rules(
     reviews: DataFrame,
     max_rules: int = 5,
     max_conditions: int = 3,
-    min_frauds: int = 3,
+    break_even_precision: float = 0.3,
     held_out_percent: int = 30,
     policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
     """A ranked list of rules, each a SQL condition on the features, and what each adds to those above it.
 
-    Some of the orders are held out from learning. The `held_out_` columns are measured on them, and the lift
-    compares a rule's precision there with the share of fraud among all that the present rules let through.
+    Blocking orders pays if more than `break_even_precision` of them are fraud. Some of the orders are held
+    out from learning. The `held_out_` columns are measured on them, and the lift compares a rule's precision
+    there with the share of fraud among all that the present rules let through.
     """
     passed = labelled(with_history_features(orders.drop("status"), policy), reviews).where(~policy.any_rule())
     held_out = F.pmod(F.xxhash64("order_id"), F.lit(100)) < held_out_percent
@@ -56,20 +66,22 @@ def suggest_rules(
 
     rules: list[str] = []
     uncovered = examples.where(~F.col("held_out"))
-    while len(rules) < max_rules and (rule := _grow_rule(uncovered, max_conditions, min_frauds)):
+    while len(rules) < max_rules and (rule := _learn_rule(uncovered, max_conditions, break_even_precision)):
         rules.append(rule)
         uncovered = uncovered.where(~holds(F.expr(rule)))
     return _evaluate(examples, rules)
 
 
-def _grow_rule(examples: DataFrame, max_conditions: int, min_frauds: int) -> str:
-    """The next rule, or empty text if no condition stands out."""
-    conditions: list[str] = []
-    while len(conditions) < max_conditions and (best := _best_condition(examples, min_frauds)):
-        conditions.append(best.sql)
+def _learn_rule(examples: DataFrame, max_conditions: int, break_even_precision: float) -> str:
+    """Grow a rule and cut it back to the length at which it pays best. Empty text if it never pays."""
+    grown: list[Condition] = []
+    while len(grown) < max_conditions and (best := _best_condition(examples)):
+        grown.append(best)
         examples = examples.where(best.sql)
-    # A tighter limit on a feature makes the earlier one of the same direction needless.
-    return " AND ".join({condition.rstrip("0123456789"): condition for condition in conditions}.values())
+    payoffs = [0.0, *(condition.frauds - break_even_precision * condition.orders for condition in grown)]
+    # A later, tighter limit replaces an earlier one of the same test.
+    kept = {condition.test: condition.sql for condition in grown[: payoffs.index(max(payoffs))]}
+    return " AND ".join(kept.values())
 
 
 def _leading_digit(value: Column) -> Column:
@@ -79,7 +91,7 @@ def _leading_digit(value: Column) -> Column:
     return F.when(value >= 1, rounded).when(value < 1, 0)
 
 
-def _best_condition(examples: DataFrame, min_frauds: int) -> Condition | None:
+def _best_condition(examples: DataFrame) -> Condition | None:
     as_numbers = examples.selectExpr("confirmed", *(f"double({name}) AS {name}" for name in FEATURES))
     counts = (
         as_numbers.unpivot("confirmed", list(FEATURES), "feature", "value")
@@ -97,7 +109,7 @@ def _best_condition(examples: DataFrame, min_frauds: int) -> Condition | None:
     def stands_out(condition: Condition) -> bool:
         excess = condition.frauds - base_rate * condition.orders
         standard_error = math.sqrt(condition.orders * base_rate * (1 - base_rate) * (1 - condition.orders / orders))
-        return condition.frauds >= min_frauds and condition.orders < orders and excess > _MIN_STANDARD_ERRORS * standard_error
+        return excess >= _MIN_EXCESS_FRAUDS and excess > _MIN_STANDARD_ERRORS * standard_error
 
     def gain(condition: Condition) -> float:
         return condition.frauds * math.log(condition.frauds / condition.orders / base_rate)
@@ -107,23 +119,25 @@ def _best_condition(examples: DataFrame, min_frauds: int) -> Condition | None:
     return max(filter(stands_out, candidates), key=gain, default=None)
 
 
-def _conditions(feature: str, is_flag: bool, histogram: list) -> list[Condition]:
+def _conditions(feature: str, is_flag: bool, histogram: list[Row]) -> Iterator[Condition]:
     """Both sides of every limit that the feature's values suggest. A missing value is on neither side."""
-    known = [row for row in histogram if row.value is not None]
-    conditions = []
-    for limit in [1] if is_flag else sorted(row.value for row in known if row.value > 0):
-        sides = {
-            feature if is_flag else f"{feature} >= {limit}": [row for row in known if row.value >= limit],
-            f"NOT {feature}" if is_flag else f"{feature} < {limit}": [row for row in known if row.value < limit],
-        }
-        for sql, rows in sides.items():
-            conditions.append(Condition(sql, sum(row.frauds for row in rows), sum(row.orders for row in rows)))
-    return conditions
+
+    def counted(test: str, limit: int | None, rows: list[Row]) -> Condition:
+        return Condition(test, limit, sum(row.frauds for row in rows), sum(row.orders for row in rows))
+
+    known = sorted((row for row in histogram if row.value is not None), key=lambda row: row.value)
+    for index, row in enumerate(known):
+        if is_flag:
+            yield counted(feature if row.value else f"NOT {feature}", None, [row])
+        elif row.value > 0:
+            yield counted(f"{feature} >=", row.value, known[index:])
+            yield counted(f"{feature} <", row.value, known[:index])
 
 
 def _evaluate(examples: DataFrame, rules: list[str]) -> DataFrame:
     """Credit each order to the first rule that covers it."""
-    first_rule = F.coalesce(*(F.when(F.expr(rule), rank) for rank, rule in enumerate(rules, 1)), F.lit(None).cast("int"))
+    covering = (F.when(F.expr(rule), rank) for rank, rule in enumerate(rules, 1))
+    first_rule = F.coalesce(*covering, F.lit(None).cast("int"))
     confirmed, held_out = F.col("confirmed"), F.col("held_out")
     base_rate = examples.where(held_out).agg(F.avg(confirmed.cast("int"))).scalar()
     return (

@@ -10,7 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwarden.functions.numbers import total
-from cartwarden.session import materialize, save
+from cartwarden.learning.layout import stable_layout
+from cartwarden.sources.tables import replace_table
+from cartwarden.sources.workspace import Scratch
 
 _NIGHT = "order_hour < 4"
 
@@ -41,6 +43,7 @@ HISTORY_SIGNALS = (
     "orders_5min >= 1 AND orders_24h < 30",
 )
 
+_TABLE = "scorecard"
 _ALWAYS = "true"
 # Sums over partitions differ in their last bits from run to run. Rounded weights don't.
 _WEIGHT_DECIMALS = 4
@@ -57,27 +60,28 @@ class Scorecard:
         """Learn from features with a `confirmed` label. `penalty` draws rarely seen signals toward zero."""
         # Examples with equal signals are fitted as one weighted row, so the iterations hardly grow with data.
         pattern = F.array(*(F.expr(f"IF({signal}, 1Y, 0Y)") for signal in signals)).alias("signals")
-        patterns = materialize(examples.groupBy(pattern, "confirmed").count(), "signal-patterns")
-        frauds, examples_seen = patterns.agg(total("count", where=F.col("confirmed")), total("count")).first()
-        if frauds in (0, examples_seen):
-            return cls({_ALWAYS: math.log((frauds + 1) / (examples_seen - frauds + 1))})
-
-        training = patterns.select(
-            array_to_vector(F.col("signals")).alias("features"), F.col("confirmed").cast("double").alias("label"), "count"
-        )
-        regression = LogisticRegression(weightCol="count", regParam=penalty / examples_seen, standardization=False)
-        model = regression.fit(training)
+        with Scratch(examples.sparkSession) as scratch:
+            patterns = scratch.keep(examples.groupBy(pattern, "confirmed").count())
+            sizes = patterns.agg(F.count("*"), total("count"), total("count", where=F.col("confirmed")))
+            pattern_count, seen, frauds = sizes.first()
+            if frauds in (0, seen):
+                return cls({_ALWAYS: math.log((frauds + 1) / (seen - frauds + 1))})
+            training = stable_layout(patterns, ["signals", "confirmed"], pattern_count).withColumns(
+                {"features": array_to_vector(F.col("signals")), "label": F.col("confirmed").cast("double")}
+            )
+            model = LogisticRegression(weightCol="count", regParam=penalty / seen, standardization=False).fit(training)
         weights = zip((_ALWAYS, *signals), (model.intercept, *model.coefficients))
         return cls({signal: round(float(weight), _WEIGHT_DECIMALS) for signal, weight in weights})
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "Scorecard":
-        return cls(dict(spark.read.schema("signal string, weight double").parquet(path).collect()))
+    def load(cls, spark: SparkSession, root: str) -> "Scorecard":
+        return cls(dict(spark.read.schema("signal string, weight double").parquet(f"{root}/{_TABLE}").collect()))
 
-    def save(self, spark: SparkSession, path: str) -> DataFrame:
+    def save(self, spark: SparkSession, root: str) -> DataFrame:
         """Write and return the table of (signal, weight)."""
-        entries = (F.lit(part) for entry in self.weights.items() for part in entry)
-        return save(spark.range(1, numPartitions=1).select(F.explode(F.create_map(*entries)).alias("signal", "weight")), path)
+        weights = F.create_map(*(F.lit(part) for entry in self.weights.items() for part in entry))
+        rows = spark.range(1, numPartitions=1).select(F.explode(weights).alias("signal", "weight"))
+        return replace_table(rows, root, _TABLE)
 
     def score(self) -> Column:
         """The probability of fraud. A signal on a missing feature doesn't hold, so it is never null."""

@@ -7,14 +7,13 @@ from pyspark.sql import functions as F
 
 from cartwarden.functions.rules import DEFAULT_POLICY, Policy
 from cartwarden.functions.text import non_empty
-from cartwarden.session import materialize
+from cartwarden.learning.layout import stable_layout
+from cartwarden.sources.workspace import materialize
 
 SHARES = ("foreign_share", "night_share", "bulk_share", "voucher_share")
 
 Centre = tuple[float, ...]
 
-_PROFILES_PER_TASK = 500_000
-
 
 def buyer_shares(orders: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     habits = (policy.is_foreign(), policy.is_night(), policy.is_bulk(), non_empty("voucher_code"))
@@ -39,9 +38,7 @@ def _k_means(profiles: DataFrame, segments: int, seed: int) -> list[Centre]:
     profile_count = profiles.count()
     if profile_count <= segments:
         return sorted(tuple(row) for row in profiles.select(*SHARES).collect())
-    # The seeding draws by position, so the rows get a layout that depends on nothing but their values.
-    laid_out = profiles.repartition(1 + profile_count // _PROFILES_PER_TASK, *SHARES).sortWithinPartitions(*SHARES)
-    points = laid_out.select(array_to_vector(F.array(*SHARES)).alias("features"), "buyers")
+    points = stable_layout(profiles, SHARES, profile_count).withColumn("features", array_to_vector(F.array(*SHARES)))
     model = KMeans(k=segments, seed=seed, weightCol="buyers", tol=1e-3).fit(points)
     return sorted(tuple(round(float(share), 9) for share in centre) for centre in model.clusterCenters())
 
@@ -49,23 +46,23 @@ def _k_means(profiles: DataFrame, segments: int, seed: int) -> list[Centre]:
 def _fill_up(profiles: DataFrame, centres: list[Centre], segments: int) -> list[Centre]:
     """Replace centres that no buyer is nearest to by the profiles that are served worst."""
     while centres:
-        used = {row.segment for row in profiles.select(_nearest(centres)["segment"].alias("segment")).distinct().collect()}
+        assigned = profiles.withColumn("nearest", _nearest(centres)).select("nearest.*", *SHARES)
+        used = sorted(row.segment for row in assigned.select("segment").distinct().collect())
         if len(used) == segments:
             break
-        centres = [centres[segment] for segment in sorted(used)]
-        worst = profiles.select(_nearest(centres)["distance"].alias("distance"), *SHARES)
-        distance, *shares = worst.orderBy(F.desc("distance"), *SHARES).first()
-        if distance == 0:
+        centres = [centres[segment] for segment in used]
+        worst = assigned.orderBy(F.desc("distance"), *SHARES).first()
+        if worst.distance == 0:
             break
-        centres = sorted([*centres, tuple(shares)])
+        centres = sorted([*centres, tuple(worst[name] for name in SHARES)])
     return centres
 
 
 def _nearest(centres: list[Centre]) -> Column:
     """A struct of the squared `distance` to the nearest centre and that centre's number, `segment`."""
 
-    def distance(centre: Centre) -> Column:
-        return F.expr(" + ".join(f"pow({name} - {share!r}D, 2)" for name, share in zip(SHARES, centre)))
+    def option(segment: int, centre: Centre) -> Column:
+        distance = " + ".join(f"pow({name} - {share!r}D, 2)" for name, share in zip(SHARES, centre))
+        return F.struct(F.expr(distance).alias("distance"), F.lit(segment).alias("segment"))
 
-    options = (F.struct(distance(centre).alias("distance"), F.lit(i).alias("segment")) for i, centre in enumerate(centres))
-    return F.array_min(F.array(*options))
+    return F.array_min(F.array(*(option(segment, centre) for segment, centre in enumerate(centres))))

@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwarden.functions.text import holds
-from cartwarden.session import save
+from cartwarden.sources.tables import replace_table
 
+_TABLE = "bloom_blocks"
 _WORDS = [f"word_{index}" for index in range(8)]
 _BLOCK_BITS = 64 * len(_WORDS)
 _BLOCK_DDL = ", ".join(f"{name} bigint" for name in ("block_count", "block", *_WORDS))
@@ -29,23 +30,23 @@ def _bit(key: str, word: int) -> Column:
 
 
 class BloomTable:
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, root: str):
         """Open a saved filter."""
-        self.blocks = spark.read.schema(_BLOCK_DDL).parquet(path)
+        self.blocks = spark.read.schema(_BLOCK_DDL).parquet(f"{root}/{_TABLE}")
         any_block = self.blocks.select("block_count").first()
         self.block_count = any_block.block_count if any_block else 1
 
     @classmethod
-    def build(cls, rows: DataFrame, key: str, path: str, bits_per_key: int = 14) -> "BloomTable":
+    def build(cls, rows: DataFrame, key: str, root: str, bits_per_key: int = 14) -> "BloomTable":
         """Save a filter of the rows' keys. At 14 bits per key about 0.2% of other keys get through."""
         block_count = max(1, math.ceil(rows.count() * bits_per_key / _BLOCK_BITS))
         one = F.lit(1).cast("bigint")
         words = [F.bit_or(F.call_function("shiftleft", one, _bit(key, i))).alias(name) for i, name in enumerate(_WORDS)]
         blocks = rows.where(F.col(key).isNotNull()).groupBy(_block(key, block_count).alias("block")).agg(*words)
-        save(blocks.withColumn("block_count", F.lit(block_count).cast("bigint")), path)
-        return cls(rows.sparkSession, path)
+        replace_table(blocks.withColumn("block_count", F.lit(block_count).cast("bigint")), root, _TABLE)
+        return cls(rows.sparkSession, root)
 
-    def test(self, rows: DataFrame, key: str, answer: str) -> DataFrame:
+    def probe(self, rows: DataFrame, key: str, answer: str) -> DataFrame:
         """Add `answer`: false if the key is null or certainly not in the filter, true if it may be."""
         probed = rows.withColumn("block", _block(key, self.block_count)).join(self.blocks, "block", "left")
         all_set = reduce(and_, (F.getbit(name, _bit(key, i)) == 1 for i, name in enumerate(_WORDS)))

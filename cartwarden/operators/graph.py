@@ -12,18 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartwarden.session import materialize
-
-
-def _both_ways(edges: DataFrame) -> DataFrame:
-    back = F.struct(F.col("b").alias("a"), F.col("a").alias("b"))
-    return edges.select(F.inline(F.array(F.struct("a", "b"), back)))
-
-
-def _relabel(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
-    """Replace the nodes in a column by their leaders, where they have one."""
-    lookup = leaders.select(F.col("node").alias(column), F.col("leader").alias("_leader"))
-    return rows.join(lookup, column, "left").withColumn(column, F.coalesce("_leader", column)).drop("_leader")
+from cartwarden.sources.workspace import Scratch, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -32,51 +21,65 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Randomised contraction (Bögeholz, Brand and Todor, 2020): each node merges into whichever of itself and
     its neighbours draws the lowest hash. Whatever its shape, the graph shrinks by a constant factor per step.
     """
-    edges = materialize(edges.select("a", "b").where(F.col("a") != F.col("b")), "edges")
-    merges = []
-    while not merges or not edges.isEmpty():
-        leaders = _elect_leaders(edges, seed=len(merges))
-        merged = _relabel(_relabel(edges, "a", leaders), "b", leaders).where(F.col("a") != F.col("b"))
-        edges = materialize(merged.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "edges")
-        merges.append(leaders)
-    # Composed from the smallest table up, so that the largest is joined only once.
-    final = reduce(lambda later, earlier: _relabel(earlier, "leader", later), reversed(merges))
-    return materialize(final.select("node", F.col("leader").alias("component")), "components")
-
-
-def _elect_leaders(edges: DataFrame, seed: int) -> DataFrame:
+    is_proper = F.col("a") != F.col("b")
+    lower_first = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
+    with Scratch(edges.sparkSession) as scratch:
+        edges = scratch.keep(edges.select("a", "b").where(is_proper))
+        merges = []
+        while not merges or not edges.isEmpty():
+            leaders = _elect_leaders(edges, len(merges), scratch)
+            merged = _relabel(_relabel(edges, "a", leaders), "b", leaders)
+            edges = scratch.keep(merged.where(is_proper).select(*lower_first).distinct())
+            merges.append(leaders)
+        # Composed from the smallest table up, so that the largest is joined only once.
+        final = reduce(lambda later, earlier: _relabel(earlier, "leader", later), reversed(merges))
+        return materialize(final.select("node", F.col("leader").alias("component")), "components")
+
+
+def _both_ways(edges: DataFrame) -> DataFrame:
+    back = F.struct(F.col("b").alias("a"), F.col("a").alias("b"))
+    return edges.select(F.inline(F.array(F.struct("a", "b"), back)))
+
+
+def _elect_leaders(edges: DataFrame, seed: int, scratch: Scratch) -> DataFrame:
     def draw(column: str) -> Column:
         return F.xxhash64(F.lit(seed), column)
 
     lowest = _both_ways(edges).groupBy(F.col("a").alias("node")).agg(F.min_by("b", draw("b")).alias("neighbour"))
     leader = F.when(draw("neighbour") < draw("node"), F.col("neighbour")).otherwise(F.col("node"))
-    pointers = materialize(lowest.select("node", leader.alias("leader")), "pointers")
+    pointers = scratch.keep(lowest.select("node", leader.alias("leader")))
     # A leader may itself follow another; going on for two more steps lets chains shrink much faster.
-    return materialize(_relabel(_relabel(pointers, "leader", pointers), "leader", pointers), "leaders")
+    return scratch.keep(_relabel(_relabel(pointers, "leader", pointers), "leader", pointers))
+
+
+def _relabel(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
+    """Replace the nodes in a column by their leaders, where they have one."""
+    lookup = leaders.select(F.col("node").alias(column), F.col("leader").alias("_leader"))
+    return rows.join(lookup, column, "left").withColumn(column, F.coalesce("_leader", column)).drop("_leader")
 
 
 def nearest_sources(
-    edges: DataFrame, sources: DataFrame, patience: int = 24, max_local_edges: int = 1_000_000
+    edges: DataFrame, sources: DataFrame, patience: int = 32, max_local_edges: int = 500_000
 ) -> DataFrame:
     """(node, hops, source) for each of the `sources` (node) and all that they reach. Ties go to the lowest.
 
     The search advances one hop per job. Long chains would make that slow, so after every `patience` hops the
     unreached rest is taken apart, and each piece of at most `max_local_edges` is finished within a task.
+    Larger pieces go on hop by hop.
     """
-    arcs = materialize(_both_ways(edges), "arcs")
-    frontier = materialize(sources.distinct().select("node", F.lit(0).alias("hops"), F.col("node").alias("source")), "hop")
-    behind = frontier.limit(0)
-    found, recent = [frontier], [frontier]
-    while not frontier.isEmpty():
-        if len(recent) > patience:
-            finished, arcs = _finish_small_pieces(arcs, _union(recent), frontier, max_local_edges)
-            found, recent = [materialize(_union([*found, finished]), "reached")], [frontier]
-        # A neighbour of the frontier that was reached before lies in the frontier or one hop behind it.
-        ahead = _one_hop(arcs, frontier).join(frontier.unionByName(behind), "node", "left_anti")
-        behind, frontier = frontier, materialize(ahead, "hop")
-        found.append(frontier)
-        recent.append(frontier)
-    return _union(found)
+    starts = sources.distinct().select("node", F.lit(0).alias("hops"), F.col("node").alias("source"))
+    with Scratch(edges.sparkSession) as scratch:
+        arcs, frontier = scratch.keep(_both_ways(edges)), scratch.keep(starts)
+        found, recent = [frontier], [frontier]
+        while not frontier.isEmpty():
+            if len(recent) > patience:
+                finished, arcs = _finish_small_pieces(arcs, _union(recent), frontier, max_local_edges, scratch)
+                found, recent = [scratch.keep(_union([*found, finished]))], [frontier]
+            # A neighbour of the frontier that was reached before lies in the frontier or one hop behind it.
+            frontier = scratch.keep(_one_hop(arcs, frontier).join(_union(recent[-2:]), "node", "left_anti"))
+            found.append(frontier)
+            recent.append(frontier)
+        return materialize(_union(found), "distances")
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:
@@ -89,20 +92,20 @@ def _one_hop(arcs: DataFrame, frontier: DataFrame) -> DataFrame:
 
 
 def _finish_small_pieces(
-    arcs: DataFrame, reached: DataFrame, frontier: DataFrame, max_local_edges: int
+    arcs: DataFrame, reached: DataFrame, frontier: DataFrame, max_local_edges: int, scratch: Scratch
 ) -> tuple[DataFrame, DataFrame]:
     """The results for the small pieces of the unreached graph, and the arcs that the large ones still need."""
-    onward = materialize(arcs.join(reached.select(F.col("node").alias("b")), "b", "left_anti"), "arcs")
-    inner = onward.join(frontier.select(F.col("node").alias("a")), "a", "left_anti")
+    onward = scratch.keep(arcs.join(reached.select(F.col("node").alias("b")), "b", "left_anti"))
+    inner = scratch.keep(onward.join(frontier.select(F.col("node").alias("a")), "a", "left_anti"))
     pieces = connected_components(inner.where(F.col("a") < F.col("b")))
     placed = inner.join(pieces.withColumnRenamed("node", "a"), "a")
     sizes = placed.groupBy("component").count()
-    small = materialize(sizes.where(F.col("count") <= 2 * max_local_edges).select("component"), "small-pieces")
+    small = scratch.keep(sizes.where(F.col("count") <= 2 * max_local_edges).select("component"))
 
     entries = _one_hop(onward, frontier).join(pieces, "node")
     tasks = placed.unionByName(entries, allowMissingColumns=True).join(small, "component", "left_semi")
     done = pieces.join(small, "component", "left_semi").select(F.col("node").alias("b"))
-    return _search_pieces(tasks), materialize(onward.join(done, "b", "left_anti"), "arcs")
+    return _search_pieces(scratch.keep(tasks)), scratch.keep(onward.join(done, "b", "left_anti"))
 
 
 def _search_pieces(tasks: DataFrame) -> DataFrame:

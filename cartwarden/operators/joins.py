@@ -1,13 +1,23 @@
-"""Join shapes for skewed or lopsided inputs. None forces a broadcast: Spark decides that by size."""
+"""Join shapes for skewed or lopsided inputs."""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartwarden.session import cached
+
+MAX_BROADCAST_KEYS_SETTING = "spark.cartwarden.maxBroadcastKeys"
+# Keys are numbers or at most 50 characters, so this many take up some tens of megabytes.
+DEFAULT_MAX_BROADCAST_KEYS = 500_000
+
 
 def fence(rows: DataFrame) -> DataFrame:
-    """The same rows behind a one-row generator, which the optimizer does not look through.
+    """The same rows behind a one-row generator, which the planner does not look through.
 
-    Later filters then reuse costly columns instead of computing them again.
+    Later filters then reuse costly columns instead of computing them again, and later steps shuffle by their
+    own keys instead of staying in the rows' present partitions.
     """
     return rows.select(F.inline(F.array(F.struct(*rows.columns))))
 
@@ -22,11 +32,19 @@ def join_summary(rows: DataFrame, summary: DataFrame, on: str | list[str], how:
     return rows.join(fence(summary), on, how)
 
 
-def without_stored_keys(offered: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """The offered rows whose key is not in a table that may be far larger than the offer.
+@contextmanager
+def unseen_rows(offered: DataFrame, stored: DataFrame, key: str) -> Iterator[DataFrame]:
+    """For the length of a block, the offered rows whose key is not stored. Both sides have a key only once.
 
-    A plain anti-join can't broadcast its left side, so it would shuffle every stored key. Narrowing the
-    stored keys to the offered ones first needs only a scan of one column while the offer is small.
+    An anti-join can't broadcast its left side, so it shuffles every stored key however little is offered. A
+    small offer is therefore sent to the stored keys instead, which takes only a scan of that one column.
     """
-    taken = stored.select(key).join(offered.select(key), key, "left_semi")
-    return join_summary(offered, taken, key, "left_anti")
+    stored_keys = stored.select(key)
+    if stored_keys.isEmpty():
+        yield offered
+        return
+    limit = int(offered.sparkSession.conf.get(MAX_BROADCAST_KEYS_SETTING, str(DEFAULT_MAX_BROADCAST_KEYS)))
+    with cached(offered) as offered_keys:
+        if offered_keys <= limit:
+            stored_keys = F.broadcast(stored_keys.join(F.broadcast(offered.select(key)), key, "left_semi"))
+        yield offered.join(stored_keys, key, "left_anti")

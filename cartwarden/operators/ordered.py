@@ -15,12 +15,16 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartwarden.operators.firsts import top_per_key
+
 ROWS_PER_SLICE_SETTING = "spark.cartwarden.rowsPerSlice"
-DEFAULT_ROWS_PER_SLICE = 100_000
+DEFAULT_ROWS_PER_SLICE = 20_000
 
 # Bounds everything that this module broadcasts. With more data, slices grow and their number does not.
 _SEARCH_DEPTH = 14
 MAX_CUTS = 2**_SEARCH_DEPTH - 1
+# The cuts are picked from this many separate lots, so that no task sees all the candidates.
+_LOTS = 127
 
 
 class Lookback(NamedTuple):
@@ -94,10 +98,9 @@ def with_lookbacks(
         *(F.when(~F.col("_is_cut"), F.col(column)).alias(name) for name, (column, _) in sums.items()),
     )
     lags = F.array(*(F.lit(lag).cast("bigint") for lag in sorted({lag for _, lag in lagged})))
-    stand_ins = (
-        _locate(sliced.where("_is_cut").withColumn("_lag", F.explode(lags)), f".`{time}` <= `{time}` + _lag")
-        .groupBy(*keys, "_slice", "_is_cut", time)
-        .agg(*(F.sum(F.when(F.col("_lag") == lag, F.col(column))).alias(name) for name, (column, lag) in sums.items()))
+    copies = _locate(sliced.where("_is_cut").withColumn("_lag", F.explode(lags)), f"{{cut}}.{time} <= {time} + _lag")
+    stand_ins = copies.groupBy(*keys, "_slice", "_is_cut", time).agg(
+        *(F.sum(F.when(F.col("_lag") == lag, F.col(column))).alias(name) for name, (column, lag) in sums.items())
     )
     both = own.unionByName(stand_ins, allowMissingColumns=True)
 
@@ -147,20 +150,20 @@ def _sliced(rows: DataFrame, keys: Sequence[str], position: Sequence[str]) -> Da
     rows_per_slice = int(rows.sparkSession.conf.get(ROWS_PER_SLICE_SETTING, str(DEFAULT_ROWS_PER_SLICE)))
     placed = rows.withColumns({"_group": _group(keys, position[0]), "_position": F.struct(*position)})
     draw = F.xxhash64(*keys, *position)
+    candidates = placed.where(F.pmod(draw, F.lit(rows_per_slice)) == 0).select(
+        F.pmod(F.hash(draw), F.lit(_LOTS)).alias("_lot"), draw.alias("_draw"), "_group", "_position"
+    )
     cuts = (
-        placed.where(F.pmod(draw, F.lit(rows_per_slice)) == 0)
-        .select(draw.alias("_draw"), "_group", "_position")
-        .orderBy("_draw", "_group", "_position")
-        .limit(MAX_CUTS)
+        top_per_key(candidates, ["_lot"], ["_draw", "_group", "_position"], MAX_CUTS // _LOTS)
         .groupBy("_group")
         .agg(F.sort_array(F.collect_list("_position")).alias("_cuts"))
     )
     joined = placed.join(F.broadcast(cuts), "_group", "left").withColumn("_is_cut", F.col("_cuts").isNotNull())
-    return _locate(joined, " < _position")
+    return _locate(joined, "{cut} < _position")
 
 
 def _locate(rows: DataFrame, cut_is_behind: str) -> DataFrame:
-    """Set `_slice` to the number of cuts behind the row; `cut_is_behind` is the SQL that follows a cut.
+    """Set `_slice` to the number of cuts behind the row; the SQL condition names a cut `{cut}`.
 
     The binary search is unrolled because generated code reads the cuts in place, whereas a higher-order
     function would copy them for every row. It ends in a one-row generator, or the optimizer would trace
@@ -169,7 +172,7 @@ def _locate(rows: DataFrame, cut_is_behind: str) -> DataFrame:
     steps = ["0 AS _behind_0"]
     for depth in range(_SEARCH_DEPTH):
         found, stride = f"_behind_{depth}", 2 ** (_SEARCH_DEPTH - depth - 1)
-        probe = f"get(_cuts, {found} + {stride - 1}){cut_is_behind}"
+        probe = cut_is_behind.format(cut=f"get(_cuts, {found} + {stride - 1})")
         steps.append(f"IF({probe}, {found} + {stride}, {found}) AS _behind_{depth + 1}")
     kept = [name for name in rows.columns if name != "_slice"]
     return rows.selectExpr("*", *steps).select(*kept, F.explode(F.array(f"_behind_{_SEARCH_DEPTH}")).alias("_slice"))

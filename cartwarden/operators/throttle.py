@@ -10,24 +10,31 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwarden.operators.firsts import MAX_PER_GROUP, top_per_key
-from cartwarden.operators.joins import join_summary
-from cartwarden.session import materialize
+from cartwarden.operators.joins import fence
+from cartwarden.sources.workspace import Scratch
 
 _NEVER = 2**63 - 1
 
 
 def passing_events(
-    events: DataFrame, open_from: DataFrame, period: int, per_period: int = MAX_PER_GROUP, periods: int = 400
+    events: DataFrame,
+    open_from: DataFrame,
+    period: int,
+    scratch: Scratch,
+    per_period: int = MAX_PER_GROUP,
+    periods: int = 400,
 ) -> DataFrame:
     """The events (key, seq, at) that pass. They should be cheap to read, and no column may be null.
 
     `open_from` has a row (key, open_at) for each key, with the time from which its next event may pass.
     One walk holds at most `per_period` events from each of `periods` periods; neither affects the result.
     """
-    passed = events.select("key", "seq", "at").limit(0)
+    events = events.select("key", "seq", "at")
+    passed = events.limit(0)
     while True:
-        pending = join_summary(events, open_from, "key").where(F.col("at") >= F.col("open_at"))
-        walks = materialize(_sweep(pending, period, per_period, periods), "throttle")
+        # Without the fence, the sweep would thin out a key's events only after the join had gathered them.
+        pending = fence(events.join(open_from, "key").where(F.col("at") >= F.col("open_at")))
+        walks = scratch.keep(_sweep(pending, period, per_period, periods))
         passed = passed.unionByName(walks.select("key", F.inline("passed")))
         stopped_short = walks.where(F.col("open_at") == _NEVER)
         if stopped_short.isEmpty():

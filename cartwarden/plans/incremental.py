@@ -57,9 +57,9 @@ class RepairableFact:
     partition, however the orders are spread over the days.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.path = path
+        self.path = f"{root}/repairable_fact_orders"
 
     def build(self, orders: DataFrame, products: DataFrame) -> None:
         fact = _look_up(stage(orders, ORDERS), products).withColumn("late_product", ~F.col("product_known"))

@@ -16,10 +16,11 @@ from cartwarden.functions.times import parse_reading
 from cartwarden.operators.firsts import first_per_key
 from cartwarden.operators.joins import join_summary
 from cartwarden.schemas import Field, TableSpec
-from cartwarden.session import materialize, side_by_side
+from cartwarden.session import side_by_side
 from cartwarden.sources.shop import TableSource
 from cartwarden.sources.store import Store
 from cartwarden.sources.tables import AppendTable
+from cartwarden.sources.workspace import Scratch, materialize
 
 
 class IngestCounts(NamedTuple):
@@ -86,16 +87,17 @@ def quarantine(store: Store, spec: TableSpec) -> AppendTable:
 
 def ingest_feed(store: Store, spec: TableSpec, feed: DataFrame) -> IngestCounts:
     """Quarantine the rejected batches and insert the rest in one commit. A rerun adds nothing to either."""
-    judged = materialize(judge_batches(feed, spec), f"{spec.name}-feed")
-    rejected = judged.where(F.col("reason").isNotNull())
-    _, inserted_rows, (offered_rows, rejected_rows) = side_by_side(
-        store.spark,
-        [
-            lambda: quarantine(store, spec).insert_new(rejected, "feed_seq", "loaded_at"),
-            lambda: store.insert(spec, sound_rows(judged, spec), "feed_seq").count(),
-            lambda: judged.agg(F.count("*"), F.count("reason")).first(),
-        ],
-    )
+    with Scratch(store.spark) as scratch:
+        judged = scratch.keep(judge_batches(feed, spec))
+        rejected = judged.where(F.col("reason").isNotNull())
+        _, inserted_rows, (offered_rows, rejected_rows) = side_by_side(
+            store.spark,
+            [
+                lambda: quarantine(store, spec).insert_new(rejected, "feed_seq", "loaded_at"),
+                lambda: store.insert(spec, sound_rows(judged, spec), "feed_seq").count(),
+                lambda: judged.agg(F.count("*"), F.count("reason")).first(),
+            ],
+        )
     return IngestCounts(spec.name, offered_rows, rejected_rows, inserted_rows)
 
 

@@ -17,9 +17,9 @@ from cartwarden.functions.numbers import total, truncate_decimal
 from cartwarden.functions.times import label_utc, parse_instant, within_days
 from cartwarden.plans.store_setup import masters_then_orders
 from cartwarden.schemas import TABLES, TableSpec
-from cartwarden.session import materialize
 from cartwarden.sources.shop import TableSource
 from cartwarden.sources.warehouse import LOAD_DAY, Warehouse
+from cartwarden.sources.workspace import materialize
 
 # Columns that are made times and whole numbers whatever type they come in.
 TIME_COLUMNS = ("created_date", "valid_until", "registered_date")

@@ -11,8 +11,9 @@ from cartwarden.functions.rules import is_fraud
 from cartwarden.functions.times import label_utc
 from cartwarden.plans import marts
 from cartwarden.schemas import ORDERS, PRODUCTS, USERS, TableSpec
-from cartwarden.session import save, side_by_side
+from cartwarden.session import side_by_side
 from cartwarden.sources.shop import TableSource
+from cartwarden.sources.tables import replace_table
 
 # The sources of the models and the columns staged from each, besides the time. Vouchers are not modelled.
 STAGED_COLUMNS = {
@@ -108,7 +109,7 @@ class ModelBuild:
         return self.built
 
     def _table(self, name: str, rows: DataFrame) -> DataFrame:
-        self.built[name] = save(rows, f"{self.root}/{name}")
+        self.built[name] = replace_table(rows, self.root, name)
         return self.built[name]
 
 

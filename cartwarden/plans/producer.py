@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cartwarden.functions.rules import DEFAULT_POLICY, Policy
 from cartwarden.functions.text import non_empty
-from cartwarden.operators.joins import without_stored_keys
+from cartwarden.operators.joins import unseen_rows
 from cartwarden.operators.ordered import with_row_number
 from cartwarden.plans.master_keys import VIOLATIONS, with_violations
 from cartwarden.plans.messages import order_json
@@ -71,8 +71,8 @@ def publish_checkouts(
             raise NoMasterDataError(f"there are no {spec.name}; ingest them before publishing orders")
 
     journal = AppendTable(spark, f"{root}/journal", _JOURNAL_DDL)
-    unhandled = without_stored_keys(checkouts, journal.read(), "checkout_seq")
-    journal.append(screen_checkouts(unhandled, masters, policy))
+    with unseen_rows(checkouts, journal.read(), "checkout_seq") as unhandled:
+        journal.append(screen_checkouts(unhandled, masters, policy))
 
     receipts = f"{root}/published"
     pending = set(journal.commits()) - set(files.visible_names(spark, receipts))

@@ -7,8 +7,8 @@ from cartwarden.functions.rules import is_fraud, is_genuine
 from cartwarden.functions.text import holds
 from cartwarden.plans.master_keys import with_violations
 from cartwarden.schemas import ORDERS
-from cartwarden.session import save
 from cartwarden.sources.shop import TableSource
+from cartwarden.sources.tables import replace_table
 
 
 def _failure_conditions() -> dict[str, Column]:
@@ -30,10 +30,10 @@ def failed_checks(source: TableSource) -> DataFrame:
     return outcomes.where(F.col("check_name").isNotNull())
 
 
-def run_checks(source: TableSource, failures_path: str) -> DataFrame:
-    """Write the failing order ids, and return one row per check, also if nothing fails it."""
+def run_checks(source: TableSource, root: str) -> DataFrame:
+    """Write the failing order ids to `failed_checks`, and return one row per check, also if nothing fails it."""
     names = list(_failure_conditions())
-    failures = save(failed_checks(source), failures_path)
+    failures = replace_table(failed_checks(source), root, "failed_checks")
     counts = failures.agg(*(F.count_if(F.col("check_name") == name).alias(name) for name in names))
     return counts.unpivot([], names, "check_name", "failed_rows").select(
         "check_name",

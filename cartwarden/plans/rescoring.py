@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwarden.functions.rules import DEFAULT_POLICY, Policy
-from cartwarden.session import save, side_by_side
+from cartwarden.session import side_by_side
+from cartwarden.sources.tables import replace_table
 
 
 def verdict_changes(orders: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -23,8 +24,8 @@ def rescore(orders: DataFrame, root: str, policy: Policy = DEFAULT_POLICY) -> tu
     corrected, changes = side_by_side(
         orders.sparkSession,
         [
-            lambda: save(orders.withColumn("status", policy.status()), f"{root}/rescored_orders"),
-            lambda: save(verdict_changes(orders, policy), f"{root}/verdict_changes"),
+            lambda: replace_table(orders.withColumn("status", policy.status()), root, "rescored_orders"),
+            lambda: replace_table(verdict_changes(orders, policy), root, "verdict_changes"),
         ],
     )
     return corrected, changes

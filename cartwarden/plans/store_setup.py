@@ -28,9 +28,7 @@ def set_up_store(store: Store, source: TableSource | None = None) -> None:
     def set_up(spec: TableSpec) -> None:
         store.create(spec)
         if source is not None:
-            # A source has no arrival order, so a repeated key is settled by the rows' contents.
-            rows = source.read(spec).withColumn("tiebreak", F.xxhash64(*spec.columns))
-            store.insert(spec, rows, "tiebreak", _MOVE_IN_COMMIT)
+            store.insert(spec, source.read(spec), order=None, commit=_MOVE_IN_COMMIT)
 
     masters_then_orders(store.spark, set_up)
 

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from cartwarden.operators.bloom import BloomTable
 from cartwarden.plans import marts
 from cartwarden.reports import accounts, behaviour, dashboard, deliveries, networks, reviews, rule_tuning, sketches
-from cartwarden.session import save, work_folder
 from cartwarden.sources.shop import ShopData
+from cartwarden.sources.tables import replace_table
+from cartwarden.sources.workspace import work_folder
 
 
 def fraud_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,7 +169,7 @@ def voucher_risk_spread(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_fraud_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save daily sketches of buyers and fraud users, and estimate daily and weekly counts from them."""
     daily = sketches.daily_user_sketches(ShopData(spark, data_dir).orders())
-    return sketches.distinct_users(save(daily, work_folder(spark, "user-sketches")))
+    return sketches.distinct_users(replace_table(daily, work_folder(spark, "sketches"), "daily_users"))
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -186,4 +187,4 @@ def known_order_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save a Bloom filter of the stored order ids, and tell from it which checkouts are certainly new."""
     shop = ShopData(spark, data_dir)
     stored_ids = BloomTable.build(shop.orders(), "order_id", work_folder(spark, "stored-ids"))
-    return stored_ids.test(shop.checkouts().select("checkout_seq", "order_id"), "order_id", "maybe_stored")
+    return stored_ids.probe(shop.checkouts().select("checkout_seq", "order_id"), "order_id", "maybe_stored")

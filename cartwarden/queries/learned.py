@@ -9,21 +9,21 @@ from cartwarden.learning.classifier import score_later_orders
 from cartwarden.learning.forecast import forecast_cases
 from cartwarden.learning.rule_mining import suggest_rules
 from cartwarden.learning.segments import segment_buyers, segment_summary
-from cartwarden.session import save, work_folder
 from cartwarden.sources.shop import ShopData
+from cartwarden.sources.tables import replace_table
+from cartwarden.sources.workspace import work_folder
 
 
 def fraud_classifier(spark: SparkSession, data_dir: str, day: date = date(2025, 2, 12)) -> DataFrame:
     """Learn a fraud score from the reviewed orders before a day, and score all orders from that day on."""
     shop, root = ShopData(spark, data_dir), work_folder(spark, "classifier")
-    scores, _ = score_later_orders(shop.orders(), shop.users(), shop.products(), shop.reviews(), day, root)
-    return scores
+    return score_later_orders(shop.orders(), shop.users(), shop.products(), shop.reviews(), day, root).scores
 
 
 def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every buyer's habits and behaviour segment. The segments' sizes and means are written as well."""
     segmented = segment_buyers(ShopData(spark, data_dir).orders())
-    save(segment_summary(segmented), work_folder(spark, "segments"))
+    replace_table(segment_summary(segmented), work_folder(spark, "segmentation"), "segments")
     return segmented
 
 

@@ -12,10 +12,12 @@ from cartwarden.plans.loading import conform
 from cartwarden.plans.rescoring import rescore
 from cartwarden.plans.store_setup import restore_store, set_up_store, setup_report
 from cartwarden.schemas import MASTERS, ORDER_COLUMNS, PRODUCTS, USERS, VOUCHERS, TableSpec
-from cartwarden.session import save, save_split, side_by_side, work_folder
+from cartwarden.session import side_by_side
 from cartwarden.sources.shop import ShopData
 from cartwarden.sources.store import Store
+from cartwarden.sources.tables import replace_split_table, replace_table
 from cartwarden.sources.topics import FolderTopic
+from cartwarden.sources.workspace import work_folder
 
 log = logging.getLogger(__name__)
 
@@ -61,7 +63,7 @@ def conform_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     shop, root = ShopData(spark, data_dir), work_folder(spark, "conformed")
 
     def conformed(spec: TableSpec) -> DataFrame:
-        return save(conform(shop.feed(spec)), f"{root}/{spec.name}").select(
+        return replace_table(conform(shop.feed(spec)), root, spec.name).select(
             F.lit(spec.name).alias("feed"),
             "feed_seq",
             F.col(spec.key).alias("record_key"),
@@ -79,9 +81,9 @@ def reference_keys(spark: SparkSession, data_dir: str, day: date = date(2025, 3,
 
 def reference_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the checkouts by whether their user, product and voucher are usable; return those that fail."""
-    shop = ShopData(spark, data_dir)
+    shop, root = ShopData(spark, data_dir), work_folder(spark, "key-check")
     checked = master_keys.with_violations(shop.checkouts(), shop)
-    violations, _ = save_split(checked, "violation", master_keys.any_violation(), work_folder(spark, "checkouts"))
+    violations, _ = replace_split_table(checked, root, "checkouts", "violation", master_keys.any_violation())
     return violations.select("checkout_seq", "order_id", *master_keys.VIOLATIONS)
 
 
@@ -114,8 +116,8 @@ def decode_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the messages into valid and quarantined ones, and return the latter with their reasons."""
     inspected = messages.inspect_messages(ShopData(spark, data_dir).messages())
-    rows = inspected.select("arrival_seq", "received_at", "value", "reason")
-    rejects, _ = save_split(rows, "quarantined", F.col("reason").isNotNull(), work_folder(spark, "messages"))
+    rows, root = inspected.select("arrival_seq", "received_at", "value", "reason"), work_folder(spark, "quarantine")
+    rejects, _ = replace_split_table(rows, root, "messages", "quarantined", F.col("reason").isNotNull())
     return rejects.drop("received_at")
 
 

@@ -9,10 +9,11 @@ from cartwarden.learning.classifier import train_live_model
 from cartwarden.plans.ingest import ingest_feed
 from cartwarden.plans.store_setup import restore_store
 from cartwarden.schemas import MASTERS, ORDERS
-from cartwarden.session import side_by_side, work_folder
+from cartwarden.session import side_by_side
 from cartwarden.sources.shop import ShopData
 from cartwarden.sources.store import Store
 from cartwarden.sources.topics import FolderTopic
+from cartwarden.sources.workspace import work_folder
 from cartwarden.streaming.consumer import AlertOutbox, DecisionLog, OrderConsumer
 from cartwarden.streaming.first_arrivals import FactFeed, OrderDeduplicator, RepeatOffenders, SavingsTicker
 from cartwarden.streaming.lookups import MasterKeyWatch, ReviewMatcher
@@ -133,7 +134,7 @@ def stream_review_match(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_model_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid message with the rules' verdict and the score of a model learned from the history."""
     shop, root = ShopData(spark, data_dir), work_folder(spark, "live-scores")
-    train_live_model(shop.orders(), shop.users(), shop.products(), shop.reviews()).save(spark, f"{root}/model")
-    job = ModelScorer(spark, root, f"{root}/model", masters=shop)
+    train_live_model(shop.orders(), shop.users(), shop.products(), shop.reviews()).save(spark, root)
+    job = ModelScorer(spark, root, model_root=root, masters=shop)
     job.drain(shop.messages(stream=True))
     return job.scores.read()

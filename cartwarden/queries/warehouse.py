@@ -14,9 +14,9 @@ from cartwarden.plans.messages import new_orders, score
 from cartwarden.plans.models import ModelBuild, build_report
 from cartwarden.plans.quality import run_checks
 from cartwarden.schemas import ORDERS, PRODUCTS, USERS
-from cartwarden.session import materialize, work_folder
 from cartwarden.sources.shop import ShopData
 from cartwarden.sources.warehouse import LOAD_DAY, Warehouse
+from cartwarden.sources.workspace import materialize, work_folder
 
 log = logging.getLogger(__name__)
 

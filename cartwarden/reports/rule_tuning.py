@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from cartwarden.functions.numbers import total
 from cartwarden.functions.rules import DEFAULT_POLICY, Policy
-from cartwarden.functions.text import holds, non_empty
+from cartwarden.functions.text import non_empty
 from cartwarden.plans.producer import with_prices
 from cartwarden.reports.reviews import labelled
-from cartwarden.session import materialize
+from cartwarden.sources.workspace import materialize
 
 
 def with_rule_flags(orders: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:

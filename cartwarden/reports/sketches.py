@@ -10,6 +10,7 @@ from cartwarden.functions.text import non_empty
 from cartwarden.reports.dashboard import with_order_day
 
 _HITTER_KINDS = {"user": "user_id", "product": "product_id", "voucher": "voucher_code"}
+_MERGE_TASKS = 512
 
 
 def daily_user_sketches(orders: DataFrame, lg_buckets: int = 14) -> DataFrame:
@@ -47,7 +48,7 @@ def distinct_users(sketches: DataFrame) -> DataFrame:
 
 
 def amount_quantiles(
-    orders: DataFrame, products: DataFrame, accuracy: int = 5000, policy: Policy = DEFAULT_POLICY
+    orders: DataFrame, products: DataFrame, accuracy: int = 2000, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
     """Amount percentiles per category, by night and by day, within 1/accuracy of the true rank."""
     shares = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -75,14 +76,18 @@ def heavy_hitters(orders: DataFrame, sure_share: float = 0.002, never_share: flo
     tracked = math.ceil(5 / margin)
     # No more values can reach the lower share. Null and empty ones are counted too, and dropped afterwards.
     reported = min(tracked, math.ceil(1 / never_share))
-    tops = [
-        F.call_function("approx_top_k", F.col(column), F.lit(reported), F.lit(tracked)).alias(kind)
-        for kind, column in _HITTER_KINDS.items()
-    ]
+    sketches = (f"approx_top_k_accumulate({column}, {tracked}) AS `{kind}`" for kind, column in _HITTER_KINDS.items())
     return (
         orders.where(is_fraud())
-        .agg(F.count("*").alias("all_cases"), *tops)
-        .unpivot("all_cases", list(_HITTER_KINDS), "kind", "top")
+        # Merging in two levels keeps the sketches of all tasks from meeting in one.
+        .groupBy((F.spark_partition_id() % _MERGE_TASKS).alias("merge_task"))
+        .agg(F.count("*").alias("cases"), *map(F.expr, sketches))
+        .unpivot("cases", list(_HITTER_KINDS), "kind", "sketch")
+        .groupBy("kind")
+        .agg(
+            F.sum("cases").alias("all_cases"),
+            F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {reported})").alias("top"),
+        )
         .select("kind", "all_cases", F.inline("top").alias("key_value", "estimated_cases"))
         .where(non_empty("key_value") & (F.col("estimated_cases") >= F.col("all_cases") * (never_share + margin)))
         .drop("all_cases")

@@ -1,15 +1,12 @@
-"""Session set-up, the shared work folder, and running independent Spark jobs side by side."""
+"""Session set-up, and running independent Spark jobs side by side."""
 
-import atexit
-import shutil
-import tempfile
-import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Result = TypeVar("Result")
 
@@ -24,53 +21,18 @@ def build_session(app_name: str = "cartwarden") -> SparkSession:
     )
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The folder for intermediate data that every executor can reach: `spark.checkpoint.dir`.
-
-    Only a local session may leave it unset. It then gets a temporary folder that goes with the process.
-    """
-    context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if configured:
-        return configured
-    if not context.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    folder = tempfile.mkdtemp(prefix="cartwarden-")
-    atexit.register(shutil.rmtree, folder, ignore_errors=True)
-    context.setCheckpointDir(folder)
-    return context.getCheckpointDir()
-
-
-def work_folder(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark).rstrip('/')}/cartwarden/{label}-{uuid.uuid4().hex}"
-
-
-def save(rows: DataFrame, path: str) -> DataFrame:
-    """Write a Parquet table in place of any earlier one and return what was written."""
-    rows.write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
-def save_split(rows: DataFrame, flag: str, condition: Column, path: str) -> tuple[DataFrame, DataFrame]:
-    """In one pass, write the rows to `flag=true` and `flag=false` under a path, and return the two parts."""
-    flagged = rows.withColumn(flag, condition)
-    flagged.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(flag).parquet(path)
-    written = rows.sparkSession.read.schema(flagged.schema).parquet(path)
-    return written.where(written[flag]).drop(flag), written.where(~written[flag]).drop(flag)
-
-
-def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute rows once into the shared folder.
-
-    This cuts the lineage in a way that outlives executors, and shows the planner the true size of the
-    rows, so that it broadcasts them only while they are small.
-    """
-    return save(rows, work_folder(rows.sparkSession, label))
-
-
 def side_by_side(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
     """Submit independent jobs at once. All of them end before the first failure is raised."""
     with ThreadPoolExecutor() as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     return [job.result() for job in running]
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[int]:
+    """Keep rows computed for the length of a block, and yield their number."""
+    rows.persist()
+    try:
+        yield rows.count()
+    finally:
+        rows.unpersist()

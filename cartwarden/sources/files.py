@@ -3,32 +3,34 @@
 import uuid
 from collections.abc import Sequence
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's FileSystem and Path objects for a path."""
     located = spark._jvm.org.apache.hadoop.fs.Path(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    file_system, located = _resolve(spark, path)
+    file_system, located = resolve(spark, path)
     return file_system.exists(located)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
-    file_system, located = _resolve(spark, path)
+    file_system, located = resolve(spark, path)
     return file_system.isFile(located)
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
-    file_system, located = _resolve(spark, path)
+    file_system, located = resolve(spark, path)
     file_system.mkdirs(located)
 
 
 def visible_names(spark: SparkSession, path: str) -> list[str]:
     """The sorted entries of a folder, without those that Spark's readers skip."""
-    file_system, located = _resolve(spark, path)
+    file_system, located = resolve(spark, path)
     if not file_system.exists(located):
         return []
     names = (status.getPath().getName() for status in file_system.listStatus(located))
@@ -43,7 +45,7 @@ def write_whole(rows: DataFrame, parent: str, name: str, partition_by: Sequence[
     spark = rows.sparkSession
     pending = f"{parent}/_pending-{uuid.uuid4().hex}"
     rows.write.partitionBy(*partition_by).parquet(pending)
-    file_system, source = _resolve(spark, pending)
-    _, target = _resolve(spark, f"{parent}/{name}")
+    file_system, source = resolve(spark, pending)
+    _, target = resolve(spark, f"{parent}/{name}")
     if file_system.exists(target) or not file_system.rename(source, target):
         raise OSError(f"could not commit {parent}/{name}; is another job writing this table?")

@@ -46,10 +46,11 @@ class Store:
         if not table.commits():
             table.append(table.read() if snapshot is None else _with_lineage(snapshot, spec), _FIRST_COMMIT)
 
-    def insert(self, spec: TableSpec, rows: DataFrame, order: str, commit: str | None = None) -> DataFrame:
+    def insert(self, spec: TableSpec, rows: DataFrame, order: str | None, commit: str | None = None) -> DataFrame:
         """Insert, all at once, the first row in `order` of each new key, and return the inserted rows.
 
-        A row without a key or with text over a limit is refused, never cut, and claims no key.
+        A row without a key or with text over a limit is refused, never cut, and claims no key. Rows
+        without an order must have unique keys.
         """
         fitting = rows.where(F.col(spec.key).isNotNull() & ~over_limit(spec))
         return self.table(spec).insert_new(_with_lineage(fitting, spec), spec.key, order, commit)

@@ -1,0 +1,65 @@
+"""Intermediate tables. They live in the cluster's shared folder, so they outlive any executor."""
+
+import atexit
+import shutil
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from cartwarden.sources import files
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that every executor can reach: `spark.checkpoint.dir`.
+
+    Only a local session may leave it unset. It then gets a temporary folder that goes with the process.
+    """
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if configured:
+        return configured
+    if not context.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    folder = tempfile.mkdtemp(prefix="cartwarden-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    context.setCheckpointDir(folder)
+    return context.getCheckpointDir()
+
+
+def work_folder(spark: SparkSession, label: str) -> str:
+    """A path in the shared folder that nothing has used yet."""
+    return f"{shared_folder(spark).rstrip('/')}/cartwarden/{label}-{uuid.uuid4().hex}"
+
+
+def _write_new(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def materialize(rows: DataFrame, label: str) -> DataFrame:
+    """Compute rows once, for a result that will go on reading them.
+
+    This cuts the lineage, and shows the planner the rows' true size so that it broadcasts them only while
+    they are small.
+    """
+    return _write_new(rows, work_folder(rows.sparkSession, label))
+
+
+class Scratch:
+    """Like `materialize`, for tables that only one `with` block needs. Their folder goes when it ends."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folder = work_folder(spark, "scratch")
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        return _write_new(rows, f"{self._folder}/{uuid.uuid4().hex}")
+
+    def __enter__(self) -> "Scratch":
+        files.make_folder(self._spark, self._folder)
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        file_system, own_folder = files.resolve(self._spark, self._folder)
+        file_system.delete(own_folder, True)

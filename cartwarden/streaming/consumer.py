@@ -7,10 +7,10 @@ from cartwarden.functions.notices import alert_payload, alert_title, decision_li
 from cartwarden.functions.rules import DEFAULT_POLICY, Policy, is_fraud
 from cartwarden.plans.messages import inspect_messages, rejected_messages, score, valid_orders, with_verdict
 from cartwarden.schemas import ORDERS
-from cartwarden.session import side_by_side
+from cartwarden.session import cached, side_by_side
 from cartwarden.sources.store import Store
 from cartwarden.sources.tables import AppendTable
-from cartwarden.streaming.job import StreamJob, cached
+from cartwarden.streaming.job import StreamJob
 
 REJECT_DDL = "arrival_seq bigint, value string, reason string"
 LOG_DDL = "arrival_seq bigint, order_id string, line string"
@@ -44,12 +44,12 @@ class OrderConsumer(StreamJob):
         return inspect_messages(messages).withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value")))
 
     def write(self, batch: DataFrame, commit: str) -> None:
-        with cached(batch) as inspected:
-            scored = with_verdict(valid_orders(inspected), self.policy)
+        with cached(batch):
+            scored = with_verdict(valid_orders(batch), self.policy)
             side_by_side(
                 self.spark,
                 [
-                    lambda: self.rejects.append(rejected_messages(inspected), commit),
+                    lambda: self.rejects.append(rejected_messages(batch), commit),
                     lambda: self.log.append(to_log_lines(scored), commit),
                     lambda: self.alerts.append(to_alerts(scored), commit),
                     lambda: self.store.insert(ORDERS, scored, "arrival_seq", commit),

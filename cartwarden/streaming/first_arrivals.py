@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 from cartwarden.functions.rules import DEFAULT_POLICY, Policy, is_fraud
 from cartwarden.functions.times import utc_reading
 from cartwarden.operators.firsts import top_per_key
-from cartwarden.operators.joins import without_stored_keys
+from cartwarden.operators.joins import unseen_rows
 from cartwarden.plans import marts
 from cartwarden.plans.messages import decode, first_arrivals, score
 from cartwarden.plans.models import FACT_DDL, stage, with_product_details
 from cartwarden.schemas import ORDER_FIELDS, ORDERS, PRODUCTS, to_ddl
 from cartwarden.sources.shop import TableSource
 from cartwarden.sources.tables import AppendTable, UpsertTable
-from cartwarden.streaming.job import StreamJob, cached
+from cartwarden.streaming.job import StreamJob
 
 
 class OrderDeduplicator(StreamJob):
@@ -31,8 +31,7 @@ class OrderDeduplicator(StreamJob):
         return decode(messages).select(*self.orders.schema.names)
 
     def write(self, batch: DataFrame, commit: str) -> None:
-        with cached(batch) as deliveries:
-            self.orders.insert_new(deliveries, "order_id", "arrival_seq", commit)
+        self.orders.insert_new(batch, "order_id", "arrival_seq", commit)
 
 
 class FactFeed(StreamJob):
@@ -47,8 +46,7 @@ class FactFeed(StreamJob):
         return score(messages, self.policy).select("arrival_seq", *ORDERS.columns).drop("voucher_code")
 
     def write(self, batch: DataFrame, commit: str) -> None:
-        with cached(batch) as deliveries:
-            orders = first_arrivals(without_stored_keys(deliveries, self.fact.read(), "order_id"))
+        with unseen_rows(first_arrivals(batch), self.fact.read(), "order_id") as orders:
             rows = with_product_details(stage(orders, ORDERS), self.masters.read(PRODUCTS))
             by_day = rows.withColumn("order_day", F.to_date(utc_reading(F.col("created_at"))))
             self.fact.append(by_day.hint("rebalance", "order_day"), commit)
@@ -72,8 +70,7 @@ class SavingsTicker(StreamJob):
         return score(messages, self.policy).select("arrival_seq", *self.counted.schema.names)
 
     def write(self, batch: DataFrame, commit: str) -> None:
-        with cached(batch) as deliveries:
-            added = marts.savings_totals(self.counted.insert_new(deliveries, "order_id", "arrival_seq", commit))
+        added = marts.savings_totals(self.counted.insert_new(batch, "order_id", "arrival_seq", commit))
         both = added.unionByName(self.summary.read().select(*added.columns))
         totals = both.agg(*(F.sum(name).alias(name) for name in added.columns))
         self.summary.upsert(marts.with_saved_rate(totals), commit)
@@ -104,8 +101,7 @@ class RepeatOffenders(StreamJob):
         return score(messages, self.policy).select(*self.counted.schema.names)
 
     def write(self, batch: DataFrame, commit: str) -> None:
-        with cached(batch) as deliveries:
-            orders = self.counted.insert_new(deliveries, "order_id", "arrival_seq", commit)
+        orders = self.counted.insert_new(batch, "order_id", "arrival_seq", commit)
         frauds = orders.where(is_fraud() & F.col("user_id").isNotNull()).drop("status")
         strikes = self.strikes.append(self._new_strikes(frauds), commit)
         listed = strikes.where(F.col("strike") == self.limit).withColumnRenamed("received_at", "listed_at")

@@ -1,8 +1,6 @@
 """What all streaming jobs share: saved progress, and commit names that make a repeated micro-batch harmless."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -84,14 +82,3 @@ class AggregatingJob(StreamJob):
             return super().start(*streams, every=every, progress=progress)
         finally:
             self.spark.conf.unset(_STATE_STORE_SETTING)
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute rows once for several writes, and let the planner see their true size."""
-    rows.persist()
-    try:
-        rows.count()
-        yield rows
-    finally:
-        rows.unpersist()

@@ -9,10 +9,10 @@ from cartwarden.functions.rules import DEFAULT_POLICY, Policy
 from cartwarden.plans.master_keys import VIOLATIONS, any_violation, with_violations_on_arrival
 from cartwarden.plans.messages import decode, score
 from cartwarden.schemas import REVIEW_DDL
-from cartwarden.session import side_by_side
+from cartwarden.session import cached, side_by_side
 from cartwarden.sources.store import Store
 from cartwarden.sources.tables import AppendTable
-from cartwarden.streaming.job import StreamJob, cached
+from cartwarden.streaming.job import StreamJob
 
 
 class MasterKeyWatch(StreamJob):
@@ -60,18 +60,22 @@ class ReviewMatcher(StreamJob):
 
     def write(self, batch: DataFrame, commit: str) -> None:
         is_review = F.col("review_id").isNotNull()
-        with cached(batch) as events:
-            new_deliveries, new_reviews = side_by_side(
+        with cached(batch):
+            new_deliveries, new_reviews, earliest = side_by_side(
                 self.spark,
                 [
-                    lambda: self.deliveries.append(events.where(~is_review), commit),
-                    lambda: self.reviews.insert_new(events.where(is_review), "review_id", "reviewed_at", commit),
+                    lambda: self.deliveries.append(batch.where(~is_review), commit),
+                    lambda: self.reviews.insert_new(batch.where(is_review), "review_id", "reviewed_at", commit),
+                    lambda: batch.agg(F.min(F.coalesce("received_at", "reviewed_at")).cast("string")).first()[0],
                 ],
             )
+        # As a literal, this bound lets the scans skip the history that is too old to match anything new.
+        since = F.lit(earliest).cast("timestamp_ntz")
+        reviews = self.reviews.read().where(F.col("reviewed_at") >= since)
+        old_deliveries = self.deliveries.read_without(commit).where(F.col("received_at") >= since - self.horizon)
         # Each pair is found once: in the micro-batch that brings its later half.
-        by_delivery = self._pairs(new_deliveries, self.reviews.read())
-        by_review = self._pairs(self.deliveries.read_without(commit), new_reviews)
-        self.matches.append(by_delivery.unionByName(by_review), commit)
+        pairs = self._pairs(new_deliveries, reviews).unionByName(self._pairs(old_deliveries, new_reviews))
+        self.matches.append(pairs, commit)
 
     def _pairs(self, deliveries: DataFrame, reviews: DataFrame) -> DataFrame:
         in_time = F.col("reviewed_at").between(F.col("received_at"), F.col("received_at") + self.horizon)

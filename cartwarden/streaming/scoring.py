@@ -16,10 +16,10 @@ class ModelScorer(StreamJob):
     """Append a score for every valid message. The model is loaded once, the masters for each micro-batch."""
 
     def __init__(
-        self, spark: SparkSession, root: str, model_path: str, masters: TableSource, policy: Policy = DEFAULT_POLICY
+        self, spark: SparkSession, root: str, model_root: str, masters: TableSource, policy: Policy = DEFAULT_POLICY
     ):
         super().__init__(spark, root, policy)
-        self.model = Scorecard.load(spark, model_path)
+        self.model = Scorecard.load(spark, model_root)
         self.masters = masters
         self.scores = AppendTable(
             spark, f"{root}/scores", "arrival_seq bigint, order_id string, status string, fraud_score double"

@@ -10,8 +10,8 @@ from cartwarden.functions.times import micros
 from cartwarden.operators.ordered import with_row_number
 from cartwarden.operators.throttle import passing_events
 from cartwarden.plans.messages import score
-from cartwarden.session import materialize
 from cartwarden.sources.tables import AppendTable, UpsertTable
+from cartwarden.sources.workspace import Scratch
 from cartwarden.streaming.job import StreamJob
 
 
@@ -38,27 +38,16 @@ class AlertThrottle(StreamJob):
         return alerts.select("arrival_seq", "order_id", "user_id", micros(F.col("received_at")).alias("at"))
 
     def write(self, batch: DataFrame, commit: str) -> None:
-        # With a user's alerts numbered, those held between two sent ones are a difference of numbers.
-        numbered = with_row_number(materialize(batch, "alerts"), ["user_id"], ["arrival_seq"], "seq")
-        # Inside a struct the null user is a join key like any other.
-        alerts = materialize(numbered.withColumn("key", F.struct("user_id")), "numbered-alerts")
-        users = materialize(self._users(alerts), "alerted-users")
-        passed = passing_events(alerts, users.select("key", "open_at"), self.quiet_micros)
-
-        # A user has at most one sent alert per quiet period, which bounds this window.
-        previous = F.lag("seq").over(Window.partitionBy("key").orderBy("seq"))
-        held_before = F.col("seq") - F.coalesce(previous, -F.col("held")) - 1
-        sent = passed.join(users, "key").select("key", "seq", held_before.alias("held_before"))
-        self.outbox.append(alerts.join(sent, ["key", "seq"]), commit)
-
-        # The quiet periods are written last, so a repeated micro-batch starts from the same ones.
-        last_sent = passed.groupBy("key").agg(F.max("seq").alias("sent_seq"), F.max("at").alias("sent_at"))
-        quiet_periods = users.join(last_sent, "key", "left").select(
-            "key.user_id",
-            F.coalesce(F.col("sent_at") + self.quiet_micros, "open_at").alias("open_at"),
-            (F.col("alerts") - F.coalesce("sent_seq", -F.col("held"))).alias("held"),
-        )
-        self.quiet_periods.upsert(quiet_periods, commit)
+        with Scratch(self.spark) as scratch:
+            # With a user's alerts numbered, those held between two sent ones are a difference of numbers.
+            numbered = with_row_number(scratch.keep(batch), ["user_id"], ["arrival_seq"], "seq")
+            # Inside a struct the null user is a join key like any other.
+            alerts = scratch.keep(numbered).withColumn("key", F.struct("user_id"))
+            users = scratch.keep(self._users(alerts))
+            passed = passing_events(alerts, users.select("key", "open_at"), self.quiet_micros, scratch)
+            self.outbox.append(alerts.join(self._with_held_counts(passed, users), ["key", "seq"]), commit)
+            # The quiet periods are written last, so a repeated micro-batch starts from the same ones.
+            self.quiet_periods.upsert(self._next_quiet_periods(passed, users), commit)
 
     def _users(self, alerts: DataFrame) -> DataFrame:
         """Per user of the micro-batch: their alerts in it, when the next may be sent, and those held so far."""
@@ -70,3 +59,17 @@ class AlertThrottle(StreamJob):
             F.coalesce("open_at", "first_at").alias("open_at"),
             F.coalesce("held", F.lit(0)).alias("held"),
         )
+
+    def _with_held_counts(self, passed: DataFrame, users: DataFrame) -> DataFrame:
+        # A user has at most one sent alert per quiet period, which bounds this window.
+        previous = F.lag("seq").over(Window.partitionBy("key").orderBy("seq"))
+        held_before = F.col("seq") - F.coalesce(previous, -F.col("held")) - 1
+        return passed.join(users, "key").select("key", "seq", held_before.alias("held_before"))
+
+    def _next_quiet_periods(self, passed: DataFrame, users: DataFrame) -> DataFrame:
+        last_sent = passed.groupBy("key").agg(F.max("seq").alias("sent_seq"), F.max("at").alias("sent_at"))
+        return users.join(last_sent, "key", "left").select(
+            "key.user_id",
+            F.coalesce(F.col("sent_at") + self.quiet_micros, "open_at").alias("open_at"),
+            (F.col("alerts") - F.coalesce("sent_seq", -F.col("held"))).alias("held"),
+        )

@@ -47,6 +47,11 @@ def empty_shop(tmp_path_factory) -> str:
     return write_shop(tmp_path_factory.mktemp("empty"), {})
 
 
-@pytest.fixture(params=["sample_shop", "awkward_shop", "empty_shop"])
+@pytest.fixture(scope="session")
+def large_shop(sample_root) -> str:
+    return str(sample_root / "sf0.1")
+
+
+@pytest.fixture(params=["sample_shop", "large_shop", "awkward_shop", "empty_shop"])
 def any_shop(request) -> str:
     return request.getfixturevalue(request.param)

@@ -5,9 +5,10 @@ from types import SimpleNamespace
 
 import pytest
 
-from cartwarden.session import shared_folder, side_by_side, work_folder
+from cartwarden.session import side_by_side
 from cartwarden.sources.jdbc import day_predicates
 from cartwarden.sources.topics import FolderTopic, from_kafka_records, open_topic, to_kafka_records
+from cartwarden.sources.workspace import shared_folder, work_folder
 from tests.support import settings, tuples
 
 

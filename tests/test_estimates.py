@@ -96,10 +96,10 @@ def test_a_saved_id_filter_is_reusable_and_far_smaller_than_the_ids(spark, tmp_p
     BloomTable.build(ids, "order_id", str(tmp_path / "filter"))
 
     def size(folder: Path) -> int:
-        return sum(file.stat().st_size for file in folder.glob("*.parquet"))
+        return sum(file.stat().st_size for file in folder.rglob("*.parquet"))
 
-    assert size(tmp_path / "filter") < size(tmp_path / "ids") / 4
-    assert BloomTable(spark, str(tmp_path / "filter")).test(ids, "order_id", "known").where("NOT known").isEmpty()
+    assert 0 < size(tmp_path / "filter") < size(tmp_path / "ids") / 4
+    assert BloomTable(spark, str(tmp_path / "filter")).probe(ids, "order_id", "known").where("NOT known").isEmpty()
 
 
 def test_the_review_sample_is_complete_and_spread_over_the_day(spark, any_shop):

@@ -55,7 +55,7 @@ def test_the_classifier_scores_all_later_orders_and_beats_the_rules(spark, any_s
 def test_the_classifier_reports_its_quality_and_knows_nothing_of_later_reviews(spark, sample_shop, tmp_path):
     shop = ShopData(spark, sample_shop)
     masters = shop.users(), shop.products()
-    scores, quality = score_later_orders(shop.orders(), *masters, shop.reviews(), FIRST_SCORED_DAY, f"{tmp_path}/all")
+    _, scores, quality = score_later_orders(shop.orders(), *masters, shop.reviews(), FIRST_SCORED_DAY, f"{tmp_path}/all")
 
     judged = [(score, *row[1:]) for (_, score), row in zip(tuples(scores), later_orders(sample_shop)) if row[2] is not None]
     by_model, by_rules, confirmed = map(list, zip(*judged))
@@ -64,8 +64,8 @@ def test_the_classifier_reports_its_quality_and_knows_nothing_of_later_reviews(s
 
     earlier_reviews = shop.reviews().join(scores, "order_id", "left_anti")
     orders = shop.orders().withColumn("status", F.lit("genuine")).repartition(3, "amount")
-    blind, _ = score_later_orders(orders, *masters, earlier_reviews, FIRST_SCORED_DAY, f"{tmp_path}/blind")
-    assert tuples(blind) == tuples(scores)
+    blind = score_later_orders(orders, *masters, earlier_reviews, FIRST_SCORED_DAY, f"{tmp_path}/blind")
+    assert tuples(blind.scores) == tuples(scores)
 
 
 def test_the_live_model_scores_every_delivery_and_beats_the_rules(spark, any_shop):

@@ -13,6 +13,7 @@ from cartwarden.operators.firsts import MAX_PER_GROUP, first_per_key, top_per_ke
 from cartwarden.operators.graph import connected_components, nearest_sources
 from cartwarden.operators.ordered import Lookback
 from cartwarden.operators.throttle import passing_events
+from cartwarden.sources.workspace import Scratch
 from tests.support import settings, tuples
 
 
@@ -150,4 +151,5 @@ def test_throttling_is_exact_however_little_one_walk_sees(spark, options):
             expected.append((key, seq, at))
             opens[key] = at + period
     table = spark.createDataFrame(rows, "key string, seq bigint, at bigint")
-    assert tuples(passing_events(table, open_from, period, **options)) == sorted(expected)
+    with Scratch(spark) as scratch:
+        assert tuples(passing_events(table, open_from, period, scratch, **options)) == sorted(expected)

@@ -2,6 +2,7 @@
 
 import pytest
 
+from cartwarden.operators.joins import MAX_BROADCAST_KEYS_SETTING
 from cartwarden.operators.ordered import ROWS_PER_SLICE_SETTING
 from cartwarden.plans.producer import NoMasterDataError
 from cartwarden.queries import catalogue, sql_definition
@@ -15,6 +16,7 @@ STATED_IN_SQL = [name for name in QUERIES if sql_definition(name)]
 UNHELPFUL_SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": -1,
     "spark.sql.session.timeZone": "America/New_York",
+    MAX_BROADCAST_KEYS_SETTING: 0,
     ROWS_PER_SLICE_SETTING: 20,
 }
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from cartwarden.plans import flows, loading, marts
+from cartwarden.plans import flows, loading
 from cartwarden.plans.incremental import ProductMart, RepairableFact
 from cartwarden.plans.models import ModelBuild
 from cartwarden.plans.quality import run_checks
@@ -161,7 +161,7 @@ def test_a_repair_rewrites_only_the_orders_that_lacked_a_product(spark, tmp_path
 
     fact = RepairableFact(spark, str(tmp_path))
     fact.build(frame(spark, [order(f"for {key}", product_id=key) for key in (None, "P1", "P2", "P3")], ORDERS.ddl), catalogue(1, "P1"))
-    untouched = data_files(tmp_path / "late_product=false")
+    untouched = data_files(tmp_path / "repairable_fact_orders/late_product=false")
     fact.repair(catalogue(2, "P1", "P2"))
     fact.repair(catalogue(3, "P2", "P3"))
     assert tuples(fact.read(), "product_id", "unit_price") == [(None, None), ("P1", 1), ("P2", 2), ("P3", 3)]
@@ -181,7 +181,7 @@ def test_rescoring_changes_only_verdicts_and_leaves_none_to_change(spark, awkwar
 def test_quality_checks_write_who_failed_what(spark, tmp_path):
     orders = [order("fine", status="genuine"), order("bad", status="genuine", user_id="U2", amount=0)]
     run_checks(Rows(spark, users=[{"user_id": "U1"}], products=[{"product_id": "P1"}], orders=orders), str(tmp_path))
-    assert tuples(spark.read.parquet(str(tmp_path))) == [("amount_positive", "bad"), ("user_known", "bad")]
+    assert tuples(spark.read.parquet(f"{tmp_path}/failed_checks")) == [("amount_positive", "bad"), ("user_known", "bad")]
 
 
 def test_the_whole_flow_can_be_rerun_after_a_stop(spark, awkward_shop, tmp_path, monkeypatch):
