@@ -25,8 +25,12 @@ from cartwarden.sources.store import Store
 from cartwarden.sources.topics import open_topic
 from cartwarden.sources.warehouse import Warehouse
 from cartwarden.streaming.consumer import OrderConsumer
+from cartwarden.streaming.first_arrivals import RepeatOffenders, SavingsTicker
+from cartwarden.streaming.monitors import HourlyMonitor
+from cartwarden.streaming.throttle import AlertThrottle
 
 _MASTERS = {spec.name: spec for spec in MASTERS}
+_WATCHERS = {"hours": HourlyMonitor, "savings": SavingsTicker, "offenders": RepeatOffenders, "throttle": AlertThrottle}
 
 _OPTIONS = {
     "store": {"help": "folder of the operational store"},
@@ -35,6 +39,7 @@ _OPTIONS = {
     "data": {"help": "folder of shop data, one NAME.parquet per table"},
     "output": {"help": "folder for what the job writes"},
     "table": {"choices": list(_MASTERS)},
+    "watcher": {"choices": list(_WATCHERS)},
     "feed": {"help": "Parquet file or folder of offered rows"},
     "checkouts": {"help": "Parquet file or folder of checkouts"},
     "topic": {"help": "a folder, or kafka://host:port/name"},
@@ -82,6 +87,12 @@ def consume(spark: SparkSession, args: Namespace) -> None:
     consumer.start(open_topic(spark, args.topic).stream(), every=args.every, progress=args.progress).awaitTermination()
 
 
+def watch(spark: SparkSession, args: Namespace) -> None:
+    """Run one of the monitoring jobs on a topic, beside the consumer and with progress of its own."""
+    job = _WATCHERS[args.watcher](spark, args.output, policy=_policy(args))
+    job.start(open_topic(spark, args.topic).stream(), every=args.every, progress=args.progress).awaitTermination()
+
+
 def load(spark: SparkSession, args: Namespace) -> None:
     """Replace one day in the warehouse. The store may also be a jdbc: address."""
     for result in loading.load_day(_day_source(spark, args), Warehouse(spark, args.warehouse), args.day):
@@ -153,6 +164,7 @@ def build_parser() -> argparse.ArgumentParser:
     add(ingest, ["store", "table", "feed"])
     add(publish, ["checkouts", "store", "topic", "output"], with_limits=True)
     add(consume, ["topic", "store", "output"], ["progress", "every"], with_limits=True)
+    add(watch, ["watcher", "topic", "output"], ["progress", "every"], with_limits=True)
     add(load, ["store", "warehouse", "day"])
     add(backfill, ["store", "warehouse"], ["first-day", "last-day"])
     add(reload_late, ["store", "warehouse"])

@@ -1,6 +1,7 @@
-"""Text predicates and normal forms."""
+"""Predicates, normal forms and comparisons, mostly of text."""
 
 import string
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,3 +24,8 @@ def mailbox(email: Column) -> Column:
     """
     folded = F.translate(F.trim(email), string.ascii_uppercase, string.ascii_lowercase)
     return F.when(email.rlike(r"\A[^@]*@[^@]*\z"), F.regexp_replace(folded, r"\+[^@]*@", "@"))
+
+
+def differing_fields(one: Column, other: Column, names: Sequence[str]) -> Column:
+    """The named fields in which two structs differ, joined by ', '. Null equals only null."""
+    return F.concat_ws(", ", *(F.when(~one[name].eqNullSafe(other[name]), name) for name in names))

@@ -14,8 +14,9 @@ from cartwarden.functions.rules import DEFAULT_POLICY, Policy
 from cartwarden.learning.features import with_order_features
 from cartwarden.operators.joins import join_summary
 from cartwarden.operators.ordered import with_row_number
-from cartwarden.sources.workspace import materialize
+from cartwarden.sources.workspace import Scratch, materialize
 
+_KEPT = ("order_id", "user_id", "product_id", "rule_flagged")
 # The shop as a whole weighs as much as this many orders of a user's or product's own.
 _SHOP_WEIGHT = 10
 # Sizes follow a Student t distribution with these degrees of freedom; its heavy tails keep one wild number
@@ -54,23 +55,28 @@ def anomaly_scores(
     `rule_flagged` tells whether a rule catches the order anyway. A missing value is no surprise.
     """
     traits = _traits(policy)
-    kept = ("order_id", "user_id", "product_id", "rule_flagged")
     features = with_order_features(orders, users, products, policy).withColumn("rule_flagged", policy.any_rule())
-    values = materialize(features.select(*kept, *(trait.value.alias(trait.name) for trait in traits)), "traits")
+    with Scratch(orders.sparkSession) as scratch:
+        values = scratch.keep(features.select(*_KEPT, *(trait.value.alias(trait.name) for trait in traits)))
+        scored = materialize(_score(values, traits), "anomaly-scores")
+    descending = scored.withColumn("oddest_first", -F.col("anomaly_score"))
+    ranked = with_row_number(descending, [], ["oddest_first", "order_id"], "anomaly_rank")
+    return ranked.select(*_KEPT, "anomaly_score", "anomaly_rank", "main_signal")
 
-    shop = values.agg(*(F.array(F.avg(trait.name), F.var_pop(trait.name)).alias(trait.name) for trait in traits)).first()
+
+def _score(values: DataFrame, traits: list[Trait]) -> DataFrame:
+    names = [trait.name for trait in traits]
+    shop = values.agg(*(F.array(F.avg(name), F.var_pop(name)).alias(name) for name in names)).first()
     compared = values
     for key in ("user_id", "product_id"):
         moments = (_moments(trait.name) for trait in traits if trait.compared_within == key)
         compared = join_summary(compared, values.groupBy(key).agg(*moments), key, "left")
 
-    surprises = compared.select(*kept, *(_surprise(trait, *shop[trait.name]).alias(trait.name) for trait in traits))
-    greatest = F.greatest(*(F.struct(F.col(trait.name).alias("nats"), F.lit(trait.name).alias("name")) for trait in traits))
-    score = F.round(sum(F.col(trait.name) for trait in traits), 4)
-    scored = materialize(surprises.select(*kept, score.alias("anomaly_score"), greatest["name"].alias("main_signal")), "scores")
-
-    ranked = with_row_number(scored.withColumn("lowest_first", -F.col("anomaly_score")), [], ["lowest_first", "order_id"], "anomaly_rank")
-    return ranked.select(*kept[:3], "anomaly_score", "anomaly_rank", "main_signal", "rule_flagged")
+    surprises = compared.select(*_KEPT, *(_surprise(trait, *shop[trait.name]).alias(trait.name) for trait in traits))
+    greatest = F.greatest(*(F.struct(F.col(name).alias("nats"), F.lit(name).alias("name")) for name in names))
+    # Four decimals hide the last bits of the sums, which depend on the order of adding, from the ranks.
+    score = F.rint(sum(map(F.col, names)) * 10_000) / 10_000
+    return surprises.select(*_KEPT, score.alias("anomaly_score"), greatest["name"].alias("main_signal"))
 
 
 def _moments(name: str) -> Column:

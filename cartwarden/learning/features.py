@@ -28,7 +28,9 @@ def with_order_features(
 ) -> DataFrame:
     """Add the `ORDER_FEATURES`, which need only the order, its user and its product. Numbers may be null."""
     accounts = users.select(
-        "user_id", micros(F.col("created_date")).alias("_signed_up"), holds(F.col("email").contains("+")).alias("_tagged")
+        "user_id",
+        micros(F.col("created_date")).alias("_signed_up"),
+        holds(F.col("email").contains("+")).alias("_tagged"),
     )
     catalogue = products.select("product_id", F.col("price").alias("_price"), F.lit(True).alias("_listed"))
     joined = orders.join(accounts, "user_id", "left").join(catalogue, "product_id", "left")

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwarden.functions.numbers import parse_integer
+from cartwarden.functions.text import differing_fields
 from cartwarden.functions.times import parse_reading
 from cartwarden.operators.firsts import first_per_key
 from cartwarden.operators.joins import join_summary
@@ -80,6 +81,28 @@ def new_rows(feed: DataFrame, stored: DataFrame, spec: TableSpec) -> DataFrame:
     return firsts.join(stored.select(spec.key), spec.key, "left_anti")
 
 
+def ignored_updates(feed: DataFrame, stored: DataFrame, spec: TableSpec) -> DataFrame:
+    """The sound rows that differ from the row holding their key: new prices or emails that never take effect."""
+    compared = [field.name for field in spec.offered_fields[1:]]
+    content = F.struct(*compared).alias("content")
+    sound = sound_rows(judge_batches(feed, spec), spec).select(spec.key, content, "feed_seq", "batch_id")
+    offers = materialize(sound.distinct(), f"{spec.name}-offers")
+    # A stored row has no sequence number, and a null comes first in a struct.
+    claims = offers.unionByName(stored.select(spec.key, content), allowMissingColumns=True)
+    holders = claims.groupBy(spec.key).agg(F.min_by("content", F.struct("feed_seq")).alias("holder"))
+    return (
+        join_summary(offers, holders, spec.key)
+        .select(
+            F.lit(spec.name).alias("feed"),
+            "feed_seq",
+            "batch_id",
+            F.col(spec.key).alias("record_key"),
+            differing_fields(F.col("content"), F.col("holder"), compared).alias("differing_fields"),
+        )
+        .where(F.col("differing_fields") != "")
+    )
+
+
 def quarantine(store: Store, spec: TableSpec) -> AppendTable:
     """The rows of rejected batches as they were offered, each once, with the reason."""
     return AppendTable(store.spark, f"{store.root}/rejected_{spec.name}", f"{spec.feed_ddl}, reason string")

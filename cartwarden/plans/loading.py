@@ -161,7 +161,10 @@ def control_totals(warehouse: Warehouse) -> DataFrame:
 
 def day_report(warehouse: Warehouse, day: date, results: list[LoadResult]) -> DataFrame:
     """The control totals of one day beside the outcome of its load, for each table with or without rows."""
-    outcomes = [F.struct(F.lit(each.table_name).alias("table_name"), F.lit(each.message).alias("result")) for each in results]
+    outcomes = [
+        F.struct(F.lit(result.table_name).alias("table_name"), F.lit(result.message).alias("result"))
+        for result in results
+    ]
     tables = warehouse.spark.range(1, numPartitions=1).select(F.inline(F.array(*outcomes)), F.lit(day).alias(LOAD_DAY))
     totals = control_totals(warehouse).where(F.col(LOAD_DAY) == day)
     return tables.join(totals, ["table_name", LOAD_DAY], "left").select(*totals.columns, "result").fillna(0)

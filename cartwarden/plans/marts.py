@@ -39,7 +39,8 @@ def case_counts(orders: DataFrame, group: Sequence[str]) -> DataFrame:
 
 
 def add_counts(counts: DataFrame, group: Sequence[str]) -> DataFrame:
-    return counts.groupBy(*group).agg(*(F.sum(name).alias(name) for name in ("total_transactions", "total_fraud_cases")))
+    sums = (F.sum(name).alias(name) for name in ("total_transactions", "total_fraud_cases"))
+    return counts.groupBy(*group).agg(*sums)
 
 
 def catalogue_counts(orders: DataFrame, products: DataFrame, group: Sequence[str] = PRODUCT_GROUP) -> DataFrame:

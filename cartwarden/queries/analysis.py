@@ -5,7 +5,17 @@ from pyspark.sql import functions as F
 
 from cartwarden.operators.bloom import BloomTable
 from cartwarden.plans import marts
-from cartwarden.reports import accounts, behaviour, dashboard, deliveries, networks, reviews, rule_tuning, sketches
+from cartwarden.reports import (
+    accounts,
+    behaviour,
+    dashboard,
+    deliveries,
+    networks,
+    reviews,
+    rule_tuning,
+    sketches,
+    vouchers,
+)
 from cartwarden.sources.shop import ShopData
 from cartwarden.sources.tables import replace_table
 from cartwarden.sources.workspace import work_folder
@@ -76,7 +86,13 @@ def duplicate_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 def voucher_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Use and abuse of each voucher code."""
     shop = ShopData(spark, data_dir)
-    return accounts.voucher_usage(shop.orders(), shop.vouchers())
+    return vouchers.usage(shop.orders(), shop.vouchers())
+
+
+def voucher_discount_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per voucher, the flat discount that checkouts were granted against the one that its terms promise."""
+    shop = ShopData(spark, data_dir)
+    return vouchers.discount_gap(shop.checkouts(), shop.vouchers())
 
 
 def order_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,6 +132,11 @@ def arrival_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.lateness(ShopData(spark, data_dir).messages())
 
 
+def rule_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which of today's rules fire on each stored order, as flags and as reasons."""
+    return rule_tuning.rule_flags(ShopData(spark, data_dir).orders())
+
+
 def rule_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the rules fire alone and together."""
     return rule_tuning.overlap(ShopData(spark, data_dir).orders())
@@ -149,6 +170,12 @@ def review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return reviews.review_sample(shop.orders(), shop.reviews())
 
 
+def account_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The evidence behind rings: each mailbox or rare voucher that an account shares with another."""
+    shop = ShopData(spark, data_dir)
+    return networks.account_links(shop.orders(), shop.users())
+
+
 def fraud_rings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rings of accounts tied together by shared mailboxes and rarely used vouchers."""
     shop = ShopData(spark, data_dir)

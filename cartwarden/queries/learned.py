@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwarden.learning.anomalies import anomaly_scores
-from cartwarden.learning.classifier import score_later_orders
+from cartwarden.learning.classifier import ScoringRun, score_later_orders
 from cartwarden.learning.forecast import forecast_cases
 from cartwarden.learning.rule_mining import suggest_rules
 from cartwarden.learning.segments import segment_buyers, segment_summary
@@ -13,11 +13,22 @@ from cartwarden.sources.shop import ShopData
 from cartwarden.sources.tables import replace_table
 from cartwarden.sources.workspace import work_folder
 
+FIRST_SCORED_DAY = date(2025, 2, 12)
 
-def fraud_classifier(spark: SparkSession, data_dir: str, day: date = date(2025, 2, 12)) -> DataFrame:
-    """Learn a fraud score from the reviewed orders before a day, and score all orders from that day on."""
+
+def _scoring_run(spark: SparkSession, data_dir: str, day: date) -> ScoringRun:
     shop, root = ShopData(spark, data_dir), work_folder(spark, "classifier")
-    return score_later_orders(shop.orders(), shop.users(), shop.products(), shop.reviews(), day, root).scores
+    return score_later_orders(shop.orders(), shop.users(), shop.products(), shop.reviews(), day, root)
+
+
+def fraud_classifier(spark: SparkSession, data_dir: str, day: date = FIRST_SCORED_DAY) -> DataFrame:
+    """Learn a fraud score from the reviewed orders before a day, and score all orders from that day on."""
+    return _scoring_run(spark, data_dir, day).scores
+
+
+def classifier_quality(spark: SparkSession, data_dir: str, day: date = FIRST_SCORED_DAY) -> DataFrame:
+    """How well the learned score and the rules each rank the reviewed orders from a day on."""
+    return _scoring_run(spark, data_dir, day).quality
 
 
 def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from cartwarden.plans import ingest, master_keys, messages, producer
 from cartwarden.plans.loading import conform
 from cartwarden.plans.rescoring import rescore
 from cartwarden.plans.store_setup import restore_store, set_up_store, setup_report
-from cartwarden.schemas import MASTERS, ORDER_COLUMNS, PRODUCTS, USERS, VOUCHERS, TableSpec
+from cartwarden.schemas import MASTERS, ORDER_COLUMNS, ORDERS, PRODUCTS, USERS, VOUCHERS, TableSpec
 from cartwarden.session import side_by_side
 from cartwarden.sources.shop import ShopData
 from cartwarden.sources.store import Store
@@ -58,6 +58,13 @@ def ingest_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.batch_report({spec: shop.feed(spec) for spec in MASTERS}, shop)
 
 
+def ignored_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sound feed rows that are ignored although they differ from the row that holds their key."""
+    shop = ShopData(spark, data_dir)
+    per_feed = (ingest.ignored_updates(shop.feed(spec), shop.read(spec), spec) for spec in MASTERS)
+    return reduce(DataFrame.unionByName, per_feed)
+
+
 def conform_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the feeds in warehouse types, rejecting nothing, and list each row's key, time and number."""
     shop, root = ShopData(spark, data_dir), work_folder(spark, "conformed")
@@ -79,6 +86,11 @@ def reference_keys(spark: SparkSession, data_dir: str, day: date = date(2025, 3,
     return master_keys.usable_keys(ShopData(spark, data_dir), day)
 
 
+def active_vouchers(spark: SparkSession, data_dir: str, day: date = date(2025, 3, 1)) -> DataFrame:
+    """The vouchers that can still be used on a day, with their terms."""
+    return master_keys.active_vouchers(ShopData(spark, data_dir).vouchers(), day)
+
+
 def reference_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the checkouts by whether their user, product and voucher are usable; return those that fail."""
     shop, root = ShopData(spark, data_dir), work_folder(spark, "key-check")
@@ -100,6 +112,13 @@ def publish_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return producer.sent(journal).select("checkout_seq", "order_id", "amount", "prescreen", "value")
 
 
+def withheld_checkouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The checkouts that the producer holds back, with the amount at stake and the first reason."""
+    shop = ShopData(spark, data_dir)
+    held_back = producer.withheld(producer.screen_checkouts(shop.checkouts(), shop))
+    return held_back.select("checkout_seq", "order_id", "amount", "withheld_reason")
+
+
 def encode_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the order history to a topic, in order of time, for a consumer to replay."""
     topic = FolderTopic(spark, work_folder(spark, "replay"))
@@ -126,6 +145,12 @@ def score_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages.score(ShopData(spark, data_dir).messages()).select("arrival_seq", "order_id", "status", "reasons")
 
 
+def orders_insert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scored orders that the messages add to the store, worked out in one batch without a stream."""
+    shop = ShopData(spark, data_dir)
+    return messages.new_orders(shop.messages(), shop.orders()).select(*ORDERS.columns, "arrival_seq", "reasons")
+
+
 def rescore_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the order history with today's verdicts, and return the verdicts that changed."""
     _, changes = rescore(ShopData(spark, data_dir).orders(), work_folder(spark, "rescoring"))

@@ -1,6 +1,8 @@
 WITH dated AS (SELECT *, created_date::DATE AS order_day FROM stored_orders WHERE created_date IS NOT NULL),
 calendar AS (
-    SELECT country, unnest((SELECT generate_series(min(order_day), max(order_day), INTERVAL 1 DAY) FROM dated))::DATE AS day
+    SELECT
+        country,
+        unnest((SELECT generate_series(min(order_day), max(order_day), INTERVAL 1 DAY) FROM dated))::DATE AS day
     FROM (SELECT DISTINCT country FROM dated)
 ),
 daily AS (

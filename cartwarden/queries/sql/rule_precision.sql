@@ -1,6 +1,7 @@
 WITH firings AS (
     UNPIVOT (
-        SELECT confirmed, amount, foreign_location, night_quantity, night_amount, voucher_abuse, reasons <> '' AS any_rule
+        SELECT
+            confirmed, amount, foreign_location, night_quantity, night_amount, voucher_abuse, reasons <> '' AS any_rule
         FROM {{shared/judged_orders}} JOIN {{shared/labels}} USING (order_id)
     ) ON COLUMNS(* EXCLUDE (confirmed, amount)) INTO NAME rule_name VALUE fires
 )

@@ -1,6 +1,7 @@
 -- Takes each user's alerts one at a time, remembering the last one sent and the number held since.
 WITH RECURSIVE alerts AS MATERIALIZED (
-    SELECT arrival_seq, order_id, user_id, received_at, row_number() OVER (PARTITION BY user_id ORDER BY arrival_seq) AS n
+    SELECT
+        arrival_seq, order_id, user_id, received_at, row_number() OVER (PARTITION BY user_id ORDER BY arrival_seq) AS n
     FROM {{shared/deliveries}}
     WHERE status = 'frauds'
 ),

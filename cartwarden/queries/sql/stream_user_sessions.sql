@@ -1,5 +1,7 @@
 WITH marked AS (
-    SELECT *, created_date > lag(created_date) OVER (PARTITION BY user_id ORDER BY created_date) + INTERVAL 30 MINUTE AS opens
+    SELECT
+        *,
+        created_date > lag(created_date) OVER (PARTITION BY user_id ORDER BY created_date) + INTERVAL 30 MINUTE AS opens
     FROM checkouts
     WHERE user_id IS NOT NULL AND created_date IS NOT NULL
 ),

@@ -6,7 +6,8 @@ WITH weekly AS (
     WHERE status = 'frauds' AND o.created_date IS NOT NULL
     GROUP BY ALL
 )
-SELECT week_start, category, (row_number() OVER ranking)::INT AS place, product_id, product_name, fraud_cases, saved_amount
+SELECT
+    week_start, category, (row_number() OVER ranking)::INT AS place, product_id, product_name, fraud_cases, saved_amount
 FROM weekly
 WINDOW ranking AS (PARTITION BY week_start, category ORDER BY fraud_cases DESC, saved_amount DESC, product_id)
 QUALIFY place <= 5

@@ -11,7 +11,7 @@ from cartwarden.plans import flows, loading, marts
 from cartwarden.plans.incremental import ProductMart, RepairableFact
 from cartwarden.plans.ingest import new_rows
 from cartwarden.plans.messages import new_orders, score
-from cartwarden.plans.models import ModelBuild, build_report
+from cartwarden.plans.models import ModelBuild, build_report, with_product_details, with_user_details
 from cartwarden.plans.quality import run_checks
 from cartwarden.schemas import ORDERS, PRODUCTS, USERS
 from cartwarden.sources.shop import ShopData
@@ -61,6 +61,11 @@ def late_order_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     return after.join(days, LOAD_DAY).select(LOAD_DAY, "rows_before", *measures, "reloaded")
 
 
+def stg_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staging view of orders: numbers widened, the time labelled UTC, the voucher left out."""
+    return _new_build(spark, data_dir).view(ORDERS)
+
+
 def dim_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user dimension."""
     return _new_build(spark, data_dir).dimension(USERS)
@@ -76,6 +81,12 @@ def fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return _new_build(spark, data_dir).fact()
 
 
+def orders_with_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The star schema flattened for a dashboard: every order with its product and its user."""
+    build = _new_build(spark, data_dir)
+    return with_user_details(with_product_details(build.view(ORDERS), build.view(PRODUCTS)), build.view(USERS))
+
+
 def fraud_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who commits fraud: attempts, value and countries per user name and email."""
     build = _new_build(spark, data_dir)

@@ -1,11 +1,11 @@
-"""Fraud seen by account, by sign-up cohort and by voucher."""
+"""Fraud seen by account, by sign-up cohort and by mailbox."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwarden.functions.numbers import total
-from cartwarden.functions.rules import DEFAULT_POLICY, Policy, is_fraud
-from cartwarden.functions.text import mailbox, non_empty
+from cartwarden.functions.rules import is_fraud
+from cartwarden.functions.text import mailbox
 from cartwarden.functions.times import week_start
 from cartwarden.operators.ordered import with_running_total
 from cartwarden.reports.dashboard import with_order_day
@@ -104,34 +104,3 @@ def shared_mailboxes(orders: DataFrame, users: DataFrame) -> DataFrame:
         )
         .where(F.col("account_count") >= 2)
     )
-
-
-def voucher_usage(orders: DataFrame, vouchers: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Per stored or used code: its use, repeat use, use on small orders and use after expiry."""
-    redemptions = orders.where(non_empty("voucher_code"))
-    users = (
-        redemptions.where(F.col("user_id").isNotNull())
-        .groupBy("voucher_code", "user_id")
-        .count()
-        .groupBy("voucher_code")
-        .agg(F.count("*").alias("user_count"), F.count_if(F.col("count") >= 2).alias("repeat_users"))
-    )
-    # Expiry depends on the day alone, so even a public code meets its voucher with one row per day.
-    daily = redemptions.groupBy("voucher_code", F.to_date("created_date").alias("order_day")).agg(
-        F.count("*").alias("order_count"),
-        F.count_if(policy.is_small()).alias("small_orders"),
-        F.count_if(is_fraud()).alias("fraud_cases"),
-        F.sum("amount").alias("amount_total"),
-    )
-    terms = vouchers.select("voucher_code", F.lit(True).alias("is_known"), "discount_type")
-    use = (
-        daily.join(vouchers.select("voucher_code", "valid_until"), "voucher_code", "left")
-        .groupBy("voucher_code")
-        .agg(
-            *(F.sum(name).alias(name) for name in ("order_count", "small_orders", "fraud_cases", "amount_total")),
-            total("order_count", where=F.col("order_day") > F.col("valid_until")).alias("expired_orders"),
-        )
-        .join(users, "voucher_code", "left")
-    )
-    measures = ("order_count", "user_count", "repeat_users", "small_orders", "expired_orders", "fraud_cases")
-    return terms.join(use, "voucher_code", "full").select(*terms.columns, *measures, "amount_total").fillna(0).fillna(False)

@@ -53,7 +53,7 @@ def country_hops(orders: DataFrame, within: timedelta = timedelta(hours=1)) -> D
 
 def split_night_orders(orders: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Nights in which a user's orders each stay within the night limits but together exceed one."""
-    within_limits = F.col("quantity").between(1, policy.quantity_limit) & F.col("amount").between(1, policy.amount_limit)
+    within_limits = (F.col("quantity") > 0) & (F.col("amount") > 0) & ~policy.is_bulk() & ~policy.is_large()
     return (
         orders.where(F.col("user_id").isNotNull() & policy.is_night() & within_limits)
         .groupBy("user_id", F.to_date("created_date").alias("night"))
@@ -73,7 +73,8 @@ def price_outliers(orders: DataFrame, factor: int = 2) -> DataFrame:
         "order_id", "product_id", "status", F.expr("amount div quantity").alias("paid_price")
     )
     prices = materialize(priced.groupBy("product_id", "paid_price").agg(F.count("*").alias("product_orders")), "prices")
-    medians = exact_percentiles(prices, ["product_id"], "paid_price", "product_orders", {"median_price": Fraction(1, 2)})
+    middle = {"median_price": Fraction(1, 2)}
+    medians = exact_percentiles(prices, ["product_id"], "paid_price", "product_orders", middle)
     paid, median = F.col("paid_price"), F.col("median_price")
     return (
         join_summary(priced, medians, "product_id")

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwarden.functions.numbers import total
+from cartwarden.functions.text import differing_fields
 from cartwarden.functions.times import whole_seconds
 from cartwarden.operators.joins import join_summary
 from cartwarden.operators.ordered import exact_percentiles
@@ -57,16 +58,15 @@ def id_collisions(messages: DataFrame, stored_orders: DataFrame) -> DataFrame:
     content = F.struct(*compared[:-1], whole_seconds(F.col("created_date")).alias("created_date")).alias("content")
     deliveries = materialize(decode(messages).select("arrival_seq", "order_id", content), "deliveries")
 
-    firsts = deliveries.groupBy("order_id").agg(F.min("arrival_seq").alias("arrival_seq"), F.count("*").alias("copies"))
+    firsts = deliveries.groupBy("order_id").agg(F.min("arrival_seq").alias("arrival_seq"), F.count("*").alias("sends"))
     contested = firsts.join(stored_orders.select("order_id", content.alias("stored")), "order_id", "left").where(
-        F.col("stored").isNotNull() | (F.col("copies") > 1)
+        F.col("stored").isNotNull() | (F.col("sends") > 1)
     )
     holders = contested.join(deliveries.drop("order_id"), "arrival_seq").select(
         "order_id",
         F.when(F.col("stored").isNull(), F.col("arrival_seq")).alias("holder_seq"),
         F.coalesce("stored", "content").alias("holder"),
     )
-    differing = (F.when(~F.col("content")[name].eqNullSafe(F.col("holder")[name]), name) for name in compared)
     return (
         join_summary(deliveries, holders, "order_id")
         .select(
@@ -74,7 +74,7 @@ def id_collisions(messages: DataFrame, stored_orders: DataFrame) -> DataFrame:
             "order_id",
             "holder_seq",
             F.col("content.amount").alias("lost_amount"),
-            F.concat_ws(", ", *differing).alias("differing_fields"),
+            differing_fields(F.col("content"), F.col("holder"), compared).alias("differing_fields"),
         )
         .where(F.col("differing_fields") != "")
     )

@@ -14,21 +14,21 @@ from cartwarden.reports.reviews import labelled
 from cartwarden.sources.workspace import materialize
 
 
-def with_rule_flags(orders: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Add one flag per rule, named after it."""
-    return orders.withColumns({rule.name: rule.fires for rule in policy.rules()})
+def _flags(policy: Policy) -> list[Column]:
+    return [rule.fires.alias(rule.name) for rule in policy.rules()]
+
+
+def rule_flags(orders: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Per order, one flag for each rule and the reasons of those that fire."""
+    return orders.select("order_id", *_flags(policy), policy.reasons().alias("reasons"))
 
 
 def overlap(orders: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Orders, users and money per combination of rules that fire together, including none."""
-    return (
-        with_rule_flags(orders, policy)
-        .groupBy(*(rule.name for rule in policy.rules()))
-        .agg(
-            F.count("*").alias("order_count"),
-            F.count_distinct("user_id").alias("user_count"),
-            total("amount").alias("amount_total"),
-        )
+    return orders.groupBy(*_flags(policy)).agg(
+        F.count("*").alias("order_count"),
+        F.count_distinct("user_id").alias("user_count"),
+        total("amount").alias("amount_total"),
     )
 
 
@@ -105,6 +105,7 @@ def limit_sweep(
         sql_type = "int" if name == "night_end" else "bigint"
         trials = trials.withColumn(name, F.explode(F.lit(sorted(set(values))).cast(f"array<{sql_type}>")))
 
+    # The same rules, with their limits read from the trial's columns.
     flagged = replace(current, **{name: F.col(name) for name in grid}).any_rule()
     return trials.groupBy(*grid).agg(
         total("orders", where=flagged).alias("flagged_orders"),
@@ -121,17 +122,22 @@ def _floor_to(value: Column, steps: Sequence[int]) -> Column:
 
 
 def frequent_patterns(
-    orders: DataFrame, products: DataFrame, reviews: DataFrame, min_percent: int = 1, min_orders: int = 2
+    orders: DataFrame,
+    products: DataFrame,
+    reviews: DataFrame,
+    min_percent: int = 1,
+    min_orders: int = 2,
+    policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Sets of traits that at least `min_percent` of the confirmed frauds share, with their lift.
 
     An order has at most one trait of each of five kinds, so a cube over the kinds counts every set exactly.
     """
     traits = {
-        "bulk": F.when(DEFAULT_POLICY.is_bulk(), "bulk"),
+        "bulk": F.when(policy.is_bulk(), "bulk"),
         "category": F.concat(F.lit("category="), "category"),
         "country": F.concat(F.lit("country="), "country"),
-        "night": F.when(DEFAULT_POLICY.is_night(), "night"),
+        "night": F.when(policy.is_night(), "night"),
         "voucher": F.when(non_empty("voucher_code"), "voucher"),
     }
     counts = (
@@ -147,7 +153,8 @@ def frequent_patterns(
         )
     )
     # A null that is not a subtotal stands for the lack of a trait, which is no pattern.
-    sets = materialize(counts.where(sum(F.col(name).isNull().cast("int") for name in traits) == F.col("left_out")), "sets")
+    nulls = sum(F.col(name).isNull().cast("int") for name in traits)
+    sets = materialize(counts.where(nulls == F.col("left_out")), "trait-sets")
     overall = sets.where(F.col("left_out") == len(traits)).select(F.struct("fraud_orders", "labelled_orders"))
     base_rate = F.col("overall.fraud_orders") / F.col("overall.labelled_orders")
     return (

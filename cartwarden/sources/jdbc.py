@@ -13,14 +13,20 @@ from cartwarden.schemas import TableSpec
 def day_predicates(day: date, connections: int) -> list[str]:
     """Conditions that divide a day's rows among several connections, each an index range."""
     bounds = (datetime.combine(day, time()) + timedelta(days=1) * part / connections for part in range(connections + 1))
-    return [f"created_date >= TIMESTAMP '{start}' AND created_date < TIMESTAMP '{end}'" for start, end in pairwise(bounds)]
+    condition = "created_date >= TIMESTAMP '{}' AND created_date < TIMESTAMP '{}'"
+    return [condition.format(start, end) for start, end in pairwise(bounds)]
 
 
 class DatabaseDay:
     """One day of the four tables behind a JDBC address. Needs the database's JDBC library on the class path."""
 
     def __init__(
-        self, spark: SparkSession, url: str, day: date, connections: int = 24, properties: Mapping[str, str] | None = None
+        self,
+        spark: SparkSession,
+        url: str,
+        day: date,
+        connections: int = 24,
+        properties: Mapping[str, str] | None = None,
     ):
         self.spark = spark
         self.url = url

@@ -37,7 +37,7 @@ _GOOD_TIME_TEXTS = [
 ]
 _BAD_TIME_TEXTS = ["", "2025", "2025-02-30", "2025-03-01T24:00:00", "2025-03-01Z", " 2025-03-01", "2025-03-01\n"]
 _GOOD_NUMBER_TEXTS = [None, "5", " -12 ", "+7", "007", "2147483647", "-2147483648"]
-_BAD_NUMBER_TEXTS = ["", "12.7", "-12.7", "2.5e4", "1e-3", "Rp.1,500", "2147483648", "9223372036854775808", "1e30", "5\n"]
+_BAD_NUMBER_TEXTS = ["", "12.7", "-12.7", "2.5e4", "1e-3", "Rp.1,500", str(2**31), str(2**63), "1e30", "5\n"]
 
 
 class _Maker(random.Random):
@@ -65,7 +65,8 @@ class _Maker(random.Random):
     def email(self) -> str | None:
         odd = [None, "", "@", "nobody", "a@b@c", "É@x.test", "é@x.test", "a@x+y.test", "a@x+z.test", "\tbox1@x.test"]
         box = self.choice([1, self.randrange(60)])
-        return self.choice([f"box{box}@x.test", f" BOX{box}+a+b@X.test ", f"own{self.random()}@x.test", self.choice(odd)])
+        usual = [f"box{box}@x.test", f" BOX{box}+a+b@X.test ", f"own{self.random()}@x.test"]
+        return self.choice([*usual, self.choice(odd)])
 
     def text(self, limit: int, too_long: bool = False) -> str | None:
         return "é" * (limit + 1) if too_long else self.choice([None, "", "a", "a ", "A", "\U0001f600" * limit])
@@ -87,7 +88,8 @@ class _Maker(random.Random):
     def message_text(self, order: dict) -> str | None:
         fields = dict(order)
         if order["created_date"]:
-            fields["created_date"] = order["created_date"].isoformat(self.choice("T ")) + self.choice(["", "", "Z", "-11:00"])
+            reading = order["created_date"].isoformat(self.choice("T "))
+            fields["created_date"] = reading + self.choice(["", "", "Z", "-11:00"])
         if order["amount"] and self.random() < 0.2:
             fields["amount"] = f"Rp. {order['amount']:,}"
         if self.random() < 0.1:
@@ -116,8 +118,10 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         sent = resent if make.random() < 1 / 3 else make.choice([*incoming, *orders[:10]])
         if make.random() < 0.1:
             sent = make.order(sent["order_id"], march, 10)
-        received_at = march + timedelta(minutes=5 * (3 * position + make.randrange(-20, 20)), microseconds=make.randrange(2))
-        messages.append({"arrival_seq": 7 * position - 20, "received_at": received_at, "value": make.message_text(sent)})
+        minutes = 5 * (3 * position + make.randrange(-20, 20))
+        received_at = march + timedelta(minutes=minutes, microseconds=make.randrange(2))
+        value = make.message_text(sent)
+        messages.append({"arrival_seq": 7 * position - 20, "received_at": received_at, "value": value})
 
     reviews = []
     for review_id in range(900):
@@ -131,7 +135,12 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
 
     tables = {
         "stored_users": [
-            {"user_id": key, "name": make.text(100, key == "U9"), "email": make.email(), "created_date": make.time(february, 22)}
+            {
+                "user_id": key,
+                "name": make.text(100, key == "U9"),
+                "email": make.email(),
+                "created_date": make.time(february, 22),
+            }
             for key in _USERS
         ],
         "stored_products": [
@@ -150,7 +159,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
                 "voucher_name": make.text(100),
                 "discount_type": make.text(20, key == "V9"),
                 "discount_value": make.choice([None, 10]),
-                "valid_until": make.choice([None, date(2025, 2, 20), date(2025, 2, 28), date(2025, 3, 1), date(2025, 3, 5)]),
+                "valid_until": make.choice([None, *(date(2025, *day) for day in ((2, 20), (2, 28), (3, 1), (3, 5)))]),
                 "created_date": make.time(february, 7),
             }
             for key in _VOUCHERS

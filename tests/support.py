@@ -113,7 +113,7 @@ def assert_matches_sql(result: DataFrame, name: str, shop: str) -> None:
     with connect(shop) as connection:
         expected = pa.table(connection.sql(sql_definition(name)))
     actual = result.toArrow()
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
 
     def comparable(table: pa.Table) -> list[tuple]:
         columns = table.to_pydict()

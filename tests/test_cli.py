@@ -28,7 +28,8 @@ def test_from_checkouts_to_marts(spark, sample_root, tmp_path, capsys):
     run("build-models", warehouse=warehouse, models=models)
 
     published = sql_definition("publish_orders")
-    expected = f"SELECT order_id FROM stored_orders WHERE created_date IS NOT NULL UNION SELECT order_id FROM ({published})"
+    dated = "SELECT order_id FROM stored_orders WHERE created_date IS NOT NULL"
+    expected = f"{dated} UNION SELECT order_id FROM ({published})"
     assert tuples(spark.read.parquet(f"{models}/fact_orders"), "order_id") == sorted(fetch(data, expected))
     assert spark.read.parquet(f"{tmp_path}/consumer/log").count() == len(fetch(data, published))
     assert "undated rows left behind" in capsys.readouterr().out
@@ -43,6 +44,12 @@ def test_limits_can_be_set_on_the_command_line(spark, sample_root, tmp_path):
     assert alerts.count() == log.count() > 0
 
 
+def test_a_watcher_on_a_topic(spark, awkward_shop, tmp_path):
+    run("watch", watcher="offenders", topic=f"{awkward_shop}/order_messages.parquet", output=tmp_path)
+    watch_list = spark.read.parquet(f"{tmp_path}/watch_list").drop("commit")
+    assert_matches_sql(watch_list, "stream_repeat_offenders", awkward_shop)
+
+
 def test_a_query_by_name(spark, sample_shop, tmp_path):
     run("query", name="fraud_by_category", data=sample_shop, output=tmp_path / "result")
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/result"), "fraud_by_category", sample_shop)

@@ -1,6 +1,7 @@
 """The edges of the library that can be tested without a cluster, a broker or a database."""
 
 from datetime import date, datetime
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -8,8 +9,8 @@ import pytest
 from cartwarden.session import side_by_side
 from cartwarden.sources.jdbc import day_predicates
 from cartwarden.sources.topics import FolderTopic, from_kafka_records, open_topic, to_kafka_records
-from cartwarden.sources.workspace import shared_folder, work_folder
-from tests.support import settings, tuples
+from cartwarden.sources.workspace import Scratch, materialize, shared_folder, work_folder
+from tests.support import data_files, settings, tuples
 
 
 def test_work_goes_to_the_folder_that_the_cluster_names(spark):
@@ -17,6 +18,15 @@ def test_work_goes_to_the_folder_that_the_cluster_names(spark):
     assert work_folder(spark, "step") != work_folder(spark, "step")
 
 
+def test_scratch_tables_go_with_their_block_and_take_nothing_else_along(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    lasting = materialize(spark.range(3), "lasting")
+    before = data_files(shared)
+    with Scratch(spark) as scratch:
+        assert scratch.keep(lasting).count() == 3 and data_files(shared) > before
+    assert data_files(shared) == before
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -37,8 +47,9 @@ def test_topic_addresses(spark):
 
 
 def test_kafka_records_keep_an_orders_messages_in_sequence(spark):
-    messages = spark.range(50).selectExpr("50 - id AS arrival_seq", "string(id % 3) AS order_id", "'é' || (50 - id) AS value")
-    sent = [int(value.decode().removeprefix("é")) for key, value in to_kafka_records(messages).collect() if key == b"1"]
+    messages = spark.range(50, 0, -1).selectExpr("id AS arrival_seq", "string(id % 3) AS order_id", "'é' || id value")
+    records = to_kafka_records(messages).collect()
+    sent = [int(value.decode().removeprefix("é")) for key, value in records if key == b"1"]
     assert sent == list(range(1, 50, 3))
 
 

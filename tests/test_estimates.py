@@ -63,7 +63,8 @@ def test_heavy_hitters_are_all_found_and_light_ones_left_out(spark, any_shop):
     frauds = fetch(any_shop, "SELECT user_id, product_id, voucher_code FROM stored_orders WHERE status = 'frauds'")
     true = Counter(key for row in frauds for key in zip(("user", "product", "voucher"), row) if key[1])
 
-    reported = {(kind, key): cases for kind, key, cases in analysis.approx_fraud_heavy_hitters(spark, any_shop).collect()}
+    hitters = analysis.approx_fraud_heavy_hitters(spark, any_shop).collect()
+    reported = {(kind, key): cases for kind, key, cases in hitters}
     assert {key for key, cases in true.items() if cases >= 0.002 * len(frauds)} <= set(reported)
     for key, estimate in reported.items():
         assert true[key] >= 0.001 * len(frauds)
@@ -72,7 +73,8 @@ def test_heavy_hitters_are_all_found_and_light_ones_left_out(spark, any_shop):
 
 def test_heavy_hitters_stand_out_among_more_values_than_the_sketch_holds(spark):
     user = "CASE WHEN id % 500 = 0 THEN 'heavy' WHEN id % 1100 = 1 THEN 'light' ELSE string(id) END AS user_id"
-    orders = spark.range(500_000).selectExpr(user, "'' AS product_id", "string(NULL) AS voucher_code", "'frauds' AS status")
+    rest = "'' AS product_id", "string(NULL) AS voucher_code", "'frauds' AS status"
+    orders = spark.range(500_000).selectExpr(user, *rest)
     [(kind, key, estimate)] = tuples(sketches.heavy_hitters(orders))
     assert (kind, key) == ("user", "heavy") and abs(estimate - 1000) <= 500
 
@@ -113,7 +115,8 @@ def test_the_review_sample_is_complete_and_spread_over_the_day(spark, any_shop):
     )
     sample = analysis.review_sample(spark, any_shop).collect()
     assert len({row.order_id for row in sample}) == len(sample)
-    assert Counter((row.order_day, row.status) for row in sample) == {key: min(20, len(ids)) for key, ids in strata.items()}
+    drawn = Counter((row.order_day, row.status) for row in sample)
+    assert drawn == {stratum: min(20, len(ids)) for stratum, ids in strata.items()}
 
     off_centre = 0
     for row in sample:

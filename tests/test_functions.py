@@ -39,7 +39,8 @@ def test_rupiah(spark):
 
 def test_decimals_are_cut_exactly(spark):
     cases = {"12.7": 12, "-12.7": -12, " 2.5e4 ": 25_000, "1E+3": 1000, "12.": 12, "-.5": 0, "0.0012e4": 12, "15e-1": 1}
-    cases |= {"0." + "9" * 40: 0, f"{2**63 - 1}.9": 2**63 - 1, f"{-(2**63)}.9": -(2**63), "0e99": 0, "1e-99999999999": 0}
+    cases |= {"0." + "9" * 40: 0, "0e99": 0, "1e-99999999999": 0}
+    cases |= {f"{2**63 - 1}.9": 2**63 - 1, f"{-(2**63)}.9": -(2**63)}
     cases |= dict.fromkeys([None, "", ".", "e5", "1e", "NaN", "Infinity", "0x10", "1,5", "1d", "1e19", "1e99999999999"])
     assert apply(spark, truncate_decimal, cases) == cases
 
@@ -107,7 +108,8 @@ def test_rules_at_their_limits(spark):
     ]
     policy = DEFAULT_POLICY
     verdicts = frame(spark, rows, ORDERS.ddl).select(policy.reasons(), policy.prescreen(), policy.status())
-    assert verdicts.collect() == [(reasons, flag, "frauds" if reasons else "genuine") for *_, reasons, flag in RULE_CASES]
+    expected = [(reasons, flag, "frauds" if reasons else "genuine") for *_, reasons, flag in RULE_CASES]
+    assert verdicts.collect() == expected
 
 
 def test_a_policy_can_change_limits_and_add_rules(spark):

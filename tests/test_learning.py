@@ -40,7 +40,8 @@ def later_orders(shop: str) -> list[tuple]:
     return fetch(
         shop,
         f"""SELECT order_id, verdict = 'frauds', confirmed
-            FROM ({sql_definition("shared/judged_orders")}) LEFT JOIN ({sql_definition("shared/labels")}) USING (order_id)
+            FROM ({sql_definition("shared/judged_orders")})
+            LEFT JOIN ({sql_definition("shared/labels")}) USING (order_id)
             WHERE created_date >= '{FIRST_SCORED_DAY}' ORDER BY order_id""",
     )
 
@@ -55,9 +56,10 @@ def test_the_classifier_scores_all_later_orders_and_beats_the_rules(spark, any_s
 def test_the_classifier_reports_its_quality_and_knows_nothing_of_later_reviews(spark, sample_shop, tmp_path):
     shop = ShopData(spark, sample_shop)
     masters = shop.users(), shop.products()
-    _, scores, quality = score_later_orders(shop.orders(), *masters, shop.reviews(), FIRST_SCORED_DAY, f"{tmp_path}/all")
+    _, scores, quality = score_later_orders(shop.orders(), *masters, shop.reviews(), FIRST_SCORED_DAY, str(tmp_path))
 
-    judged = [(score, *row[1:]) for (_, score), row in zip(tuples(scores), later_orders(sample_shop)) if row[2] is not None]
+    scored = zip(tuples(scores), later_orders(sample_shop))
+    judged = [(score, flagged, label) for (_, score), (_, flagged, label) in scored if label is not None]
     by_model, by_rules, confirmed = map(list, zip(*judged))
     expected = {"model": roc_area(by_model, confirmed), "rules": roc_area(by_rules, confirmed)}
     assert dict(tuples(quality, "scorer", "roc_area")) == pytest.approx(expected)
@@ -92,7 +94,8 @@ def test_segments_explain_most_of_the_spread_between_buyers(spark, any_shop):
     expected = fetch(
         any_shop,
         """SELECT user_id, count(*),
-               count(*) FILTER (country IS DISTINCT FROM 'ID') / count(*), count(*) FILTER (hour(created_date) < 4) / count(*),
+               count(*) FILTER (country IS DISTINCT FROM 'ID') / count(*),
+               count(*) FILTER (hour(created_date) < 4) / count(*),
                count(*) FILTER (quantity > 100) / count(*), count(*) FILTER (voucher_code <> '') / count(*)
            FROM stored_orders WHERE user_id IS NOT NULL GROUP BY user_id ORDER BY user_id""",
     )
@@ -139,7 +142,8 @@ def test_the_forecast_covers_every_category_and_is_no_worse_than_last_week(spark
     assert all(0 <= expected < math.inf for _, _, expected in forecast)
     if sum(count for (_, day), count in cases.items() if day in week) >= 500:
         error = sum(abs(expected - cases[category, day]) for category, day, expected in forecast)
-        naive = sum(abs(cases[category, day - timedelta(days=7)] - cases[category, day]) for category, day, _ in forecast)
+        back = timedelta(days=7)
+        naive = sum(abs(cases[category, day - back] - cases[category, day]) for category, day, _ in forecast)
         assert error <= naive
 
 
@@ -178,7 +182,8 @@ def test_an_anomaly_is_relative_to_the_user_and_the_product(spark):
     rows += [order(f"away{number}", user_id="traveller", country="SG") for number in range(200)]
     rows += [order("abroad", user_id="homebody", country="SG"), order("cheap", user_id="homebody", product_id="P2")]
     products = [{"product_id": "P1", "price": 100_000}, {"product_id": "P2", "price": 900_000}]
-    scores = anomaly_scores(frame(spark, rows, ORDERS.ddl), frame(spark, [], USERS.ddl), frame(spark, products, PRODUCTS.ddl))
+    masters = frame(spark, [], USERS.ddl), frame(spark, products, PRODUCTS.ddl)
+    scores = anomaly_scores(frame(spark, rows, ORDERS.ddl), *masters)
     oddest = tuples(scores.where("anomaly_rank <= 2"), "order_id", "main_signal")
     assert oddest == [("abroad", "country_for_user"), ("cheap", "price_for_product")]
 

@@ -62,7 +62,8 @@ def test_only_one_strict_object_is_a_message(spark):
     texts += [GOOD + tail for tail in ("x", "}", "]", "]}", ",", GOOD, f",{GOOD}", ',{"order_id":1}]', "/**/", "\0")]
     texts += [head + GOOD for head in ("\ufeff", "//\n", "null,", "\x0b")]
     members = ["", '"x":NaN', '"x":01', '"x":"\\q"', '"x":"\t"', "x:1", '"x":{"amount":1,"amount":2}', '"":[[[1e999]]]']
-    members += ['"amount":7', '"quantity":"7"', '"order_id":null', '"\\u0061mount":8', '"Amount":[]', '"x":' + "9" * 3000]
+    members += ['"amount":7', '"quantity":"7"', '"order_id":null', '"\\u0061mount":8', '"Amount":[]']
+    members += ['"x":' + "9" * 3000]
     assert_read_alike(spark, texts + [f"{GOOD[:-1]},{member}}}" for member in members])
 
 
@@ -91,7 +92,8 @@ def test_randomly_damaged_messages(spark):
             text = text[:at] + chance.choice(["", *"{}[],:\"'\\ \n\t0159.-+eEZé\0"]) + text[at + chance.randrange(2) :]
         return text
 
-    originals = [GOOD, message(1, "7", amount="Rp.1,500", created_date="2025-03-01 02:00:00.5+07:00", x=[{"y": 1}])["value"]]
+    unusual = message(1, "7", amount="Rp.1,500", created_date="2025-03-01 02:00:00.5+07:00", x=[{"y": 1}])
+    originals = [GOOD, unusual["value"]]
     assert_read_alike(spark, [damage(chance.choice(originals)) for _ in range(30_000)])
 
 

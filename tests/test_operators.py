@@ -28,7 +28,11 @@ def events() -> list[tuple]:
     """(key, at, id, value) in order of time, with a hot key, a null key, and a third of the rows at one instant."""
     chance = random.Random(3)
     rows = [
-        (chance.choice(["hot", None, f"k{chance.randrange(30)}"]), chance.choice([50, *chance.sample(range(200), 2)]), n)
+        (
+            chance.choice(["hot", None, f"k{chance.randrange(30)}"]),
+            chance.choice([50, *chance.sample(range(200), 2)]),
+            n,
+        )
         for n in range(500)
     ]
     return [(*row, chance.randrange(-5, 20)) for row in sorted(rows, key=lambda row: row[1:])]
@@ -90,7 +94,8 @@ def test_exact_percentiles(any_slicing, events, event_table):
 
 
 def test_first_and_top_rows_per_key(spark):
-    rows = spark.createDataFrame([("a", 2, "x"), ("a", 1, None), (None, 5, "y"), (None, 6, "z")], "key string, n int, v string")
+    values = [("a", 2, "x"), ("a", 1, None), (None, 5, "y"), (None, 6, "z")]
+    rows = spark.createDataFrame(values, "key string, n int, v string")
     assert tuples(first_per_key(rows, ["key"], "n")) == [(None, 5, "y"), ("a", 1, None)]
     assert tuples(top_per_key(rows, ["key"], [F.desc("n")], 1)) == [(None, 6, "z", 1), ("a", 2, "x", 1)]
     with pytest.raises(ValueError):
@@ -134,15 +139,18 @@ def test_connected_components(spark, edges):
 def test_nearest_sources(spark, edges, spacing, options):
     sources = [a for a, _ in edges[::spacing]] + [-1, -1]
     found = nearest_sources(
-        spark.createDataFrame(edges, "a int, b int"), spark.createDataFrame([(n,) for n in sources], "node int"), **options
+        spark.createDataFrame(edges, "a int, b int"), spark.createDataFrame(zip(sources), "node int"), **options
     )
     assert tuples(found) == sorted((node, *way) for node, way in search(edges, sources).items())
 
 
-@pytest.mark.parametrize("options", [{}, {"per_period": 3}, {"per_period": 8, "periods": 2}, {"per_period": 1, "periods": 1}])
+@pytest.mark.parametrize(
+    "options", [{}, {"per_period": 3}, {"per_period": 8, "periods": 2}, {"per_period": 1, "periods": 1}]
+)
 def test_throttling_is_exact_however_little_one_walk_sees(spark, options):
     chance, period = random.Random(6), 100
-    rows = [(chance.choice("hhhhhhabc"), seq, 2 * seq + chance.choice([0, 0, 0, 7, -30, -250, 40])) for seq in range(600)]
+    jitter = [0, 0, 0, 7, -30, -250, 40]
+    rows = [(chance.choice("hhhhhhabc"), seq, 2 * seq + chance.choice(jitter)) for seq in range(600)]
     opens = {"h": 55, "a": -1000, "b": 600, "c": 5000}
     open_from = spark.createDataFrame(list(opens.items()), "key string, open_at bigint")
     expected = []

@@ -11,7 +11,7 @@ from cartwarden.plans.store_setup import set_up_store
 from cartwarden.schemas import PRODUCTS, TABLES, USERS, VOUCHERS
 from cartwarden.sources.shop import ShopData
 from cartwarden.sources.store import Store
-from cartwarden.sources.tables import AppendTable, MissingTableError, UpsertTable
+from cartwarden.sources.tables import AppendTable, DuplicateKeyError, MissingTableError, UpsertTable
 from tests.support import NOON, data_files, frame, tuples
 
 
@@ -27,7 +27,7 @@ def offer(feed_seq: int, batch_id: int, **fields) -> dict:
 def test_a_commit_is_made_once_and_a_failed_one_leaves_no_rows(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path), "id bigint")
     with pytest.raises(PySparkException):
-        table.append(spark.range(100).select(F.when(F.col("id") < 99, F.col("id")).otherwise(F.raise_error("no")).alias("id")), "a")
+        table.append(spark.range(100).selectExpr("IF(id < 99, id, raise_error('last row')) AS id"), "a")
     assert table.commits() == [] and table.read().isEmpty()
 
     table.append(spark.range(2), "a")
@@ -44,7 +44,8 @@ def test_upserts_keep_each_keys_latest_row_across_snapshots(spark, tmp_path):
             table.upsert(frame(spark, [{"key": key, "value": value} for key in keys], ddl), f"commit-{version}")
         expected |= dict.fromkeys(keys, version)
         assert dict(table.read().collect()) == expected and table.read().count() == len(expected)
-    assert tuples(table.read(matching=frame(spark, [{"key": None}, {"key": "a"}, {"key": "z"}], ddl))) == [(None, 3), ("a", 7)]
+    wanted = frame(spark, [{"key": key} for key in (None, "a", "z")], ddl)
+    assert tuples(table.read(matching=wanted)) == [(None, 3), ("a", 7)]
 
 
 def test_a_new_store_has_four_empty_tables_with_their_schemas(spark, store):
@@ -67,13 +68,20 @@ def test_setting_up_again_touches_nothing(spark, store, awkward_shop, tmp_path):
 def test_inserts_enforce_keys_and_limits(spark, store):
     def insert(*rows: tuple) -> None:
         offers = [offer(feed_seq, 1, user_id=key, name=name) for feed_seq, key, name in rows]
-        store.insert(USERS, frame(spark, offers, USERS.feed_ddl).withColumn("created_date", F.col("loaded_at")), "feed_seq")
+        typed = frame(spark, offers, USERS.feed_ddl).withColumn("created_date", F.col("loaded_at"))
+        store.insert(USERS, typed, "feed_seq")
 
     insert((2, "U1", "second"), (1, "U1", "first"), (3, None, "keyless"), (4, "U2", "n" * 101), (5, "U2", "n" * 100))
     insert((0, "U1", "later offer"), (1, "u1", None))
     assert tuples(store.read(USERS), "user_id", "name") == [("U1", "first"), ("U2", "n" * 100), ("u1", None)]
 
 
+def test_rows_without_an_order_must_have_unique_keys(spark, store):
+    with pytest.raises(DuplicateKeyError, match="U2"):
+        store.insert(USERS, frame(spark, [{"user_id": key} for key in ("U1", "U2", "U2")], USERS.ddl), order=None)
+    assert store.read(USERS).isEmpty()
+
+
 def test_one_bad_row_quarantines_its_batch_and_a_rerun_adds_nothing(spark, store):
     rows = [
         offer(1, 1, product_id="P1", price="5"),
@@ -86,7 +94,8 @@ def test_one_bad_row_quarantines_its_batch_and_a_rerun_adds_nothing(spark, store
         assert ingest_feed(store, PRODUCTS, feed) == IngestCounts("products", 5, 3, inserted_rows)
         assert tuples(store.table(PRODUCTS).read(), "product_id", "price", "batch_id") == [("P1", 7, 2)]
         reason = "row 2: price is unreadable"
-        assert tuples(quarantine(store, PRODUCTS).read(), "feed_seq", "price", "reason") == [(1, "5", reason), (2, "12.7", reason)]
+        rejected = tuples(quarantine(store, PRODUCTS).read(), "feed_seq", "price", "reason")
+        assert rejected == [(1, "5", reason), (2, "12.7", reason)]
 
 
 def test_vouchers_are_stamped_with_their_load_time_and_expire_as_written(spark, store):

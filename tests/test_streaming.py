@@ -103,7 +103,7 @@ def crash_after_every_commit(monkeypatch) -> Callable[[], None]:
 
 
 @pytest.mark.parametrize("name", CASES)
-def test_cut_and_crashing_streams_end_like_an_unbroken_one(spark, awkward_shop, tmp_path, crash_after_every_commit, name):
+def test_cuts_and_crashes_change_nothing(spark, awkward_shop, tmp_path, crash_after_every_commit, name):
     case, shop = CASES[name], ShopData(spark, awkward_shop)
     job = case.make(shop, str(tmp_path / "job"))
     crashes = 0
@@ -141,7 +141,8 @@ def test_a_restart_reads_only_new_messages_and_without_any_writes_nothing(spark,
 
 
 def test_new_saved_progress_neither_skips_nor_doubles_orders(spark, tmp_path):
-    topic, consumer = FolderTopic(spark, f"{tmp_path}/topic"), OrderConsumer(Store(spark, f"{tmp_path}/store"), str(tmp_path))
+    topic = FolderTopic(spark, f"{tmp_path}/topic")
+    consumer = OrderConsumer(Store(spark, f"{tmp_path}/store"), f"{tmp_path}/consumer")
     for arrival_seq, order_id in enumerate("ab"):
         topic.publish(frame(spark, [message(arrival_seq, order_id)], MESSAGE_DDL))
         consumer.drain(topic.stream(), progress=f"{tmp_path}/progress-{order_id}")

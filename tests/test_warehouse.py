@@ -44,7 +44,8 @@ def test_every_column_gets_a_warehouse_type(spark):
                   DATE '2025-03-01' AS valid_until, 0.5F AS ratio, true AS flag"""
     )
     conformed = loading.conform(raw)
-    assert [kind for _, kind in conformed.dtypes] == [*["bigint"] * 3, "timestamp", "bigint", "timestamp", "double", "string"]
+    types = [sql_type for _, sql_type in conformed.dtypes]
+    assert types == ["bigint", "bigint", "bigint", "timestamp", "bigint", "timestamp", "double", "string"]
     assert tuples(conformed.withColumn("valid_until", F.col("valid_until").cast("string"))) == [
         (-12, 0, 0, None, 1, "2025-03-01 00:00:00", 0.5, "true")
     ]
@@ -52,13 +53,15 @@ def test_every_column_gets_a_warehouse_type(spark):
 
 def test_a_day_runs_from_midnight_to_just_before_the_next(spark):
     start, tick = datetime(2025, 3, 1), timedelta(microseconds=1)
-    times = {"before": start - tick, "first": start, "last": start + timedelta(days=1) - tick, "next": start + timedelta(days=1)}
+    end = start + timedelta(days=1)
+    times = {"before": start - tick, "first": start, "last": end - tick, "next": end}
     orders = frame(spark, [order(key, created_date=at) for key, at in (times | {"undated": None}).items()], ORDERS.ddl)
     assert tuples(loading.extract_day(orders, DAY), "order_id") == [("first",), ("last",)]
 
 
 def test_a_load_replaces_its_own_day_and_an_empty_day_nothing(spark, warehouse, tmp_path):
-    history = Rows(spark, orders=[order("old"), order("other", created_date=NEXT_NOON), order("undated", created_date=None)])
+    orders = [order("old"), order("other", created_date=NEXT_NOON), order("undated", created_date=None)]
+    history = Rows(spark, orders=orders)
     assert loading.backfill(history, warehouse)[-1] == loading.LoadResult("orders", 2, 1)
 
     assert loading.load_day(Rows(spark, orders=[order("new")]), warehouse, DAY)[-1].message == "Success: 1 rows"
@@ -113,26 +116,32 @@ def test_a_missing_source_fails_the_build_before_it_writes(spark, warehouse, tmp
 
 def test_a_rebuild_replaces_the_marts_in_which_namesakes_and_strangers_merge(spark, tmp_path):
     # The people are made up.
-    users = [{"user_id": key, "name": name, "email": f"{name}@x.test"} for key, name in (("U1", "ani"), ("U2", "ani"), ("U3", "budi"))]
-    products = [{"product_id": key, "category": "toys", "product_name": name} for key, name in (("P1", "kite"), ("P2", "kite"), ("P3", "top"))]
+    people, toys = {"U1": "ani", "U2": "ani", "U3": "budi"}, {"P1": "kite", "P2": "kite", "P3": "top"}
+    users = [{"user_id": key, "name": name, "email": f"{name}@x.test"} for key, name in people.items()]
+    products = [{"product_id": key, "category": "toys", "product_name": name} for key, name in toys.items()]
     sales = ["U1 P1 US frauds", "U2 P2 SG frauds", "U1 P1 US frauds", "U3 P1 ID genuine", "U3 P3 ID genuine"]
     sales += ["U8 P9 - frauds", "U9 P9 - frauds", "U3 P9 ID genuine"]
     orders = [
-        order(str(n), user_id=user, product_id=product, amount=100 * n, country=country.strip("-") or None, status=status)
+        order(str(n), user_id=user, product_id=product, amount=100 * n, status=status)
+        | {"country": country.strip("-") or None}
         for n, (user, product, country, status) in enumerate(map(str.split, sales), 1)
     ]
     ModelBuild(spark, Rows(spark, orders=[order("gone", status="frauds")]), str(tmp_path)).run()
     models = ModelBuild(spark, Rows(spark, users=users, products=products, orders=orders), str(tmp_path)).run()
 
     assert spark.table("stg_orders").count() == models["fact_orders"].count() == 8
-    assert tuples(models["mart_fraud_analysis"]) == [(None, None, 2, 1300, None), ("ani", "ani@x.test", 3, 600, "SG, US")]
+    by_user = tuples(models["mart_fraud_analysis"])
+    assert by_user == [(None, None, 2, 1300, None), ("ani", "ani@x.test", 3, 600, "SG, US")]
     assert tuples(models["mart_fraud_by_product"]) == [(None, None, 3, 2, 66.67), ("toys", "kite", 4, 3, 75.0)]
     assert tuples(models["mart_total_saved_grand"]) == [(1900, 1700, 3600, 5, 52.78)]
 
 
 @pytest.mark.parametrize(
     "query, measure",
-    [(warehouse_queries.fraud_by_user, "total_fraud_attempts"), (warehouse_queries.fraud_by_product, "total_fraud_cases")],
+    [
+        (warehouse_queries.fraud_by_user, "total_fraud_attempts"),
+        (warehouse_queries.fraud_by_product, "total_fraud_cases"),
+    ],
 )
 def test_marts_come_with_the_most_fraud_first(spark, sample_shop, query, measure):
     counts = [row[measure] for row in query(spark, sample_shop).collect()]
@@ -142,10 +151,12 @@ def test_marts_come_with_the_most_fraud_first(spark, sample_shop, query, measure
 def test_merging_counts_each_order_once_even_after_an_interruption(spark, tmp_path, monkeypatch):
     products = frame(spark, [{"product_id": "P1", "category": "toys"}], PRODUCTS.ddl)
     mart = ProductMart(spark, str(tmp_path))
-    mart.build(frame(spark, [order("1", status="genuine"), order("2", product_id=None, status="frauds")], ORDERS.ddl), products)
+    history = [order("1", status="genuine"), order("2", product_id=None, status="frauds")]
+    mart.build(frame(spark, history, ORDERS.ddl), products)
     assert tuples(mart.read()) == [(None, None, 1, 1, 100.0)]
 
-    arrivals = [order(key, status=status, arrival_seq=n) for n, (key, status) in enumerate([("1", "frauds"), ("3", "frauds"), ("3", "genuine")])]
+    verdicts = [("1", "frauds"), ("3", "frauds"), ("3", "genuine")]
+    arrivals = [order(key, status=status, arrival_seq=n) for n, (key, status) in enumerate(verdicts)]
     new = frame(spark, arrivals, f"{ORDERS.ddl}, arrival_seq bigint")
     with monkeypatch.context() as patch, pytest.raises(AttributeError):
         patch.delattr(UpsertTable, "upsert")
@@ -160,7 +171,8 @@ def test_a_repair_rewrites_only_the_orders_that_lacked_a_product(spark, tmp_path
         return frame(spark, [{"product_id": key, "price": price} for key in keys], PRODUCTS.ddl)
 
     fact = RepairableFact(spark, str(tmp_path))
-    fact.build(frame(spark, [order(f"for {key}", product_id=key) for key in (None, "P1", "P2", "P3")], ORDERS.ddl), catalogue(1, "P1"))
+    orders = [order(f"for {key}", product_id=key) for key in (None, "P1", "P2", "P3")]
+    fact.build(frame(spark, orders, ORDERS.ddl), catalogue(1, "P1"))
     untouched = data_files(tmp_path / "repairable_fact_orders/late_product=false")
     fact.repair(catalogue(2, "P1", "P2"))
     fact.repair(catalogue(3, "P2", "P3"))
@@ -181,7 +193,8 @@ def test_rescoring_changes_only_verdicts_and_leaves_none_to_change(spark, awkwar
 def test_quality_checks_write_who_failed_what(spark, tmp_path):
     orders = [order("fine", status="genuine"), order("bad", status="genuine", user_id="U2", amount=0)]
     run_checks(Rows(spark, users=[{"user_id": "U1"}], products=[{"product_id": "P1"}], orders=orders), str(tmp_path))
-    assert tuples(spark.read.parquet(f"{tmp_path}/failed_checks")) == [("amount_positive", "bad"), ("user_known", "bad")]
+    failures = spark.read.parquet(f"{tmp_path}/failed_checks")
+    assert tuples(failures) == [("amount_positive", "bad"), ("user_known", "bad")]
 
 
 def test_the_whole_flow_can_be_rerun_after_a_stop(spark, awkward_shop, tmp_path, monkeypatch):
