@@ -91,6 +91,7 @@ def watch(spark: SparkSession, args: Namespace) -> None:
     """Run one of the monitoring jobs on a topic, beside the consumer and with progress of its own."""
     job = _WATCHERS[args.watcher](spark, args.output, policy=_policy(args))
     job.start(open_topic(spark, args.topic).stream(), every=args.every, progress=args.progress).awaitTermination()
+    job.result().show(truncate=False)
 
 
 def load(spark: SparkSession, args: Namespace) -> None:

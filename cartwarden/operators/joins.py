@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwarden.session import cached
+from cartwarden.sources.workspace import Scratch
 
 MAX_BROADCAST_KEYS_SETTING = "spark.cartwarden.maxBroadcastKeys"
 # Keys are numbers or at most 50 characters, so this many take up some tens of megabytes.
@@ -44,7 +44,8 @@ def unseen_rows(offered: DataFrame, stored: DataFrame, key: str) -> Iterator[Dat
         yield offered
         return
     limit = int(offered.sparkSession.conf.get(MAX_BROADCAST_KEYS_SETTING, str(DEFAULT_MAX_BROADCAST_KEYS)))
-    with cached(offered) as offered_keys:
-        if offered_keys <= limit:
+    with Scratch(offered.sparkSession) as scratch:
+        offered = scratch.keep(offered)
+        if offered.count() <= limit:
             stored_keys = F.broadcast(stored_keys.join(F.broadcast(offered.select(key)), key, "left_semi"))
         yield offered.join(stored_keys, key, "left_anti")

@@ -16,7 +16,7 @@ from cartwarden.sources.tables import AppendTable
 from cartwarden.sources.topics import Topic
 
 _REQUIRED = ("order_id", "quantity", "base_price", "created_date")
-_JOURNAL_DDL = f"{CHECKOUT_DDL}, amount bigint, prescreen string, withheld_reason string, value string"
+_JOURNAL_DDL = f"{CHECKOUT_DDL}, amount bigint, prescreen string, withheld_reason string"
 
 
 class NoMasterDataError(RuntimeError):
@@ -40,21 +40,18 @@ def _withheld_reason() -> Column:
 
 
 def screen_checkouts(checkouts: DataFrame, masters: TableSource, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Every checkout, priced, with either its message in `value` or a `withheld_reason`."""
-    return (
-        with_prices(with_violations(checkouts, masters), policy)
-        .withColumn("withheld_reason", _withheld_reason())
-        .withColumn("value", F.when(F.col("withheld_reason").isNull(), order_json()))
-        .drop(*VIOLATIONS)
-    )
+    """Every checkout, priced, with the first `withheld_reason` if it can't be sent."""
+    priced = with_prices(with_violations(checkouts, masters), policy)
+    return priced.withColumn("withheld_reason", _withheld_reason()).drop(*VIOLATIONS)
 
 
-def sent(journal: DataFrame) -> DataFrame:
-    return journal.where(F.col("withheld_reason").isNull())
+def withheld(screened: DataFrame) -> DataFrame:
+    return screened.where(F.col("withheld_reason").isNotNull())
 
 
-def withheld(journal: DataFrame) -> DataFrame:
-    return journal.where(F.col("withheld_reason").isNotNull()).drop("value")
+def _to_messages(screened: DataFrame) -> DataFrame:
+    sound = screened.where(F.col("withheld_reason").isNull())
+    return sound.select(F.col("checkout_seq").alias("arrival_seq"), "order_id", order_json().alias("value"))
 
 
 def publish_checkouts(
@@ -77,8 +74,7 @@ def publish_checkouts(
     receipts = f"{root}/published"
     pending = set(journal.commits()) - set(files.visible_names(spark, receipts))
     for commit in sorted(pending):
-        messages = sent(journal.read(commit)).select(F.col("checkout_seq").alias("arrival_seq"), "order_id", "value")
-        topic.publish(messages, commit)
+        topic.publish(_to_messages(journal.read(commit)), commit)
         files.make_folder(spark, f"{receipts}/{commit}")
     return journal.read()
 

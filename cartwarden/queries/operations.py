@@ -106,10 +106,11 @@ def price_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the sound checkouts to a topic and return the record of what was sent."""
-    shop, root = ShopData(spark, data_dir), work_folder(spark, "producer")
-    journal = producer.publish_checkouts(shop.checkouts(), shop, FolderTopic(spark, f"{root}/topic"), root)
-    return producer.sent(journal).select("checkout_seq", "order_id", "amount", "prescreen", "value")
+    """Publish the sound checkouts, and read the messages back beside the journal's price and flag."""
+    shop, topic = ShopData(spark, data_dir), FolderTopic(spark, work_folder(spark, "topic"))
+    journal = producer.publish_checkouts(shop.checkouts(), shop, topic, work_folder(spark, "producer"))
+    sent = topic.messages.read().select(F.col("arrival_seq").alias("checkout_seq"), "value")
+    return sent.join(journal, "checkout_seq").select("checkout_seq", "order_id", "amount", "prescreen", "value")
 
 
 def withheld_checkouts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,10 +29,11 @@ def side_by_side(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> l
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[int]:
-    """Keep rows computed for the length of a block, and yield their number."""
+def cached(rows: DataFrame) -> Iterator[None]:
+    """Compute rows now and keep them for the length of a block, so that jobs side by side share them."""
     rows.persist()
     try:
-        yield rows.count()
+        rows.count()
+        yield
     finally:
         rows.unpersist()

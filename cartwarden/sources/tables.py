@@ -131,9 +131,9 @@ class UpsertTable:
 
     def upsert(self, rows: DataFrame, commit: str) -> None:
         """Put in rows, at most one per key, unless the commit was made before."""
-        folders = self._folders()
-        if any(folder.partition("-")[2] == commit for folder in folders):
+        if self.has(commit):
             return
+        folders = self._folders()
         version = len(folders)
         changes = rows.select(*self.schema.names).to(self.schema).withColumn("version", F.lit(version).cast("long"))
         if folders and version % self.snapshot_every == 0:

@@ -69,7 +69,9 @@ class KafkaTopic:
         to_kafka_records(messages).write.format("kafka").options(**self.options, topic=self.name).save()
 
     def stream(self) -> DataFrame:
-        options = {"subscribe": self.name, "startingOffsets": "earliest", **self.options}
+        # Parsing is the costly part, so even a topic of one partition is read by all cores.
+        cores = self.spark.sparkContext.defaultParallelism
+        options = {"subscribe": self.name, "startingOffsets": "earliest", "minPartitions": cores, **self.options}
         return from_kafka_records(self.spark.readStream.format("kafka").options(**options).load())
 
 

@@ -56,6 +56,10 @@ class OrderConsumer(StreamJob):
                 ],
             )
 
+    def result(self) -> DataFrame:
+        """The orders table. Orders that were stored before the stream have no `arrival_seq`."""
+        return self.store.table(ORDERS).read().select(*ORDERS.columns, "arrival_seq")
+
     def entries_per_message(self, messages: DataFrame) -> DataFrame:
         """How often each message stands in each output. A lost one shows zeros, a doubled one a 2."""
         outputs = {
@@ -87,6 +91,9 @@ class AlertOutbox(StreamJob):
     def write(self, batch: DataFrame, commit: str) -> None:
         self.alerts.append(batch, commit)
 
+    def result(self) -> DataFrame:
+        return self.alerts.read()
+
 
 class DecisionLog(StreamJob):
     """Only the audit log."""
@@ -100,3 +107,6 @@ class DecisionLog(StreamJob):
 
     def write(self, batch: DataFrame, commit: str) -> None:
         self.log.append(batch, commit)
+
+    def result(self) -> DataFrame:
+        return self.log.read()

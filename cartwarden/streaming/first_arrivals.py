@@ -33,6 +33,9 @@ class OrderDeduplicator(StreamJob):
     def write(self, batch: DataFrame, commit: str) -> None:
         self.orders.insert_new(batch, "order_id", "arrival_seq", commit)
 
+    def result(self) -> DataFrame:
+        return self.orders.read()
+
 
 class FactFeed(StreamJob):
     """Append new orders to a fact table partitioned by `order_day`, with the catalogue as it then stands."""
@@ -51,6 +54,9 @@ class FactFeed(StreamJob):
             by_day = rows.withColumn("order_day", F.to_date(utc_reading(F.col("created_at"))))
             self.fact.append(by_day.hint("rebalance", "order_day"), commit)
 
+    def result(self) -> DataFrame:
+        return self.fact.read().drop("order_day")
+
 
 class SavingsTicker(StreamJob):
     """Keep the one row of headline figures current by adding each micro-batch's new orders to it."""
@@ -75,7 +81,7 @@ class SavingsTicker(StreamJob):
         totals = both.agg(*(F.sum(name).alias(name) for name in added.columns))
         self.summary.upsert(marts.with_saved_rate(totals), commit)
 
-    def read(self) -> DataFrame:
+    def result(self) -> DataFrame:
         """The current figures; one row even before the first message."""
         return self.summary.read() if self.summary.commits() else marts.savings(self.counted.read())
 
@@ -107,6 +113,9 @@ class RepeatOffenders(StreamJob):
         listed = strikes.where(F.col("strike") == self.limit).withColumnRenamed("received_at", "listed_at")
         self.watch_list.append(listed, commit)
 
+    def result(self) -> DataFrame:
+        return self.watch_list.read()
+
     def _new_strikes(self, frauds: DataFrame) -> DataFrame:
         earlier = self.strikes.read().join(frauds.select("user_id").distinct(), "user_id", "left_semi")
         both = frauds.withColumn("is_new", F.lit(True)).unionByName(

@@ -35,6 +35,10 @@ class StreamJob(ABC):
     def write(self, batch: DataFrame, commit: str) -> None:
         """Write one micro-batch of the transformed stream under the given commit name."""
 
+    @abstractmethod
+    def result(self) -> DataFrame:
+        """The job's main table as it stands now. It can be read while the job runs."""
+
     def start(self, *streams: DataFrame, every: str | None = None, progress: str | None = None) -> StreamingQuery:
         """Run at an interval such as '10 seconds', or without one until what has arrived is done."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
@@ -47,9 +51,10 @@ class StreamJob(ABC):
             .start()
         )
 
-    def drain(self, *streams: DataFrame, progress: str | None = None) -> None:
-        """Work off what has arrived since the last run, and wait for the end."""
+    def drain(self, *streams: DataFrame, progress: str | None = None) -> DataFrame:
+        """Work off what has arrived since the last run, and return the result."""
         self.start(*streams, progress=progress).awaitTermination()
+        return self.result()
 
     def _write_batch(self, batch: DataFrame, batch_id: int) -> None:
         # Batch numbers start over with new saved progress; the query id keeps such batches apart.
@@ -73,6 +78,9 @@ class AggregatingJob(StreamJob):
         else:
             self.table.upsert(batch, commit)
 
+    def result(self) -> DataFrame:
+        return self.table.read()
+
     def start(self, *streams: DataFrame, every: str | None = None, progress: str | None = None) -> StreamingQuery:
         """State is never evicted, so it is kept on disk in RocksDB unless the session names another store."""
         if self.spark.conf.get(_STATE_STORE_SETTING, None):

@@ -31,6 +31,9 @@ class MasterKeyWatch(StreamJob):
         # The store is read anew for each micro-batch; a stream-static join would miss later ingests.
         self.violations.append(with_violations_on_arrival(batch, self.store).where(any_violation()), commit)
 
+    def result(self) -> DataFrame:
+        return self.violations.read()
+
 
 class ReviewMatcher(StreamJob):
     """Pair each delivery with the reviews of its order that follow within `horizon`, whichever comes first.
@@ -77,6 +80,9 @@ class ReviewMatcher(StreamJob):
         pairs = self._pairs(new_deliveries, reviews).unionByName(self._pairs(old_deliveries, new_reviews))
         self.matches.append(pairs, commit)
 
+    def result(self) -> DataFrame:
+        return self.matches.read()
+
     def _pairs(self, deliveries: DataFrame, reviews: DataFrame) -> DataFrame:
         in_time = F.col("reviewed_at").between(F.col("received_at"), F.col("received_at") + self.horizon)
         return deliveries.join(reviews, "order_id").where(in_time)

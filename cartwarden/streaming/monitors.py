@@ -108,7 +108,7 @@ class SessionTracker(AggregatingJob):
             .withColumn("slot_start", F.col("window.start"))
         )
 
-    def sessions(self) -> DataFrame:
+    def result(self) -> DataFrame:
         """The sessions as they stand now. A late checkout may have joined two earlier ones."""
         by_time = Window.partitionBy("user_id").orderBy("slot_start")
         continues = holds(F.col("first_at") <= F.lag("last_at").over(by_time) + self.gap)

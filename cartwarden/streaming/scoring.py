@@ -31,3 +31,6 @@ class ModelScorer(StreamJob):
     def write(self, batch: DataFrame, commit: str) -> None:
         features = with_order_features(batch, self.masters.read(USERS), self.masters.read(PRODUCTS), self.policy)
         self.scores.append(features.withColumn("fraud_score", self.model.score()), commit)
+
+    def result(self) -> DataFrame:
+        return self.scores.read()

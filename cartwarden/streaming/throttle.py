@@ -49,6 +49,9 @@ class AlertThrottle(StreamJob):
             # The quiet periods are written last, so a repeated micro-batch starts from the same ones.
             self.quiet_periods.upsert(self._next_quiet_periods(passed, users), commit)
 
+    def result(self) -> DataFrame:
+        return self.outbox.read()
+
     def _users(self, alerts: DataFrame) -> DataFrame:
         """Per user of the micro-batch: their alerts in it, when the next may be sent, and those held so far."""
         in_batch = alerts.groupBy("key").agg(F.count("*").alias("alerts"), F.min("at").alias("first_at"))

@@ -30,8 +30,8 @@ from tests.support import NOON, SHOP_TABLES, assert_matches_sql, data_files, fra
 
 class Case(NamedTuple):
     make: Callable[[ShopData, str], StreamJob]
-    result: Callable[[StreamJob, ShopData], DataFrame]
     inputs: tuple[str, ...] = ("order_messages",)
+    result: Callable[[StreamJob, ShopData], DataFrame] = lambda job, _: job.result()
 
 
 def plain(job: type) -> Callable[[ShopData, str], StreamJob]:
@@ -53,27 +53,23 @@ def watch_with_feeds(shop: ShopData, root: str) -> MasterKeyWatch:
 
 
 CASES = {
-    "consume_orders": Case(consumer_with_history, lambda job, _: job.store.table(ORDERS).read().drop("reasons")),
+    "consume_orders": Case(consumer_with_history),
     "stream_resume": Case(
         lambda shop, root: OrderConsumer(Store(shop.spark, f"{root}/store"), root),
-        lambda job, shop: job.entries_per_message(shop.messages()),
-    ),
-    "fraud_alerts": Case(plain(AlertOutbox), lambda job, _: job.alerts.read()),
-    "decision_log": Case(plain(DecisionLog), lambda job, _: job.log.read()),
-    "stream_dedup": Case(plain(OrderDeduplicator), lambda job, _: job.orders.read()),
-    "stream_fact_orders": Case(
-        lambda shop, root: FactFeed(shop.spark, root, shop), lambda job, _: job.fact.read().drop("order_day")
-    ),
-    "stream_savings_summary": Case(plain(SavingsTicker), lambda job, _: job.read()),
-    "stream_repeat_offenders": Case(plain(RepeatOffenders), lambda job, _: job.watch_list.read()),
-    "stream_alert_throttle": Case(plain(AlertThrottle), lambda job, _: job.outbox.read()),
-    "stream_hourly_fraud": Case(plain(HourlyMonitor), lambda job, _: job.table.read()),
-    "stream_order_bursts": Case(plain(BurstMonitor), lambda job, _: job.table.read(), ("checkouts",)),
-    "stream_user_sessions": Case(plain(SessionTracker), lambda job, _: job.sessions(), ("checkouts",)),
-    "stream_reference_check": Case(watch_with_feeds, lambda job, _: job.violations.read()),
-    "stream_review_match": Case(
-        plain(ReviewMatcher), lambda job, _: job.matches.read(), ("order_messages", "order_reviews")
+        result=lambda job, shop: job.entries_per_message(shop.messages()),
     ),
+    "fraud_alerts": Case(plain(AlertOutbox)),
+    "decision_log": Case(plain(DecisionLog)),
+    "stream_dedup": Case(plain(OrderDeduplicator)),
+    "stream_fact_orders": Case(lambda shop, root: FactFeed(shop.spark, root, shop)),
+    "stream_savings_summary": Case(plain(SavingsTicker)),
+    "stream_repeat_offenders": Case(plain(RepeatOffenders)),
+    "stream_alert_throttle": Case(plain(AlertThrottle)),
+    "stream_hourly_fraud": Case(plain(HourlyMonitor)),
+    "stream_order_bursts": Case(plain(BurstMonitor), ("checkouts",)),
+    "stream_user_sessions": Case(plain(SessionTracker), ("checkouts",)),
+    "stream_reference_check": Case(watch_with_feeds),
+    "stream_review_match": Case(plain(ReviewMatcher), ("order_messages", "order_reviews")),
 }
 
 
