@@ -29,6 +29,8 @@ from cartwarden.streaming.first_arrivals import RepeatOffenders, SavingsTicker
 from cartwarden.streaming.monitors import HourlyMonitor
 from cartwarden.streaming.throttle import AlertThrottle
 
+Job = Callable[[SparkSession, Namespace], None]
+
 _MASTERS = {spec.name: spec for spec in MASTERS}
 _WATCHERS = {"hours": HourlyMonitor, "savings": SavingsTicker, "offenders": RepeatOffenders, "throttle": AlertThrottle}
 
@@ -48,7 +50,7 @@ _OPTIONS = {
     "day": {"type": date.fromisoformat},
     "first-day": {"type": date.fromisoformat},
     "last-day": {"type": date.fromisoformat},
-    "name": {"choices": sorted(catalogue()), "metavar": "QUERY", "help": "one of: %(choices)s"},
+    "name": {"choices": sorted(catalogue()), "metavar": "QUERY", "help": "one of those listed below"},
 }
 
 
@@ -152,8 +154,13 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="cartwarden", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def add(job: Callable, required: Sequence[str], optional: Sequence[str] = (), with_limits: bool = False) -> None:
-        command = commands.add_parser(job.__name__.replace("_", "-"), help=job.__doc__, description=job.__doc__)
+    def add(job: Job, required: Sequence[str], optional: Sequence[str] = (), with_limits: bool = False) -> None:
+        command = commands.add_parser(
+            job.__name__.replace("_", "-"),
+            help=job.__doc__,
+            description=job.__doc__,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         command.set_defaults(job=job)
         for option in (*required, *optional):
             command.add_argument(f"--{option}", required=option in required, **_OPTIONS[option])
@@ -174,6 +181,7 @@ def build_parser() -> argparse.ArgumentParser:
     add(nightly, ["store", "warehouse", "models", "day"])
     add(run_all, ["data", "output"], with_limits=True)
     add(query, ["name", "data"], ["output"])
+    commands.choices["query"].epilog = "\n".join(f"{name:30}{job.__doc__}" for name, job in catalogue().items())
     return parser
 
 

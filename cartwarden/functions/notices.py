@@ -5,25 +5,27 @@ from pyspark.sql import functions as F
 
 from cartwarden.functions.rules import is_fraud
 
-# The red of the alert's side bar, as an RGB number.
-ALERT_COLOR = 15548997
+# The formats of an alert's title, of its webhook body (the colour is red as an RGB number), and of the audit
+# lines. Other tools read them, so wording and spacing are fixed.
+ALERT_TITLE = "FRAUD DETECTED: %s"
+ALERT_BODY = '{"embeds":[{"title":%s,"color":15548997,"fields":[%s,%s,%s]}]}'
+FRAUD_LINE = "   >>> [FRAUD]   Order: %s | User: %s | Reason: %s"
+GENUINE_LINE = "[OK]   Order: %s | Status: Genuine"
 
 
 def alert_title() -> Column:
-    return F.concat(F.lit("FRAUD DETECTED: "), "order_id")
+    return F.format_string(ALERT_TITLE, "order_id")
 
 
 def alert_payload() -> Column:
     """The alert as the JSON body of a chat webhook. The amount is quoted as it was sent."""
-    fields = F.array(
-        _alert_field("User", "user_id", F.lit(True).alias("inline")),
-        _alert_field("Amount", "amount_text", F.lit(True).alias("inline")),
-        _alert_field("Reason", "reasons"),
-    )
+    inline = F.lit(True).alias("inline")
     return F.format_string(
-        f'{{"embeds":[{{"title":%s,"color":{ALERT_COLOR},"fields":[%s]}}]}}',
+        ALERT_BODY,
         F.to_json(alert_title().cast("variant")),
-        F.array_join(fields, ","),
+        _alert_field("User", "user_id", inline),
+        _alert_field("Amount", "amount_text", inline),
+        _alert_field("Reason", "reasons"),
     )
 
 
@@ -34,13 +36,5 @@ def _alert_field(name: str, column: str, *layout: Column) -> Column:
 
 
 def decision_line() -> Column:
-    fraud_line = F.concat(
-        F.lit("   >>> [FRAUD]   Order: "),
-        "order_id",
-        F.lit(" | User: "),
-        F.coalesce("user_id", F.lit("None")),
-        F.lit(" | Reason: "),
-        "reasons",
-    )
-    genuine_line = F.concat(F.lit("[OK]   Order: "), "order_id", F.lit(" | Status: Genuine"))
-    return F.when(is_fraud(), fraud_line).otherwise(genuine_line)
+    fraud_line = F.format_string(FRAUD_LINE, "order_id", F.coalesce("user_id", F.lit("None")), "reasons")
+    return F.when(is_fraud(), fraud_line).otherwise(F.format_string(GENUINE_LINE, "order_id"))

@@ -37,6 +37,7 @@ class Rule(NamedTuple):
 class Policy:
     """The limits of the rules. Subclass it and extend `rules` to screen for more."""
 
+    # The shop's limits in force: its country, the hour at which night ends, items, and two sums of rupiah.
     home_country: str = "ID"
     night_end: int = 4
     quantity_limit: int = 100
@@ -61,10 +62,9 @@ class Policy:
     def rules(self) -> list[Rule]:
         """The rules, in the order in which their reasons are reported. None is ever null."""
         night = self.is_night()
-        bulk_reason = F.concat(F.lit("High Qty ("), F.col("quantity").cast("string"), F.lit(") at Night"))
         return [
             Rule("foreign_location", self.is_foreign(), F.lit("Foreign Location")),
-            Rule("night_quantity", self.is_bulk() & night, bulk_reason),
+            Rule("night_quantity", self.is_bulk() & night, F.format_string("High Qty (%d) at Night", "quantity")),
             Rule("night_amount", self.is_large() & night, F.lit("High Amount at Night")),
             Rule("voucher_abuse", non_empty("voucher_code") & self.is_small(), F.lit("Voucher Abuse")),
         ]

@@ -14,7 +14,7 @@ from cartwarden.functions.rules import DEFAULT_POLICY, Policy
 from cartwarden.learning.features import with_order_features
 from cartwarden.operators.joins import join_summary
 from cartwarden.operators.ordered import with_row_number
-from cartwarden.sources.workspace import Scratch, materialize
+from cartwarden.workspace import Scratch, materialize
 
 _KEPT = ("order_id", "user_id", "product_id", "rule_flagged")
 # The shop as a whole weighs as much as this many orders of a user's or product's own.

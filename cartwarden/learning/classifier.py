@@ -6,14 +6,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartwarden.files import replace_table
 from cartwarden.functions.rules import DEFAULT_POLICY, Policy
 from cartwarden.functions.times import midnight
 from cartwarden.learning.features import with_history_features, with_order_features
 from cartwarden.learning.scorecard import HISTORY_SIGNALS, ORDER_SIGNALS, Scorecard
 from cartwarden.operators.ordered import with_running_total
 from cartwarden.reports.reviews import labelled
-from cartwarden.sources.tables import replace_table
-from cartwarden.sources.workspace import Scratch, materialize
+from cartwarden.workspace import Scratch, materialize
 
 
 def train_live_model(orders: DataFrame, users: DataFrame, products: DataFrame, reviews: DataFrame) -> Scorecard:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cartwarden.functions.rules import is_fraud
 from cartwarden.functions.times import within_days
-from cartwarden.sources.workspace import materialize
+from cartwarden.workspace import materialize
 
 # A day further above a category's usual level than this many standard deviations is taken as an attack.
 _ATTACK_DEVIATIONS = 3

@@ -19,7 +19,7 @@ from cartwarden.functions.rules import DEFAULT_POLICY, Policy
 from cartwarden.functions.text import holds
 from cartwarden.learning.features import HISTORY_FEATURES, ORDER_FEATURES, with_history_features, with_order_features
 from cartwarden.reports.reviews import labelled
-from cartwarden.sources.workspace import materialize
+from cartwarden.workspace import materialize
 
 FEATURES = ORDER_FEATURES + HISTORY_FEATURES
 

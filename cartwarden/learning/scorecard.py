@@ -9,10 +9,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartwarden.files import replace_table
 from cartwarden.functions.numbers import total
 from cartwarden.learning.layout import stable_layout
-from cartwarden.sources.tables import replace_table
-from cartwarden.sources.workspace import Scratch
+from cartwarden.workspace import Scratch
 
 _NIGHT = "order_hour < 4"
 

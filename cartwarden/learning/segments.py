@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cartwarden.functions.rules import DEFAULT_POLICY, Policy
 from cartwarden.functions.text import non_empty
 from cartwarden.learning.layout import stable_layout
-from cartwarden.sources.workspace import materialize
+from cartwarden.workspace import materialize
 
 SHARES = ("foreign_share", "night_share", "bulk_share", "voucher_share")
 

@@ -11,8 +11,8 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartwarden.files import replace_table
 from cartwarden.functions.text import holds
-from cartwarden.sources.tables import replace_table
 
 _TABLE = "bloom_blocks"
 _WORDS = [f"word_{index}" for index in range(8)]

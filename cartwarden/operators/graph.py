@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartwarden.sources.workspace import Scratch, materialize
+from cartwarden.workspace import Scratch, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwarden.sources.workspace import Scratch
+from cartwarden.workspace import Scratch
 
 MAX_BROADCAST_KEYS_SETTING = "spark.cartwarden.maxBroadcastKeys"
 # Keys are numbers or at most 50 characters, so this many take up some tens of megabytes.
@@ -32,20 +32,24 @@ def join_summary(rows: DataFrame, summary: DataFrame, on: str | list[str], how:
     return rows.join(fence(summary), on, how)
 
 
-@contextmanager
-def unseen_rows(offered: DataFrame, stored: DataFrame, key: str) -> Iterator[DataFrame]:
-    """For the length of a block, the offered rows whose key is not stored. Both sides have a key only once.
+def narrowed(table: DataFrame, key: str, rows: DataFrame, row_count: int) -> DataFrame:
+    """As much of a large table as some counted rows need for looking up their keys in it.
 
-    An anti-join can't broadcast its left side, so it shuffles every stored key however little is offered. A
-    small offer is therefore sent to the stored keys instead, which takes only a scan of that one column.
+    An outer or anti-join can't broadcast its left side, so it shuffles the whole table however few the rows
+    are. Sending a few keys to the table instead takes only a scan. For many rows the table stays whole.
     """
+    if row_count > int(rows.sparkSession.conf.get(MAX_BROADCAST_KEYS_SETTING, str(DEFAULT_MAX_BROADCAST_KEYS))):
+        return table
+    return table.join(F.broadcast(rows.select(key)), key, "left_semi")
+
+
+@contextmanager
+def unseen_rows(offered: DataFrame, stored: DataFrame, key: str) -> Iterator[DataFrame]:
+    """For the length of a block, the offered rows whose key is not stored. Both sides have a key only once."""
     stored_keys = stored.select(key)
     if stored_keys.isEmpty():
         yield offered
         return
-    limit = int(offered.sparkSession.conf.get(MAX_BROADCAST_KEYS_SETTING, str(DEFAULT_MAX_BROADCAST_KEYS)))
     with Scratch(offered.sparkSession) as scratch:
         offered = scratch.keep(offered)
-        if offered.count() <= limit:
-            stored_keys = F.broadcast(stored_keys.join(F.broadcast(offered.select(key)), key, "left_semi"))
-        yield offered.join(stored_keys, key, "left_anti")
+        yield offered.join(narrowed(stored_keys, key, offered, offered.count()), key, "left_anti")

@@ -6,12 +6,14 @@ limit, and the walk sees only the first events of each. As a rule one of those p
 Where none does, the walk stops short, and the next sweep carries on from there with the periods laid anew.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwarden.operators.firsts import MAX_PER_GROUP, top_per_key
 from cartwarden.operators.joins import fence
-from cartwarden.sources.workspace import Scratch
+from cartwarden.workspace import Scratch
 
 _NEVER = 2**63 - 1
 
@@ -30,15 +32,15 @@ def passing_events(
     One walk holds at most `per_period` events from each of `periods` periods; neither affects the result.
     """
     events = events.select("key", "seq", "at")
-    passed = events.limit(0)
+    passed = []
     while True:
         # Without the fence, the sweep would thin out a key's events only after the join had gathered them.
         pending = fence(events.join(open_from, "key").where(F.col("at") >= F.col("open_at")))
         walks = scratch.keep(_sweep(pending, period, per_period, periods))
-        passed = passed.unionByName(walks.select("key", F.inline("passed")))
+        passed.append(walks.select("key", F.inline("passed")))
         stopped_short = walks.where(F.col("open_at") == _NEVER)
         if stopped_short.isEmpty():
-            return passed
+            return reduce(DataFrame.unionByName, passed)
         # Whatever a walk has been through lies before its quiet limit, so time alone tells what is left.
         open_from = stopped_short.select("key", (F.element_at("passed", -1)["at"] + period).alias("open_at"))
 

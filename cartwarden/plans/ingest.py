@@ -21,7 +21,7 @@ from cartwarden.session import side_by_side
 from cartwarden.sources.shop import TableSource
 from cartwarden.sources.store import Store
 from cartwarden.sources.tables import AppendTable
-from cartwarden.sources.workspace import Scratch, materialize
+from cartwarden.workspace import Scratch, materialize
 
 
 class IngestCounts(NamedTuple):
@@ -86,7 +86,7 @@ def ignored_updates(feed: DataFrame, stored: DataFrame, spec: TableSpec) -> Data
     compared = [field.name for field in spec.offered_fields[1:]]
     content = F.struct(*compared).alias("content")
     sound = sound_rows(judge_batches(feed, spec), spec).select(spec.key, content, "feed_seq", "batch_id")
-    offers = materialize(sound.distinct(), f"{spec.name}-offers")
+    offers = materialize(sound.dropDuplicates(["feed_seq"]), f"{spec.name}-offers")
     # A stored row has no sequence number, and a null comes first in a struct.
     claims = offers.unionByName(stored.select(spec.key, content), allowMissingColumns=True)
     holders = claims.groupBy(spec.key).agg(F.min_by("content", F.struct("feed_seq")).alias("holder"))

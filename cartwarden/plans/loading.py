@@ -7,6 +7,9 @@ left as it is, and a row without a `created_date` belongs to no day and never lo
 from collections.abc import Callable
 from datetime import date
 from functools import reduce
+from heapq import nlargest
+from itertools import pairwise
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -19,7 +22,7 @@ from cartwarden.plans.store_setup import masters_then_orders
 from cartwarden.schemas import TABLES, TableSpec
 from cartwarden.sources.shop import TableSource
 from cartwarden.sources.warehouse import LOAD_DAY, Warehouse
-from cartwarden.sources.workspace import materialize
+from cartwarden.workspace import materialize
 
 # Columns that are made times and whole numbers whatever type they come in.
 TIME_COLUMNS = ("created_date", "valid_until", "registered_date")
@@ -138,10 +141,23 @@ def reload_grown_days(rows: DataFrame, warehouse: Warehouse, spec: TableSpec) ->
     compared = in_store.join(in_warehouse, LOAD_DAY, "left").fillna(0, "rows_before")
     has_grown = F.col("rows_in_store") > F.col("rows_before")
     days = materialize(compared.select(LOAD_DAY, "rows_before", has_grown.alias("reloaded")), "reload-days")
-    load_table(by_day.join(days.where("reloaded"), LOAD_DAY, "left_semi").drop(LOAD_DAY), warehouse, spec)
+    # The calendar bounds this list. As plain ranges, the days let the scan skip the rest of the history.
+    ranges = covering_ranges([day for (day,) in days.where("reloaded").select(LOAD_DAY).collect()])
+    if ranges:
+        near = by_day.where(reduce(or_, (within_days("created_date", first, last) for first, last in ranges)))
+        load_table(near.join(days.where("reloaded"), LOAD_DAY, "left_semi").drop(LOAD_DAY), warehouse, spec)
     return days
 
 
+def covering_ranges(days: list[date], max_ranges: int = 32) -> list[tuple[date, date]]:
+    """Few ranges (first, last) that hold all the days, leaving out the widest gaps between them."""
+    days = sorted(days)
+    gaps = [(before, after) for before, after in pairwise(days) if (after - before).days > 1]
+    widest = sorted(nlargest(max_ranges - 1, gaps, key=lambda gap: gap[1] - gap[0]))
+    ends = [*days[:1], *(day for gap in widest for day in gap), *days[-1:]]
+    return list(zip(ends[::2], ends[1::2]))
+
+
 def control_totals(warehouse: Warehouse) -> DataFrame:
     """What the warehouse holds per table and day: rows, the sum of the money column, the latest time."""
 

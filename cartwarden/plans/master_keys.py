@@ -1,5 +1,6 @@
 """Checks of orders against the master tables: is the user known, the product known, the voucher usable?"""
 
+from collections.abc import Mapping
 from datetime import date
 from functools import reduce
 from operator import or_
@@ -8,9 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwarden.functions.text import holds, non_empty
-from cartwarden.schemas import MASTERS, PRODUCTS, USERS, VOUCHERS
+from cartwarden.schemas import MASTERS, PRODUCTS, USERS, VOUCHERS, TableSpec
 from cartwarden.sources.shop import TableSource
-from cartwarden.sources.store import Store
 
 VIOLATIONS = ("unknown_user", "unknown_product", "unknown_voucher", "inactive_voucher")
 
@@ -35,23 +35,20 @@ def usable_keys(masters: TableSource, day: date) -> DataFrame:
     )
 
 
-def with_violations(orders: DataFrame, masters: TableSource) -> DataFrame:
-    """Add the four violation flags, none of them null. An order without a voucher passes the voucher checks."""
-    return _flag(orders, [masters.read(spec).withColumn("loaded_at", F.lit(None)) for spec in MASTERS], F.lit(None))
-
-
-def with_violations_on_arrival(deliveries: DataFrame, store: Store) -> DataFrame:
-    """Add the flags as they stood at `received_at`: a key that was loaded later does not clear them."""
-    return _flag(deliveries, [store.table(spec).read() for spec in MASTERS], F.col("received_at"))
-
-
 def any_violation() -> Column:
     return reduce(or_, map(F.col, VIOLATIONS))
 
 
-def _flag(orders: DataFrame, masters: list[DataFrame], judged_at: Column) -> DataFrame:
+def with_violations(orders: DataFrame, masters: TableSource) -> DataFrame:
+    """Add the four violation flags, none of them null. An order without a voucher passes the voucher checks."""
+    always_known = {spec: masters.read(spec).withColumn("loaded_at", F.lit(None)) for spec in MASTERS}
+    return with_violations_as_of(orders, always_known, F.lit(None))
+
+
+def with_violations_as_of(orders: DataFrame, masters: Mapping[TableSpec, DataFrame], judged_at: Column) -> DataFrame:
+    """Add the flags as they stood at a time: a master row whose `loaded_at` is later does not clear them."""
     joined = orders
-    for spec, master in zip(MASTERS, masters):
+    for spec, master in masters.items():
         details = ["loaded_at", "valid_until"] if spec is VOUCHERS else ["loaded_at"]
         joined = joined.join(master.select(spec.key, F.struct(*details).alias(spec.name)), spec.key, "left")
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
+from cartwarden.files import replace_table
 from cartwarden.functions.numbers import total
 from cartwarden.functions.rules import is_fraud
 from cartwarden.functions.times import label_utc
@@ -13,7 +14,6 @@ from cartwarden.plans import marts
 from cartwarden.schemas import ORDERS, PRODUCTS, USERS, TableSpec
 from cartwarden.session import side_by_side
 from cartwarden.sources.shop import TableSource
-from cartwarden.sources.tables import replace_table
 
 # The sources of the models and the columns staged from each, besides the time. Vouchers are not modelled.
 STAGED_COLUMNS = {

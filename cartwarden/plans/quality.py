@@ -3,12 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartwarden.files import replace_table
 from cartwarden.functions.rules import is_fraud, is_genuine
 from cartwarden.functions.text import holds
 from cartwarden.plans.master_keys import with_violations
 from cartwarden.schemas import ORDERS
 from cartwarden.sources.shop import TableSource
-from cartwarden.sources.tables import replace_table
 
 
 def _failure_conditions() -> dict[str, Column]:

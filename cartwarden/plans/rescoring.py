@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartwarden.files import replace_table
 from cartwarden.functions.rules import DEFAULT_POLICY, Policy
 from cartwarden.session import side_by_side
-from cartwarden.sources.tables import replace_table
 
 
 def verdict_changes(orders: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:

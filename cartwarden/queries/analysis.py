@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartwarden.files import replace_table
 from cartwarden.operators.bloom import BloomTable
 from cartwarden.plans import marts
 from cartwarden.reports import (
@@ -17,8 +18,7 @@ from cartwarden.reports import (
     vouchers,
 )
 from cartwarden.sources.shop import ShopData
-from cartwarden.sources.tables import replace_table
-from cartwarden.sources.workspace import work_folder
+from cartwarden.workspace import work_folder
 
 
 def fraud_orders(spark: SparkSession, data_dir: str) -> DataFrame:

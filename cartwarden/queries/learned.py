@@ -4,14 +4,14 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cartwarden.files import replace_table
 from cartwarden.learning.anomalies import anomaly_scores
 from cartwarden.learning.classifier import ScoringRun, score_later_orders
 from cartwarden.learning.forecast import forecast_cases
 from cartwarden.learning.rule_mining import suggest_rules
 from cartwarden.learning.segments import segment_buyers, segment_summary
 from cartwarden.sources.shop import ShopData
-from cartwarden.sources.tables import replace_table
-from cartwarden.sources.workspace import work_folder
+from cartwarden.workspace import work_folder
 
 FIRST_SCORED_DAY = date(2025, 2, 12)
 

@@ -7,6 +7,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartwarden.files import replace_split_table, replace_table
 from cartwarden.plans import ingest, master_keys, messages, producer
 from cartwarden.plans.loading import conform
 from cartwarden.plans.rescoring import rescore
@@ -15,9 +16,8 @@ from cartwarden.schemas import MASTERS, ORDER_COLUMNS, ORDERS, PRODUCTS, USERS,
 from cartwarden.session import side_by_side
 from cartwarden.sources.shop import ShopData
 from cartwarden.sources.store import Store
-from cartwarden.sources.tables import replace_split_table, replace_table
 from cartwarden.sources.topics import FolderTopic
-from cartwarden.sources.workspace import work_folder
+from cartwarden.workspace import work_folder
 
 log = logging.getLogger(__name__)
 

@@ -13,13 +13,13 @@ from cartwarden.session import side_by_side
 from cartwarden.sources.shop import ShopData
 from cartwarden.sources.store import Store
 from cartwarden.sources.topics import FolderTopic
-from cartwarden.sources.workspace import work_folder
 from cartwarden.streaming.consumer import AlertOutbox, DecisionLog, OrderConsumer
 from cartwarden.streaming.first_arrivals import FactFeed, OrderDeduplicator, RepeatOffenders, SavingsTicker
 from cartwarden.streaming.lookups import MasterKeyWatch, ReviewMatcher
 from cartwarden.streaming.monitors import BurstMonitor, HourlyMonitor, SessionTracker
 from cartwarden.streaming.scoring import ModelScorer
 from cartwarden.streaming.throttle import AlertThrottle
+from cartwarden.workspace import work_folder
 
 
 def consume_orders(spark: SparkSession, data_dir: str) -> DataFrame:

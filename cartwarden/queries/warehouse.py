@@ -16,7 +16,7 @@ from cartwarden.plans.quality import run_checks
 from cartwarden.schemas import ORDERS, PRODUCTS, USERS
 from cartwarden.sources.shop import ShopData
 from cartwarden.sources.warehouse import LOAD_DAY, Warehouse
-from cartwarden.sources.workspace import materialize, work_folder
+from cartwarden.workspace import materialize, work_folder
 
 log = logging.getLogger(__name__)
 

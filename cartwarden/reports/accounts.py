@@ -8,7 +8,7 @@ from cartwarden.functions.rules import is_fraud
 from cartwarden.functions.text import mailbox
 from cartwarden.functions.times import week_start
 from cartwarden.operators.ordered import with_running_total
-from cartwarden.reports.dashboard import with_order_day
+from cartwarden.reports.common import with_order_day
 
 _ACCOUNT_MEASURES = ("order_count", "fraud_cases", "fraud_amount")
 

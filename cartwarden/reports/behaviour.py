@@ -12,7 +12,7 @@ from cartwarden.functions.text import non_empty
 from cartwarden.functions.times import DAY, HOUR, micros
 from cartwarden.operators.joins import join_summary
 from cartwarden.operators.ordered import Lookback, exact_percentiles, with_lookbacks, with_previous
-from cartwarden.sources.workspace import materialize
+from cartwarden.workspace import materialize
 
 
 def velocity(orders: DataFrame) -> DataFrame:

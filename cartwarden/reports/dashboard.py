@@ -8,6 +8,7 @@ from cartwarden.functions.rules import is_fraud
 from cartwarden.functions.times import week_start
 from cartwarden.operators.firsts import top_per_key
 from cartwarden.plans.models import stage, with_product_details, with_user_details
+from cartwarden.reports.common import with_order_day
 from cartwarden.schemas import ORDERS
 
 _MEASURES = ("order_count", "fraud_cases", "saved_amount")
@@ -21,11 +22,6 @@ def _measures() -> list[Column]:
     ]
 
 
-def with_order_day(orders: DataFrame) -> DataFrame:
-    """The dated orders, with their date as `order_day`."""
-    return orders.where(F.col("created_date").isNotNull()).withColumn("order_day", F.to_date("created_date"))
-
-
 def fraud_cases(orders: DataFrame, users: DataFrame, products: DataFrame) -> DataFrame:
     """Every fraud order with what is known of its user and product."""
     cases = with_product_details(with_user_details(stage(orders.where(is_fraud()), ORDERS), users), products)

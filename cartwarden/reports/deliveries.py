@@ -13,7 +13,7 @@ from cartwarden.operators.joins import join_summary
 from cartwarden.operators.ordered import exact_percentiles
 from cartwarden.plans.messages import decode, inspect_messages
 from cartwarden.schemas import ORDER_COLUMNS
-from cartwarden.sources.workspace import materialize
+from cartwarden.workspace import materialize
 
 # How long after a day's start the daily load takes it: at 03:55 on the next day.
 DAILY_LOAD_AFTER = timedelta(days=1, hours=3, minutes=55)

@@ -10,7 +10,7 @@ from cartwarden.operators.graph import connected_components, nearest_sources
 from cartwarden.operators.joins import join_summary
 from cartwarden.reports.accounts import account_totals, with_mailbox
 from cartwarden.reports.reviews import labelled
-from cartwarden.sources.workspace import materialize
+from cartwarden.workspace import materialize
 
 # A code that more accounts than this have used is taken to be public, and links nobody.
 RARE_VOUCHER_USERS = 5

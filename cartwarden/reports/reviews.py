@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from cartwarden.functions.rules import FRAUD, GENUINE
 from cartwarden.operators.firsts import top_per_key
-from cartwarden.reports.dashboard import with_order_day
+from cartwarden.operators.joins import fence
+from cartwarden.reports.common import with_order_day
 
 
 def labels(reviews: DataFrame) -> DataFrame:
@@ -28,7 +29,8 @@ def review_sample(orders: DataFrame, reviews: DataFrame, per_stratum: int = 20,
     The draw is by the hash of the order id, so it is the same in any row order and on a retried task.
     """
     stratum = ["order_day", "status"]
-    unreviewed = (
+    # Behind the fence both uses below need the same columns, and so share the anti-join's shuffle.
+    unreviewed = fence(
         with_order_day(orders.where(F.col("status").isin(FRAUD, GENUINE)))
         .select("order_id", *stratum, "amount")
         .join(reviews.select("order_id").distinct(), "order_id", "left_anti")

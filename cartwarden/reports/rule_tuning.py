@@ -11,7 +11,7 @@ from cartwarden.functions.rules import DEFAULT_POLICY, Policy
 from cartwarden.functions.text import non_empty
 from cartwarden.plans.producer import with_prices
 from cartwarden.reports.reviews import labelled
-from cartwarden.sources.workspace import materialize
+from cartwarden.workspace import materialize
 
 
 def _flags(policy: Policy) -> list[Column]:

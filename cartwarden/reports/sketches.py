@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cartwarden.functions.rules import DEFAULT_POLICY, Policy, is_fraud
 from cartwarden.functions.text import non_empty
-from cartwarden.reports.dashboard import with_order_day
+from cartwarden.reports.common import with_order_day
 
 _HITTER_KINDS = {"user": "user_id", "product": "product_id", "voucher": "voucher_code"}
 _MERGE_TASKS = 512

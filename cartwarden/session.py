@@ -29,11 +29,10 @@ def side_by_side(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> l
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[None]:
-    """Compute rows now and keep them for the length of a block, so that jobs side by side share them."""
+def cached(rows: DataFrame) -> Iterator[int]:
+    """Compute rows now, keep them for the jobs of a block to share, and yield their number."""
     rows.persist()
     try:
-        rows.count()
-        yield
+        yield rows.count()
     finally:
         rows.unpersist()

@@ -5,8 +5,8 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cartwarden import files
 from cartwarden.schemas import CHECKOUT_DDL, MESSAGE_DDL, ORDERS, PRODUCTS, REVIEW_DDL, USERS, VOUCHERS, TableSpec
-from cartwarden.sources import files
 
 
 class TableSource(Protocol):

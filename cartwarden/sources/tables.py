@@ -1,4 +1,4 @@
-"""Parquet tables that are replaced whole, or that change by named commits. Each has one writer at a time.
+"""Parquet tables that change by named commits. Each table has one writer at a time.
 
 A commit is one folder that appears whole or not at all, and a name is only ever written once. A job that
 names its commits after its input can thus be repeated after a crash without doubling a row.
@@ -8,13 +8,13 @@ import uuid
 from collections.abc import Sequence
 from datetime import datetime, timezone
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from cartwarden import files
 from cartwarden.operators.firsts import first_per_key
 from cartwarden.operators.joins import unseen_rows
-from cartwarden.sources import files
 
 
 class MissingTableError(LookupError):
@@ -25,20 +25,7 @@ class DuplicateKeyError(ValueError):
     """Rows that have no order among them share a key."""
 
 
-def replace_table(rows: DataFrame, root: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write the table `name` under `root` in place of its earlier version, and return what was written."""
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*partition_by).parquet(f"{root}/{name}")
-    return rows.sparkSession.read.schema(rows.schema).parquet(f"{root}/{name}")
-
-
-def replace_split_table(rows: DataFrame, root: str, name: str, flag: str, test: Column) -> tuple[DataFrame, DataFrame]:
-    """In one pass, write a table as the two folders `flag=true` and `flag=false`, and return those parts."""
-    written = replace_table(rows.withColumn(flag, test), root, name, partition_by=[flag])
-    return written.where(written[flag]).drop(flag), written.where(~written[flag]).drop(flag)
-
-
-def new_commit_name() -> str:
+def _new_commit_name() -> str:
     """A unique name that sorts after those made earlier."""
     return f"run-{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
 
@@ -76,7 +63,7 @@ class AppendTable:
 
     def append(self, rows: DataFrame, commit: str | None = None) -> DataFrame:
         """Add rows unless the commit was made before. Either way, return what the commit holds."""
-        commit = commit or new_commit_name()
+        commit = commit or _new_commit_name()
         if not self.has(commit):
             typed = rows.select(*self.schema.names).to(self.schema)
             files.write_whole(typed, self.path, f"commit={commit}", self.partition_by)
@@ -91,8 +78,8 @@ class AppendTable:
             return self.read(commit)
         if order:
             rows = first_per_key(rows.select(*dict.fromkeys([*self.schema.names, order])), [key], order)
-        elif repeated := rows.groupBy(key).count().where("count > 1").agg(F.min(F.struct(key))).first()[0]:
-            raise DuplicateKeyError(f"{key} {repeated[0]!r} is offered to {self.path} more than once")
+        elif repeated := rows.groupBy(key).count().where("count > 1").orderBy(key).first():
+            raise DuplicateKeyError(f"{key} {repeated[key]!r} is offered to {self.path} more than once")
         with unseen_rows(rows, self.read(), key) as unseen:
             return self.append(unseen, commit)
 

@@ -6,9 +6,9 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartwarden import files
 from cartwarden.functions.times import utc_reading
 from cartwarden.schemas import MESSAGE_DDL
-from cartwarden.sources import files
 from cartwarden.sources.shop import stream_parquet
 from cartwarden.sources.tables import AppendTable
 

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from cartwarden import files
 from cartwarden.schemas import Field, TableSpec, to_ddl
-from cartwarden.sources import files
 from cartwarden.sources.tables import AppendTable, MissingTableError
 
 LOAD_DAY = "load_day"

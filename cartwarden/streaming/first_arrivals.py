@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from cartwarden.functions.rules import DEFAULT_POLICY, Policy, is_fraud
 from cartwarden.functions.times import utc_reading
 from cartwarden.operators.firsts import top_per_key
-from cartwarden.operators.joins import unseen_rows
+from cartwarden.operators.joins import narrowed, unseen_rows
 from cartwarden.plans import marts
 from cartwarden.plans.messages import decode, first_arrivals, score
 from cartwarden.plans.models import FACT_DDL, stage, with_product_details
 from cartwarden.schemas import ORDER_FIELDS, ORDERS, PRODUCTS, to_ddl
+from cartwarden.session import cached
 from cartwarden.sources.shop import TableSource
 from cartwarden.sources.tables import AppendTable, UpsertTable
 from cartwarden.streaming.job import StreamJob
@@ -49,8 +50,9 @@ class FactFeed(StreamJob):
         return score(messages, self.policy).select("arrival_seq", *ORDERS.columns).drop("voucher_code")
 
     def write(self, batch: DataFrame, commit: str) -> None:
-        with unseen_rows(first_arrivals(batch), self.fact.read(), "order_id") as orders:
-            rows = with_product_details(stage(orders, ORDERS), self.masters.read(PRODUCTS))
+        with cached(batch) as size, unseen_rows(first_arrivals(batch), self.fact.read(), "order_id") as orders:
+            products = narrowed(self.masters.read(PRODUCTS), "product_id", batch, size)
+            rows = with_product_details(stage(orders, ORDERS), products)
             by_day = rows.withColumn("order_day", F.to_date(utc_reading(F.col("created_at"))))
             self.fact.append(by_day.hint("rebalance", "order_day"), commit)
 

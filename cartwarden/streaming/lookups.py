@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwarden.functions.rules import DEFAULT_POLICY, Policy
-from cartwarden.plans.master_keys import VIOLATIONS, any_violation, with_violations_on_arrival
+from cartwarden.operators.joins import narrowed
+from cartwarden.plans.master_keys import VIOLATIONS, any_violation, with_violations_as_of
 from cartwarden.plans.messages import decode, score
-from cartwarden.schemas import REVIEW_DDL
+from cartwarden.schemas import MASTERS, REVIEW_DDL
 from cartwarden.session import cached, side_by_side
 from cartwarden.sources.store import Store
 from cartwarden.sources.tables import AppendTable
@@ -28,8 +29,11 @@ class MasterKeyWatch(StreamJob):
         return decode(messages).drop("quantity", "amount", "amount_text", "country")
 
     def write(self, batch: DataFrame, commit: str) -> None:
-        # The store is read anew for each micro-batch; a stream-static join would miss later ingests.
-        self.violations.append(with_violations_on_arrival(batch, self.store).where(any_violation()), commit)
+        with cached(batch) as size:
+            # The store is read anew for each micro-batch; a stream-static join would miss later ingests.
+            masters = {spec: narrowed(self.store.table(spec).read(), spec.key, batch, size) for spec in MASTERS}
+            checked = with_violations_as_of(batch, masters, F.col("received_at"))
+            self.violations.append(checked.where(any_violation()), commit)
 
     def result(self) -> DataFrame:
         return self.violations.read()

@@ -5,8 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from cartwarden.functions.rules import DEFAULT_POLICY, Policy
 from cartwarden.learning.features import with_order_features
 from cartwarden.learning.scorecard import Scorecard
+from cartwarden.operators.joins import narrowed
 from cartwarden.plans.messages import score
 from cartwarden.schemas import PRODUCTS, USERS
+from cartwarden.session import cached
 from cartwarden.sources.shop import TableSource
 from cartwarden.sources.tables import AppendTable
 from cartwarden.streaming.job import StreamJob
@@ -29,8 +31,10 @@ class ModelScorer(StreamJob):
         return score(messages, self.policy).drop("received_at", "amount_text", "reasons")
 
     def write(self, batch: DataFrame, commit: str) -> None:
-        features = with_order_features(batch, self.masters.read(USERS), self.masters.read(PRODUCTS), self.policy)
-        self.scores.append(features.withColumn("fraud_score", self.model.score()), commit)
+        with cached(batch) as size:
+            users, products = (narrowed(self.masters.read(spec), spec.key, batch, size) for spec in (USERS, PRODUCTS))
+            features = with_order_features(batch, users, products, self.policy)
+            self.scores.append(features.withColumn("fraud_score", self.model.score()), commit)
 
     def result(self) -> DataFrame:
         return self.scores.read()

@@ -11,8 +11,8 @@ from cartwarden.operators.ordered import with_row_number
 from cartwarden.operators.throttle import passing_events
 from cartwarden.plans.messages import score
 from cartwarden.sources.tables import AppendTable, UpsertTable
-from cartwarden.sources.workspace import Scratch
 from cartwarden.streaming.job import StreamJob
+from cartwarden.workspace import Scratch
 
 
 class AlertThrottle(StreamJob):

@@ -7,7 +7,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartwarden.sources import files
+from cartwarden import files
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -9,7 +9,7 @@ import pytest
 from cartwarden.session import side_by_side
 from cartwarden.sources.jdbc import day_predicates
 from cartwarden.sources.topics import FolderTopic, from_kafka_records, open_topic, to_kafka_records
-from cartwarden.sources.workspace import Scratch, materialize, shared_folder, work_folder
+from cartwarden.workspace import Scratch, materialize, shared_folder, work_folder
 from tests.support import data_files, settings, tuples
 
 

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartwarden.learning.anomalies import anomaly_scores
-from cartwarden.learning.classifier import score_later_orders
+from cartwarden.learning.classifier import ranking_quality, score_later_orders
 from cartwarden.learning.forecast import forecast_cases
 from cartwarden.learning.rule_mining import suggest_rules
 from cartwarden.learning.segments import SHARES, segment_buyers
@@ -70,6 +70,12 @@ def test_the_classifier_reports_its_quality_and_knows_nothing_of_later_reviews(s
     assert tuples(blind.scores) == tuples(scores)
 
 
+def test_the_roc_area_counts_ties_half_and_needs_both_labels(spark):
+    rows = [("a", 0.9, True), ("a", 0.5, True), ("a", 0.5, False), ("a", 0.1, False), ("b", 0.5, True)]
+    judged = spark.createDataFrame(rows, "scorer string, score double, confirmed boolean")
+    assert tuples(ranking_quality(judged)) == [("a", 2, 2, 0.875), ("b", 1, 0, None)]
+
+
 def test_the_live_model_scores_every_delivery_and_beats_the_rules(spark, any_shop):
     deliveries = fetch(
         any_shop,

@@ -13,7 +13,7 @@ from cartwarden.operators.firsts import MAX_PER_GROUP, first_per_key, top_per_ke
 from cartwarden.operators.graph import connected_components, nearest_sources
 from cartwarden.operators.ordered import Lookback
 from cartwarden.operators.throttle import passing_events
-from cartwarden.sources.workspace import Scratch
+from cartwarden.workspace import Scratch
 from tests.support import settings, tuples
 
 

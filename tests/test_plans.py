@@ -69,12 +69,12 @@ def test_scoring_neither_shuffles_nor_parses_again_for_a_filter(spark, sample_sh
     assert "Exchange" not in plan and plan.count("from_json(StructField") == 1
 
 
-@pytest.mark.parametrize("limit, is_shuffled", [(10, False), (9, True)])
-def test_stored_keys_are_shuffled_only_for_an_offer_too_large_to_broadcast(spark, plan_of, limit, is_shuffled):
-    offered, stored = (rows.selectExpr("string(id) AS key") for rows in (spark.range(995, 1005), spark.range(1000)))
+@pytest.mark.parametrize("limit, rows_left", [(10, 5), (9, 1000)])
+def test_a_table_is_narrowed_without_a_shuffle_and_only_by_few_keys(spark, plan_of, limit, rows_left):
+    rows, table = (ids.selectExpr("string(id) AS key") for ids in (spark.range(995, 1005), spark.range(1000)))
     with settings(spark, SKEW_PRONE | {joins.MAX_BROADCAST_KEYS_SETTING: limit}):
-        with joins.unseen_rows(offered, stored, "key") as unseen:
-            assert ("Exchange hashpartitioning" in plan_of(unseen)) == is_shuffled and unseen.count() == 5
+        needed = joins.narrowed(table, "key", rows, rows.count())
+        assert "Exchange hashpartitioning" not in plan_of(needed) and needed.count() == rows_left
 
 
 def test_a_hot_product_is_split_in_lookups(spark, skewed_orders):

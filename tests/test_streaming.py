@@ -11,10 +11,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
+from cartwarden import files
 from cartwarden.plans.ingest import ingest_feed
 from cartwarden.plans.store_setup import restore_store
 from cartwarden.schemas import MASTERS, MESSAGE_DDL, ORDERS, USERS
-from cartwarden.sources import files
 from cartwarden.sources.shop import ShopData, stream_parquet
 from cartwarden.sources.store import Store
 from cartwarden.sources.topics import FolderTopic

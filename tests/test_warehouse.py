@@ -106,6 +106,16 @@ def test_late_orders_rewrite_only_their_days(spark, warehouse, tmp_path):
     assert data_files(tmp_path) == written
 
 
+def test_scattered_days_are_covered_by_few_ranges():
+    def cover(days: list[int], max_ranges: int) -> list[tuple[int, int]]:
+        ranges = loading.covering_ranges([DAY.replace(day=day) for day in days], max_ranges)
+        return [(first.day, last.day) for first, last in ranges]
+
+    assert cover([], 3) == []
+    assert cover([20, 1, 2, 5, 21], 3) == [(1, 2), (5, 5), (20, 21)]
+    assert cover([20, 1, 2, 5, 21], 2) == [(1, 5), (20, 21)]
+
+
 def test_a_missing_source_fails_the_build_before_it_writes(spark, warehouse, tmp_path):
     for spec in (USERS, PRODUCTS):
         loading.load_table(frame(spark, [], spec.ddl), warehouse, spec)
