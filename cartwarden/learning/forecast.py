@@ -8,7 +8,7 @@ that a day-long attack on one product isn't expected to come back a week later.
 from datetime import date, timedelta
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwarden.functions.rules import is_fraud
@@ -17,6 +17,7 @@ from cartwarden.workspace import materialize
 
 # A day further above a category's usual level than this many standard deviations is taken as an attack.
 _ATTACK_DEVIATIONS = 3
+_HALF_LIFE_DAYS = 14
 
 
 def forecast_cases(
@@ -37,15 +38,9 @@ def forecast_cases(
     totals = dict(daily.groupBy("day").agg(F.sum("cases")).collect())
     opening_day = max(0, min(totals, default=0))
     curve = shop_curve(np.array([totals.get(day, 0) for day in range(opening_day, history_days)], float), days)
-    past, future = curve[:-days], curve[-days:]
 
-    series = daily.groupBy("category").agg(F.map_from_entries(F.collect_list(F.struct("day", "cases"))).alias("by_day"))
-    cases = F.transform(
-        F.sequence(F.lit(opening_day), F.lit(history_days - 1)),
-        lambda day: F.coalesce(F.try_element_at("by_day", day), F.lit(0)),
-    )
-    shares = _usual_share(series.select("category", cases.alias("cases"), F.lit(past).alias("curve")))
-    return shares.select("*", F.posexplode(F.lit(future)).alias("days_ahead", "shop_cases")).select(
+    shares = _usual_shares(daily, opening_day, curve[:-days])
+    return shares.select("*", F.posexplode(F.lit(curve[-days:])).alias("days_ahead", "shop_cases")).select(
         "category",
         F.date_add(F.lit(first_day), "days_ahead").alias("forecast_day"),
         (F.col("share") * F.col("shop_cases")).alias("expected_cases"),
@@ -53,32 +48,40 @@ def forecast_cases(
 
 
 def shop_curve(totals: np.ndarray, days_ahead: int) -> np.ndarray:
-    """Fit (level + slope * day) * weekday factor to daily totals, and continue it for `days_ahead` days."""
+    """Fit (level + slope * day) * weekday factor to daily totals, and continue it for `days_ahead` days.
+
+    Trend and factors are fitted in turn. The slope is the median of those between days whole weeks apart.
+    A history that is too short or too thin for that gives its mean.
+    """
     past, span = np.arange(len(totals)), np.arange(len(totals) + days_ahead)
     if len(totals) < 14 or np.median(totals) == 0:
         return np.full(len(span), totals.mean())
-    factors = np.ones(7)
+    factors, floor = np.ones(7), totals.mean() / 100
     for _ in range(3):
-        open_days = factors[past % 7] > 0
-        level = np.divide(totals, factors[past % 7], out=np.full(len(totals), np.nan), where=open_days)
-        slopes = [(level[lag:] - level[:-lag]) / lag for lag in range(7, len(totals), 7)]
+        is_open = factors[past % 7] > 0
+        levels = np.divide(totals, factors[past % 7], out=np.full(len(totals), np.nan), where=is_open)
+        slopes = [(levels[lag:] - levels[:-lag]) / lag for lag in range(7, len(totals), 7)]
         slope = np.nanmedian(np.concatenate(slopes))
-        trend = np.maximum(np.nanmedian(level - slope * past) + slope * span, totals.mean() / 100)
+        trend = np.maximum(np.nanmedian(levels - slope * past) + slope * span, floor)
         factors = np.array([np.median((totals / trend[past])[weekday::7]) for weekday in range(7)])
     return trend * factors[span % 7]
 
 
-def _usual_share(series: DataFrame) -> DataFrame:
-    """Per category, its `cases` over the shop's `curve`, with the days of an attack cut down to a usual high."""
-
-    def added_up(values: str | Column) -> Column:
-        return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
-
-    def cut_down(cases: Column, shop_cases: Column) -> Column:
-        usual = F.col("median_share") * shop_cases
-        return F.least(cases, usual + _ATTACK_DEVIATIONS * F.sqrt(usual + 1))
-
-    daily_shares = F.array_sort(F.array_compact(F.zip_with("cases", "curve", F.try_divide)))
-    with_median = series.withColumn("median_share", F.get(daily_shares, (F.size(daily_shares) / 2).cast("int")))
-    share = F.try_divide(added_up(F.zip_with("cases", "curve", cut_down)), added_up("curve"))
-    return with_median.select("category", F.coalesce(share, F.lit(0.0)).alias("share"))
+def _usual_shares(daily: DataFrame, opening_day: int, curve: np.ndarray) -> DataFrame:
+    """Per category, its cases as a `share` of the curve. Recent days weigh more, and attacks are cut down."""
+    by_day = F.map_from_entries(F.collect_list(F.struct("day", "cases"))).alias("by_day")
+    every_day = (
+        daily.groupBy("category")
+        .agg(by_day)
+        .select("*", F.posexplode(F.lit(curve)).alias("position", "shop_cases"))
+        .withColumn("cases", F.coalesce(F.try_element_at("by_day", F.col("position") + opening_day), F.lit(0)))
+    )
+    median_share = F.median(F.try_divide("cases", "shop_cases")).over(Window.partitionBy("category"))
+    usual_high = F.col("usual") + _ATTACK_DEVIATIONS * F.sqrt(F.col("usual") + 1)
+    weight = F.pow(2, (F.col("position") - len(curve)) / _HALF_LIFE_DAYS)
+    share = F.try_divide(F.sum(weight * F.least("cases", usual_high)), F.sum(weight * F.col("shop_cases")))
+    return (
+        every_day.withColumn("usual", median_share * F.col("shop_cases"))
+        .groupBy("category")
+        .agg(F.coalesce(share, F.lit(0.0)).alias("share"))
+    )
