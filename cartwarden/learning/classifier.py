@@ -12,7 +12,8 @@ from cartwarden.functions.times import midnight
 from cartwarden.learning.features import with_history_features, with_order_features
 from cartwarden.learning.scorecard import HISTORY_SIGNALS, ORDER_SIGNALS, Scorecard
 from cartwarden.operators.ordered import with_running_total
-from cartwarden.reports.reviews import labelled
+from cartwarden.reports.reviews import labelled, labels
+from cartwarden.session import side_by_side
 from cartwarden.workspace import Scratch, materialize
 
 
@@ -40,24 +41,29 @@ def score_later_orders(
     """Learn from the labelled orders before a day, score all from that day on, and save it all under `root`."""
     spark = orders.sparkSession
     is_later = F.col("created_date") >= midnight(first_scored_day)
+    history = with_history_features(orders.drop("status"), policy).join(labels(reviews), "order_id", "left")
+    has_label = F.col("confirmed").isNotNull()
     with Scratch(spark) as scratch:
-        history = scratch.keep(with_history_features(orders.drop("status"), policy))
-        examples = with_order_features(labelled(history.where(~is_later), reviews), users, products, policy)
-        weights = Scorecard.fit(examples, ORDER_SIGNALS + HISTORY_SIGNALS).save(spark, root)
+        features = scratch.keep(with_order_features(history.where(is_later | has_label), users, products, policy))
+        weights = Scorecard.fit(features.where(~is_later), ORDER_SIGNALS + HISTORY_SIGNALS).save(spark, root)
 
-        verdicts = Scorecard.load(spark, root).score().alias("fraud_score"), policy.any_rule().alias("flagged")
-        later = with_order_features(history.where(is_later), users, products, policy)
-        scores = replace_table(later.select("order_id", *verdicts), root, "scores")
-
-    by_scorer = F.create_map(F.lit("model"), "fraud_score", F.lit("rules"), F.col("flagged").cast("double"))
-    judged = labelled(scores, reviews).select("confirmed", F.explode(by_scorer).alias("scorer", "score"))
-    return ScoringRun(weights, scores.drop("flagged"), replace_table(ranking_quality(judged), root, "quality"))
+        later = features.where(is_later).withColumn("fraud_score", Scorecard.load(spark, root).score())
+        by_scorer = F.create_map(F.lit("model"), "fraud_score", F.lit("rules"), policy.any_rule().cast("double"))
+        judged = later.where(has_label).select("confirmed", F.explode(by_scorer).alias("scorer", "score"))
+        scores, quality = side_by_side(
+            spark,
+            [
+                lambda: replace_table(later.select("order_id", "fraud_score"), root, "scores"),
+                lambda: replace_table(ranking_quality(judged), root, "quality"),
+            ],
+        )
+    return ScoringRun(weights, scores, quality)
 
 
 def ranking_quality(judged: DataFrame) -> DataFrame:
     """Per `scorer`, the exact area under the ROC curve of `score` against `confirmed`, ties counting half."""
-    labels = F.count_if("confirmed").alias("frauds"), F.count_if(~F.col("confirmed")).alias("legit")
-    levels = materialize(judged.groupBy("scorer", "score").agg(*labels), "score-levels")
+    counts = F.count_if("confirmed").alias("frauds"), F.count_if(~F.col("confirmed")).alias("legit")
+    levels = materialize(judged.groupBy("scorer", "score").agg(*counts), "score-levels")
     ranked = with_running_total(levels, ["scorer"], ["score"], F.col("legit"), "legit_so_far")
     pairs_won = F.sum(F.col("frauds") * (F.col("legit_so_far") - F.col("legit") / 2))
     return ranked.groupBy("scorer").agg(

@@ -62,7 +62,10 @@ def suggest_rules(
     passed = labelled(with_history_features(orders.drop("status"), policy), reviews).where(~policy.any_rule())
     held_out = F.pmod(F.xxhash64("order_id"), F.lit(100)) < held_out_percent
     features = with_order_features(passed, users, products, policy)
-    examples = materialize(features.select(*FEATURES, "confirmed", held_out.alias("held_out")), "missed-orders")
+    flags = _flags(features)
+    coarse = (F.col(name) if name in flags else _leading_digit(F.col(name)).alias(name) for name in FEATURES)
+    outcome = "confirmed", held_out.alias("held_out"), F.col("amount").alias("exact_amount")
+    examples = materialize(features.select(*coarse, *outcome), "missed-orders")
 
     rules: list[str] = []
     uncovered = examples.where(~F.col("held_out"))
@@ -84,6 +87,10 @@ def _learn_rule(examples: DataFrame, max_conditions: int, break_even_precision:
     return " AND ".join(kept.values())
 
 
+def _flags(features: DataFrame) -> set[str]:
+    return {name for name, sql_type in features.dtypes if sql_type == "boolean"}
+
+
 def _leading_digit(value: Column) -> Column:
     """The value rounded down to one significant digit; 0 below 1. Comparing with such a limit loses nothing."""
     digits = F.least(value, F.lit(_MAX_LIMIT)).cast("bigint").cast("string")
@@ -92,10 +99,10 @@ def _leading_digit(value: Column) -> Column:
 
 
 def _best_condition(examples: DataFrame) -> Condition | None:
-    as_numbers = examples.selectExpr("confirmed", *(f"double({name}) AS {name}" for name in FEATURES))
+    as_numbers = examples.selectExpr("confirmed", *(f"bigint({name}) AS {name}" for name in FEATURES))
     counts = (
         as_numbers.unpivot("confirmed", list(FEATURES), "feature", "value")
-        .groupBy("feature", _leading_digit(F.col("value")).alias("value"))
+        .groupBy("feature", "value")
         .agg(F.count_if("confirmed").alias("frauds"), F.count("*").alias("orders"))
     )
     histograms = defaultdict(list)
@@ -114,7 +121,7 @@ def _best_condition(examples: DataFrame) -> Condition | None:
     def gain(condition: Condition) -> float:
         return condition.frauds * math.log(condition.frauds / condition.orders / base_rate)
 
-    flags = {name for name, sql_type in examples.dtypes if sql_type == "boolean"}
+    flags = _flags(examples)
     candidates = (each for name in FEATURES for each in _conditions(name, name in flags, histograms[name]))
     return max(filter(stands_out, candidates), key=gain, default=None)
 
@@ -149,7 +156,7 @@ def _evaluate(examples: DataFrame, rules: list[str]) -> DataFrame:
             F.count_if(~held_out & confirmed).alias("training_frauds"),
             F.count_if(held_out).alias("held_out_orders"),
             F.count_if(held_out & confirmed).alias("held_out_frauds"),
-            total("amount", where=held_out & ~confirmed).alias("held_out_blocked_legit_amount"),
+            total("exact_amount", where=held_out & ~confirmed).alias("held_out_blocked_legit_amount"),
         )
         .withColumn("held_out_precision", F.try_divide("held_out_frauds", "held_out_orders"))
         .withColumn("held_out_lift", F.try_divide("held_out_precision", base_rate))

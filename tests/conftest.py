@@ -7,6 +7,13 @@ from pyspark.sql import SparkSession
 from tests.awkward_shop import awkward_tables
 from tests.support import write_shop
 
+# These only trim fixed costs: call-site capture, plan texts and listing jobs.
+QUICK_ON_SMALL_DATA = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -19,6 +26,7 @@ def spark(tmp_path_factory):
         .config("spark.driver.memory", "4g")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
+        .config(map=QUICK_ON_SMALL_DATA)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

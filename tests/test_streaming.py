@@ -1,7 +1,7 @@
 """Streaming jobs give the same result however the stream is cut, and wherever they crash."""
 
 import threading
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 from pathlib import Path
 from typing import NamedTuple
@@ -12,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
 from cartwarden import files
+from cartwarden.learning.scorecard import Scorecard
 from cartwarden.plans.ingest import ingest_feed
 from cartwarden.plans.store_setup import restore_store
 from cartwarden.schemas import MASTERS, MESSAGE_DDL, ORDERS, USERS
@@ -23,6 +24,7 @@ from cartwarden.streaming.first_arrivals import FactFeed, OrderDeduplicator, Rep
 from cartwarden.streaming.job import StreamJob
 from cartwarden.streaming.lookups import MasterKeyWatch, ReviewMatcher
 from cartwarden.streaming.monitors import BurstMonitor, HourlyMonitor, SessionTracker
+from cartwarden.streaming.scoring import ModelScorer
 from cartwarden.streaming.throttle import AlertThrottle
 from tests.awkward_shop import awkward_tables
 from tests.support import NOON, SHOP_TABLES, assert_matches_sql, data_files, frame, message, to_arrow, tuples
@@ -81,8 +83,8 @@ def instalments(table: str) -> list[list[dict]]:
 
 
 @pytest.fixture
-def crash_after_every_commit(monkeypatch) -> Callable[[], None]:
-    """Each call lets one more commit through and makes the job fail right after it."""
+def run_badly(spark, tmp_path, monkeypatch) -> Callable[[StreamJob, Sequence[str]], None]:
+    """Feeds a job the awkward shop's tables in instalments, and crashes it right after each of its commits."""
     permit, write_whole = threading.Semaphore(0), files.write_whole
 
     def write_then_crash(*arguments):
@@ -90,35 +92,46 @@ def crash_after_every_commit(monkeypatch) -> Callable[[], None]:
             write_whole(*arguments)
         raise RuntimeError("crash made up for the test")
 
-    def arm() -> None:
-        monkeypatch.setattr(files, "write_whole", write_then_crash)
+    def crashes(job: StreamJob, inputs: Sequence[str]) -> bool:
         permit.acquire(blocking=False)
         permit.release()
+        try:
+            job.drain(*(stream_parquet(spark, str(tmp_path / table), SHOP_TABLES[table]) for table in inputs))
+        except StreamingQueryException as error:
+            assert "crash made up for the test" in str(error)
+            return True
+        return False
+
+    def run(job: StreamJob, inputs: Sequence[str]) -> None:
+        monkeypatch.setattr(files, "write_whole", write_then_crash)
+        for part in range(3):
+            for table in inputs:
+                (tmp_path / table).mkdir(exist_ok=True)
+                rows = to_arrow(instalments(table)[part], SHOP_TABLES[table])
+                pq.write_table(rows, tmp_path / table / f"{part}.parquet")
+            assert crashes(job, inputs)
+            assert not all(crashes(job, inputs) for _ in range(10))
 
-    return arm
+    return run
 
 
 @pytest.mark.parametrize("name", CASES)
-def test_cuts_and_crashes_change_nothing(spark, awkward_shop, tmp_path, crash_after_every_commit, name):
+def test_cuts_and_crashes_change_nothing(spark, awkward_shop, tmp_path, run_badly, name):
     case, shop = CASES[name], ShopData(spark, awkward_shop)
-    job = case.make(shop, str(tmp_path / "job"))
-    crashes = 0
-    for part in range(3):
-        for table in case.inputs:
-            (tmp_path / table).mkdir(exist_ok=True)
-            pq.write_table(to_arrow(instalments(table)[part], SHOP_TABLES[table]), tmp_path / table / f"{part}.parquet")
-        for _ in range(10):
-            crash_after_every_commit()
-            try:
-                job.drain(*(stream_parquet(spark, str(tmp_path / table), SHOP_TABLES[table]) for table in case.inputs))
-                break
-            except StreamingQueryException as error:
-                assert "crash made up for the test" in str(error)
-                crashes += 1
-    assert crashes >= 3
+    job = case.make(shop, f"{tmp_path}/job")
+    run_badly(job, case.inputs)
     assert_matches_sql(case.result(job, shop), name, awkward_shop)
 
 
+def test_cuts_and_crashes_change_no_model_score(spark, awkward_shop, tmp_path, run_badly):
+    shop = ShopData(spark, awkward_shop)
+    Scorecard({"true": -1.0, "is_foreign": 0.5, "account_age_hours < 200": 2.0}).save(spark, str(tmp_path))
+    steady, shaken = (ModelScorer(spark, f"{tmp_path}/{name}", str(tmp_path), shop) for name in ("steady", "shaken"))
+    expected = tuples(steady.drain(shop.messages(stream=True)))
+    run_badly(shaken, ["order_messages"])
+    assert tuples(shaken.result()) == expected and len({row[-1] for row in expected}) == 4
+
+
 def test_a_restart_reads_only_new_messages_and_without_any_writes_nothing(spark, tmp_path):
     topic, output = FolderTopic(spark, f"{tmp_path}/topic"), Path(tmp_path, "output")
 
