@@ -1,7 +1,7 @@
 """Predicates, normal forms and comparisons, mostly of text."""
 
-import string
 from collections.abc import Sequence
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,13 +17,17 @@ def non_empty(column: str) -> Column:
     return holds(F.col(column) != "")
 
 
-def mailbox(email: Column) -> Column:
-    """The inbox that an address delivers to: outer spaces, the case of A-Z and '+tags' make no difference.
+def names_mailbox(email: Column) -> Column:
+    """The address has exactly one '@'."""
+    return email.rlike(r"\A[^@]*@[^@]*\z")
+
 
-    Null unless the address has exactly one '@'.
-    """
-    folded = F.translate(F.trim(email), string.ascii_uppercase, string.ascii_lowercase)
-    return F.when(email.rlike(r"\A[^@]*@[^@]*\z"), F.regexp_replace(folded, r"\+[^@]*@", "@"))
+def mailbox(email: Column) -> Column:
+    """The inbox behind an address, if any: outer spaces, the case of A-Z and '+tags' make no difference."""
+    # The much faster lower() would also fold letters beyond A-Z, so it serves only addresses without such.
+    is_ascii = F.octet_length(email) == F.length(email)
+    folded = F.when(is_ascii, F.lower(email)).otherwise(F.translate(email, ascii_uppercase, ascii_lowercase))
+    return F.when(names_mailbox(email), F.regexp_replace(F.trim(folded), r"\+[^@]*@", "@"))
 
 
 def differing_fields(one: Column, other: Column, names: Sequence[str]) -> Column:

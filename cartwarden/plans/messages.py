@@ -7,37 +7,18 @@ rupiah text, both within 64 bits, and its `created_date` a time text, which is t
 """
 
 from functools import reduce
-from operator import and_, or_
+from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwarden.functions.numbers import parse_rupiah
+from cartwarden.functions.order_json import TEXT_FIELDS, parse_any_layout, usual_values
 from cartwarden.functions.rules import DEFAULT_POLICY, Policy
-from cartwarden.functions.text import holds
 from cartwarden.functions.times import parse_reading
 from cartwarden.operators.firsts import first_per_key
 from cartwarden.operators.joins import fence
-from cartwarden.schemas import ORDER_COLUMNS, ORDER_FIELDS
-
-_TEXT_FIELDS = [field for field in ORDER_FIELDS if field.sql_type == "string"]
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxNumLen": "1000000"}
-_AS_TEXTS = ", ".join(f"{name} string" for name in ORDER_COLUMNS)
-_AS_VARIANTS = "array<struct<{}>>".format(", ".join(f"{name}: variant" for name in ORDER_COLUMNS))
-
-# The layout that producers write. A message that matches it is well formed, complete and rightly typed,
-# which spares nearly all messages a second parse.
-_PLAIN_TEXT = r'"[^"\\\x00-\x1f]*+"'
-_PLAIN_INTEGER = r"-?+(?:0|[1-9][0-9]{0,17}+)"
-_PLAIN_VALUES = {"quantity": _PLAIN_INTEGER, "amount": f"{_PLAIN_INTEGER}|{_PLAIN_TEXT}"}
-_PLAIN_MEMBERS = (f'"{name}": ?+(?:{_PLAIN_VALUES.get(name, _PLAIN_TEXT + "|null")})' for name in ORDER_COLUMNS)
-_USUAL_LAYOUT = r"\A\{" + ", ?+".join(_PLAIN_MEMBERS) + r"\}\z"
-
-
-def order_json() -> Column:
-    """An order's eight fields as a message: nulls kept, the time to the second and without a zone."""
-    options = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss"}
-    return F.to_json(F.struct(*ORDER_COLUMNS), options)
+from cartwarden.schemas import ORDER_COLUMNS
 
 
 def inspect_messages(messages: DataFrame) -> DataFrame:
@@ -46,26 +27,16 @@ def inspect_messages(messages: DataFrame) -> DataFrame:
     The reason is the first that applies of bad_json, missing_key, bad_text, bad_quantity, bad_amount and
     bad_time.
     """
-    value = F.col("value")
     messages = messages.drop(*ORDER_COLUMNS, "amount_text", "reason")
-    parsed = (
-        messages.withColumn("_usual", holds(value.rlike(_USUAL_LAYOUT)))
-        .select(
-            "*",
-            F.from_json(value, _AS_TEXTS, _STRICT_JSON).alias("_text"),
-            F.when(~F.col("_usual"), _parse_sealed(value)).alias("_sealed"),
-        )
-        .select(
-            "*",
-            *(F.col("_text")[field.name].alias(field.name) for field in _TEXT_FIELDS),
-            F.col("_text.quantity").try_cast("bigint").alias("quantity"),
-            F.col("_text.amount").alias("amount_text"),
-            parse_rupiah(F.col("_text.amount")).alias("amount"),
-            parse_reading(F.col("_text.created_date")).alias("created_date"),
-            F.when(~F.col("_usual"), _structure_fault(value, F.col("_sealed"))).alias("_fault"),
-        )
+    typed = _with_texts(messages).withColumns(
+        {
+            "quantity": F.col("quantity").try_cast("bigint"),
+            "amount_text": F.col("amount"),
+            "amount": parse_rupiah(F.col("amount")),
+            "created_date": parse_reading(F.col("created_date")),
+        }
     )
-    too_long = reduce(or_, (F.length(field.name) > field.max_length for field in _TEXT_FIELDS))
+    too_long = reduce(or_, (F.length(field.name) > field.max_length for field in TEXT_FIELDS))
     reason = (
         F.when(F.col("_fault") != "bad_quantity", F.col("_fault"))
         .when(F.col("order_id").isNull() | too_long, "bad_text")
@@ -73,43 +44,20 @@ def inspect_messages(messages: DataFrame) -> DataFrame:
         .when(F.col("amount").isNull(), "bad_amount")
         .when(F.col("created_date").isNull(), "bad_time")
     )
-    return fence(parsed.select(*messages.columns, *ORDER_COLUMNS, "amount_text", reason.alias("reason")))
+    return fence(typed.select(*messages.columns, *ORDER_COLUMNS, "amount_text", reason.alias("reason")))
 
 
-def _seal(value: Column) -> Column:
-    return F.xxhash64(value).cast("string")
-
-
-def _parse_sealed(value: Column) -> Column:
-    """Parse `[message, seal]` with each field's JSON type kept.
-
-    Spark's reader stops after the first JSON value, so it would accept whatever trails the object. The seal
-    is the message's own hash, which the message can't contain; reaching it proves that nothing trails.
-    """
-    sealed = F.concat(F.lit("["), value, F.lit(',{"order_id":'), _seal(value), F.lit("}]"))
-    return F.from_json(sealed, _AS_VARIANTS, _STRICT_JSON)
-
-
-def _structure_fault(value: Column, sealed: Column) -> Column:
-    """What is wrong with the syntax, the keys or the JSON types of a message, if anything."""
-    fields = F.get(sealed, 0)
-    is_one_object = fields.isNotNull() & (F.get(sealed, 1)["order_id"].try_cast("string") == _seal(value))
-    # A field is null if its key is absent, but also if the reader stumbled over its value.
-    keys = F.when(reduce(and_, (fields[name].isNotNull() for name in ORDER_COLUMNS)), F.lit(ORDER_COLUMNS))
-    absent_keys = F.array_except(F.lit(ORDER_COLUMNS), keys.otherwise(F.json_object_keys(value)))
-    are_texts = reduce(
-        and_,
-        (
-            F.schema_of_variant(fields[field.name]).isin("STRING", "VOID")
-            | F.col("_text")[field.name].rlike(r"\A-?[0-9]+\z")
-            for field in _TEXT_FIELDS
-        ),
+def _with_texts(messages: DataFrame) -> DataFrame:
+    """Add the eight fields as text, and any `_fault` in the message's structure."""
+    usual, other = F.col("_usual"), F.col("_other")
+    texts = (
+        F.when(usual[position] != "", usual[position]).otherwise(other["texts"][name]).alias(name)
+        for position, name in enumerate(ORDER_COLUMNS)
     )
     return (
-        F.when(~holds(is_one_object) | absent_keys.isNull(), "bad_json")
-        .when(F.size(absent_keys) > 0, "missing_key")
-        .when(~holds(are_texts), "bad_text")
-        .when(~F.schema_of_variant(fields["quantity"]).eqNullSafe("BIGINT"), "bad_quantity")
+        messages.withColumn("_usual", usual_values(F.col("value")))
+        .withColumn("_other", F.when(usual.isNull(), parse_any_layout(F.col("value"))))
+        .select(*messages.columns, *texts, other["fault"].alias("_fault"))
     )
 
 

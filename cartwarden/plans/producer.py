@@ -4,12 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwarden import files
+from cartwarden.functions.order_json import order_json
 from cartwarden.functions.rules import DEFAULT_POLICY, Policy
 from cartwarden.functions.text import non_empty
 from cartwarden.operators.joins import unseen_rows
 from cartwarden.operators.ordered import with_row_number
 from cartwarden.plans.master_keys import VIOLATIONS, with_violations
-from cartwarden.plans.messages import order_json
 from cartwarden.schemas import CHECKOUT_DDL, ORDER_COLUMNS, PRODUCTS, USERS
 from cartwarden.sources.shop import TableSource
 from cartwarden.sources.tables import AppendTable

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cartwarden.functions.numbers import total
 from cartwarden.functions.rules import is_fraud
-from cartwarden.functions.text import mailbox
+from cartwarden.functions.text import mailbox, names_mailbox
 from cartwarden.functions.times import week_start
 from cartwarden.operators.ordered import with_running_total
 from cartwarden.reports.common import with_order_day
@@ -87,7 +87,7 @@ def signup_cohorts(orders: DataFrame, users: DataFrame) -> DataFrame:
 
 def with_mailbox(users: DataFrame) -> DataFrame:
     """The users whose email names a mailbox, with it."""
-    return users.withColumn("mailbox", mailbox(F.col("email"))).where(F.col("mailbox").isNotNull())
+    return users.where(names_mailbox(F.col("email"))).withColumn("mailbox", mailbox(F.col("email")))
 
 
 def shared_mailboxes(orders: DataFrame, users: DataFrame) -> DataFrame:

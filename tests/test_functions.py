@@ -68,7 +68,7 @@ def test_time_texts(spark):
 
 def test_mailboxes(spark):
     # The addresses are made up.
-    cases = {" Ani+a+b@X.test ": "ani@x.test", "É@a+b.test": "É@a+b.test", "+@": "@", "\ta@x.test": "\ta@x.test"}
+    cases = {" Ani+a+b@X.test ": "ani@x.test", "É@A+b.test": "É@a+b.test", "+@": "@", "\ta@x.test": "\ta@x.test"}
     cases |= dict.fromkeys([None, "", "ani", "a@b@c"])
     assert apply(spark, mailbox, cases) == cases
 

@@ -30,9 +30,9 @@ SKEW_PRONE = {
 
 @pytest.fixture
 def plan_of(capsys):
-    def explain(rows: DataFrame) -> str:
+    def explain(rows: DataFrame, mode: str = "simple") -> str:
         with settings(rows.sparkSession, {"spark.sql.maxMetadataStringLength": 1000}):
-            rows.explain()
+            rows.explain(mode)
         return capsys.readouterr().out
 
     return explain
@@ -66,7 +66,12 @@ def test_a_mart_reads_only_the_columns_that_it_needs(spark, sample_shop, plan_of
 
 def test_scoring_neither_shuffles_nor_parses_again_for_a_filter(spark, sample_shop, plan_of):
     plan = plan_of(score(ShopData(spark, sample_shop).messages()).where("status = 'frauds'"))
-    assert "Exchange" not in plan and plan.count("from_json(StructField") == 1
+    assert "Exchange" not in plan and plan.count("regexp_replace(") == plan.count("from_json(StructField") == 1
+
+
+def test_the_code_generated_for_scoring_is_small_enough_for_the_jvm_to_compile(spark, sample_shop, plan_of):
+    code = plan_of(score(ShopData(spark, sample_shop).messages()), "codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000
 
 
 @pytest.mark.parametrize("limit, rows_left", [(10, 5), (9, 1000)])
