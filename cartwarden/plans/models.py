@@ -68,8 +68,8 @@ class ModelBuild:
         """Expose a source as the temporary view `stg_NAME`."""
         name = f"stg_{spec.name}"
         if name not in self.built:
-            stage(self.source.read(spec), spec).createOrReplaceTempView(name)
-            self.built[name] = self.spark.table(name)
+            self.built[name] = stage(self.source.read(spec), spec)
+            self.built[name].createOrReplaceTempView(name)
         return self.built[name]
 
     def dimension(self, spec: TableSpec) -> DataFrame:

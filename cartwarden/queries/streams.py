@@ -30,15 +30,15 @@ def consume_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_resume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Consume the earlier half of the messages, restart for the rest, and count each one's entries."""
+    """Consume half of the messages, restart for the rest and again for none, and count each one's entries."""
     messages, root = ShopData(spark, data_dir).messages(), work_folder(spark, "restart")
-    topic, store = FolderTopic(spark, f"{root}/topic"), Store(spark, f"{root}/store")
+    topic, consumer = FolderTopic(spark, f"{root}/topic"), OrderConsumer(Store(spark, f"{root}/store"), root)
     lowest, highest = messages.agg(F.min("arrival_seq"), F.max("arrival_seq")).first()
     is_early = F.col("arrival_seq") <= ((lowest or 0) + (highest or 0)) // 2
     for arrives in (is_early, ~is_early):
         topic.publish(messages.where(arrives))
-        consumer = OrderConsumer(store, f"{root}/consumer")
         consumer.drain(topic.stream())
+    consumer.drain(topic.stream())
     return consumer.entries_per_message(messages)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cartwarden import files
 from cartwarden.functions.times import utc_reading
+from cartwarden.operators.firsts import first_per_key
 from cartwarden.schemas import MESSAGE_DDL
 from cartwarden.sources.shop import stream_parquet
 from cartwarden.sources.tables import AppendTable
@@ -66,7 +67,8 @@ class KafkaTopic:
 
     def publish(self, messages: DataFrame, commit: str | None = None) -> None:
         """At least once: Kafka can't tell a retry, which the consumer then sees as resends."""
-        to_kafka_records(messages).write.format("kafka").options(**self.options, topic=self.name).save()
+        for records in to_kafka_records(messages):
+            records.write.format("kafka").options(**self.options, topic=self.name).save()
 
     def stream(self) -> DataFrame:
         # Parsing is the costly part, so even a topic of one partition is read by all cores.
@@ -75,10 +77,15 @@ class KafkaTopic:
         return from_kafka_records(self.spark.readStream.format("kafka").options(**options).load())
 
 
-def to_kafka_records(messages: DataFrame) -> DataFrame:
-    """One task sends all messages of an order id, in sequence, since Kafka orders them per sender only."""
-    in_sequence = messages.repartition("order_id").sortWithinPartitions("arrival_seq")
-    return in_sequence.select(F.encode("order_id", "UTF-8").alias("key"), F.encode("value", "UTF-8").alias("value"))
+def to_kafka_records(messages: DataFrame) -> list[DataFrame]:
+    """Two sets of records to send one after the other: the first message of each order id, then its repeats.
+
+    Tasks send in no particular order, and only the first arrival of an id matters.
+    """
+    firsts = first_per_key(messages, ["order_id"], "arrival_seq")
+    repeats = messages.join(firsts.select("arrival_seq"), "arrival_seq", "left_anti")
+    record = F.encode("order_id", "UTF-8").alias("key"), F.encode("value", "UTF-8").alias("value")
+    return [firsts.select(*record), repeats.select(*record)]
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:

@@ -53,7 +53,11 @@ class StreamJob(ABC):
 
     def drain(self, *streams: DataFrame, progress: str | None = None) -> DataFrame:
         """Work off what has arrived since the last run, and return the result."""
-        self.start(*streams, progress=progress).awaitTermination()
+        query = self.start(*streams, progress=progress)
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
         return self.result()
 
     def _write_batch(self, batch: DataFrame, batch_id: int) -> None:

@@ -46,11 +46,11 @@ def test_topic_addresses(spark):
     assert isinstance(open_topic(spark, "hdfs://shop/orders"), FolderTopic)
 
 
-def test_kafka_records_keep_an_orders_messages_in_sequence(spark):
-    messages = spark.range(50, 0, -1).selectExpr("id AS arrival_seq", "string(id % 3) AS order_id", "'é' || id value")
-    records = to_kafka_records(messages).collect()
-    sent = [int(value.decode().removeprefix("é")) for key, value in records if key == b"1"]
-    assert sent == list(range(1, 50, 3))
+def test_kafka_gets_each_orders_first_message_before_any_repeat(spark):
+    rows = [(3, "a", "third"), (1, "a", "é"), (2, "a", "second"), (4, "b", "only")]
+    firsts, repeats = to_kafka_records(spark.createDataFrame(rows, "arrival_seq bigint, order_id string, value string"))
+    assert tuples(firsts) == [(b"a", "é".encode()), (b"b", b"only")]
+    assert tuples(repeats) == [(b"a", b"second"), (b"a", b"third")]
 
 
 def test_kafka_records_become_messages_with_unique_rising_sequence_numbers(spark):
