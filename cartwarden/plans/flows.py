@@ -36,7 +36,7 @@ def run_end_to_end(shop: ShopData, root: str, policy: Policy = DEFAULT_POLICY) -
     restore_store(store, shop)
 
     # The consumer looks nothing up in the master tables, so it need not wait for the feeds.
-    consume = partial(OrderConsumer(store, f"{root}/consumer", policy).drain, shop.messages(stream=True))
+    consume = partial(OrderConsumer(store, f"{root}/consumer", policy).drain, shop.message_stream())
     feeds = [partial(ingest_feed, store, spec, shop.feed(spec)) for spec in MASTERS]
     *ingests, _ = side_by_side(spark, [*feeds, consume])
     for outcome in (*ingests, *backfill(store, warehouse)):

@@ -26,7 +26,7 @@ def consume_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders table after the consumer has worked off the messages."""
     shop, store = ShopData(spark, data_dir), Store(spark, work_folder(spark, "store"))
     restore_store(store, shop, [ORDERS])
-    return OrderConsumer(store, work_folder(spark, "consumer")).drain(shop.messages(stream=True))
+    return OrderConsumer(store, work_folder(spark, "consumer")).drain(shop.message_stream())
 
 
 def stream_resume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,62 +45,62 @@ def stream_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 def fraud_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outbox: an alert document for every fraud message."""
     job = AlertOutbox(spark, work_folder(spark, "alerts"))
-    return job.drain(ShopData(spark, data_dir).messages(stream=True))
+    return job.drain(ShopData(spark, data_dir).message_stream(in_order=False))
 
 
 def decision_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit log: a line for every decision."""
     job = DecisionLog(spark, work_folder(spark, "decisions"))
-    return job.drain(ShopData(spark, data_dir).messages(stream=True))
+    return job.drain(ShopData(spark, data_dir).message_stream(in_order=False))
 
 
 def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first arrival of every order."""
     job = OrderDeduplicator(spark, work_folder(spark, "first-arrivals"))
-    return job.drain(ShopData(spark, data_dir).messages(stream=True))
+    return job.drain(ShopData(spark, data_dir).message_stream())
 
 
 def stream_fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order fact, fed straight from the stream."""
     shop = ShopData(spark, data_dir)
     job = FactFeed(spark, work_folder(spark, "live-fact"), masters=shop)
-    return job.drain(shop.messages(stream=True))
+    return job.drain(shop.message_stream())
 
 
 def stream_savings_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline figures, kept current from the stream."""
     job = SavingsTicker(spark, work_folder(spark, "live-savings"))
-    return job.drain(ShopData(spark, data_dir).messages(stream=True))
+    return job.drain(ShopData(spark, data_dir).message_stream())
 
 
 def stream_repeat_offenders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The watch list of users with three fraud orders."""
     job = RepeatOffenders(spark, work_folder(spark, "offenders"))
-    return job.drain(ShopData(spark, data_dir).messages(stream=True))
+    return job.drain(ShopData(spark, data_dir).message_stream())
 
 
 def stream_alert_throttle(spark: SparkSession, data_dir: str) -> DataFrame:
     """At most one alert per user and hour, each with the number held back before it."""
     job = AlertThrottle(spark, work_folder(spark, "throttle"))
-    return job.drain(ShopData(spark, data_dir).messages(stream=True))
+    return job.drain(ShopData(spark, data_dir).message_stream())
 
 
 def stream_hourly_fraud(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliveries and alerts per order hour and country."""
     job = HourlyMonitor(spark, work_folder(spark, "hourly"))
-    return job.drain(ShopData(spark, data_dir).messages(stream=True))
+    return job.drain(ShopData(spark, data_dir).message_stream(in_order=False))
 
 
 def stream_order_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten-minute windows in which a user submitted four or more checkouts."""
     job = BurstMonitor(spark, work_folder(spark, "bursts"))
-    return job.drain(ShopData(spark, data_dir).checkouts(stream=True))
+    return job.drain(ShopData(spark, data_dir).checkout_stream())
 
 
 def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's shopping sessions."""
     job = SessionTracker(spark, work_folder(spark, "sessions"))
-    return job.drain(ShopData(spark, data_dir).checkouts(stream=True))
+    return job.drain(ShopData(spark, data_dir).checkout_stream())
 
 
 def stream_reference_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,13 +109,13 @@ def stream_reference_check(spark: SparkSession, data_dir: str) -> DataFrame:
     restore_store(store, shop, MASTERS)
     side_by_side(spark, [partial(ingest_feed, store, spec, shop.feed(spec)) for spec in MASTERS])
     job = MasterKeyWatch(store, work_folder(spark, "key-watch"))
-    return job.drain(shop.messages(stream=True))
+    return job.drain(shop.message_stream(in_order=False))
 
 
 def stream_review_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivery paired with the reviews of its order that follow within a week."""
     shop, job = ShopData(spark, data_dir), ReviewMatcher(spark, work_folder(spark, "review-match"))
-    return job.drain(shop.messages(stream=True), shop.reviews(stream=True))
+    return job.drain(shop.message_stream(in_order=False), shop.review_stream())
 
 
 def stream_model_score(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,4 +123,4 @@ def stream_model_score(spark: SparkSession, data_dir: str) -> DataFrame:
     shop, root = ShopData(spark, data_dir), work_folder(spark, "live-scores")
     train_live_model(shop.orders(), shop.users(), shop.products(), shop.reviews()).save(spark, root)
     job = ModelScorer(spark, root, model_root=root, masters=shop)
-    return job.drain(shop.messages(stream=True))
+    return job.drain(shop.message_stream(in_order=False))

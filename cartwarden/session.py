@@ -16,6 +16,8 @@ def build_session(app_name: str = "cartwarden") -> SparkSession:
     return (
         SparkSession.builder.appName(app_name)
         .config("spark.sql.session.timeZone", "UTC")
+        # Spark's older default encoding of timestamps has no statistics, so time filters couldn't skip data.
+        .config("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
         .config("spark.ui.enabled", "false")
         .getOrCreate()
     )

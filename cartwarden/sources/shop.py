@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from cartwarden import files
 from cartwarden.schemas import CHECKOUT_DDL, MESSAGE_DDL, ORDERS, PRODUCTS, REVIEW_DDL, USERS, VOUCHERS, TableSpec
 
+BATCH_BYTES_SETTING = "spark.cartwarden.bytesPerMicroBatch"
+DEFAULT_BATCH_BYTES = 2**40
+
 
 class TableSource(Protocol):
     """Anything that holds users, products, vouchers and orders."""
@@ -15,16 +18,19 @@ class TableSource(Protocol):
     def read(self, spec: TableSpec) -> DataFrame: ...
 
 
-def stream_parquet(spark: SparkSession, path: str, ddl: str) -> DataFrame:
+def stream_parquet(spark: SparkSession, path: str, ddl: str, in_order: bool = True) -> DataFrame:
     """Stream a Parquet file or folder from its beginning.
 
-    A micro-batch takes all files that have landed. Files written together hold their rows in no particular
-    order, so taking only some of them could put a later message before an earlier one.
+    Files written together hold their rows in no particular order. To keep rows `in_order`, a micro-batch must
+    therefore take all files that have landed. Otherwise a backlog is worked off in batches of bounded size.
     """
     if files.is_file(spark, path):
         # The file source wants a folder or a pattern; this pattern matches just the one file.
         path = re.sub(r"([^/]+)\Z", r"{\1}", path)
-    return spark.readStream.schema(ddl).option("recursiveFileLookup", "true").parquet(path)
+    reader = spark.readStream.schema(ddl).option("recursiveFileLookup", "true")
+    if not in_order:
+        reader = reader.option("maxBytesPerTrigger", spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES)))
+    return reader.parquet(path)
 
 
 class ShopData:
@@ -52,15 +58,26 @@ class ShopData:
     def feed(self, spec: TableSpec) -> DataFrame:
         return self._load(f"{spec.name.removesuffix('s')}_feed", spec.feed_ddl)
 
-    def checkouts(self, stream: bool = False) -> DataFrame:
-        return self._load("checkouts", CHECKOUT_DDL, stream)
+    def checkouts(self) -> DataFrame:
+        return self._load("checkouts", CHECKOUT_DDL)
+
+    def messages(self) -> DataFrame:
+        return self._load("order_messages", MESSAGE_DDL)
+
+    def reviews(self) -> DataFrame:
+        return self._load("order_reviews", REVIEW_DDL)
+
+    def message_stream(self, in_order: bool = True) -> DataFrame:
+        return stream_parquet(self.spark, self._path("order_messages"), MESSAGE_DDL, in_order)
+
+    def checkout_stream(self) -> DataFrame:
+        return stream_parquet(self.spark, self._path("checkouts"), CHECKOUT_DDL, in_order=False)
 
-    def messages(self, stream: bool = False) -> DataFrame:
-        return self._load("order_messages", MESSAGE_DDL, stream)
+    def review_stream(self) -> DataFrame:
+        return stream_parquet(self.spark, self._path("order_reviews"), REVIEW_DDL, in_order=False)
 
-    def reviews(self, stream: bool = False) -> DataFrame:
-        return self._load("order_reviews", REVIEW_DDL, stream)
+    def _load(self, name: str, ddl: str) -> DataFrame:
+        return self.spark.read.schema(ddl).parquet(self._path(name))
 
-    def _load(self, name: str, ddl: str, stream: bool = False) -> DataFrame:
-        path = f"{self.folder}/{name}.parquet"
-        return stream_parquet(self.spark, path, ddl) if stream else self.spark.read.schema(ddl).parquet(path)
+    def _path(self, name: str) -> str:
+        return f"{self.folder}/{name}.parquet"

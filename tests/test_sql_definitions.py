@@ -6,16 +6,18 @@ from cartwarden.operators.joins import MAX_BROADCAST_KEYS_SETTING
 from cartwarden.operators.ordered import ROWS_PER_SLICE_SETTING
 from cartwarden.plans.producer import NoMasterDataError
 from cartwarden.queries import catalogue, sql_definition
+from cartwarden.sources.shop import BATCH_BYTES_SETTING
 from tests.support import assert_matches_sql, settings
 
 QUERIES = catalogue()
 STATED_IN_SQL = [name for name in QUERIES if sql_definition(name)]
 
-# What a large cluster in another part of the world would do: no broadcasts, many slices, and a time zone
-# whose clocks skip an hour in which the awkward shop has orders.
+# What a large cluster in another part of the world would do: no broadcasts, many slices and micro-batches,
+# and a time zone whose clocks skip an hour in which the awkward shop has orders.
 UNHELPFUL_SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": -1,
     "spark.sql.session.timeZone": "America/New_York",
+    BATCH_BYTES_SETTING: 1,
     MAX_BROADCAST_KEYS_SETTING: 0,
     ROWS_PER_SLICE_SETTING: 20,
 }

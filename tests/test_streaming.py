@@ -16,7 +16,7 @@ from cartwarden.learning.scorecard import Scorecard
 from cartwarden.plans.ingest import ingest_feed
 from cartwarden.plans.store_setup import restore_store
 from cartwarden.schemas import MASTERS, MESSAGE_DDL, ORDERS, USERS
-from cartwarden.sources.shop import ShopData, stream_parquet
+from cartwarden.sources.shop import BATCH_BYTES_SETTING, ShopData, stream_parquet
 from cartwarden.sources.store import Store
 from cartwarden.sources.topics import FolderTopic
 from cartwarden.streaming.consumer import AlertOutbox, DecisionLog, OrderConsumer
@@ -27,7 +27,7 @@ from cartwarden.streaming.monitors import BurstMonitor, HourlyMonitor, SessionTr
 from cartwarden.streaming.scoring import ModelScorer
 from cartwarden.streaming.throttle import AlertThrottle
 from tests.awkward_shop import awkward_tables
-from tests.support import NOON, SHOP_TABLES, assert_matches_sql, data_files, frame, message, to_arrow, tuples
+from tests.support import NOON, SHOP_TABLES, assert_matches_sql, data_files, frame, message, settings, to_arrow, tuples
 
 
 class Case(NamedTuple):
@@ -127,11 +127,19 @@ def test_cuts_and_crashes_change_no_model_score(spark, awkward_shop, tmp_path, r
     shop = ShopData(spark, awkward_shop)
     Scorecard({"true": -1.0, "is_foreign": 0.5, "account_age_hours < 200": 2.0}).save(spark, str(tmp_path))
     steady, shaken = (ModelScorer(spark, f"{tmp_path}/{name}", str(tmp_path), shop) for name in ("steady", "shaken"))
-    expected = tuples(steady.drain(shop.messages(stream=True)))
+    expected = tuples(steady.drain(shop.message_stream()))
     run_badly(shaken, ["order_messages"])
     assert tuples(shaken.result()) == expected and len({row[-1] for row in expected}) == 4
 
 
+@pytest.mark.parametrize("in_order, batches", [(True, 1), (False, 3)])
+def test_a_backlog_is_divided_only_where_order_does_not_matter(spark, awkward_shop, tmp_path, in_order, batches):
+    job = DecisionLog(spark, str(tmp_path))
+    with settings(spark, {BATCH_BYTES_SETTING: 1}):
+        job.drain(ShopData(spark, awkward_shop).message_stream(in_order))
+    assert len(job.log.commits()) == batches
+
+
 def test_a_restart_reads_only_new_messages_and_without_any_writes_nothing(spark, tmp_path):
     topic, output = FolderTopic(spark, f"{tmp_path}/topic"), Path(tmp_path, "output")
 
