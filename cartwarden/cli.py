@@ -15,7 +15,7 @@ from cartwarden.plans.ingest import ingest_feed
 from cartwarden.plans.models import ModelBuild, build_report
 from cartwarden.plans.producer import publish_checkouts
 from cartwarden.plans.quality import run_checks
-from cartwarden.plans.store_setup import set_up_store, setup_report
+from cartwarden.plans.store_setup import compact_store, set_up_store, setup_report
 from cartwarden.queries import catalogue
 from cartwarden.schemas import CHECKOUT_DDL, MASTERS, TABLES
 from cartwarden.session import build_session
@@ -69,6 +69,11 @@ def create_store(spark: SparkSession, args: Namespace) -> None:
     setup_report(store, snapshot or store).show(truncate=False)
 
 
+def compact(spark: SparkSession, args: Namespace) -> None:
+    """Copy a store whose jobs are stopped to a new folder, with few files in order of time."""
+    compact_store(Store.open(spark, args.store), args.output)
+
+
 def ingest(spark: SparkSession, args: Namespace) -> None:
     """Validate a feed and add its new rows to a master table."""
     spec = _MASTERS[args.table]
@@ -169,6 +174,7 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument(flag, type=limit.type, default=limit.default, help="default: %(default)s")
 
     add(create_store, ["store"], ["data"])
+    add(compact, ["store", "output"])
     add(ingest, ["store", "table", "feed"])
     add(publish, ["checkouts", "store", "topic", "output"], with_limits=True)
     add(consume, ["topic", "store", "output"], ["progress", "every"], with_limits=True)

@@ -1,4 +1,4 @@
-"""One-time set-up of the operational store. Both ways in can be repeated without harm."""
+"""Setting up, restoring and compacting the operational store."""
 
 from collections.abc import Callable, Sequence
 from functools import partial, reduce
@@ -23,7 +23,7 @@ def masters_then_orders(spark: SparkSession, step: Callable[[TableSpec], Result]
 
 
 def set_up_store(store: Store, source: TableSource | None = None) -> None:
-    """Create the missing tables and move the source's rows in, enforcing keys and text limits."""
+    """Create the missing tables and move the source's rows in, enforcing keys and text limits. Repeatable."""
 
     def set_up(spec: TableSpec) -> None:
         store.create(spec)
@@ -38,6 +38,23 @@ def restore_store(store: Store, snapshot: TableSource, specs: Sequence[TableSpec
     side_by_side(store.spark, [partial(store.create, spec, snapshot.read(spec)) for spec in specs])
 
 
+def compact_store(store: Store, root: str) -> Store:
+    """Copy a store to a new place, each table as one commit in order of time, so that a day is quick to find.
+
+    Stop the jobs that write to it first, and start them on the copy. The old store is left as it is.
+    """
+    copy = Store(store.spark, root)
+    if any(copy.table(spec).commits() for spec in TABLES):
+        raise FileExistsError(f"there are tables at {root} already")
+
+    def compact(spec: TableSpec) -> None:
+        rows = store.table(spec).read().repartitionByRange("created_date", spec.key)
+        copy.create(spec, rows.sortWithinPartitions("created_date"))
+
+    masters_then_orders(store.spark, compact)
+    return copy
+
+
 def setup_report(store: Store, source: TableSource) -> DataFrame:
     """Per table: its key and columns, the rows that it holds, and the source rows that were too long."""
 

@@ -24,7 +24,8 @@ def test_from_checkouts_to_marts(spark, sample_root, tmp_path, capsys):
         run("publish", checkouts=data / "checkouts.parquet", store=store, topic=topic, output=tmp_path / "producer")
         run("consume", topic=topic, store=store, output=tmp_path / "consumer", progress=tmp_path / "progress")
     run("ingest", store=store, table="users", feed=data / "user_feed.parquet")
-    run("reload-late", store=store, warehouse=warehouse)
+    run("compact", store=store, output=tmp_path / "compacted")
+    run("reload-late", store=tmp_path / "compacted", warehouse=warehouse)
     run("build-models", warehouse=warehouse, models=models)
 
     published = sql_definition("publish_orders")

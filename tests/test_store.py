@@ -7,7 +7,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from cartwarden.plans.ingest import IngestCounts, ingest_feed, quarantine
-from cartwarden.plans.store_setup import set_up_store
+from cartwarden.plans.store_setup import compact_store, set_up_store
 from cartwarden.schemas import PRODUCTS, TABLES, USERS, VOUCHERS
 from cartwarden.sources.shop import ShopData
 from cartwarden.sources.store import Store
@@ -65,6 +65,16 @@ def test_setting_up_again_touches_nothing(spark, store, awkward_shop, tmp_path):
     assert data_files(tmp_path) == written
 
 
+def test_a_compacted_copy_keeps_rows_and_lineage_in_one_commit(spark, store, tmp_path):
+    set_up_store(store)
+    for batch_id in (1, 2):
+        ingest_feed(store, USERS, frame(spark, [offer(batch_id, batch_id, user_id=f"U{batch_id}")], USERS.feed_ddl))
+    users = compact_store(store, f"{tmp_path}/copy").table(USERS)
+    assert len(users.commits()) == 1 and tuples(users.read()) == tuples(store.table(USERS).read())
+    with pytest.raises(FileExistsError):
+        compact_store(store, f"{tmp_path}/copy")
+
+
 def test_inserts_enforce_keys_and_limits(spark, store):
     def insert(*rows: tuple) -> None:
         offers = [offer(feed_seq, 1, user_id=key, name=name) for feed_seq, key, name in rows]
