@@ -35,6 +35,7 @@ def forecast_cases(
     by_category = per_product.join(products.select("product_id", "category"), "product_id", "left")
     daily = materialize(by_category.groupBy("category", "day").agg(F.sum("count").alias("cases")), "daily-cases")
 
+    # One number per day of the history.
     totals = dict(daily.groupBy("day").agg(F.sum("cases")).collect())
     opening_day = max(0, min(totals, default=0))
     curve = shop_curve(np.array([totals.get(day, 0) for day in range(opening_day, history_days)], float), days)

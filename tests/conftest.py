@@ -7,9 +7,10 @@ from pyspark.sql import SparkSession
 from tests.awkward_shop import awkward_tables
 from tests.support import write_shop
 
-# These only trim fixed costs: call-site capture, plan texts and listing jobs.
+# These only trim fixed costs: call-site capture, repeated code generation, plan texts and listing jobs.
 QUICK_ON_SMALL_DATA = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "10000",
     "spark.sql.ui.explainMode": "simple",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
 }
