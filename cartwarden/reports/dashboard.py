@@ -35,21 +35,25 @@ def drill_down(orders: DataFrame, products: DataFrame) -> DataFrame:
     `rolled_up` tells a subtotal from a real null: it adds 4 without the month, 2 without the category and 1
     without the country.
     """
-    dimensions = ("order_month", "category", "country")
-    # The cube copies each row eight times, so it is fed sums, split by user only where users are counted.
+    dimensions = {"order_month": 4, "category": 2, "country": 1}
     cells = (
         orders.join(products.select("product_id", "category"), "product_id", "left")
         .withColumn("order_month", F.trunc(F.to_date("created_date"), "month"))
         .groupBy(*dimensions, F.when(is_fraud(), F.col("user_id")).alias("fraud_user"))
         .agg(*_measures())
     )
+    # A cube with a distinct count would shuffle eight copies of each cell. With a user's few cells in one
+    # place, the copies are merged where they are made.
+    kept = {name: F.when(F.col("rolled_up").bitwiseAND(bit) == 0, F.col(name)) for name, bit in dimensions.items()}
+    sums = [F.sum(name).alias(name) for name in _MEASURES]
     return (
-        cells.cube(*dimensions)
-        .agg(
-            F.grouping_id().cast("int").alias("rolled_up"),
-            F.count_distinct("fraud_user").alias("fraud_users"),
-            *(F.sum(name).alias(name) for name in _MEASURES),
-        )
+        cells.repartition("fraud_user")
+        .withColumn("rolled_up", F.explode(F.lit(list(range(8)))))
+        .withColumns(kept)
+        .groupBy("rolled_up", *dimensions, "fraud_user")
+        .agg(*sums)
+        .groupBy("rolled_up", *dimensions)
+        .agg(*sums, F.count("fraud_user").alias("fraud_users"))
         .select("rolled_up", *dimensions, "order_count", "fraud_cases", "fraud_users", "saved_amount")
     )
 
