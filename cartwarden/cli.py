@@ -10,14 +10,14 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from cartwarden.functions.rules import Policy
-from cartwarden.plans import flows, loading
+from cartwarden.plans import flows, loading, rescoring
 from cartwarden.plans.ingest import ingest_feed
 from cartwarden.plans.models import ModelBuild, build_report
 from cartwarden.plans.producer import publish_checkouts
 from cartwarden.plans.quality import run_checks
 from cartwarden.plans.store_setup import compact_store, set_up_store, setup_report
 from cartwarden.queries import catalogue
-from cartwarden.schemas import CHECKOUT_DDL, MASTERS, TABLES
+from cartwarden.schemas import CHECKOUT_DDL, MASTERS, ORDERS, TABLES
 from cartwarden.session import build_session
 from cartwarden.sources.jdbc import DatabaseDay
 from cartwarden.sources.shop import ShopData, TableSource
@@ -135,6 +135,12 @@ def check(spark: SparkSession, args: Namespace) -> None:
         raise SystemExit("some checks failed")
 
 
+def rescore(spark: SparkSession, args: Namespace) -> None:
+    """Write a copy of the stored orders with the verdicts of the given limits, and a table of what changed."""
+    _, changes = rescoring.rescore(Store.open(spark, args.store).read(ORDERS), args.output, _policy(args))
+    changes.groupBy("old_status", "new_status").count().show(truncate=False)
+
+
 def nightly(spark: SparkSession, args: Namespace) -> None:
     """Load one day and then rebuild the models."""
     models = flows.run_night(_day_source(spark, args), Warehouse(spark, args.warehouse), args.models, args.day)
@@ -184,6 +190,7 @@ def build_parser() -> argparse.ArgumentParser:
     add(reload_late, ["store", "warehouse"])
     add(build_models, ["warehouse", "models"])
     add(check, ["store", "output"])
+    add(rescore, ["store", "output"], with_limits=True)
     add(nightly, ["store", "warehouse", "models", "day"])
     add(run_all, ["data", "output"], with_limits=True)
     add(query, ["name", "data"], ["output"])

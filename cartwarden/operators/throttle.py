@@ -31,6 +31,8 @@ def passing_events(
     `open_from` has a row (key, open_at) for each key, with the time from which its next event may pass.
     One walk holds at most `per_period` events from each of `periods` periods; neither affects the result.
     """
+    if period <= 0:
+        raise ValueError(f"the period must be positive, not {period}")
     events = events.select("key", "seq", "at")
     passed = []
     while True:

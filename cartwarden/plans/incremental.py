@@ -1,4 +1,4 @@
-"""Keeping models current between full rebuilds, at a cost that follows the change and not the history."""
+"""Keeping models current between full rebuilds, without recounting or rewriting the history."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -57,7 +57,8 @@ class KafkaTopic:
     """Needs Spark's Kafka connector on the class path.
 
     Kafka keeps order within a partition only. Messages are keyed by order id, so that the repeats of an
-    order share a partition and its first arrival is well defined.
+    order share a partition and its first arrival is well defined. Across partitions, the sequence within one
+    micro-batch follows the offsets and not the clock.
     """
 
     def __init__(self, spark: SparkSession, servers: str, name: str, options: Mapping[str, str] | None = None):

@@ -44,6 +44,9 @@ def test_limits_can_be_set_on_the_command_line(spark, sample_root, tmp_path):
     alerts, log = (spark.read.parquet(f"{tmp_path}/consumer/{name}") for name in ("alerts", "log"))
     assert alerts.count() == log.count() > 0
 
+    run("rescore", store=tmp_path / "store", output=tmp_path, home_country="nowhere")
+    assert tuples(spark.read.parquet(f"{tmp_path}/rescored_orders").select("status").distinct()) == [("frauds",)]
+
 
 def test_a_watcher_on_a_topic(spark, awkward_shop, tmp_path):
     run("watch", watcher="offenders", topic=f"{awkward_shop}/order_messages.parquet", output=tmp_path)

@@ -36,6 +36,22 @@ def test_a_held_alert_does_not_prolong_the_quiet_hour(spark, tmp_path):
     assert tuples(sent, "arrival_seq", "held_before") == [(0, 0), (2, 1), (5, 2)]
 
 
+def test_a_flood_of_alerts_from_one_user_is_throttled_exactly(spark, tmp_path):
+    # The lull lets the quiet hours slip by thirty minutes, so that more alerts than a walk sees come too early.
+    seconds = [0, *range(5400, 40_000)]
+    times = [NOON + timedelta(seconds=second - (300 if second % 7 == 1 else 0)) for second in seconds]
+    expected, open_at, held = [], NOON, 0
+    for arrival_seq, received_at in enumerate(times):
+        if received_at >= open_at:
+            expected.append((arrival_seq, held))
+            open_at, held = received_at + HOUR, 0
+        else:
+            held += 1
+    alerts = [message(n, str(n), received_at, country="SG") for n, received_at in enumerate(times)]
+    sent = streams.stream_alert_throttle(spark, write_shop(tmp_path, {"order_messages": alerts}, files_per_table=4))
+    assert tuples(sent, "arrival_seq", "held_before") == expected
+
+
 def test_a_session_spans_a_gap_of_exactly_half_an_hour(spark, tmp_path):
     times = [NOON, NOON + HOUR / 2, NOON + HOUR + TICK]
     checkouts = [order(str(n), checkout_seq=n, created_date=at) for n, at in enumerate(times)]
