@@ -30,6 +30,8 @@ def _bit(key: str, word: int) -> Column:
 
 
 class BloomTable:
+    """A saved summary of a set of keys that never misses one of them."""
+
     def __init__(self, spark: SparkSession, root: str):
         """Open a saved filter."""
         self.blocks = spark.read.schema(_BLOCK_DDL).parquet(f"{root}/{_TABLE}")

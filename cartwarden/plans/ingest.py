@@ -25,6 +25,8 @@ from cartwarden.workspace import Scratch, materialize
 
 
 class IngestCounts(NamedTuple):
+    """Rows that were neither rejected with their batch nor inserted were ignored, because their key was taken."""
+
     table_name: str
     offered_rows: int
     rejected_rows: int

@@ -30,6 +30,8 @@ NUMBER_COLUMNS = ("amount", "price", "quantity", "discount_value")
 
 
 class LoadResult(NamedTuple):
+    """What a load did to one table. Only a backfill counts the undated rows."""
+
     table_name: str
     loaded_rows: int
     undated_rows: int | None = None

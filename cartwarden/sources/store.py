@@ -20,6 +20,8 @@ def over_limit(spec: TableSpec) -> Column:
 
 
 class Store:
+    """The tables under one folder. Beside its own columns, each row records the feed batch or message it came from."""
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root

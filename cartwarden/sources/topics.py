@@ -48,6 +48,7 @@ class FolderTopic:
         self.messages.append(messages.select("*", *missing), commit)
 
     def stream(self) -> DataFrame:
+        """A consumer may start before anything has been published."""
         if not files.exists(self.spark, self.messages.path):
             files.make_folder(self.spark, self.messages.path)
         return stream_parquet(self.spark, self.messages.path, MESSAGE_DDL)

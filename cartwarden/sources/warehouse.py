@@ -13,6 +13,8 @@ _NOTICE_DDL = "table_name string, first_day date, last_day date, failed_at times
 
 
 class Warehouse:
+    """The tables under one folder, and the `failure_notices` of loads that went wrong."""
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root

@@ -27,6 +27,13 @@ def test_scratch_tables_go_with_their_block_and_take_nothing_else_along(spark):
     assert data_files(shared) == before
 
 
+def test_a_local_session_without_the_setting_gets_one_temporary_folder():
+    folders = [None]
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append)
+    local = SimpleNamespace(conf={}, sparkContext=context)
+    assert Path(shared_folder(local)).is_dir() and shared_folder(local) == folders[1]
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
