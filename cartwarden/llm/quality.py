@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from cartwarden.llm import arrays
 
 # Two rows of the table are not hashed into. One is in every document, so that an empty one has a vector too.
-# The other stands for any word pair that the document has had before, which makes repetition visible even in
+# The other stands for any three words that the document has had before, which makes repetition visible even in
 # words that training never saw.
 _DOCUMENT_ROW, _REPEAT_ROW, _RESERVED_ROWS = 0, 1, 2
 
@@ -29,16 +29,30 @@ class Features:
     """Which n-grams describe a text, and the number of table rows that they are hashed into."""
 
     table_rows: int = 2**18
+    word_grams: tuple[int, ...] = (1, 2)
     character_grams: tuple[int, ...] = (2, 3, 4)
 
     def occurrences(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Per kind of n-gram: the table rows of all occurrences, their bounds by text, and each text's weight.
 
-        Every kind has the same share in a document's average, or characters would drown out the words.
+        Every kind has the same share in a document's average, or characters would drown out the words. The
+        repeated part of a text goes to the row for repeats instead.
         """
-        kinds = [(np.full(len(texts), _DOCUMENT_ROW), np.arange(len(texts) + 1)), *self._hashed(texts)]
-        for rows, bounds in kinds:
-            yield rows, bounds, 1 / (len(kinds) * np.maximum(np.diff(bounds), 1))
+        data, bounds = arrays.utf8_bytes(texts)
+        # With a space around every text, each word has one on both sides to mark its ends.
+        data = np.insert(np.where(arrays.is_white_space(data), np.uint8(0x20), data), bounds, 0x20)
+        bounds = bounds + np.arange(len(bounds))
+        hasher, (starts, ends) = arrays.SpanHasher(data), arrays.word_spans(data, bounds)
+        words, word_bounds = arrays.SpanHasher(hasher.spans(starts, ends)), np.searchsorted(starts, bounds)
+
+        kinds = [_word_grams(words, word_bounds, size) for size in self.word_grams]
+        kinds += _character_grams(hasher, data, bounds, self.character_grams)
+        share, repeated = 1 / (len(kinds) + 1), _repeated_share(*_word_grams(words, word_bounds, 3))
+        for hashes, kind_bounds in kinds:
+            yield self._rows(hashes), kind_bounds, share * (1 - repeated) / np.maximum(np.diff(kind_bounds), 1)
+        once = np.arange(len(texts) + 1)
+        yield np.full(len(texts), _REPEAT_ROW), once, (1 - share) * repeated
+        yield np.full(len(texts), _DOCUMENT_ROW), once, np.full(len(texts), share)
 
     def bags(self, texts: pa.Array) -> Iterator[_Bag]:
         for part in arrays.text_slices(texts):
@@ -49,40 +63,34 @@ class Features:
                 distinct, which = np.unique(np.concatenate(own), return_inverse=True)
                 yield distinct.astype(np.int32), np.bincount(which, shares).astype(np.float32)
 
-    def _hashed(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        data, bounds = arrays.utf8_bytes(texts)
-        # With a space around every text, each word has one on both sides to mark its ends.
-        data = np.insert(np.where(arrays.is_white_space(data), np.uint8(0x20), data), bounds, 0x20)
-        bounds = bounds + np.arange(len(bounds))
-        hasher = arrays.SpanHasher(data)
-
-        starts, ends = arrays.word_spans(data, bounds)
-        words, word_bounds = hasher.spans(starts, ends), np.searchsorted(starts, bounds)
-        yield self._rows(~words), word_bounds
-        yield self._word_pairs(words, word_bounds)
-
-        characters = np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))
-        spaces_before = arrays.bounds_of(data[characters[:-1]] == 0x20)
-        for size in self.character_grams:
-            count = max(len(characters) - size, 0)
-            in_one_word = np.flatnonzero(spaces_before[size - 1 :][:count] <= spaces_before[1:][:count])
-            starts = characters[in_one_word]
-            yield self._rows(hasher.spans(starts, characters[in_one_word + size])), np.searchsorted(starts, bounds)
-
-    def _word_pairs(self, words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        texts = arrays.row_numbers(bounds)
-        firsts = np.flatnonzero(texts[1:] == texts[:-1])
-        pairs = arrays.SpanHasher(words).spans(firsts, firsts + 2)
-        _, new = np.unique(pairs + texts[firsts].astype(np.uint64), return_index=True)
-        rows = np.full(len(pairs), _REPEAT_ROW)
-        rows[new] = self._rows(pairs[new])
-        return rows, np.searchsorted(firsts, bounds)
-
     def _rows(self, hashes: np.ndarray) -> np.ndarray:
         high_bits = (hashes >> np.uint64(32)).view(np.int64)
         return _RESERVED_ROWS + (high_bits * (self.table_rows - _RESERVED_ROWS) >> 32)
 
 
+def _word_grams(words: arrays.SpanHasher, bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    counts = np.maximum(np.diff(bounds) - size + 1, 0)
+    firsts = arrays.spread(bounds[:-1], counts)
+    return words.spans(firsts, firsts + size), arrays.bounds_of(counts)
+
+
+def _character_grams(
+    hasher: arrays.SpanHasher, data: np.ndarray, bounds: np.ndarray, sizes: tuple[int, ...]
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    characters = np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))
+    spaces_before = arrays.bounds_of(data[characters[:-1]] == 0x20)
+    for size in sizes:
+        count = max(len(characters) - size, 0)
+        in_one_word = np.flatnonzero(spaces_before[size - 1 :][:count] <= spaces_before[1:][:count])
+        starts = characters[in_one_word]
+        yield hasher.spans(starts, characters[in_one_word + size]), np.searchsorted(starts, bounds)
+
+
+def _repeated_share(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    distinct = [np.count_nonzero(np.diff(np.sort(own))) + 1 for own in np.split(hashes, bounds[1:-1])]
+    return 1 - distinct / np.maximum(np.diff(bounds), 1)
+
+
 @dataclass(frozen=True)
 class Training:
     """How a model is fitted.
