@@ -1,8 +1,7 @@
 """An order as JSON text, and back.
 
 Nearly all messages have the *usual layout* that producers write: the eight keys in order, with plain values.
-One pattern both proves such a message well formed and takes it apart. All others go to Spark's JSON reader,
-once for their values and once for their JSON types.
+One pattern both proves such a message well formed and takes it apart. All others go to Spark's JSON reader.
 """
 
 from functools import reduce
@@ -16,9 +15,22 @@ from cartwarden.schemas import ORDER_COLUMNS, ORDER_FIELDS
 
 TEXT_FIELDS = [field for field in ORDER_FIELDS if field.sql_type == "string"]
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxNumLen": "1000000"}
-_AS_TEXTS = ", ".join(f"{name} string" for name in ORDER_COLUMNS)
-_AS_VARIANTS = "array<struct<{}>>".format(", ".join(f"{name}: variant" for name in ORDER_COLUMNS))
+_NO_LIMIT = str(2**31 - 1)
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    **dict.fromkeys(["maxNestingDepth", "maxNumLen", "maxStringLen"], _NO_LIMIT),
+}
+
+# Read as text, 7 and "7" look alike, as do a null and a missing key. So beforehand every string, keys included,
+# gets a leading underscore, and a null becomes the string "null_". The reader also refuses very long keys, so
+# well-formed ones are shortened to a length that no order key has. A string that never ends swallows the rest.
+_KEY_CHARACTER = r'(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})'
+_STRING_OR_NULL = (
+    rf'(?s)"({_KEY_CHARACTER}{{32}}+){_KEY_CHARACTER}*+"(?=\s*+:)|"((?:[^"\\]++|\\.)*+)"|(null)(?!\s*+:)|".*+'
+)
+_MARKED, _MARKED_NULL = '"$3_$1$2"', "null_"
+_MARKED_VALUES = "array<struct<{}>>".format(", ".join(f"_{name}: string" for name in ORDER_COLUMNS))
 
 # A plain text is not empty and has neither escapes nor control characters. A plain integer fits 64 bits.
 _TEXT = r'"([^"\\\x00-\x1f]++)"'
@@ -43,47 +55,42 @@ def usual_values(message: Column) -> Column:
 
 
 def parse_any_layout(message: Column) -> Column:
-    """A struct of the eight values as `texts` and of the `fault` in the message's structure, if it has one."""
-
-    def judged(parses: Column) -> Column:
-        fault = _structure_fault(message, parses["texts"], parses["sealed"])
-        return F.struct(parses["texts"].alias("texts"), fault.alias("fault"))
-
-    # Mapping over one element lets all the checks share the two parses.
-    parses = F.struct(F.from_json(message, _AS_TEXTS, _STRICT).alias("texts"), _parse_sealed(message).alias("sealed"))
-    return F.transform(F.array(parses), judged)[0]
+    """A struct of the eight values as `texts` and of the `fault` in the message's structure, if it has one.
 
+    Spark's reader stops after the first JSON value, so it would accept whatever trails the object. It therefore
+    gets `[message, seal]`. The seal is the message's own hash, which the message can't contain; reaching it
+    proves that nothing trails.
+    """
+    seal = F.xxhash64(message).cast("string")
+    marked = F.regexp_replace(message, _STRING_OR_NULL, _MARKED)
+    sealed = F.concat(F.lit("["), marked, F.lit(',{"_order_id":'), seal, F.lit("}]"))
 
-def _parse_sealed(message: Column) -> Column:
-    """`[message, seal]` as an array of structs that keep each value's JSON type.
+    def judged(parsed: Column) -> Column:
+        values = {name: F.get(parsed, 0)[f"_{name}"] for name in ORDER_COLUMNS}
+        is_one_object = F.get(parsed, 0).isNotNull() & (F.get(parsed, 1)["_order_id"] == seal)
+        texts = F.struct(*(_unmarked(value).alias(name) for name, value in values.items()))
+        return F.struct(texts.alias("texts"), _structure_fault(is_one_object, values).alias("fault"))
 
-    Spark's reader stops after the first JSON value, so it would accept whatever trails the object. The seal
-    is the message's own hash, which the message can't contain; reaching it proves that nothing trails.
-    """
-    sealed = F.concat(F.lit("["), message, F.lit(',{"order_id":'), _seal(message), F.lit("}]"))
-    return F.from_json(sealed, _AS_VARIANTS, _STRICT)
+    # Mapping over one element lets all the checks share the parse.
+    return F.transform(F.array(F.from_json(sealed, _MARKED_VALUES, _STRICT)), judged)[0]
 
 
-def _seal(message: Column) -> Column:
-    return F.xxhash64(message).cast("string")
+def _unmarked(value: Column) -> Column:
+    return F.when(value.startswith("_"), F.substr(value, F.lit(2))).when(value != _MARKED_NULL, value)
 
 
-def _structure_fault(message: Column, texts: Column, sealed: Column) -> Column:
-    """What is wrong with the syntax, the keys or the JSON types of a message, going by its two parses."""
-    typed = F.get(sealed, 0)
-    is_one_object = typed.isNotNull() & (F.get(sealed, 1)["order_id"].try_cast("string") == _seal(message))
+def _structure_fault(is_one_object: Column, values: dict[str, Column]) -> Column:
+    """What is wrong with the syntax, the keys or the JSON types of a message, going by its marked values."""
 
-    # A value is missing if its key is absent, but also if the reader stumbled over it.
-    has_all_values = reduce(and_, (typed[name].isNotNull() for name in ORDER_COLUMNS))
-    keys = F.when(has_all_values, F.lit(ORDER_COLUMNS)).otherwise(F.json_object_keys(message))
-    absent_keys = F.array_except(F.lit(ORDER_COLUMNS), keys)
+    def is_integer(name: str) -> Column:
+        return values[name].rlike(r"\A-?[0-9]+\z")
 
     def is_text(name: str) -> Column:
-        return F.schema_of_variant(typed[name]).isin("STRING", "VOID") | texts[name].rlike(r"\A-?[0-9]+\z")
+        return values[name].startswith("_") | (values[name] == _MARKED_NULL) | is_integer(name)
 
     return (
-        F.when(~holds(is_one_object) | absent_keys.isNull(), "bad_json")
-        .when(F.size(absent_keys) > 0, "missing_key")
-        .when(~holds(reduce(and_, (is_text(field.name) for field in TEXT_FIELDS))), "bad_text")
-        .when(~F.schema_of_variant(typed["quantity"]).eqNullSafe("BIGINT"), "bad_quantity")
+        F.when(~holds(is_one_object), "bad_json")
+        .when(~reduce(and_, (value.isNotNull() for value in values.values())), "missing_key")
+        .when(~reduce(and_, (is_text(field.name) for field in TEXT_FIELDS)), "bad_text")
+        .when(~is_integer("quantity"), "bad_quantity")
     )

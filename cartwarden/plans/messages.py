@@ -12,7 +12,7 @@ from operator import or_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwarden.functions.numbers import parse_rupiah
+from cartwarden.functions.numbers import parse_integer, parse_rupiah
 from cartwarden.functions.order_json import TEXT_FIELDS, parse_any_layout, usual_values
 from cartwarden.functions.rules import DEFAULT_POLICY, Policy
 from cartwarden.functions.times import parse_reading
@@ -21,14 +21,15 @@ from cartwarden.operators.joins import fence
 from cartwarden.schemas import ORDER_COLUMNS
 
 
-def inspect_messages(messages: DataFrame) -> DataFrame:
+def inspect_messages(messages: DataFrame, mend: bool = False) -> DataFrame:
     """Add the typed order fields, `amount_text` as it was sent, and `reason`, which is null if valid.
 
     The reason is the first that applies of bad_json, missing_key, bad_text, bad_quantity, bad_amount and
-    bad_time.
+    bad_time. With `mend`, the known formatting slips are put right first.
     """
     messages = messages.drop(*ORDER_COLUMNS, "amount_text", "reason")
-    typed = _with_texts(messages).withColumns(
+    texts = _with_texts(messages)
+    typed = (_without_slips(texts) if mend else texts).withColumns(
         {
             "quantity": F.col("quantity").try_cast("bigint"),
             "amount_text": F.col("amount"),
@@ -40,7 +41,7 @@ def inspect_messages(messages: DataFrame) -> DataFrame:
     reason = (
         F.when(F.col("_fault") != "bad_quantity", F.col("_fault"))
         .when(F.col("order_id").isNull() | too_long, "bad_text")
-        .when(F.col("_fault").isNotNull(), "bad_quantity")
+        .when(F.col("_fault").isNotNull() | F.col("quantity").isNull(), "bad_quantity")
         .when(F.col("amount").isNull(), "bad_amount")
         .when(F.col("created_date").isNull(), "bad_time")
     )
@@ -61,6 +62,20 @@ def _with_texts(messages: DataFrame) -> DataFrame:
     )
 
 
+def _without_slips(texts: DataFrame) -> DataFrame:
+    """Accept a quoted quantity, an amount in local notation such as 'Rp 1.500', and a date as DD/MM/YYYY."""
+    quantity, amount = parse_integer(F.col("quantity")), F.col("amount")
+    in_local_notation = amount.rlike(r"\ARp\.? *+-?(?:[0-9]++|[0-9]{1,3}(?:\.[0-9]{3})++)\z")
+    return texts.withColumns(
+        {
+            "quantity": quantity,
+            "_fault": F.nullif("_fault", F.lit("bad_quantity")),
+            "amount": F.when(in_local_notation, F.translate(amount, "Rp. ", "")).otherwise(amount),
+            "created_date": F.regexp_replace("created_date", r"\A([0-9]{2})/([0-9]{2})/([0-9]{4})", "$3-$2-$1"),
+        }
+    )
+
+
 def valid_orders(inspected: DataFrame) -> DataFrame:
     return inspected.where(F.col("reason").isNull()).drop("value", "reason")
 

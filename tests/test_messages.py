@@ -67,6 +67,24 @@ def test_only_one_strict_object_is_a_message(spark):
     assert_read_alike(spark, texts + [f"{GOOD[:-1]},{member}}}" for member in members])
 
 
+def test_no_extra_key_is_too_deep_or_too_long(spark):
+    deep, long = "[" * 100_000 + "]" * 100_000, 'k\\"' * 60_000
+    outcomes = {
+        f'"x":{deep}': None,
+        f'"{long}":{{"{long}" :1}}': None,
+        f'"amount":{deep},"amount":1': None,
+        f'"x":{deep[1:]}': "bad_json",
+        f'"{long}\\q":1': "bad_json",
+        f'"x":"{long}': "bad_json",
+        "null:1": "bad_json",
+    }
+    rows = [{"arrival_seq": n, "value": f"{GOOD[:-1]},{member}}}"} for n, member in enumerate(outcomes)]
+    inspected = inspect_messages(frame(spark, rows, MESSAGE_DDL))
+    assert tuples(inspected, "arrival_seq", "reason") == list(enumerate(outcomes.values()))
+    deep_quantity = {"value": GOOD.replace('"quantity": 1', f'"quantity": {deep}')}
+    assert decode(frame(spark, [deep_quantity], MESSAGE_DDL)).isEmpty()
+
+
 def test_every_field_with_every_kind_of_value(spark):
     values = ["null", "true", "0", "-0", "7", "-7", "7.0", "7e0", "1E2", str(2**63 - 1), str(2**63), str(-(2**63))]
     values += ["9" * 30, "9" * 30 + ".0", "9" * 50, "9" * 51, "[]", "[7]", "{}", '{"a":1,"a":2}', '""', '"7"', '" 7 "']
