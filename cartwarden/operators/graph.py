@@ -4,16 +4,17 @@ Every step is written to the shared folder. That keeps the plans short, spares a
 being redone from the start, and gives each join two plain inputs, so that a hub's edges can be split.
 """
 
-import heapq
-from collections import defaultdict
 from functools import reduce
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartwarden.operators.joins import join_summary
 from cartwarden.workspace import Scratch, materialize
 
+# Bypassing a node links all its neighbours to each other. With no more than these, that hardly adds arcs.
+_MAX_BYPASSED_DEGREE = 4
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for every node with an edge to another. A component is named after one of its nodes.
@@ -58,72 +59,51 @@ def _relabel(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     return rows.join(lookup, column, "left").withColumn(column, F.coalesce("_leader", column)).drop("_leader")
 
 
-def nearest_sources(
-    edges: DataFrame, sources: DataFrame, patience: int = 32, max_local_edges: int = 500_000
-) -> DataFrame:
+def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """(node, hops, source) for each of the `sources` (node) and all that they reach. Ties go to the lowest.
 
-    The search advances one hop per job. Long chains would make that slow, so after every `patience` hops the
-    unreached rest is taken apart, and each piece of at most `max_local_edges` is finished within a task.
-    Larger pieces go on hop by hop.
+    In each step the nodes whose best way has just improved pass it on along their arcs (Bellman-Ford). Meanwhile
+    a random share of the nodes with few neighbours is bypassed by longer arcs, so the stride along chains, trees
+    and ladders grows geometrically, and the number of steps with the logarithm of their length. Nodes that can
+    improve no further leave the search, and with them the arcs that lead to them.
     """
-    starts = sources.distinct().select("node", F.lit(0).alias("hops"), F.col("node").alias("source"))
+    start = F.struct(F.lit(0).alias("hops"), F.col("node").alias("source")).alias("way")
     with Scratch(edges.sparkSession) as scratch:
-        arcs, frontier = scratch.keep(_both_ways(edges)), scratch.keep(starts)
-        found, recent = [frontier], [frontier]
-        while not frontier.isEmpty():
-            if len(recent) > patience:
-                finished, arcs = _finish_small_pieces(arcs, _union(recent), frontier, max_local_edges, scratch)
-                found, recent = [scratch.keep(_union([*found, finished]))], [frontier]
-            # A neighbour of the frontier that was reached before lies in the frontier or one hop behind it.
-            frontier = scratch.keep(_one_hop(arcs, frontier).join(_union(recent[-2:]), "node", "left_anti"))
-            found.append(frontier)
-            recent.append(frontier)
-        return materialize(_union(found), "distances")
-
-
-def _union(parts: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, parts)
-
-
-def _one_hop(arcs: DataFrame, frontier: DataFrame) -> DataFrame:
-    stepped = arcs.join(frontier.withColumnRenamed("node", "a"), "a").groupBy(F.col("b").alias("node"))
-    return stepped.agg((F.min("hops") + 1).alias("hops"), F.min("source").alias("source"))
-
-
-def _finish_small_pieces(
-    arcs: DataFrame, reached: DataFrame, frontier: DataFrame, max_local_edges: int, scratch: Scratch
-) -> tuple[DataFrame, DataFrame]:
-    """The results for the small pieces of the unreached graph, and the arcs that the large ones still need."""
-    onward = scratch.keep(arcs.join(reached.select(F.col("node").alias("b")), "b", "left_anti"))
-    inner = scratch.keep(onward.join(frontier.select(F.col("node").alias("a")), "a", "left_anti"))
-    pieces = connected_components(inner.where(F.col("a") < F.col("b")))
-    placed = inner.join(pieces.withColumnRenamed("node", "a"), "a")
-    sizes = placed.groupBy("component").count()
-    small = scratch.keep(sizes.where(F.col("count") <= 2 * max_local_edges).select("component"))
-
-    entries = _one_hop(onward, frontier).join(pieces, "node")
-    tasks = placed.unionByName(entries, allowMissingColumns=True).join(small, "component", "left_semi")
-    done = pieces.join(small, "component", "left_semi").select(F.col("node").alias("b"))
-    return _search_pieces(scratch.keep(tasks)), scratch.keep(onward.join(done, "b", "left_anti"))
-
-
-def _search_pieces(tasks: DataFrame) -> DataFrame:
-    """Search each component on its own, from its entries (node, hops, source) along its arcs (a, b)."""
-
-    def search(piece: pa.Table) -> pa.Table:
-        neighbours, queue, settled = defaultdict(list), [], {}
-        for row in piece.to_pylist():
-            if row["node"] is None:
-                neighbours[row["a"]].append(row["b"])
-            else:
-                heapq.heappush(queue, (row["hops"], row["source"], row["node"]))
-        while queue:
-            hops, source, node = heapq.heappop(queue)
-            if node not in settled:
-                settled[node] = {"node": node, "hops": hops, "source": source}
-                for neighbour in neighbours[node]:
-                    heapq.heappush(queue, (hops + 1, source, neighbour))
-        return pa.Table.from_pylist(list(settled.values()), piece.select(["node", "hops", "source"]).schema)
-
-    return tasks.groupBy("component").applyInArrow(search, tasks.select("node", "hops", "source").schema)
+        arcs = scratch.keep(_both_ways(edges.where(F.col("a") != F.col("b"))).withColumn("hops", F.lit(1)))
+        ways = scratch.keep(sources.distinct().select("node", start, F.lit(True).alias("is_new")))
+        settled: list[DataFrame] = []
+        while (nearest := ways.where("is_new").agg(F.min("way.hops")).first()[0]) is not None:
+            # Whatever is still to be found is longer than the shortest of the new ways.
+            settled.append(ways.where(F.col("way.hops") <= nearest))
+            open_arcs = arcs.join(settled[-1].select(F.col("node").alias("b")), "b", "left_anti")
+            arcs = scratch.keep(_with_bypasses(open_arcs, seed=len(settled)))
+            # New ways take the bypasses at once, and the arcs that these replace for a last time.
+            ways = scratch.keep(_passed_on(ways, arcs.unionByName(open_arcs), nearest))
+        return materialize(reduce(DataFrame.unionByName, settled, ways).select("node", "way.*"), "distances")
+
+
+def _passed_on(ways: DataFrame, arcs: DataFrame, settled_hops: int) -> DataFrame:
+    """The best way to each reached node that isn't settled, and whether this step found it."""
+    onward = F.struct((F.col("way.hops") + F.col("hops")).alias("hops"), F.col("way.source").alias("source"))
+    offers = arcs.join(ways.where("is_new").withColumnRenamed("node", "a"), "a")
+    offers = offers.select(F.col("b").alias("node"), onward.alias("way"), "is_new")
+    # Of equal ways the old one sorts first.
+    best = F.min(F.struct("way", "is_new")).alias("best")
+    known = ways.where(F.col("way.hops") > settled_hops)
+    return known.unionByName(offers).groupBy("node").agg(best).select("node", "best.*")
+
+
+def _with_bypasses(arcs: DataFrame, seed: int) -> DataFrame:
+    """Arcs that leave a chosen node start at its predecessors instead. It keeps the arcs that lead to it.
+
+    A node is chosen if it has few predecessors and draws a lower hash than all of them.
+    """
+    drawn = arcs.groupBy("b").agg(F.count("*").alias("degree"), F.min(F.xxhash64(F.lit(seed), "a")).alias("rival"))
+    chosen = drawn.where((F.col("degree") <= _MAX_BYPASSED_DEGREE) & (F.xxhash64(F.lit(seed), "b") < F.col("rival")))
+    approaches = join_summary(arcs, chosen, "b", "left_semi").select("b", "a", "hops").toDF("a", "before", "more_hops")
+    return (
+        arcs.join(approaches, "a", "left")
+        .groupBy(F.coalesce("before", "a").alias("a"), "b")
+        .agg(F.min(F.col("hops") + F.coalesce("more_hops", F.lit(0))).alias("hops"))
+        .where(F.col("a") != F.col("b"))
+    )

@@ -4,10 +4,13 @@ A window sends a whole group to one task. Here a large group is cut into *slices
 with a window of its own, and the little that a slice must know about the earlier ones is handed to it.
 
 The cuts are rows picked by their hash, so a group gets slices in proportion to its size, however its rows
-bunch up in time, and most groups get no cut at all. The pick depends on nothing but the data: a task that
-is run again sees the same slices. The input is read up to three times and should be cheap to read.
+bunch up in time, and most groups get no cut at all. They are picked once and written down, so a task that is
+run again sees the same slices. The input is read up to three times and should be cheap to read.
+
+Helper tables go to the `scratch` that is given, if the result is needed no longer than that lasts.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 from typing import NamedTuple
@@ -15,16 +18,16 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartwarden.operators.firsts import top_per_key
+from cartwarden.operators.firsts import MAX_PER_GROUP, top_per_key
+from cartwarden.workspace import Scratch, materialize
 
 ROWS_PER_SLICE_SETTING = "spark.cartwarden.rowsPerSlice"
 DEFAULT_ROWS_PER_SLICE = 20_000
 
-# Bounds everything that this module broadcasts. With more data, slices grow and their number does not.
-_SEARCH_DEPTH = 14
-MAX_CUTS = 2**_SEARCH_DEPTH - 1
-# The cuts are picked from this many separate lots, so that no task sees all the candidates.
-_LOTS = 127
+# Bounds everything that this module broadcasts, to some tens of megabytes.
+MAX_CUTS = 500_000
+# Numbering a whole table takes as many ranges as leave each with about this many rows.
+_MAX_ROWS_PER_RANGE = 5_000_000
 
 
 class Lookback(NamedTuple):
@@ -34,14 +37,16 @@ class Lookback(NamedTuple):
     span: int | None = None
 
 
-def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], carry: Sequence[str]) -> DataFrame:
+def with_previous(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], carry: Sequence[str], scratch: Scratch | None = None
+) -> DataFrame:
     """Add `previous`, a struct of the `order` and `carry` columns of the group's preceding row.
 
     `order` must be unique within a group.
     """
     position = [*order, *carry]
     # A slice ends with its cut, so the first row of a slice follows the cut before it.
-    sliced = _sliced(rows, keys, position).withColumn("previous", F.get("_cuts", F.col("_slice") - 1))
+    sliced = _Cuts(rows, keys, position, scratch).sliced(rows).withColumn("previous", F.get("_cuts", F.col("_slice") - 1))
     before = F.lag(F.struct(*position)).over(Window.partitionBy(*keys, "_slice").orderBy(*order))
     return sliced.select(*rows.columns, F.coalesce(before, "previous").alias("previous"))
 
@@ -53,12 +58,13 @@ def with_running_total(
     value: Column,
     name: str,
     group_total: str | None = None,
+    scratch: Scratch | None = None,
 ) -> DataFrame:
     """Add `name`, the sum of `value` up to and including each row, and if asked the sum over its group.
 
     `order` must be unique within a group and `value` never null. Without keys the table is one group.
     """
-    sliced = _sliced(rows, keys, order).withColumn("_value", value)
+    sliced = _Cuts(rows, keys, order, scratch).sliced(rows).withColumn("_value", value)
     in_slice = Window.partitionBy(*keys, "_slice")
     so_far = in_slice.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = {name: F.sum("_value").over(so_far)}
@@ -67,13 +73,30 @@ def with_running_total(
         everything = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         local[group_total] = F.sum("_value").over(everything)
         whole[group_total] = F.coalesce("_overall._value", group_total)
-    summed = _with_slice_totals(sliced.withColumns(local), sliced, keys, ["_value"])
+    summed = _with_slice_totals(sliced.withColumns(local), sliced.where("_is_cut"), keys, ["_value"])
     return summed.withColumns(whole).select(*rows.columns, *whole)
 
 
-def with_row_number(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
-    """Number each group's rows from 1 in `order`, in 64 bits."""
-    return with_running_total(rows, keys, order, F.lit(1), name)
+def with_row_number(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, scratch: Scratch | None = None
+) -> DataFrame:
+    """Number each group's rows from 1 in `order`, in 64 bits.
+
+    Without keys the table is sorted into ranges, whose number grows with it, and written once. A row's number is
+    then its place in its range plus the size of all earlier ranges.
+    """
+    if keys:
+        return with_running_total(rows, keys, order, F.lit(1), name, scratch=scratch)
+    count, tasks = rows.count(), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = max(1, math.ceil(count / _MAX_ROWS_PER_RANGE), min(count // _rows_per_slice(rows), tasks))
+    in_order = rows.repartitionByRange(ranges, *order).sortWithinPartitions(*order)
+    placed = in_order.withColumns({"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
+    placed = _written(placed, "ranges", scratch)
+
+    sizes = placed.groupBy("_range").agg(F.count("*").alias("_size"), F.min("_place").alias("_first"))
+    earlier = F.sum("_size").over(Window.partitionBy(_group([], "_range")).orderBy("_range")) - F.col("_size")
+    shifts = _written(sizes.select("_range", (earlier + 1 - F.col("_first")).alias("_shift")), "shifts", scratch)
+    return placed.join(shifts, "_range").select(*rows.columns, (F.col("_place") + F.col("_shift")).alias(name))
 
 
 def with_lookbacks(
@@ -83,10 +106,12 @@ def with_lookbacks(
 
     A sliding frame adds up its rows anew for every row, which is quadratic for a busy group. Each sum is
     therefore the difference of two growing ones: what lies before the row, less what lies before its span.
+    The input is read twice: for the cuts, and to write it down in slices.
     """
     lagged = {(column, lag) for column, span in lookbacks.values() for lag in (0, span or 0)}
     sums = {f"_{column}_{lag}": (column, lag) for column, lag in sorted(lagged)}
-    sliced = _sliced(rows, keys, [time, row_id])
+    cuts = _Cuts(rows, keys, [time, row_id])
+    sliced = materialize(cuts.sliced(rows).select(*rows.columns, "_slice", "_is_cut"), "slices")
 
     # In an uncut group the rows carry their own values. In a cut one, a stand-in carries them to the slice
     # where they start to count, and rows of the same instant share one stand-in.
@@ -98,7 +123,8 @@ def with_lookbacks(
         *(F.when(~F.col("_is_cut"), F.col(column)).alias(name) for name, (column, _) in sums.items()),
     )
     lags = F.array(*(F.lit(lag).cast("bigint") for lag in sorted({lag for _, lag in lagged})))
-    copies = _locate(sliced.where("_is_cut").withColumn("_lag", F.explode(lags)), f"{{cut}}.{time} <= {time} + _lag")
+    copies = sliced.where("_is_cut").drop("_slice", "_is_cut").withColumn("_lag", F.explode(lags))
+    copies = cuts.sliced(copies, f"{{cut}}.{time} <= {time} + _lag")
     stand_ins = copies.groupBy(*keys, "_slice", "_is_cut", time).agg(
         *(F.sum(F.when(F.col("_lag") == lag, F.col(column))).alias(name) for name, (column, lag) in sums.items())
     )
@@ -109,7 +135,9 @@ def with_lookbacks(
         name: F.sum(name).over(by_time.rangeBetween(Window.unboundedPreceding, -lag - 1))
         for name, (_, lag) in sums.items()
     }
-    summed = _with_slice_totals(both.withColumns(local).where("_is_own"), both, keys, list(sums))
+    counted = stand_ins.withColumn("_group", _group(keys, "_slice"))
+    counted = counted.unionByName(cuts.all_slices(), allowMissingColumns=True)
+    summed = _with_slice_totals(both.withColumns(local).where("_is_own"), counted, keys, list(sums))
 
     def before(column: str, lag: int | None) -> Column:
         if lag is None:
@@ -145,43 +173,53 @@ def _group(keys: Sequence[str], any_column: str) -> Column:
     return F.struct(*keys) if keys else F.pmod(F.hash(any_column), F.lit(1))
 
 
-def _sliced(rows: DataFrame, keys: Sequence[str], position: Sequence[str]) -> DataFrame:
-    """Add the group's sorted `_cuts`, whether it has any (`_is_cut`), and the row's `_slice`."""
-    rows_per_slice = int(rows.sparkSession.conf.get(ROWS_PER_SLICE_SETTING, str(DEFAULT_ROWS_PER_SLICE)))
-    placed = rows.withColumns({"_group": _group(keys, position[0]), "_position": F.struct(*position)})
-    draw = F.xxhash64(*keys, *position)
-    candidates = placed.where(F.pmod(draw, F.lit(rows_per_slice)) == 0).select(
-        F.pmod(F.hash(draw), F.lit(_LOTS)).alias("_lot"), draw.alias("_draw"), "_group", "_position"
-    )
-    cuts = (
-        top_per_key(candidates, ["_lot"], ["_draw", "_group", "_position"], MAX_CUTS // _LOTS)
-        .groupBy("_group")
-        .agg(F.sort_array(F.collect_list("_position")).alias("_cuts"))
-    )
-    joined = placed.join(F.broadcast(cuts), "_group", "left").withColumn("_is_cut", F.col("_cuts").isNotNull())
-    return _locate(joined, "{cut} < _position")
+def _rows_per_slice(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(ROWS_PER_SLICE_SETTING, str(DEFAULT_ROWS_PER_SLICE)))
 
 
-def _locate(rows: DataFrame, cut_is_behind: str) -> DataFrame:
-    """Set `_slice` to the number of cuts behind the row; the SQL condition names a cut `{cut}`.
+def _written(rows: DataFrame, label: str, scratch: Scratch | None) -> DataFrame:
+    return scratch.keep(rows) if scratch else materialize(rows, label)
 
-    The binary search is unrolled because generated code reads the cuts in place, whereas a higher-order
-    function would copy them for every row. It ends in a one-row generator, or the optimizer would trace
-    `_slice` back through the steps and triple the expression at each.
-    """
-    steps = ["0 AS _behind_0"]
-    for depth in range(_SEARCH_DEPTH):
-        found, stride = f"_behind_{depth}", 2 ** (_SEARCH_DEPTH - depth - 1)
-        probe = cut_is_behind.format(cut=f"get(_cuts, {found} + {stride - 1})")
-        steps.append(f"IF({probe}, {found} + {stride}, {found}) AS _behind_{depth + 1}")
-    kept = [name for name in rows.columns if name != "_slice"]
-    return rows.selectExpr("*", *steps).select(*kept, F.explode(F.array(f"_behind_{_SEARCH_DEPTH}")).alias("_slice"))
-
-
-def _with_slice_totals(rows: DataFrame, sliced: DataFrame, keys: Sequence[str], values: list[str]) -> DataFrame:
-    """For rows of cut groups, add structs of the values' sums over the `_earlier` slices and `_overall`."""
-    group = _group(keys, "_slice").alias("_group")
-    per_slice = sliced.where("_is_cut").groupBy(group, "_slice").agg(*(F.sum(name).alias(name) for name in values))
+
+class _Cuts:
+    """The sorted positions at which the groups of some rows are cut."""
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], position: Sequence[str], scratch: Scratch | None = None):
+        self._place = {"_group": _group(keys, position[0]), "_position": F.struct(*position)}
+        # The cuts are picked from separate lots, so that no task sees all the candidates.
+        draw, lots = F.xxhash64(*keys, *position), MAX_CUTS // MAX_PER_GROUP
+        drawn = rows.where(F.pmod(draw, F.lit(_rows_per_slice(rows))) == 0).withColumns(self._place)
+        candidates = drawn.select(F.pmod(F.hash(draw), F.lit(lots)).alias("_lot"), draw.alias("_draw"), *self._place)
+        picked = top_per_key(candidates, ["_lot"], ["_draw", *self._place], MAX_PER_GROUP)
+        cuts = picked.groupBy("_group").agg(F.sort_array(F.collect_list("_position")).alias("_cuts"))
+        self._cuts = _written(cuts, "cuts", scratch)
+        self._search_depth = (self._cuts.agg(F.max(F.size("_cuts"))).first()[0] or 1).bit_length()
+
+    def sliced(self, rows: DataFrame, cut_is_behind: str = "{cut} < _position") -> DataFrame:
+        """Add the group's `_cuts`, whether it has any (`_is_cut`), and as `_slice` how many are behind the row.
+
+        The SQL condition names a cut `{cut}`. The binary search is unrolled because generated code reads the cuts
+        in place, whereas a higher-order function would copy them for every row. It ends in a one-row generator,
+        or the optimizer would trace `_slice` back through the steps and triple the expression at each.
+        """
+        joined = rows.withColumns(self._place).join(F.broadcast(self._cuts), "_group", "left")
+        steps = ["_cuts IS NOT NULL AS _is_cut", "0 AS _behind_0"]
+        for depth in range(self._search_depth):
+            found, stride = f"_behind_{depth}", 2 ** (self._search_depth - depth - 1)
+            probe = cut_is_behind.format(cut=f"get(_cuts, {found} + {stride - 1})")
+            steps.append(f"IF({probe}, {found} + {stride}, {found}) AS _behind_{depth + 1}")
+        behind = F.explode(F.array(f"_behind_{self._search_depth}")).alias("_slice")
+        return joined.selectExpr("*", *steps).select(*joined.columns, "_is_cut", behind)
+
+    def all_slices(self) -> DataFrame:
+        """(_group, _slice) for every slice of a cut group."""
+        return self._cuts.select("_group", F.explode(F.sequence(F.lit(0), F.size("_cuts"))).alias("_slice"))
+
+
+def _with_slice_totals(rows: DataFrame, counted: DataFrame, keys: Sequence[str], values: list[str]) -> DataFrame:
+    """For rows of cut groups, add structs of the `counted` values' sums over the `_earlier` slices and `_overall`."""
+    group = _group(keys, "_slice")
+    per_slice = counted.groupBy("_group", "_slice").agg(*(F.sum(name).alias(name) for name in values))
     slices = Window.partitionBy("_group").orderBy("_slice")
 
     def sums_up_to(end: int) -> Column:

@@ -9,6 +9,7 @@ from cartwarden.functions.text import mailbox, names_mailbox
 from cartwarden.functions.times import week_start
 from cartwarden.operators.ordered import with_running_total
 from cartwarden.reports.common import with_order_day
+from cartwarden.workspace import materialize
 
 _ACCOUNT_MEASURES = ("order_count", "fraud_cases", "fraud_amount")
 
@@ -50,6 +51,7 @@ def _longest_runs(orders: DataFrame) -> DataFrame:
     """Fraud orders are in one run exactly if equally many other orders of the user precede them."""
     placed = orders.dropna(subset=["user_id", "created_date"])
     marked = placed.select("user_id", "created_date", "order_id", is_fraud().alias("is_fraud"))
+    marked = materialize(marked, "marked-orders")
     is_other = (~F.col("is_fraud")).cast("int")
     return (
         with_running_total(marked, ["user_id"], ["created_date", "order_id"], is_other, "run")

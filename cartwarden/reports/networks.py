@@ -10,7 +10,7 @@ from cartwarden.operators.graph import connected_components, nearest_sources
 from cartwarden.operators.joins import join_summary
 from cartwarden.reports.accounts import account_totals, with_mailbox
 from cartwarden.reports.reviews import labelled
-from cartwarden.workspace import materialize
+from cartwarden.workspace import Scratch, materialize
 
 # A code that more accounts than this have used is taken to be public, and links nobody.
 RARE_VOUCHER_USERS = 5
@@ -82,14 +82,16 @@ def spread_risk(orders: DataFrame, steps: int = 10, own_weight: float = 0.5) ->
     the mean of their vouchers.
     """
     own_share = F.avg(is_fraud().cast("int")).alias("own_risk")
-    own = materialize(orders.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(own_share), "own-risk")
-    ties = materialize(_voucher_ties(orders).join(own, "user_id"), "ties")
-
-    tie_risks = ties.withColumnRenamed("own_risk", "risk")
-    risks = own.select("user_id", F.col("own_risk").alias("risk"))
-    for _ in range(steps):
-        vouchers = materialize(tie_risks.groupBy("voucher_code").agg(F.avg("risk").alias("risk")), "voucher-risk")
-        blend = own_weight * F.max("own_risk") + (1 - own_weight) * F.avg("risk")
-        risks = ties.join(vouchers, "voucher_code").groupBy("user_id").agg(blend.alias("risk"))
-        tie_risks = join_summary(ties, risks, "user_id")
-    return own.join(risks, "user_id", "left").select(*own.columns, F.coalesce("risk", "own_risk").alias("spread_risk"))
+    with Scratch(orders.sparkSession) as scratch:
+        own = scratch.keep(orders.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(own_share))
+        ties = scratch.keep(_voucher_ties(orders).join(own, "user_id"))
+
+        tie_risks = ties.withColumnRenamed("own_risk", "risk")
+        risks = own.select("user_id", F.col("own_risk").alias("risk"))
+        for _ in range(steps):
+            vouchers = scratch.keep(tie_risks.groupBy("voucher_code").agg(F.avg("risk").alias("risk")))
+            blend = own_weight * F.max("own_risk") + (1 - own_weight) * F.avg("risk")
+            risks = ties.join(vouchers, "voucher_code").groupBy("user_id").agg(blend.alias("risk"))
+            tie_risks = join_summary(ties, risks, "user_id")
+        spread = F.coalesce("risk", "own_risk").alias("spread_risk")
+        return materialize(own.join(risks, "user_id", "left").select(*own.columns, spread), "spread-risk")

@@ -8,7 +8,7 @@ from math import ceil
 import pytest
 from pyspark.sql import functions as F
 
-from cartwarden.operators import ordered
+from cartwarden.operators import graph, ordered
 from cartwarden.operators.firsts import MAX_PER_GROUP, first_per_key, top_per_key
 from cartwarden.operators.graph import connected_components, nearest_sources
 from cartwarden.operators.ordered import Lookback
@@ -57,12 +57,22 @@ def test_row_numbers_of_a_whole_table(any_slicing, events, event_table):
     assert tuples(numbered, "number", "id") == [(number, row[2]) for number, row in enumerate(events, 1)]
 
 
-def test_row_numbers_when_more_rows_are_drawn_as_cuts_than_are_kept(spark):
+@pytest.mark.parametrize("keys", [[], ["key"]])
+def test_row_numbers_when_more_rows_are_drawn_as_cuts_than_are_kept(spark, monkeypatch, keys):
+    monkeypatch.setattr(ordered, "MAX_CUTS", 16_000)
     with settings(spark, {ordered.ROWS_PER_SLICE_SETTING: 1}):
-        numbered = ordered.with_row_number(spark.range(3 * ordered.MAX_CUTS), [], ["id"], "number")
+        rows = spark.range(3 * ordered.MAX_CUTS).withColumn("key", F.col("id") < 0)
+        numbered = ordered.with_row_number(rows, keys, ["id"], "number")
         assert numbered.where("number = id + 1").count() == 3 * ordered.MAX_CUTS
 
 
+def test_a_larger_table_is_numbered_in_more_ranges(spark, monkeypatch):
+    monkeypatch.setattr(ordered, "_MAX_ROWS_PER_RANGE", 100)
+    numbered = ordered.with_row_number(spark.range(5000), [], ["id"], "number")
+    assert sum("/ranges-" in path for path in numbered.inputFiles()) == 50
+    assert numbered.where("number = id + 1").count() == 5000
+
+
 def test_previous_rows(any_slicing, events, event_table):
     last, expected = {}, []
     for key, _, number, value in events:
@@ -131,16 +141,13 @@ def test_connected_components(spark, edges):
     assert sum(map(len, members.values())) == len({node for a, b in edges if a != b for node in (a, b)})
 
 
-@pytest.mark.parametrize(
-    "spacing, options",
-    [(9, {}), (397, {"patience": 2}), (23, {"patience": 3, "max_local_edges": 8})],
-    ids=["hop-by-hop", "long-chains", "pieces-too-large-at-first"],
-)
-def test_nearest_sources(spark, edges, spacing, options):
+@pytest.mark.parametrize("spacing", [9, 23, 397])
+def test_nearest_sources_take_few_steps_even_along_a_long_chain(spark, edges, spacing, monkeypatch):
+    steps, passed_on = [], graph._passed_on
+    monkeypatch.setattr(graph, "_passed_on", lambda *arguments: steps.append(1) or passed_on(*arguments))
     sources = [a for a, _ in edges[::spacing]] + [-1, -1]
-    found = nearest_sources(
-        spark.createDataFrame(edges, "a int, b int"), spark.createDataFrame(zip(sources), "node int"), **options
-    )
+    found = nearest_sources(spark.createDataFrame(edges, "a int, b int"), spark.createDataFrame(zip(sources), "node int"))
+    assert len(steps) <= 20
     assert tuples(found) == sorted((node, *way) for node, way in search(edges, sources).items())
 
 
