@@ -33,3 +33,8 @@ def mailbox(email: Column) -> Column:
 def differing_fields(one: Column, other: Column, names: Sequence[str]) -> Column:
     """The named fields in which two structs differ, joined by ', '. Null equals only null."""
     return F.concat_ws(", ", *(F.when(~one[name].eqNullSafe(other[name]), name) for name in names))
+
+
+def sql_text(value: str) -> str:
+    """A text as a SQL literal. Dollar signs are escaped too, or Spark would substitute variables in it."""
+    return "'{}'".format(value.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024"))

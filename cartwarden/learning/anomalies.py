@@ -14,7 +14,7 @@ from cartwarden.functions.rules import DEFAULT_POLICY, Policy
 from cartwarden.learning.features import with_order_features
 from cartwarden.operators.joins import join_summary
 from cartwarden.operators.ordered import with_row_number
-from cartwarden.workspace import Scratch, materialize
+from cartwarden.workspace import Scratch
 
 _KEPT = ("order_id", "user_id", "product_id", "rule_flagged")
 # The shop as a whole weighs as much as this many orders of a user's or product's own.
@@ -31,18 +31,27 @@ class Trait(NamedTuple):
     value: Column
     is_flag: bool = False
 
+    @property
+    def as_norm(self) -> Column:
+        """The written value, if others are to be compared with it. A size of zero or less would only blur the norm."""
+        return F.col(self.name) if self.is_flag else F.when(F.col(self.name) > 0, F.col(self.name))
+
 
 def _traits(policy: Policy) -> list[Trait]:
     def flag(condition: Column) -> Column:
         return condition.cast("double")
 
+    def size(name: str) -> Column:
+        """A logarithm that goes on through zero, which lies as far below 1 as 1,000 lies above."""
+        return F.signum(name) * F.log1p(F.abs(1000.0 * F.col(name)))
+
     at_night = F.col("order_hour") < policy.night_end
     return [
-        Trait("amount_for_user", "user_id", F.log("amount")),
+        Trait("amount_for_user", "user_id", size("amount")),
         Trait("country_for_user", "user_id", flag(F.col("is_foreign")), is_flag=True),
         Trait("hour_for_user", "user_id", flag(at_night), is_flag=True),
-        Trait("price_for_product", "product_id", F.log("price_percent")),
-        Trait("quantity_for_product", "product_id", F.log("quantity")),
+        Trait("price_for_product", "product_id", size("price_percent")),
+        Trait("quantity_for_product", "product_id", size("quantity")),
         Trait("new_account_for_product", "product_id", flag(F.col("account_age_hours") < 7 * 24), is_flag=True),
     ]
 
@@ -52,24 +61,25 @@ def anomaly_scores(
 ) -> DataFrame:
     """Every order with its `anomaly_score`, its rank from 1 for the oddest, and the trait that adds most.
 
-    `rule_flagged` tells whether a rule catches the order anyway. A missing value is no surprise.
+    `rule_flagged` tells whether a rule catches the order anyway. A missing value is no surprise, whereas an
+    amount or quantity of zero or less is a great one.
     """
     traits = _traits(policy)
     features = with_order_features(orders, users, products, policy).withColumn("rule_flagged", policy.any_rule())
     with Scratch(orders.sparkSession) as scratch:
         values = scratch.keep(features.select(*_KEPT, *(trait.value.alias(trait.name) for trait in traits)))
-        scored = materialize(_score(values, traits), "anomaly-scores")
-    descending = scored.withColumn("oddest_first", -F.col("anomaly_score"))
-    ranked = with_row_number(descending, [], ["oddest_first", "order_id"], "anomaly_rank")
+        descending = scratch.keep(_score(values, traits)).withColumn("oddest_first", -F.col("anomaly_score"))
+        ranked = with_row_number(descending, [], ["oddest_first", "order_id"], "anomaly_rank")
     return ranked.select(*_KEPT, "anomaly_score", "anomaly_rank", "main_signal")
 
 
 def _score(values: DataFrame, traits: list[Trait]) -> DataFrame:
     names = [trait.name for trait in traits]
-    shop = values.agg(*(F.array(F.avg(name), F.var_pop(name)).alias(name) for name in names)).first()
+    norms = (F.array(F.avg(trait.as_norm), F.var_pop(trait.as_norm)).alias(trait.name) for trait in traits)
+    shop = values.agg(*norms).first()
     compared = values
     for key in ("user_id", "product_id"):
-        moments = (_moments(trait.name) for trait in traits if trait.compared_within == key)
+        moments = (_moments(trait) for trait in traits if trait.compared_within == key)
         compared = join_summary(compared, values.groupBy(key).agg(*moments), key, "left")
 
     surprises = compared.select(*_KEPT, *(_surprise(trait, *shop[trait.name]).alias(trait.name) for trait in traits))
@@ -79,10 +89,10 @@ def _score(values: DataFrame, traits: list[Trait]) -> DataFrame:
     return surprises.select(*_KEPT, score.alias("anomaly_score"), greatest["name"].alias("main_signal"))
 
 
-def _moments(name: str) -> Column:
-    value = F.col(name)
+def _moments(trait: Trait) -> Column:
+    value = trait.as_norm
     sums = F.struct(F.count(value).alias("count"), F.sum(value).alias("sum"), F.sum(value * value).alias("squares"))
-    return sums.alias(f"{name}_moments")
+    return sums.alias(f"{trait.name}_moments")
 
 
 def _surprise(trait: Trait, shop_mean: float | None, shop_variance: float | None) -> Column:
@@ -90,15 +100,16 @@ def _surprise(trait: Trait, shop_mean: float | None, shop_variance: float | None
         return F.lit(0.0)
     value, moments = F.col(trait.name), F.col(f"{trait.name}_moments")
 
-    def of_others(moment: str, own: Column | int, shop: float) -> Column:
+    def of_others(moment: str, power: int, shop: float) -> Column:
+        own = F.coalesce(F.pow(trait.as_norm, power), F.lit(0))
         return F.coalesce(moments[moment] - own, F.lit(0)) + _SHOP_WEIGHT * shop
 
-    weight = of_others("count", 1, 1)
-    mean = of_others("sum", value, shop_mean) / weight
+    weight = of_others("count", 0, 1)
+    mean = of_others("sum", 1, shop_mean) / weight
     if trait.is_flag:
         nats = -F.log(1 - F.abs(value - mean))
     else:
-        variance = of_others("squares", value * value, shop_variance + shop_mean**2) / weight - mean * mean
+        variance = of_others("squares", 2, shop_variance + shop_mean**2) / weight - mean * mean
         squared_deviations = F.pow(value - mean, 2) / F.greatest(variance, F.lit(_MIN_VARIANCE))
         nats = (_DEGREES + 1) / 2 * F.log1p(squared_deviations / _DEGREES)
     return F.coalesce(nats, F.lit(0.0))

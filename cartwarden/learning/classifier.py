@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from cartwarden.files import replace_table
 from cartwarden.functions.rules import DEFAULT_POLICY, Policy
 from cartwarden.functions.times import midnight
-from cartwarden.learning.features import with_history_features, with_order_features
-from cartwarden.learning.scorecard import HISTORY_SIGNALS, ORDER_SIGNALS, Scorecard
+from cartwarden.learning.features import HISTORY_NUMBERS, ORDER_NUMBERS, with_history_features, with_order_features
+from cartwarden.learning.scorecard import Scorecard, choose_signals
 from cartwarden.operators.ordered import with_running_total
 from cartwarden.reports.reviews import labelled, labels
 from cartwarden.session import side_by_side
@@ -19,7 +19,9 @@ from cartwarden.workspace import Scratch, materialize
 
 def train_live_model(orders: DataFrame, users: DataFrame, products: DataFrame, reviews: DataFrame) -> Scorecard:
     """A scorecard for the stream. It uses no history, so a message's score doesn't depend on what came before."""
-    return Scorecard.fit(with_order_features(labelled(orders, reviews), users, products), ORDER_SIGNALS)
+    with Scratch(orders.sparkSession) as scratch:
+        examples = scratch.keep(with_order_features(labelled(orders, reviews), users, products))
+        return Scorecard.fit(examples, choose_signals(examples, ORDER_NUMBERS))
 
 
 class ScoringRun(NamedTuple):
@@ -45,7 +47,9 @@ def score_later_orders(
     has_label = F.col("confirmed").isNotNull()
     with Scratch(spark) as scratch:
         features = scratch.keep(with_order_features(history.where(is_later | has_label), users, products, policy))
-        weights = Scorecard.fit(features.where(~is_later), ORDER_SIGNALS + HISTORY_SIGNALS).save(spark, root)
+        examples = features.where(~is_later)
+        signals = choose_signals(examples, ORDER_NUMBERS + HISTORY_NUMBERS, policy)
+        weights = Scorecard.fit(examples, signals).save(spark, root)
 
         later = features.where(is_later).withColumn("fraud_score", Scorecard.load(spark, root).score())
         by_scorer = F.create_map(F.lit("model"), "fraud_score", F.lit("rules"), policy.any_rule().cast("double"))

@@ -8,36 +8,27 @@ from cartwarden.functions.text import holds, non_empty
 from cartwarden.functions.times import DAY, HOUR, MINUTE, micros
 from cartwarden.operators.ordered import Lookback, with_lookbacks
 
-ORDER_FEATURES = (
-    "is_foreign",
-    "has_voucher",
-    "order_hour",
-    "quantity",
-    "amount",
-    "price_percent",
-    "account_age_hours",
-    "tagged_email",
-    "unknown_user",
-    "unknown_product",
-)
-HISTORY_FEATURES = ("orders_5min", "orders_1h", "orders_24h", "foreign_orders_1h", "earlier_orders")
+FLAGS = ("is_foreign", "has_voucher", "tagged_email", "unknown_user", "unknown_product")
+ORDER_NUMBERS = ("order_hour", "quantity", "amount", "price_percent", "account_age_hours")
+HISTORY_NUMBERS = ("orders_5min", "orders_1h", "orders_24h", "foreign_orders_1h", "earlier_orders")
 
 
 def with_order_features(
     orders: DataFrame, users: DataFrame, products: DataFrame, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
-    """Add the `ORDER_FEATURES`, which need only the order, its user and its product. Numbers may be null."""
+    """Add what needs only the order, its user and its product: `category`, `FLAGS`, and `ORDER_NUMBERS` or nulls."""
     accounts = users.select(
         "user_id",
         micros(F.col("created_date")).alias("_signed_up"),
         holds(F.col("email").contains("+")).alias("_tagged"),
     )
-    catalogue = products.select("product_id", F.col("price").alias("_price"), F.lit(True).alias("_listed"))
+    catalogue = products.select("product_id", "category", F.col("price").alias("_price"), F.lit(True).alias("_listed"))
     joined = orders.join(accounts, "user_id", "left").join(catalogue, "product_id", "left")
     age = micros(F.col("created_date")) - F.col("_signed_up")
     list_value = F.col("_price").cast("double") * F.col("quantity")
     return joined.select(
         *orders.columns,
+        "category",
         policy.is_foreign().alias("is_foreign"),
         non_empty("voucher_code").alias("has_voucher"),
         F.hour("created_date").alias("order_hour"),
@@ -52,7 +43,7 @@ def with_order_features(
 
 
 def with_history_features(orders: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """The dated orders with the `HISTORY_FEATURES`: counts of their user's earlier orders, 0 without a user."""
+    """The dated orders with the `HISTORY_NUMBERS`: counts of their user's earlier orders, 0 without a user."""
     has_user = F.col("user_id").isNotNull()
     events = orders.where(F.col("created_date").isNotNull()).withColumns(
         {
@@ -68,4 +59,4 @@ def with_history_features(orders: DataFrame, policy: Policy = DEFAULT_POLICY) ->
         "foreign_orders_1h": Lookback("abroad", HOUR),
         "earlier_orders": Lookback("orders"),
     }
-    return with_lookbacks(events, ["user_id"], "at", "order_id", lookbacks).select(*orders.columns, *HISTORY_FEATURES)
+    return with_lookbacks(events, ["user_id"], "at", "order_id", lookbacks).select(*orders.columns, *HISTORY_NUMBERS)

@@ -3,11 +3,15 @@
 Most categories see too few cases to show a weekly rhythm or a trend of their own, so both are learned from
 the shop's total. A category's forecast is its usual share of that total. Medians are used throughout, so
 that a day-long attack on one product isn't expected to come back a week later.
+
+Every earlier day counts, with a weight that halves every two weeks. Only days with a case are held; the others
+count through the gaps between those, so one ancient date doesn't unfold into a long calendar.
 """
 
 from datetime import date, timedelta
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,69 +24,80 @@ _ATTACK_DEVIATIONS = 3
 _HALF_LIFE_DAYS = 14
 
 
-def forecast_cases(
-    orders: DataFrame, products: DataFrame, first_day: date, days: int = 7, history_weeks: int = 6
-) -> DataFrame:
+def forecast_cases(orders: DataFrame, products: DataFrame, first_day: date, days: int = 7) -> DataFrame:
     """Expected cases on `days` days from `first_day`, for every category that had a case before that day."""
-    history_days = 7 * history_weeks
-    # Days count from the start of the history. All older ones share -1: they only show that a category exists.
-    day = F.greatest(F.datediff(F.to_date("created_date"), F.lit(first_day)) + history_days, F.lit(-1))
+    # Days count from the first one forecast, so those of the history are negative.
     per_product = (
         orders.where(is_fraud() & within_days("created_date", None, first_day - timedelta(days=1)))
-        .groupBy("product_id", day.alias("day"))
+        .groupBy("product_id", F.datediff(F.to_date("created_date"), F.lit(first_day)).alias("day"))
         .count()
     )
     by_category = per_product.join(products.select("product_id", "category"), "product_id", "left")
     daily = materialize(by_category.groupBy("category", "day").agg(F.sum("count").alias("cases")), "daily-cases")
 
-    # One number per day of the history.
-    totals = dict(daily.groupBy("day").agg(F.sum("cases")).collect())
-    opening_day = max(0, min(totals, default=0))
-    curve = shop_curve(np.array([totals.get(day, 0) for day in range(opening_day, history_days)], float), days)
+    # One number per day with a case. Without any, the stand-in day matches no category and nothing is forecast.
+    past, totals = np.array(sorted(daily.groupBy("day").agg(F.sum("cases")).collect()) or [(-1, 1)]).T
+    weights = np.exp2((past - past[-1]) / _HALF_LIFE_DAYS)
+    fitted, ahead = shop_curve(past, totals, weights, days)
 
-    shares = _usual_shares(daily, opening_day, curve[:-days])
-    return shares.select("*", F.posexplode(F.lit(curve[-days:])).alias("days_ahead", "shop_cases")).select(
+    history = orders.sparkSession.createDataFrame(pa.table({"day": past, "shop_cases": fitted, "weight": weights}))
+    shares = _usual_shares(daily.join(history, "day"), float(weights.sum()), float(weights @ fitted))
+    return shares.select("*", F.posexplode(F.lit(ahead)).alias("days_ahead", "shop_cases")).select(
         "category",
         F.date_add(F.lit(first_day), "days_ahead").alias("forecast_day"),
         (F.col("share") * F.col("shop_cases")).alias("expected_cases"),
     )
 
 
-def shop_curve(totals: np.ndarray, days_ahead: int) -> np.ndarray:
-    """Fit (level + slope * day) * weekday factor to daily totals, and continue it for `days_ahead` days.
+def shop_curve(past: np.ndarray, totals: np.ndarray, weights: np.ndarray, days: int) -> tuple[np.ndarray, np.ndarray]:
+    """The usual totals of the `past` days with cases, and the expected ones of the next `days`.
 
-    Trend and factors are fitted in turn. The slope is the median of those between days whole weeks apart.
-    A history that is too short or too thin for that gives its mean.
+    A total is (level + slope * day) * weekday factor, with trend and factors fitted in turn. The slope is the
+    median of those between days whole weeks apart. A history that is too short or thin for that gives its mean.
     """
-    past, span = np.arange(len(totals)), np.arange(len(totals) + days_ahead)
-    if len(totals) < 14 or np.median(totals) == 0:
-        return np.full(len(span), totals.mean())
-    factors, floor = np.ones(7), totals.mean() / 100
+    chance = _chance_of_cases(past, weights, step=1)
+    if len(past) < 14 or chance < 0.5:
+        mean = np.average(totals, weights=weights)
+        return np.full(len(past), mean), np.full(days, chance * mean)
+
+    weekdays = [np.flatnonzero(past % 7 == weekday) for weekday in range(7)]
+    lags = [2**power for power in range(len(past).bit_length())]
+    earlier, later = np.hstack([[same[:-lag], same[lag:]] for same in weekdays for lag in lags])
+    apart = past[later] - past[earlier]
+    factors, floor = np.ones(7), _median(totals, weights) / 100
     for _ in range(3):
-        is_open = factors[past % 7] > 0
-        levels = np.divide(totals, factors[past % 7], out=np.full(len(totals), np.nan), where=is_open)
-        slopes = [(levels[lag:] - levels[:-lag]) / lag for lag in range(7, len(totals), 7)]
-        slope = np.nanmedian(np.concatenate(slopes))
-        trend = np.maximum(np.nanmedian(levels - slope * past) + slope * span, floor)
-        factors = np.array([np.median((totals / trend[past])[weekday::7]) for weekday in range(7)])
-    return trend * factors[span % 7]
-
-
-def _usual_shares(daily: DataFrame, opening_day: int, curve: np.ndarray) -> DataFrame:
-    """Per category, its cases as a `share` of the curve. Recent days weigh more, and attacks are cut down."""
-    by_day = F.map_from_entries(F.collect_list(F.struct("day", "cases"))).alias("by_day")
-    every_day = (
-        daily.groupBy("category")
-        .agg(by_day)
-        .select("*", F.posexplode(F.lit(curve)).alias("position", "shop_cases"))
-        .withColumn("cases", F.coalesce(F.try_element_at("by_day", F.col("position") + opening_day), F.lit(0)))
-    )
-    median_share = F.median(F.try_divide("cases", "shop_cases")).over(Window.partitionBy("category"))
+        levels = totals / factors[past % 7]
+        slope = _median((levels[later] - levels[earlier]) / apart, weights[earlier] * apart)
+        level = _median(levels - slope * past, weights)
+        trend = np.maximum(level + slope * past, floor)
+        # A weekday comes only once a week, so its factor has to remember for longer.
+        factors = np.array([_median((totals / trend)[same], weights[same] ** 0.25) for same in weekdays])
+
+    coming = np.arange(days)
+    chances = np.array([_chance_of_cases(past[same], weights[same], step=7) for same in weekdays])
+    return trend * factors[past % 7], np.maximum(level + slope * coming, floor) * (factors * chances)[coming % 7]
+
+
+def _chance_of_cases(days: np.ndarray, weights: np.ndarray, step: int) -> float:
+    """The share of every `step`-th day that has a case: one over the mean gap from such a day to the next."""
+    gaps = np.ceil(np.diff(days, append=0) / step)
+    return weights.sum() / (weights @ gaps) if weights.any() else 0.0
+
+
+def _median(values: np.ndarray, weights: np.ndarray) -> float:
+    return np.quantile(values, 0.5, weights=weights, method="inverted_cdf") if weights.any() else 1.0
+
+
+def _usual_shares(daily: DataFrame, total_weight: float, weighted_shop_cases: float) -> DataFrame:
+    """Per category, its cases as a `share` of the shop's. Recent days weigh more, and attacks are cut down."""
+    share = F.col("cases") / F.col("shop_cases")
+    from_the_top = Window.partitionBy("category").orderBy(share.desc())
+    # A category that never reaches half of the weight has no case on most days: its median is 0.
+    median = F.max(F.when(F.col("reached") >= total_weight / 2, share).otherwise(0)).over(Window.partitionBy("category"))
     usual_high = F.col("usual") + _ATTACK_DEVIATIONS * F.sqrt(F.col("usual") + 1)
-    weight = F.pow(2, (F.col("position") - len(curve)) / _HALF_LIFE_DAYS)
-    share = F.try_divide(F.sum(weight * F.least("cases", usual_high)), F.sum(weight * F.col("shop_cases")))
     return (
-        every_day.withColumn("usual", median_share * F.col("shop_cases"))
+        daily.withColumn("reached", F.sum("weight").over(from_the_top))
+        .withColumn("usual", median * F.col("shop_cases"))
         .groupBy("category")
-        .agg(F.coalesce(share, F.lit(0.0)).alias("share"))
+        .agg((F.sum(F.col("weight") * F.least("cases", usual_high)) / weighted_shop_cases).alias("share"))
     )

@@ -2,28 +2,29 @@
 
 The method is sequential covering: a rule grows by the condition with the highest FOIL gain (Quinlan, 1990)
 and is pruned, the orders that it covers are set aside, and the next rule is learned from the rest. Each choice
-is one pass that counts labels per feature and value. Values are cut to their leading digit first, which makes
-the limits easy to read and keeps the counts below two hundred rows per feature for any amount of data.
+is one pass that counts labels per feature and limit. A feature with few values may be cut between any two of
+them, the others at a thousand quantiles, and a flag or text is tested for each of its values.
 """
 
 import math
-from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Mapping
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwarden.functions.numbers import total
 from cartwarden.functions.rules import DEFAULT_POLICY, Policy
-from cartwarden.functions.text import holds
-from cartwarden.learning.features import HISTORY_FEATURES, ORDER_FEATURES, with_history_features, with_order_features
+from cartwarden.functions.text import holds, sql_text
+from cartwarden.learning.features import FLAGS, HISTORY_NUMBERS, ORDER_NUMBERS, with_history_features, with_order_features
+from cartwarden.learning.limits import candidate_limits, whole
 from cartwarden.reports.reviews import labelled
-from cartwarden.workspace import materialize
+from cartwarden.workspace import Scratch, materialize
 
-FEATURES = ORDER_FEATURES + HISTORY_FEATURES
+NUMBERS = ORDER_NUMBERS + HISTORY_NUMBERS
+TEXTS = ("category", "country")
 
-_MAX_LIMIT = 1e18
 # How many more frauds than chance would give a condition must find, as a number and in standard errors.
 _MIN_EXCESS_FRAUDS = 2
 _MIN_STANDARD_ERRORS = 3
@@ -33,13 +34,13 @@ class Condition(NamedTuple):
     """A test on one feature, and how many of the orders at hand pass it."""
 
     test: str
-    limit: int | None
+    operand: str
     frauds: int
     orders: int
 
     @property
     def sql(self) -> str:
-        return self.test if self.limit is None else f"{self.test} {self.limit}"
+        return f"{self.test} {self.operand}".rstrip()
 
 
 def suggest_rules(
@@ -62,83 +63,85 @@ def suggest_rules(
     passed = labelled(with_history_features(orders.drop("status"), policy), reviews).where(~policy.any_rule())
     held_out = F.pmod(F.xxhash64("order_id"), F.lit(100)) < held_out_percent
     features = with_order_features(passed, users, products, policy)
-    flags = _flags(features)
-    coarse = (F.col(name) if name in flags else _leading_digit(F.col(name)).alias(name) for name in FEATURES)
-    outcome = "confirmed", held_out.alias("held_out"), F.col("amount").alias("exact_amount")
-    examples = materialize(features.select(*coarse, *outcome), "missed-orders")
-
-    rules: list[str] = []
-    uncovered = examples.where(~F.col("held_out"))
-    while len(rules) < max_rules and (rule := _learn_rule(uncovered, max_conditions, break_even_precision)):
-        rules.append(rule)
-        uncovered = uncovered.where(~holds(F.expr(rule)))
+    columns = *FLAGS, *NUMBERS, *TEXTS, "confirmed", held_out.alias("held_out")
+    examples = materialize(features.select(*columns), "missed-orders")
+
+    training = examples.where(~F.col("held_out"))
+    limits, rules = candidate_limits(training, NUMBERS), []
+    with Scratch(orders.sparkSession) as scratch:
+        uncovered = scratch.keep(_with_steps(training, limits))
+        while len(rules) < max_rules and (rule := _learn_rule(uncovered, limits, max_conditions, break_even_precision)):
+            rules.append(rule)
+            uncovered = uncovered.where(~holds(F.expr(rule)))
     return _evaluate(examples, rules)
 
 
-def _learn_rule(examples: DataFrame, max_conditions: int, break_even_precision: float) -> str:
+def _with_steps(examples: DataFrame, limits: Mapping[str, list[int]]) -> DataFrame:
+    """Add `values`: per feature its text, or as `step` the number of its limits that the order reaches."""
+    varying = [name for name in NUMBERS if limits[name]]
+    stepped = examples.withColumns({f"{name}_whole": whole(name) for name in varying})
+    for name in varying:
+        splits = [-math.inf, *limits[name], math.inf]
+        stepped = Bucketizer(splits=splits, inputCol=f"{name}_whole", outputCol=f"{name}_step").transform(stepped)
+
+    def value(name: str, step: Column, text: Column) -> Column:
+        return F.struct(F.lit(name).alias("feature"), step.cast("int").alias("step"), text.cast("string").alias("text"))
+
+    numbers = (value(name, F.col(f"{name}_step"), F.lit(None)) for name in varying)
+    texts = (value(name, F.lit(None), F.col(name)) for name in FLAGS + TEXTS)
+    return stepped.select(*examples.columns, F.array(*numbers, *texts).alias("values"))
+
+
+def _learn_rule(
+    examples: DataFrame, limits: Mapping[str, list[int]], max_conditions: int, break_even_precision: float
+) -> str:
     """Grow a rule and cut it back to the length at which it pays best. Empty text if it never pays."""
     grown: list[Condition] = []
-    while len(grown) < max_conditions and (best := _best_condition(examples)):
+    frauds, orders = examples.agg(F.count_if("confirmed"), F.count("*")).first()
+    while len(grown) < max_conditions and (best := _best_condition(examples, limits, frauds, orders)):
         grown.append(best)
-        examples = examples.where(best.sql)
+        examples, frauds, orders = examples.where(best.sql), best.frauds, best.orders
     payoffs = [0.0, *(condition.frauds - break_even_precision * condition.orders for condition in grown)]
     # A later, tighter limit replaces an earlier one of the same test.
     kept = {condition.test: condition.sql for condition in grown[: payoffs.index(max(payoffs))]}
     return " AND ".join(kept.values())
 
 
-def _flags(features: DataFrame) -> set[str]:
-    return {name for name, sql_type in features.dtypes if sql_type == "boolean"}
-
-
-def _leading_digit(value: Column) -> Column:
-    """The value rounded down to one significant digit; 0 below 1. Comparing with such a limit loses nothing."""
-    digits = F.least(value, F.lit(_MAX_LIMIT)).cast("bigint").cast("string")
-    rounded = F.rpad(F.left(digits, F.lit(1)), F.length(digits), "0").cast("bigint")
-    return F.when(value >= 1, rounded).when(value < 1, 0)
-
-
-def _best_condition(examples: DataFrame) -> Condition | None:
-    as_numbers = examples.selectExpr("confirmed", *(f"bigint({name}) AS {name}" for name in FEATURES))
+def _best_condition(examples: DataFrame, limits: Mapping[str, list[int]], frauds: int, orders: int) -> Condition | None:
+    """Of the conditions that stand out from chance, the one with the highest gain. A missing value passes none."""
+    if not 0 < frauds < orders:
+        return None
     counts = (
-        as_numbers.unpivot("confirmed", list(FEATURES), "feature", "value")
-        .groupBy("feature", "value")
+        examples.select("confirmed", F.inline("values"))
+        .dropna(how="all", subset=["step", "text"])
+        .groupBy("feature", "text", "step")
         .agg(F.count_if("confirmed").alias("frauds"), F.count("*").alias("orders"))
     )
-    histograms = defaultdict(list)
-    for row in counts.collect():
-        histograms[row.feature].append(row)
-    frauds, orders = (sum(row[name] for row in histograms[FEATURES[0]]) for name in ("frauds", "orders"))
-    if not 0 < frauds < orders:
-        return None
-    base_rate = frauds / orders
-
-    def stands_out(condition: Condition) -> bool:
-        excess = condition.frauds - base_rate * condition.orders
-        standard_error = math.sqrt(condition.orders * base_rate * (1 - base_rate) * (1 - condition.orders / orders))
-        return excess >= _MIN_EXCESS_FRAUDS and excess > _MIN_STANDARD_ERRORS * standard_error
-
-    def gain(condition: Condition) -> float:
-        return condition.frauds * math.log(condition.frauds / condition.orders / base_rate)
-
-    flags = _flags(examples)
-    candidates = (each for name in FEATURES for each in _conditions(name, name in flags, histograms[name]))
-    return max(filter(stands_out, candidates), key=gain, default=None)
 
-
-def _conditions(feature: str, is_flag: bool, histogram: list[Row]) -> Iterator[Condition]:
-    """Both sides of every limit that the feature's values suggest. A missing value is on neither side."""
-
-    def counted(test: str, limit: int | None, rows: list[Row]) -> Condition:
-        return Condition(test, limit, sum(row.frauds for row in rows), sum(row.orders for row in rows))
-
-    known = sorted((row for row in histogram if row.value is not None), key=lambda row: row.value)
-    for index, row in enumerate(known):
-        if is_flag:
-            yield counted(feature if row.value else f"NOT {feature}", None, [row])
-        elif row.value > 0:
-            yield counted(f"{feature} >=", row.value, known[index:])
-            yield counted(f"{feature} <", row.value, known[:index])
+    def side(operator: str, first: int, last: int) -> Column:
+        steps = Window.partitionBy("feature", "text").orderBy("step").rowsBetween(first, last)
+        sums = (F.sum(name).over(steps).alias(name) for name in ("frauds", "orders"))
+        return F.struct(F.lit(operator).alias("operator"), *sums)
+
+    # A text is alone in its window: the upper side is the text itself, and the lower one is empty.
+    sides = F.array(side(">=", 0, Window.unboundedFollowing), side("<", Window.unboundedPreceding, -1))
+    conditions = counts.withColumn("sides", sides).select("feature", "text", "step", F.inline("sides"))
+    conditions = conditions.where(~F.col("step").eqNullSafe(0))
+
+    base_rate, found, passed = frauds / orders, F.col("frauds"), F.col("orders")
+    excess = found - base_rate * passed
+    standard_error = F.sqrt(passed * base_rate * (1 - base_rate) * (1 - passed / orders))
+    standing_out = conditions.where((excess >= _MIN_EXCESS_FRAUDS) & (excess > _MIN_STANDARD_ERRORS * standard_error))
+    best = standing_out.orderBy((found * F.log(found / passed / base_rate)).desc(), "feature", "text", "step").first()
+    if best is None:
+        return None
+    if best.feature in FLAGS:
+        test, operand = best.feature if best.text == "true" else f"NOT {best.feature}", ""
+    elif best.feature in TEXTS:
+        test, operand = f"{best.feature} =", sql_text(best.text)
+    else:
+        test, operand = f"{best.feature} {best.operator}", str(limits[best.feature][best.step - 1])
+    return Condition(test, operand, best.frauds, best.orders)
 
 
 def _evaluate(examples: DataFrame, rules: list[str]) -> DataFrame:
@@ -156,7 +159,7 @@ def _evaluate(examples: DataFrame, rules: list[str]) -> DataFrame:
             F.count_if(~held_out & confirmed).alias("training_frauds"),
             F.count_if(held_out).alias("held_out_orders"),
             F.count_if(held_out & confirmed).alias("held_out_frauds"),
-            total("exact_amount", where=held_out & ~confirmed).alias("held_out_blocked_legit_amount"),
+            total("amount", where=held_out & ~confirmed).alias("held_out_blocked_legit_amount"),
         )
         .withColumn("held_out_precision", F.try_divide("held_out_frauds", "held_out_orders"))
         .withColumn("held_out_lift", F.try_divide("held_out_precision", base_rate))

@@ -11,44 +11,39 @@ from pyspark.sql import functions as F
 
 from cartwarden.files import replace_table
 from cartwarden.functions.numbers import total
+from cartwarden.functions.rules import DEFAULT_POLICY, Policy
+from cartwarden.learning.features import FLAGS
 from cartwarden.learning.layout import stable_layout
+from cartwarden.learning.limits import quantiles, roundest_between
 from cartwarden.workspace import Scratch
 
-_NIGHT = "order_hour < 4"
-
-# Signals are SQL conditions on the features. The steps of one feature overlap, so their weights add up.
-ORDER_SIGNALS = (
-    "is_foreign",
-    "has_voucher",
-    "tagged_email",
-    "unknown_user",
-    "unknown_product",
-    _NIGHT,
-    "order_hour < 6",
-    f"is_foreign AND {_NIGHT}",
-    f"quantity > 100 AND {_NIGHT}",
-    "has_voucher AND amount < 5000000",
-    *(f"quantity > {step}" for step in (5, 25, 100)),
-    *(f"amount > {step}" for step in (1_000_000, 10_000_000, 100_000_000)),
-    *(f"price_percent < {step}" for step in (50, 85)),
-    "price_percent > 200",
-    *(f"account_age_hours < {24 * days}" for days in (1, 3, 5, 7, 14)),
-)
-HISTORY_SIGNALS = (
-    *(f"orders_5min >= {step}" for step in (1, 2, 4)),
-    *(f"orders_1h >= {step}" for step in (1, 3, 10)),
-    *(f"orders_24h >= {step}" for step in (3, 10, 30, 100)),
-    *(f"earlier_orders >= {step}" for step in (1, 10, 30, 100)),
-    "foreign_orders_1h >= 1",
-    "orders_5min >= 1 AND orders_24h < 30",
-)
-
 _TABLE = "scorecard"
 _ALWAYS = "true"
 # Sums over partitions differ in their last bits from run to run. Rounded weights don't.
 _WEIGHT_DECIMALS = 4
 
 
+def choose_signals(
+    examples: DataFrame, numbers: Sequence[str], policy: Policy = DEFAULT_POLICY, steps: int = 8
+) -> list[str]:
+    """SQL conditions to learn weights for: the flags, the present rules, and limits on the given numbers.
+
+    The limits cut the examples' confirmed frauds into about equal `steps`, so they lie closest where fraud is most
+    common. They come from nothing but these examples. The limits of one feature overlap, so their weights add up.
+    """
+    night = f"order_hour < {policy.night_end}"
+    signals = [
+        *FLAGS,
+        night,
+        f"quantity > {policy.quantity_limit} AND {night}",
+        f"amount > {policy.amount_limit} AND {night}",
+        f"has_voucher AND amount < {policy.voucher_limit}",
+    ]
+    for name, values in quantiles(examples.where("confirmed"), numbers, steps).items():
+        signals += (f"{name} < {roundest_between(value - abs(value) // 10 - 1, value)}" for value in values[1:-1])
+    return list(dict.fromkeys(signals))
+
+
 @dataclass(frozen=True)
 class Scorecard:
     """The log-odds of fraud are the sum of the weights of the signals that hold."""

@@ -168,6 +168,21 @@ def test_the_forecast_follows_trend_and_weekdays_but_not_an_attack_or_the_future
     assert [row[2] for row in tuples(forecast)] == pytest.approx([usual(day) for day in range(42, 49)], rel=0.03)
 
 
+def test_old_days_count_with_fading_weight_and_an_ancient_one_does_no_harm(spark):
+    start = datetime.combine(FIRST_FORECAST_DAY, NOON.time())
+    ages = {"steady": list(range(1, 99)) * 10, "old": [50], "older": [64], "ancient": [700_000]}
+    rows = [
+        order(f"{name}{n}", product_id=name, created_date=start - timedelta(days=age), status="frauds")
+        for name, days in ages.items()
+        for n, age in enumerate(days)
+    ]
+    products = frame(spark, [{"product_id": name, "category": name} for name in ages], PRODUCTS.ddl)
+    forecast = forecast_cases(frame(spark, rows, ORDERS.ddl), products, FIRST_FORECAST_DAY, days=1)
+    expected = dict(tuples(forecast, "category", "expected_cases"))
+    assert expected["old"] == pytest.approx(2 * expected["older"]) and expected["older"] > 0.001
+    assert (expected["steady"], expected["ancient"]) == pytest.approx((10, 0))
+
+
 def test_every_order_gets_an_anomaly_score_and_its_own_rank(spark, any_shop):
     ranked = tuples(learned.order_anomaly_scores(spark, any_shop), "anomaly_rank", "anomaly_score", "order_id")
     assert sorted(row[2:] for row in ranked) == fetch(any_shop, "SELECT order_id FROM stored_orders ORDER BY 1")
@@ -194,6 +209,13 @@ def test_an_anomaly_is_relative_to_the_user_and_the_product(spark):
     assert oddest == [("abroad", "country_for_user"), ("cheap", "price_for_product")]
 
 
+def test_zero_and_negative_amounts_and_quantities_rank_near_the_top(spark, sample_shop):
+    odd = ShopData(spark, sample_shop).orders().where("amount <= 0 OR quantity <= 0")
+    scores = learned.order_anomaly_scores(spark, sample_shop)
+    ranks = [rank for (rank,) in tuples(scores.join(odd, "order_id"), "anomaly_rank")]
+    assert len(ranks) > 10 and max(ranks) < 0.02 * scores.count()
+
+
 def test_suggested_rules_are_few_and_ranked(spark, any_shop):
     ranks = [row.rule_rank for row in learned.rule_suggestions(spark, any_shop).collect()]
     assert ranks == list(range(1, len(ranks) + 1)) and len(ranks) <= 5
@@ -204,18 +226,27 @@ def test_suggested_rules_hold_up_on_held_out_orders(spark, sample_shop):
     assert best.held_out_frauds >= 10 and best.held_out_lift > 2
 
 
-def test_a_planted_rule_is_found_among_noise(spark):
+@pytest.mark.parametrize(
+    "rule",
+    ["quantity >= 60 AND order_hour < 6", "order_hour >= 23", "quantity >= 125", "order_hour >= 14 AND order_hour < 16"]
+    + ["amount >= 1002500", r"category = 'kids\' toys'"],
+)
+def test_a_planted_rule_is_found_among_noise(spark, rule):
     chance = np.random.default_rng(5)
     rows = [
-        order(str(n), user_id=f"U{n}", quantity=int(chance.integers(1, 100)), created_date=NOON.replace(hour=n % 24))
+        order(str(n), user_id=f"U{n}", quantity=int(chance.integers(1, 150)), created_date=NOON.replace(hour=n % 24))
+        | {"amount": 1_000_000 + n, "product_id": f"P{n % 7}"}
         for n in range(3000)
     ]
-    planted = [row["quantity"] >= 60 and row["created_date"].hour < 6 for row in rows]
+    orders = frame(spark, rows, ORDERS.ddl)
+    products = frame(spark, [{"product_id": "P1", "category": "kids' toys"}], PRODUCTS.ddl)
+    covered = orders.join(products.select("product_id", "category"), "product_id", "left")
+    hits = {key for (key,) in tuples(covered.withColumn("order_hour", F.hour("created_date")).where(rule), "order_id")}
+    planted = [row["order_id"] in hits for row in rows]
     reviews = [
         {"review_id": n, "order_id": str(n), "outcome": "fraud" if planted[n] or chance.random() < 0.03 else "legit"}
         for n in range(3000)
     ]
-    masters = frame(spark, [], USERS.ddl), frame(spark, [], PRODUCTS.ddl)
-    best = suggest_rules(frame(spark, rows, ORDERS.ddl), *masters, frame(spark, reviews, REVIEW_DDL)).first()
-    assert set(best.rule.split(" AND ")) == {"quantity >= 60", "order_hour < 6"}
+    best = suggest_rules(orders, frame(spark, [], USERS.ddl), products, frame(spark, reviews, REVIEW_DDL)).first()
+    assert set(best.rule.split(" AND ")) == set(rule.split(" AND "))
     assert best.held_out_precision == 1
