@@ -47,15 +47,20 @@ def with_violations(orders: DataFrame, masters: TableSource) -> DataFrame:
 
 def with_violations_as_of(orders: DataFrame, masters: Mapping[TableSpec, DataFrame], judged_at: Column) -> DataFrame:
     """Add the flags as they stood at a time: a master row whose `loaded_at` is later does not clear them."""
-    joined = orders
-    for spec, master in masters.items():
-        details = ["loaded_at", "valid_until"] if spec is VOUCHERS else ["loaded_at"]
-        joined = joined.join(master.select(spec.key, F.struct(*details).alias(spec.name)), spec.key, "left")
+    has_voucher = non_empty("voucher_code")
+
+    def looked_up(rows: DataFrame, spec: TableSpec, *details: str) -> DataFrame:
+        found = F.struct("loaded_at", *details).alias(spec.name)
+        return rows.join(masters[spec].select(spec.key, found), spec.key, "left")
+
+    # Most orders have no voucher. They go around that join, in which they would all be one key.
+    with_voucher = looked_up(orders.where(F.col("voucher_code") != ""), VOUCHERS, "valid_until")
+    all_orders = with_voucher.unionByName(orders.where(~has_voucher), allowMissingColumns=True)
+    joined = looked_up(looked_up(all_orders, USERS), PRODUCTS)
 
     def known(table: str) -> Column:
         return F.col(table).isNotNull() & ~holds(F.col(table)["loaded_at"] > judged_at)
 
-    has_voucher = non_empty("voucher_code")
     is_active = holds(F.col("vouchers.valid_until") >= F.to_date("created_date"))
     return joined.select(
         *orders.columns,

@@ -1,21 +1,25 @@
-"""The test step of the model build: orders that point nowhere or lack what the marts rely on."""
+"""Checks of the stored orders: those that point nowhere or lack what the marts rely on."""
+
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwarden.files import replace_table
 from cartwarden.functions.rules import is_fraud, is_genuine
-from cartwarden.functions.text import holds
-from cartwarden.plans.master_keys import with_violations
-from cartwarden.schemas import ORDERS
+from cartwarden.functions.text import holds, non_empty
+from cartwarden.operators.joins import fence
+from cartwarden.schemas import MASTERS, ORDERS, TableSpec
+from cartwarden.session import side_by_side
 from cartwarden.sources.shop import TableSource
+from cartwarden.workspace import Scratch
 
 
 def _failure_conditions() -> dict[str, Column]:
     return {
-        "user_known": F.col("unknown_user"),
-        "product_known": F.col("unknown_product"),
-        "voucher_known": F.col("unknown_voucher"),
+        "user_known": F.col("user_id").isNull() | F.col("not_in_users"),
+        "product_known": F.col("product_id").isNull() | F.col("not_in_products"),
+        "voucher_known": F.col("not_in_vouchers"),
         "status_accepted": ~(is_fraud() | is_genuine()),
         "quantity_positive": ~holds(F.col("quantity") > 0),
         "amount_positive": ~holds(F.col("amount") > 0),
@@ -23,17 +27,32 @@ def _failure_conditions() -> dict[str, Column]:
     }
 
 
-def failed_checks(source: TableSource) -> DataFrame:
-    """One row per check and order that fails it."""
+def failed_checks(source: TableSource, scratch: Scratch) -> DataFrame:
+    """One row per check and order that fails it.
+
+    Only the orders' distinct keys meet the master tables. The unknown ones are written down, so that Spark sees
+    how few they are and sends them to the orders, which then aren't shuffled at all.
+    """
+    orders = source.read(ORDERS)
+
+    def unknown_keys(spec: TableSpec) -> DataFrame:
+        # Without the fence the planner would move the join ahead of the aggregation.
+        unknown = fence(orders.select(spec.key).dropna().distinct()).join(source.read(spec), spec.key, "left_anti")
+        return scratch.keep(unknown.withColumn(f"not_in_{spec.name}", F.lit(True)))
+
+    users, products, vouchers = side_by_side(orders.sparkSession, [partial(unknown_keys, spec) for spec in MASTERS])
+    with_voucher = orders.where(F.col("voucher_code") != "").join(vouchers, "voucher_code", "left")
+    marked = with_voucher.unionByName(orders.where(~non_empty("voucher_code")), allowMissingColumns=True)
+    marked = marked.join(users, "user_id", "left").join(products, "product_id", "left")
     failed = F.array(*(F.when(fails, name) for name, fails in _failure_conditions().items()))
-    outcomes = with_violations(source.read(ORDERS), source).select(F.explode(failed).alias("check_name"), "order_id")
-    return outcomes.where(F.col("check_name").isNotNull())
+    return marked.select(F.explode(failed).alias("check_name"), "order_id").where(F.col("check_name").isNotNull())
 
 
 def run_checks(source: TableSource, root: str) -> DataFrame:
     """Write the failing order ids to `failed_checks`, and return one row per check, also if nothing fails it."""
     names = list(_failure_conditions())
-    failures = replace_table(failed_checks(source), root, "failed_checks")
+    with Scratch(source.read(ORDERS).sparkSession) as scratch:
+        failures = replace_table(failed_checks(source, scratch), root, "failed_checks")
     counts = failures.agg(*(F.count_if(F.col("check_name") == name).alias(name) for name in names))
     return counts.unpivot([], names, "check_name", "failed_rows").select(
         "check_name",
