@@ -1,7 +1,8 @@
 """Writing Parquet folders and looking at them, on whichever Hadoop file system a path names."""
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import closing, contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -37,6 +38,19 @@ def visible_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    file_system, located = resolve(spark, path)
+    with closing(file_system.open(located)) as stream:
+        return bytes(spark._jvm.org.apache.hadoop.io.IOUtils.readFullyToByteArray(stream)).decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a new small file."""
+    file_system, located = resolve(spark, path)
+    with closing(file_system.create(located, False)) as stream:
+        stream.write(bytearray(text.encode()))
+
+
 def replace_table(rows: DataFrame, root: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write the table `name` under `root` in place of its earlier version, and return what was written."""
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
@@ -50,15 +64,25 @@ def replace_split_table(rows: DataFrame, root: str, name: str, flag: str, test:
     return written.where(written[flag]).drop(flag), written.where(~written[flag]).drop(flag)
 
 
-def write_whole(rows: DataFrame, parent: str, name: str, partition_by: Sequence[str] = ()) -> None:
-    """Write the new Parquet folder `parent/name` so that readers see all of it or nothing.
+@contextmanager
+def committing(spark: SparkSession, parent: str, name: str) -> Iterator[str]:
+    """A hidden folder that becomes `parent/name` when the block ends, so that readers see all of it or nothing.
 
-    It is written under a hidden name and then renamed, which takes a file system with atomic renames.
+    That takes a file system with atomic renames. If the block fails, the hidden folder is removed.
     """
-    spark = rows.sparkSession
     pending = f"{parent}/_pending-{uuid.uuid4().hex}"
-    rows.write.partitionBy(*partition_by).parquet(pending)
-    file_system, source = resolve(spark, pending)
+    file_system, own_folder = resolve(spark, pending)
     _, target = resolve(spark, f"{parent}/{name}")
-    if file_system.exists(target) or not file_system.rename(source, target):
-        raise OSError(f"could not commit {parent}/{name}; is another job writing this table?")
+    try:
+        yield pending
+        if file_system.exists(target) or not file_system.rename(own_folder, target):
+            raise OSError(f"could not commit {parent}/{name}; is another job writing this table?")
+    except BaseException:
+        file_system.delete(own_folder, True)
+        raise
+
+
+def write_whole(rows: DataFrame, parent: str, name: str, partition_by: Sequence[str] = ()) -> None:
+    """Write the new Parquet folder `parent/name` in one commit."""
+    with committing(rows.sparkSession, parent, name) as pending:
+        rows.write.partitionBy(*partition_by).parquet(pending)

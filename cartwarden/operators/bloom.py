@@ -17,11 +17,29 @@ from cartwarden.functions.text import holds
 _TABLE = "bloom_blocks"
 _WORDS = [f"word_{index}" for index in range(8)]
 _BLOCK_BITS = 64 * len(_WORDS)
-_BLOCK_DDL = ", ".join(f"{name} bigint" for name in ("block_count", "block", *_WORDS))
+BLOCK_DDL = ", ".join(f"{name} bigint" for name in ("block", *_WORDS))
 
 
-def _block(key: str, block_count: int) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(block_count))
+def blocks_needed(key_count: int, bits_per_key: int = 14) -> int:
+    """At 14 bits per key about 0.2% of other keys get through."""
+    return max(1, math.ceil(key_count * bits_per_key / _BLOCK_BITS))
+
+
+def block_of(key: str, block_count: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(block_count)).alias("block")
+
+
+def filter_blocks(rows: DataFrame, key: str, block_count: int) -> DataFrame:
+    """The filter of the rows' keys. Blocks without any bit are left out."""
+    one = F.lit(1).cast("bigint")
+    words = [F.bit_or(F.call_function("shiftleft", one, _bit(key, i))).alias(name) for i, name in enumerate(_WORDS)]
+    return rows.where(F.col(key).isNotNull()).groupBy(block_of(key, block_count)).agg(*words)
+
+
+def may_be_known(key: str) -> Column:
+    """For a row that is joined to its block: all bits of its key are set."""
+    all_set = reduce(and_, (F.getbit(name, _bit(key, i)) == 1 for i, name in enumerate(_WORDS)))
+    return F.col(key).isNotNull() & holds(all_set)
 
 
 def _bit(key: str, word: int) -> Column:
@@ -34,22 +52,19 @@ class BloomTable:
 
     def __init__(self, spark: SparkSession, root: str):
         """Open a saved filter."""
-        self.blocks = spark.read.schema(_BLOCK_DDL).parquet(f"{root}/{_TABLE}")
+        self.blocks = spark.read.schema(f"block_count bigint, {BLOCK_DDL}").parquet(f"{root}/{_TABLE}")
         any_block = self.blocks.select("block_count").first()
         self.block_count = any_block.block_count if any_block else 1
 
     @classmethod
     def build(cls, rows: DataFrame, key: str, root: str, bits_per_key: int = 14) -> "BloomTable":
-        """Save a filter of the rows' keys. At 14 bits per key about 0.2% of other keys get through."""
-        block_count = max(1, math.ceil(rows.count() * bits_per_key / _BLOCK_BITS))
-        one = F.lit(1).cast("bigint")
-        words = [F.bit_or(F.call_function("shiftleft", one, _bit(key, i))).alias(name) for i, name in enumerate(_WORDS)]
-        blocks = rows.where(F.col(key).isNotNull()).groupBy(_block(key, block_count).alias("block")).agg(*words)
+        """Save a filter of the rows' keys."""
+        block_count = blocks_needed(rows.count(), bits_per_key)
+        blocks = filter_blocks(rows, key, block_count)
         replace_table(blocks.withColumn("block_count", F.lit(block_count).cast("bigint")), root, _TABLE)
         return cls(rows.sparkSession, root)
 
     def probe(self, rows: DataFrame, key: str, answer: str) -> DataFrame:
         """Add `answer`: false if the key is null or certainly not in the filter, true if it may be."""
-        probed = rows.withColumn("block", _block(key, self.block_count)).join(self.blocks, "block", "left")
-        all_set = reduce(and_, (F.getbit(name, _bit(key, i)) == 1 for i, name in enumerate(_WORDS)))
-        return probed.select(*rows.columns, (F.col(key).isNotNull() & holds(all_set)).alias(answer))
+        probed = rows.withColumn("block", block_of(key, self.block_count)).join(self.blocks, "block", "left")
+        return probed.select(*rows.columns, may_be_known(key).alias(answer))

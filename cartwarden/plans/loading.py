@@ -21,6 +21,7 @@ from cartwarden.functions.times import label_utc, parse_instant, within_days
 from cartwarden.plans.store_setup import masters_then_orders
 from cartwarden.schemas import TABLES, TableSpec
 from cartwarden.sources.shop import TableSource
+from cartwarden.sources.store import Store
 from cartwarden.sources.warehouse import LOAD_DAY, Warehouse
 from cartwarden.workspace import materialize
 
@@ -87,11 +88,16 @@ def load_table(
     return warehouse.replace_days(spec, loaded)
 
 
+def _read_days(source: TableSource, spec: TableSpec, first_day: date | None, last_day: date | None) -> DataFrame:
+    """A store can leave out whole days unopened. Other sources rely on the time filter that reaches their scan."""
+    return source.read_days(spec, first_day, last_day) if isinstance(source, Store) else source.read(spec)
+
+
 def load_day(source: TableSource, warehouse: Warehouse, day: date) -> list[LoadResult]:
     """The daily load of all four tables."""
 
     def load(spec: TableSpec) -> LoadResult:
-        return LoadResult(spec.name, load_table(source.read(spec), warehouse, spec, day, day))
+        return LoadResult(spec.name, load_table(_read_days(source, spec, day, day), warehouse, spec, day, day))
 
     return _load_all(warehouse, load, day, day)
 
@@ -102,7 +108,7 @@ def backfill(
     """Load a range of days, by default all, in one pass per table, and count the undated rows left behind."""
 
     def load(spec: TableSpec) -> LoadResult:
-        rows = source.read(spec)
+        rows = _read_days(source, spec, first_day, last_day)
         undated_rows = rows.where(F.col("created_date").isNull()).count()
         return LoadResult(spec.name, load_table(rows, warehouse, spec, first_day, last_day), undated_rows)
 

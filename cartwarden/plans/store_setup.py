@@ -9,13 +9,12 @@ from pyspark.sql import functions as F
 
 from cartwarden.schemas import MASTERS, ORDERS, TABLES, TableSpec
 from cartwarden.session import side_by_side
+from cartwarden.sources.compacting import Compaction
 from cartwarden.sources.shop import TableSource
 from cartwarden.sources.store import Store, over_limit
 
 Result = TypeVar("Result")
 
-_MOVE_IN_COMMIT = "moved-in"
-
 
 def masters_then_orders(spark: SparkSession, step: Callable[[TableSpec], Result]) -> list[Result]:
     """Run a step for the three master tables at once, and for orders only if all three succeeded."""
@@ -23,48 +22,32 @@ def masters_then_orders(spark: SparkSession, step: Callable[[TableSpec], Result]
 
 
 def set_up_store(store: Store, source: TableSource | None = None) -> None:
-    """Create the missing tables and move the source's rows in, enforcing keys and text limits. Repeatable."""
-
-    def set_up(spec: TableSpec) -> None:
-        store.create(spec)
-        if source is not None:
-            store.insert(spec, source.read(spec), order=None, commit=_MOVE_IN_COMMIT)
-
-    masters_then_orders(store.spark, set_up)
+    """Create the missing tables with the source's rows, enforcing keys and text limits. Others stay untouched."""
+    masters_then_orders(store.spark, lambda spec: store.create(spec, source and source.read(spec)))
 
 
 def restore_store(store: Store, snapshot: TableSource, specs: Sequence[TableSpec] = TABLES) -> None:
     """Create the missing tables as plain copies of another store's, which needs no checks and no shuffle."""
-    side_by_side(store.spark, [partial(store.create, spec, snapshot.read(spec)) for spec in specs])
-
-
-def compact_store(store: Store, root: str) -> Store:
-    """Copy a store to a new place, each table as one commit in order of time, so that a day is quick to find.
-
-    Stop the jobs that write to it first, and start them on the copy. The old store is left as it is.
-    """
-    copy = Store(store.spark, root)
-    if any(copy.table(spec).commits() for spec in TABLES):
-        raise FileExistsError(f"there are tables at {root} already")
+    side_by_side(store.spark, [partial(store.create, spec, snapshot.read(spec), trusted=True) for spec in specs])
 
-    def compact(spec: TableSpec) -> None:
-        rows = store.table(spec).read().repartitionByRange("created_date", spec.key)
-        copy.create(spec, rows.sortWithinPartitions("created_date"))
 
-    masters_then_orders(store.spark, compact)
-    return copy
+def compact_store(store: Store) -> dict[str, Compaction]:
+    """Merge each table's small files into day partitions and index its keys. Writers and readers may carry on."""
+    outcomes = side_by_side(store.spark, [store.table(spec).compact for spec in TABLES])
+    return {spec.name: outcome for spec, outcome in zip(TABLES, outcomes)}
 
 
 def setup_report(store: Store, source: TableSource) -> DataFrame:
-    """Per table: its key and columns, the rows that it holds, and the source rows that were too long."""
+    """Per table: its key, the columns and rows in its files, and the source rows that were too long."""
 
     def describe(spec: TableSpec) -> DataFrame:
         table = store.read(spec)
+        columns = store.spark.read.parquet(*table.inputFiles(), mergeSchema=True).columns
         refused = source.read(spec).agg(F.count_if(over_limit(spec)))
         return table.agg(F.count("*").alias("row_count")).select(
             F.lit(spec.name).alias("table_name"),
-            F.lit(spec.key).alias("key_column"),
-            F.lit(", ".join(table.columns)).alias("column_names"),
+            F.lit(columns[0]).alias("key_column"),
+            F.lit(", ".join(columns)).alias("column_names"),
             "row_count",
             refused.scalar().alias("refused_rows"),
         )

@@ -1,14 +1,18 @@
 """The operational store: four insert-only tables in which the first row of a key stays for good."""
 
+from datetime import date
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from cartwarden import files
 from cartwarden.functions.text import holds
 from cartwarden.schemas import TABLES, TableSpec, to_ddl
-from cartwarden.sources.tables import AppendTable, MissingTableError
+from cartwarden.sources.compacting import CompactingTable
+from cartwarden.sources.tables import MissingTableError, require_unique
 
 _FIRST_COMMIT = "created"
 
@@ -19,8 +23,16 @@ def over_limit(spec: TableSpec) -> Column:
     return holds(reduce(or_, too_long))
 
 
+def _fitting(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    return rows.where(F.col(spec.key).isNotNull() & ~over_limit(spec))
+
+
 class Store:
-    """The tables under one folder. Beside its own columns, each row records the feed batch or message it came from."""
+    """The tables under one folder.
+
+    A table is created with exactly its declared columns. Rows that a job inserts later also record where they came
+    from, in the spec's `lineage` columns; `read` leaves those out.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -31,22 +43,37 @@ class Store:
         """A store that has been set up. A mistyped location would otherwise pass for an empty store."""
         store = cls(spark, root)
         for spec in TABLES:
-            if not store.table(spec).commits():
+            if not store.table(spec).exists():
                 raise MissingTableError(f"the store at {root} has no table {spec.name}")
         return store
 
-    def table(self, spec: TableSpec) -> AppendTable:
+    def table(self, spec: TableSpec) -> CompactingTable:
         """The table with its lineage columns."""
-        return AppendTable(self.spark, f"{self.root}/{spec.name}", to_ddl(spec.fields + spec.lineage))
+        ddl = to_ddl(spec.fields + spec.lineage)
+        return CompactingTable(self.spark, f"{self.root}/{spec.name}", ddl, spec.key, dated_by="created_date")
 
     def read(self, spec: TableSpec) -> DataFrame:
         return self.table(spec).read().select(*spec.columns)
 
-    def create(self, spec: TableSpec, snapshot: DataFrame | None = None) -> None:
-        """Create a table unless it exists: empty, or as a copy of a snapshot whose keys are unique already."""
+    def read_days(self, spec: TableSpec, first_day: date | None, last_day: date | None) -> DataFrame:
+        """Like `read`, but without the compacted rows of other days."""
+        return self.table(spec).read_days(first_day, last_day).select(*spec.columns)
+
+    def create(self, spec: TableSpec, rows: DataFrame | None = None, trusted: bool = False) -> None:
+        """Create and fill a table in one commit. A table that exists is left alone.
+
+        The rows must have unique keys, and are refused as by `insert`. `trusted` ones, such as those of another
+        store, are copied unchecked.
+        """
         table = self.table(spec)
-        if not table.commits():
-            table.append(table.read() if snapshot is None else _with_lineage(snapshot, spec), _FIRST_COMMIT)
+        if table.exists():
+            return
+        if rows is None:
+            rows = table.read()
+        elif not trusted:
+            rows = _fitting(rows, spec)
+            require_unique(rows, spec.key, table.path)
+        files.write_whole(rows.to(StructType.fromDDL(spec.ddl)), table.path, f"commit={_FIRST_COMMIT}")
 
     def insert(self, spec: TableSpec, rows: DataFrame, order: str | None, commit: str | None = None) -> DataFrame:
         """Insert, all at once, the first row in `order` of each new key, and return the inserted rows.
@@ -54,8 +81,7 @@ class Store:
         A row without a key or with text over a limit is refused, never cut, and claims no key. Rows
         without an order must have unique keys.
         """
-        fitting = rows.where(F.col(spec.key).isNotNull() & ~over_limit(spec))
-        return self.table(spec).insert_new(_with_lineage(fitting, spec), spec.key, order, commit)
+        return self.table(spec).insert_new(_with_lineage(_fitting(rows, spec), spec), spec.key, order, commit)
 
 
 def _with_lineage(rows: DataFrame, spec: TableSpec) -> DataFrame:

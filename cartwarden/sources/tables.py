@@ -6,6 +6,7 @@ names its commits after its input can thus be repeated after a crash without dou
 
 import uuid
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,12 +26,18 @@ class DuplicateKeyError(ValueError):
     """Rows that have no order among them share a key."""
 
 
+def require_unique(rows: DataFrame, key: str, destination: str) -> None:
+    """The check shuffles only the keys."""
+    if repeated := rows.groupBy(key).count().where("count > 1").orderBy(key).first():
+        raise DuplicateKeyError(f"{key} {repeated[key]!r} is offered to {destination} more than once")
+
+
 def _new_commit_name() -> str:
     """A unique name that sorts after those made earlier."""
     return f"run-{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
 
 
-def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))
 
 
@@ -53,7 +60,7 @@ class AppendTable:
         """The rows committed so far, or those of one commit."""
         path = self.path if commit is None else f"{self.path}/commit={commit}"
         if not files.exists(self.spark, path):
-            return _no_rows(self.spark, self.schema)
+            return no_rows(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(path).select(*self.schema.names)
 
     def read_without(self, commit: str) -> DataFrame:
@@ -72,17 +79,21 @@ class AppendTable:
     def insert_new(self, rows: DataFrame, key: str, order: str | None, commit: str | None = None) -> DataFrame:
         """Append the first row in `order` of each key that the table doesn't hold yet.
 
-        Without an order the keys must be unique. That is checked, which shuffles only the keys.
+        Without an order the keys must be unique.
         """
         if commit and self.has(commit):
             return self.read(commit)
         if order:
             rows = first_per_key(rows.select(*dict.fromkeys([*self.schema.names, order])), [key], order)
-        elif repeated := rows.groupBy(key).count().where("count > 1").orderBy(key).first():
-            raise DuplicateKeyError(f"{key} {repeated[key]!r} is offered to {self.path} more than once")
-        with unseen_rows(rows, self.read(), key) as unseen:
+        else:
+            require_unique(rows, key, self.path)
+        with self.unseen(rows, key) as unseen:
             return self.append(unseen, commit)
 
+    def unseen(self, offered: DataFrame, key: str) -> AbstractContextManager[DataFrame]:
+        """For the length of a block, the offered rows whose key the table doesn't hold. No key is offered twice."""
+        return unseen_rows(offered, self.read(), key)
+
 
 class UpsertTable:
     """A keyed table in which later rows replace earlier ones. Without keys it has a single row.
@@ -108,7 +119,7 @@ class UpsertTable:
         """The current rows, or only those whose key occurs in `matching`. Null keys match each other."""
         folders = self._folders()
         if not folders:
-            return _no_rows(self.spark, self.schema)
+            return no_rows(self.spark, self.schema)
         versions = self._since_snapshot(folders)
         if matching is not None:
             wanted = matching.select(F.struct(*self.keys).alias("_wanted")).distinct()

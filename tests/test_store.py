@@ -6,8 +6,10 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from cartwarden import files
 from cartwarden.plans.ingest import IngestCounts, ingest_feed, quarantine
-from cartwarden.plans.store_setup import compact_store, set_up_store
+from cartwarden.plans.product_history import ProductHistory
+from cartwarden.plans.store_setup import set_up_store, setup_report
 from cartwarden.schemas import PRODUCTS, TABLES, USERS, VOUCHERS
 from cartwarden.sources.shop import ShopData
 from cartwarden.sources.store import Store
@@ -28,7 +30,7 @@ def test_a_commit_is_made_once_and_a_failed_one_leaves_no_rows(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path), "id bigint")
     with pytest.raises(PySparkException):
         table.append(spark.range(100).selectExpr("IF(id < 99, id, raise_error('last row')) AS id"), "a")
-    assert table.commits() == [] and table.read().isEmpty()
+    assert table.commits() == [] and table.read().isEmpty() and not data_files(tmp_path)
 
     table.append(spark.range(2), "a")
     assert tuples(table.append(spark.range(50), "a")) == [(0,), (1,)]
@@ -36,6 +38,13 @@ def test_a_commit_is_made_once_and_a_failed_one_leaves_no_rows(spark, tmp_path):
     assert (table.commits(), table.read().count(), tuples(table.read_without("a"))) == (["a", "b"], 3, [(2,)])
 
 
+def test_a_failed_commit_leaves_no_folder_behind(spark, tmp_path):
+    with pytest.raises(InterruptedError), files.committing(spark, str(tmp_path), "table") as pending:
+        spark.range(3).write.parquet(pending)
+        raise InterruptedError
+    assert list(tmp_path.iterdir()) == []
+
+
 def test_upserts_keep_each_keys_latest_row_across_snapshots(spark, tmp_path):
     ddl = "key string, value bigint"
     table, expected = UpsertTable(spark, str(tmp_path), ddl, ["key"], snapshot_every=3), {}
@@ -65,14 +74,13 @@ def test_setting_up_again_touches_nothing(spark, store, awkward_shop, tmp_path):
     assert data_files(tmp_path) == written
 
 
-def test_a_compacted_copy_keeps_rows_and_lineage_in_one_commit(spark, store, tmp_path):
-    set_up_store(store)
-    for batch_id in (1, 2):
-        ingest_feed(store, USERS, frame(spark, [offer(batch_id, batch_id, user_id=f"U{batch_id}")], USERS.feed_ddl))
-    users = compact_store(store, f"{tmp_path}/copy").table(USERS)
-    assert len(users.commits()) == 1 and tuples(users.read()) == tuples(store.table(USERS).read())
-    with pytest.raises(FileExistsError):
-        compact_store(store, f"{tmp_path}/copy")
+def test_setting_up_fills_only_the_tables_that_it_creates(spark, store, awkward_shop):
+    shop = ShopData(spark, awkward_shop)
+    ingest_feed(store, USERS, frame(spark, [offer(1, 1, user_id="own")], USERS.feed_ddl))
+    set_up_store(store, shop)
+    assert tuples(store.read(USERS), "user_id") == [("own",)] and not store.read(PRODUCTS).isEmpty()
+    columns = dict(tuples(setup_report(store, shop), "table_name", "column_names"))
+    assert columns["users"] == "user_id, name, email, created_date, batch_id, loaded_at"
 
 
 def test_inserts_enforce_keys_and_limits(spark, store):
@@ -112,3 +120,18 @@ def test_vouchers_are_stamped_with_their_load_time_and_expire_as_written(spark,
     feed = frame(spark, [offer(1, 1, voucher_code="V1", valid_until="2025-04-01T02:00:00+07:00")], VOUCHERS.feed_ddl)
     ingest_feed(store, VOUCHERS, feed)
     assert tuples(store.read(VOUCHERS), "valid_until", "created_date") == [(date(2025, 4, 1), NOON)]
+
+
+def test_the_product_history_is_the_same_in_several_runs_and_after_repeats(spark, tmp_path):
+    prices = ["1", "2", "2", None, None, "1"]
+    feed = frame(spark, [offer(n, n // 2, product_id="P1", price=price) for n, price in enumerate(prices)], PRODUCTS.feed_ddl)
+    history = ProductHistory(spark, str(tmp_path))
+    for batches in ("batch_id = 0", "batch_id <= 1", "batch_id = 2"):
+        history.start(frame(spark, [{"product_id": "P1", "price": 1}], PRODUCTS.ddl))
+        history.merge(feed.where(batches))
+    expected = [(1, 1, NOON, False), (2, 2, NOON, False), (3, None, NOON, False), (4, 1, None, True)]
+    assert tuples(history.read(), "version", "price", "valid_to", "is_current") == expected
+
+    written = data_files(tmp_path)
+    history.merge(feed)
+    assert data_files(tmp_path) == written
