@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from cartwarden.functions.rules import DEFAULT_POLICY, Policy
 from cartwarden.plans.ingest import ingest_feed
 from cartwarden.plans.loading import backfill, load_day
+from cartwarden.plans.model_checks import check_models
 from cartwarden.plans.models import ModelBuild
 from cartwarden.plans.store_setup import restore_store
 from cartwarden.schemas import MASTERS
@@ -22,10 +23,16 @@ log = logging.getLogger(__name__)
 
 
 def run_night(source: TableSource, warehouse: Warehouse, models_root: str, day: date) -> dict[str, DataFrame]:
-    """Load a day and rebuild the models. If any load fails the marts stay as they were."""
+    """Load a day, rebuild the models and test them. If a load or the build fails, the models stay as they were.
+
+    Failing tests undo nothing. They are logged, and all results are written beside the models.
+    """
     for result in load_day(source, warehouse, day):
         log.info("%s of %s: %s", result.table_name, day, result.message)
-    return ModelBuild(warehouse.spark, warehouse, models_root).run()
+    models = ModelBuild(warehouse.spark, warehouse, models_root).run()
+    for test in check_models(source, warehouse, models, models_root).where("NOT passed").collect():
+        log.warning("test %s has %d failures", test.test_name, test.failures)
+    return models
 
 
 def run_end_to_end(shop: ShopData, root: str, policy: Policy = DEFAULT_POLICY) -> dict[str, DataFrame]:

@@ -1,27 +1,22 @@
 """The warehouse's models: three staging views, a star schema, and the three marts built on it."""
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
-from cartwarden.files import replace_table
+from cartwarden import files
 from cartwarden.functions.numbers import total
 from cartwarden.functions.rules import is_fraud
 from cartwarden.functions.times import label_utc
 from cartwarden.plans import marts
-from cartwarden.schemas import ORDERS, PRODUCTS, USERS, TableSpec
+from cartwarden.schemas import ORDERS, PRODUCTS, STAGED_COLUMNS, USERS, TableSpec
 from cartwarden.session import side_by_side
+from cartwarden.sources.model_store import MODEL_TABLES, ModelStore
 from cartwarden.sources.shop import TableSource
 
-# The sources of the models and the columns staged from each, besides the time. Vouchers are not modelled.
-STAGED_COLUMNS = {
-    USERS: ("user_id", "name", "email"),
-    PRODUCTS: ("product_id", "product_name", "category", "price"),
-    ORDERS: ("order_id", "user_id", "product_id", "quantity", "amount", "status", "country"),
-}
-
 FACT_DDL = (
     "order_id string, user_id string, product_id string, quantity bigint, amount bigint, status string, "
     "country string, created_at timestamp, category string, product_name string, unit_price bigint"
@@ -53,15 +48,16 @@ def with_user_details(orders: DataFrame, users: DataFrame) -> DataFrame:
 
 
 class ModelBuild:
-    """One build of the models from a source, usually the warehouse, into tables under `root`.
+    """One build of the models from a source, usually the warehouse, into the `ModelStore` at `root`.
 
-    Each step replaces its table and returns it; `built` holds the models made so far by name.
+    Each step writes its table and returns it; `built` holds the models made so far by name.
     """
 
     def __init__(self, spark: SparkSession, source: TableSource, root: str):
         self.spark = spark
         self.source = source
-        self.root = root
+        self.models = ModelStore(spark, root)
+        self.name = self.models.new_build()
         self.built: dict[str, DataFrame] = {}
 
     def view(self, spec: TableSpec) -> DataFrame:
@@ -91,27 +87,44 @@ class ModelBuild:
     def savings_mart(self, orders: DataFrame) -> DataFrame:
         return self._table("mart_total_saved_grand", marts.savings(orders))
 
-    def run(self) -> dict[str, DataFrame]:
-        """Rebuild all nine models. A missing source fails the build before any table is replaced."""
+    def run(self, audit: Callable[[dict[str, DataFrame]], None] | None = None) -> dict[str, DataFrame]:
+        """Build all nine models and make them current. After a failure, readers see what they saw before.
+
+        `audit` gets the views and core tables once these are written, and can stop the build by raising.
+        """
         for spec in STAGED_COLUMNS:
             self.view(spec)
-        fact, users, _ = side_by_side(
-            self.spark, [self.fact, lambda: self.dimension(USERS), lambda: self.dimension(PRODUCTS)]
-        )
-        side_by_side(
-            self.spark,
-            [
-                lambda: self.user_mart(fact, users),
-                lambda: self.product_mart(marts.case_counts(fact, marts.PRODUCT_GROUP)),
-                lambda: self.savings_mart(fact),
-            ],
-        )
+        try:
+            fact, users, _ = side_by_side(
+                self.spark, [self.fact, lambda: self.dimension(USERS), lambda: self.dimension(PRODUCTS)]
+            )
+            if audit:
+                audit(self.built)
+            side_by_side(
+                self.spark,
+                [
+                    lambda: self.user_mart(fact, users),
+                    lambda: self.product_mart(marts.case_counts(fact, marts.PRODUCT_GROUP)),
+                    lambda: self.savings_mart(fact),
+                ],
+            )
+        except Exception:
+            self._discard()
+            raise
+        self.models.complete(self.name)
         return self.built
 
     def _table(self, name: str, rows: DataFrame) -> DataFrame:
-        self.built[name] = replace_table(rows, self.root, name)
+        files.write_whole(rows, self.models.versions_path(name), f"build={self.name}")
+        self.built[name] = self.spark.read.schema(rows.schema).parquet(self.models.path(name, self.name))
         return self.built[name]
 
+    def _discard(self) -> None:
+        """Remove the tables that this unfinished build wrote."""
+        for name in self.built.keys() & set(MODEL_TABLES):
+            file_system, own_table = files.resolve(self.spark, self.models.path(name, self.name))
+            file_system.delete(own_table, True)
+
 
 def build_report(models: dict[str, DataFrame]) -> DataFrame:
     """Per model its rows and the fraud cases that it holds, which must agree from staging to the marts."""

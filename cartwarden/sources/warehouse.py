@@ -43,4 +43,14 @@ class Warehouse:
             .partitionBy(LOAD_DAY)
             .parquet(self.path(spec))
         )
+        self.refresh_names(spec)
         return written.get["rows"]
+
+    def note_namespace(self, namespace: str) -> None:
+        files.make_folder(self.spark, f"{self.root}/_namespaces/{namespace}")
+
+    def refresh_names(self, spec: TableSpec) -> None:
+        """Show the table's present days under those of its names that this session's catalog has."""
+        for namespace in files.visible_names(self.spark, f"{self.root}/_namespaces"):
+            if self.spark.catalog.tableExists(f"{namespace}.{spec.name}"):
+                self.spark.catalog.recoverPartitions(f"{namespace}.{spec.name}")
