@@ -7,26 +7,32 @@ from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from cartwarden.functions.rules import Policy
-from cartwarden.plans import flows, loading, rescoring
+from cartwarden.plans import flows, loading, replay, rescoring
 from cartwarden.plans.ingest import ingest_feed
+from cartwarden.plans.model_checks import check_models
 from cartwarden.plans.models import ModelBuild, build_report
 from cartwarden.plans.producer import publish_checkouts
+from cartwarden.plans.product_history import ProductHistory
 from cartwarden.plans.quality import run_checks
 from cartwarden.plans.store_setup import compact_store, set_up_store, setup_report
 from cartwarden.queries import catalogue
-from cartwarden.schemas import CHECKOUT_DDL, MASTERS, ORDERS, TABLES
+from cartwarden.schemas import CHECKOUT_DDL, MASTERS, ORDERS, PRODUCTS, TABLES
 from cartwarden.session import build_session
+from cartwarden.sources.catalog import Catalog
 from cartwarden.sources.jdbc import DatabaseDay
-from cartwarden.sources.shop import ShopData, TableSource
+from cartwarden.sources.model_store import ModelStore
+from cartwarden.sources.shop import ShopData, TableSource, stream_parquet
 from cartwarden.sources.store import Store
 from cartwarden.sources.topics import open_topic
 from cartwarden.sources.warehouse import Warehouse
 from cartwarden.streaming.consumer import OrderConsumer
 from cartwarden.streaming.first_arrivals import RepeatOffenders, SavingsTicker
+from cartwarden.streaming.lookups import MasterKeyWatch
 from cartwarden.streaming.monitors import HourlyMonitor
+from cartwarden.streaming.publisher import CheckoutPublisher
 from cartwarden.streaming.throttle import AlertThrottle
 
 Job = Callable[[SparkSession, Namespace], None]
@@ -47,6 +53,9 @@ _OPTIONS = {
     "topic": {"help": "a folder, or kafka://host:port/name"},
     "progress": {"help": "folder of the stream's saved progress; by default inside the output"},
     "every": {"help": "keep running at this interval, such as '10 seconds'; by default stop when caught up"},
+    "warehouse-namespace": {"default": "warehouse", "help": "default: %(default)s"},
+    "model-namespace": {"default": "analytics", "help": "default: %(default)s"},
+    "sql": {"help": "a query to run against the names"},
     "day": {"type": date.fromisoformat},
     "first-day": {"type": date.fromisoformat},
     "last-day": {"type": date.fromisoformat},
@@ -62,6 +71,12 @@ def _day_source(spark: SparkSession, args: Namespace) -> TableSource:
     return DatabaseDay(spark, args.store, args.day) if args.store.startswith("jdbc:") else Store.open(spark, args.store)
 
 
+def _show_and_judge(results: DataFrame) -> None:
+    results.show(truncate=False)
+    if not results.where("NOT passed").isEmpty():
+        raise SystemExit("some checks failed")
+
+
 def create_store(spark: SparkSession, args: Namespace) -> None:
     """Create the store's missing tables, and move in the stored_ tables of a data folder if one is given."""
     store, snapshot = Store(spark, args.store), args.data and ShopData(spark, args.data)
@@ -70,8 +85,13 @@ def create_store(spark: SparkSession, args: Namespace) -> None:
 
 
 def compact(spark: SparkSession, args: Namespace) -> None:
-    """Copy a store whose jobs are stopped to a new folder, with few files in order of time."""
-    compact_store(Store.open(spark, args.store), args.output)
+    """Merge the store's small files into day partitions and index its keys. Other jobs may keep running."""
+    store = Store.open(spark, args.store)
+    for name, outcome in compact_store(store).items():
+        print(f"{name}: {outcome.files_before} files before, {outcome.files_after} after")
+    for spec in TABLES:
+        for folder in store.table(spec).superseded():
+            print(f"superseded: {folder}")
 
 
 def ingest(spark: SparkSession, args: Namespace) -> None:
@@ -80,6 +100,14 @@ def ingest(spark: SparkSession, args: Namespace) -> None:
     print(ingest_feed(Store.open(spark, args.store), spec, spark.read.schema(spec.feed_ddl).parquet(args.feed)))
 
 
+def track_products(spark: SparkSession, args: Namespace) -> None:
+    """Merge a product feed into the history of each product's names, categories and prices."""
+    history = ProductHistory(spark, args.output)
+    history.start(Store.open(spark, args.store).table(PRODUCTS).read().where("batch_id IS NULL"))
+    history.merge(spark.read.schema(PRODUCTS.feed_ddl).parquet(args.feed))
+    history.read().groupBy("is_current").count().show()
+
+
 def publish(spark: SparkSession, args: Namespace) -> None:
     """Check and price checkouts, send them to a topic, and keep a journal of what became of each."""
     checkouts = spark.read.schema(CHECKOUT_DDL).parquet(args.checkouts)
@@ -88,16 +116,36 @@ def publish(spark: SparkSession, args: Namespace) -> None:
     journal.groupBy("withheld_reason").count().show(truncate=False)
 
 
+def produce(spark: SparkSession, args: Namespace) -> None:
+    """Like publish, but as a stream: only new checkouts are read, against the master tables as they grow."""
+    job = CheckoutPublisher(Store.open(spark, args.store), open_topic(spark, args.topic), args.output, _policy(args))
+    checkouts = stream_parquet(spark, args.checkouts, CHECKOUT_DDL)
+    job.start(checkouts, every=args.every, progress=args.progress).awaitTermination()
+
+
 def consume(spark: SparkSession, args: Namespace) -> None:
     """Score the messages of a topic into the store, with rejects, log and alerts in the output folder."""
     consumer = OrderConsumer(Store.open(spark, args.store), args.output, _policy(args))
     consumer.start(open_topic(spark, args.topic).stream(), every=args.every, progress=args.progress).awaitTermination()
 
 
+def replay_rejects(spark: SparkSession, args: Namespace) -> None:
+    """Mend and store the orders in the quarantine of a stopped consumer's output folder."""
+    consumer = OrderConsumer(Store.open(spark, args.store), args.output, _policy(args))
+    replay.replay_rejects(consumer).groupBy("outcome").count().show()
+
+
+def watch_keys(spark: SparkSession, args: Namespace) -> None:
+    """Record the messages of a topic whose user, product or voucher wasn't usable when they arrived."""
+    job = MasterKeyWatch(Store.open(spark, args.store), args.output)
+    job.start(open_topic(spark, args.topic).stream(), every=args.every, progress=args.progress).awaitTermination()
+
+
 def watch(spark: SparkSession, args: Namespace) -> None:
     """Run one of the monitoring jobs on a topic, beside the consumer and with progress of its own."""
     job = _WATCHERS[args.watcher](spark, args.output, policy=_policy(args))
-    job.start(open_topic(spark, args.topic).stream(), every=args.every, progress=args.progress).awaitTermination()
+    messages = open_topic(spark, args.topic).stream(job.needs_total_order)
+    job.start(messages, every=args.every, progress=args.progress).awaitTermination()
     job.result().show(truncate=False)
 
 
@@ -123,16 +171,28 @@ def reload_late(spark: SparkSession, args: Namespace) -> None:
 
 
 def build_models(spark: SparkSession, args: Namespace) -> None:
-    """Rebuild the star schema and the marts from the warehouse."""
+    """Rebuild the star schema and the marts from the warehouse, and make them current all at once."""
     build_report(ModelBuild(spark, Warehouse(spark, args.warehouse), args.models).run()).show(truncate=False)
 
 
+def test_models(spark: SparkSession, args: Namespace) -> None:
+    """Reconcile store, warehouse and models, write what fails beside the models, and exit with an error if any does."""
+    store, warehouse = Store.open(spark, args.store), Warehouse(spark, args.warehouse)
+    _show_and_judge(check_models(store, warehouse, ModelStore(spark, args.models).read(), args.models))
+
+
+def name_tables(spark: SparkSession, args: Namespace) -> None:
+    """Give the warehouse's tables and the models their names in the session's catalog."""
+    catalog = Catalog(spark, args.warehouse_namespace, args.model_namespace)
+    catalog.name_warehouse(Warehouse(spark, args.warehouse))
+    catalog.name_models(ModelStore(spark, args.models))
+    if args.sql:
+        spark.sql(args.sql).show(truncate=False)
+
+
 def check(spark: SparkSession, args: Namespace) -> None:
     """Test the stored orders, write those that fail, and exit with an error if there are any."""
-    results = run_checks(Store.open(spark, args.store), args.output)
-    results.show(truncate=False)
-    if not results.where("NOT passed").isEmpty():
-        raise SystemExit("some checks failed")
+    _show_and_judge(run_checks(Store.open(spark, args.store), args.output))
 
 
 def rescore(spark: SparkSession, args: Namespace) -> None:
@@ -142,7 +202,7 @@ def rescore(spark: SparkSession, args: Namespace) -> None:
 
 
 def nightly(spark: SparkSession, args: Namespace) -> None:
-    """Load one day and then rebuild the models."""
+    """Load one day, rebuild the models and test them."""
     models = flows.run_night(_day_source(spark, args), Warehouse(spark, args.warehouse), args.models, args.day)
     build_report(models).show(truncate=False)
 
@@ -180,15 +240,21 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument(flag, type=limit.type, default=limit.default, help="default: %(default)s")
 
     add(create_store, ["store"], ["data"])
-    add(compact, ["store", "output"])
+    add(compact, ["store"])
     add(ingest, ["store", "table", "feed"])
+    add(track_products, ["store", "feed", "output"])
     add(publish, ["checkouts", "store", "topic", "output"], with_limits=True)
+    add(produce, ["checkouts", "store", "topic", "output"], ["progress", "every"], with_limits=True)
     add(consume, ["topic", "store", "output"], ["progress", "every"], with_limits=True)
+    add(replay_rejects, ["store", "output"], with_limits=True)
+    add(watch_keys, ["topic", "store", "output"], ["progress", "every"])
     add(watch, ["watcher", "topic", "output"], ["progress", "every"], with_limits=True)
     add(load, ["store", "warehouse", "day"])
     add(backfill, ["store", "warehouse"], ["first-day", "last-day"])
     add(reload_late, ["store", "warehouse"])
     add(build_models, ["warehouse", "models"])
+    add(test_models, ["store", "warehouse", "models"])
+    add(name_tables, ["warehouse", "models"], ["warehouse-namespace", "model-namespace", "sql"])
     add(check, ["store", "output"])
     add(rescore, ["store", "output"], with_limits=True)
     add(nightly, ["store", "warehouse", "models", "day"])

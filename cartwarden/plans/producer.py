@@ -16,7 +16,7 @@ from cartwarden.sources.tables import AppendTable
 from cartwarden.sources.topics import Topic
 
 _REQUIRED = ("order_id", "quantity", "base_price", "created_date")
-_JOURNAL_DDL = f"{CHECKOUT_DDL}, amount bigint, prescreen string, withheld_reason string"
+JOURNAL_DDL = f"{CHECKOUT_DDL}, amount bigint, prescreen string, withheld_reason string"
 
 
 class NoMasterDataError(RuntimeError):
@@ -41,15 +41,25 @@ def _withheld_reason() -> Column:
 
 def screen_checkouts(checkouts: DataFrame, masters: TableSource, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Every checkout, priced, with the first `withheld_reason` if it can't be sent."""
-    priced = with_prices(with_violations(checkouts, masters), policy)
-    return priced.withColumn("withheld_reason", _withheld_reason()).drop(*VIOLATIONS)
+    return screen_checked(with_violations(checkouts, masters), policy)
+
+
+def screen_checked(checked: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Like `screen_checkouts`, for checkouts that have their violation flags already."""
+    return with_prices(checked, policy).withColumn("withheld_reason", _withheld_reason()).drop(*VIOLATIONS)
+
+
+def require_master_data(masters: TableSource) -> None:
+    for spec in (USERS, PRODUCTS):
+        if masters.read(spec).isEmpty():
+            raise NoMasterDataError(f"there are no {spec.name}; ingest them before publishing orders")
 
 
 def withheld(screened: DataFrame) -> DataFrame:
     return screened.where(F.col("withheld_reason").isNotNull())
 
 
-def _to_messages(screened: DataFrame) -> DataFrame:
+def to_messages(screened: DataFrame) -> DataFrame:
     sound = screened.where(F.col("withheld_reason").isNull())
     return sound.select(F.col("checkout_seq").alias("arrival_seq"), "order_id", order_json().alias("value"))
 
@@ -63,22 +73,25 @@ def publish_checkouts(
     is completed by the next, so the job can be rerun on a growing table.
     """
     spark = checkouts.sparkSession
-    for spec in (USERS, PRODUCTS):
-        if masters.read(spec).isEmpty():
-            raise NoMasterDataError(f"there are no {spec.name}; ingest them before publishing orders")
-
-    journal = AppendTable(spark, f"{root}/journal", _JOURNAL_DDL)
+    require_master_data(masters)
+    journal = AppendTable(spark, f"{root}/journal", JOURNAL_DDL)
     with unseen_rows(checkouts, journal.read(), "checkout_seq") as unhandled:
         journal.append(screen_checkouts(unhandled, masters, policy))
 
     receipts = f"{root}/published"
     pending = set(journal.commits()) - set(files.visible_names(spark, receipts))
     for commit in sorted(pending):
-        topic.publish(_to_messages(journal.read(commit)), commit)
+        topic.publish(to_messages(journal.read(commit)), commit)
         files.make_folder(spark, f"{receipts}/{commit}")
     return journal.read()
 
 
+def sent_checkouts(messages: DataFrame, journal: DataFrame) -> DataFrame:
+    """The messages that a topic holds, beside the journal's price and flag."""
+    sent = messages.select(F.col("arrival_seq").alias("checkout_seq"), "value")
+    return sent.join(journal, "checkout_seq").select("checkout_seq", "order_id", "amount", "prescreen", "value")
+
+
 def replay_messages(orders: DataFrame) -> DataFrame:
     """Stored orders as messages, numbered from 1 without gaps by time (undated ones last) and then by id."""
     ordered = orders.select(*ORDER_COLUMNS, F.col("created_date").isNull().alias("undated"))

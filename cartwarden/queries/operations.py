@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwarden.files import replace_split_table, replace_table
-from cartwarden.plans import ingest, master_keys, messages, producer
+from cartwarden.plans import ingest, master_keys, messages, producer, replay
 from cartwarden.plans.loading import conform
+from cartwarden.plans.product_history import ProductHistory
 from cartwarden.plans.rescoring import rescore
 from cartwarden.plans.store_setup import restore_store, set_up_store, setup_report
 from cartwarden.schemas import MASTERS, ORDER_COLUMNS, ORDERS, PRODUCTS, USERS, VOUCHERS, TableSpec
@@ -17,6 +18,7 @@ from cartwarden.session import side_by_side
 from cartwarden.sources.shop import ShopData
 from cartwarden.sources.store import Store
 from cartwarden.sources.topics import FolderTopic
+from cartwarden.streaming.consumer import OrderConsumer
 from cartwarden.workspace import work_folder
 
 log = logging.getLogger(__name__)
@@ -65,6 +67,14 @@ def ignored_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, per_feed)
 
 
+def product_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every name, category and price that each product has been offered with, and the time span of each."""
+    shop, history = ShopData(spark, data_dir), ProductHistory(spark, work_folder(spark, "history"))
+    history.start(shop.products())
+    history.merge(shop.feed(PRODUCTS))
+    return history.read()
+
+
 def conform_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the feeds in warehouse types, rejecting nothing, and list each row's key, time and number."""
     shop, root = ShopData(spark, data_dir), work_folder(spark, "conformed")
@@ -109,8 +119,7 @@ def publish_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the sound checkouts, and read the messages back beside the journal's price and flag."""
     shop, topic = ShopData(spark, data_dir), FolderTopic(spark, work_folder(spark, "topic"))
     journal = producer.publish_checkouts(shop.checkouts(), shop, topic, work_folder(spark, "producer"))
-    sent = topic.messages.read().select(F.col("arrival_seq").alias("checkout_seq"), "value")
-    return sent.join(journal, "checkout_seq").select("checkout_seq", "order_id", "amount", "prescreen", "value")
+    return producer.sent_checkouts(topic.messages.read(), journal)
 
 
 def withheld_checkouts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,6 +150,16 @@ def quarantine_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejects.drop("received_at")
 
 
+def replay_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consume the messages, then mend and store what the quarantine holds; return each reject's outcome."""
+    shop, store = ShopData(spark, data_dir), Store(spark, work_folder(spark, "store"))
+    restore_store(store, shop, [ORDERS])
+    consumer = OrderConsumer(store, work_folder(spark, "consumer"))
+    consumer.drain(shop.message_stream())
+    outcomes = replay.replay_rejects(consumer)
+    return outcomes.select("arrival_seq", "outcome", "order_id", "quantity", "amount", "created_date", "status")
+
+
 def score_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on every valid message, with all its reasons."""
     return messages.score(ShopData(spark, data_dir).messages()).select("arrival_seq", "order_id", "status", "reasons")

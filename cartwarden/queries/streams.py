@@ -1,26 +1,49 @@
 """Streaming jobs. Each works off what has arrived in the folder and returns the table that it wrote."""
 
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartwarden.functions.numbers import total
+from cartwarden.functions.rules import is_fraud
 from cartwarden.learning.classifier import train_live_model
 from cartwarden.plans.ingest import ingest_feed
+from cartwarden.plans.producer import sent_checkouts
 from cartwarden.plans.store_setup import restore_store
 from cartwarden.schemas import MASTERS, ORDERS
 from cartwarden.session import side_by_side
-from cartwarden.sources.shop import ShopData
+from cartwarden.sources.shop import ShopData, messages_per_batch
 from cartwarden.sources.store import Store
 from cartwarden.sources.topics import FolderTopic
 from cartwarden.streaming.consumer import AlertOutbox, DecisionLog, OrderConsumer
 from cartwarden.streaming.first_arrivals import FactFeed, OrderDeduplicator, RepeatOffenders, SavingsTicker
 from cartwarden.streaming.lookups import MasterKeyWatch, ReviewMatcher
 from cartwarden.streaming.monitors import BurstMonitor, HourlyMonitor, SessionTracker
+from cartwarden.streaming.publisher import CheckoutPublisher
 from cartwarden.streaming.scoring import ModelScorer
 from cartwarden.streaming.throttle import AlertThrottle
 from cartwarden.workspace import work_folder
 
+log = logging.getLogger(__name__)
+
+
+def _fed_masters(shop: ShopData) -> Store:
+    """A store of the master tables, with their feeds ingested."""
+    store = Store(shop.spark, work_folder(shop.spark, "store"))
+    restore_store(store, shop, MASTERS)
+    side_by_side(shop.spark, [partial(ingest_feed, store, spec, shop.feed(spec)) for spec in MASTERS])
+    return store
+
+
+def stream_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the streaming checkouts whose keys were usable when they were made, and read the messages back."""
+    shop, topic = ShopData(spark, data_dir), FolderTopic(spark, work_folder(spark, "topic"))
+    job = CheckoutPublisher(_fed_masters(shop), topic, work_folder(spark, "publisher"))
+    journal = job.drain(shop.checkout_stream(in_order=True))
+    return sent_checkouts(topic.messages.read(), journal)
+
 
 def consume_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders table after the consumer has worked off the messages."""
@@ -29,6 +52,27 @@ def consume_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return OrderConsumer(store, work_folder(spark, "consumer")).drain(shop.message_stream())
 
 
+def compact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compact the orders table while the consumer adds to it in batches, and again after; sum it up by day."""
+    shop, store = ShopData(spark, data_dir), Store(spark, work_folder(spark, "store"))
+    restore_store(store, shop, [ORDERS])
+    orders, consumer = store.table(ORDERS), OrderConsumer(store, work_folder(spark, "consumer"))
+    consumer.batch_size = min(messages_per_batch(spark), shop.messages().count() // 2 + 1)
+    _, meanwhile = side_by_side(spark, [partial(consumer.drain, shop.message_stream()), orders.compact])
+    afterwards = orders.compact()
+    log.info("beside the consumer: %s; after it: %s", meanwhile, afterwards)
+    return (
+        orders.read()
+        .groupBy(F.to_date("created_date").alias("order_day"))
+        .agg(
+            F.count("*").alias("order_count"),
+            F.count("arrival_seq").alias("streamed_orders"),
+            F.count_if(is_fraud()).alias("fraud_cases"),
+            total("amount").alias("amount_total"),
+        )
+    )
+
+
 def stream_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consume half of the messages, restart for the rest and again for none, and count each one's entries."""
     messages, root = ShopData(spark, data_dir).messages(), work_folder(spark, "restart")
@@ -105,10 +149,8 @@ def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_reference_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages whose user, product or voucher wasn't usable at the moment they arrived."""
-    shop, store = ShopData(spark, data_dir), Store(spark, work_folder(spark, "store"))
-    restore_store(store, shop, MASTERS)
-    side_by_side(spark, [partial(ingest_feed, store, spec, shop.feed(spec)) for spec in MASTERS])
-    job = MasterKeyWatch(store, work_folder(spark, "key-watch"))
+    shop = ShopData(spark, data_dir)
+    job = MasterKeyWatch(_fed_masters(shop), work_folder(spark, "key-watch"))
     return job.drain(shop.message_stream(in_order=False))
 
 

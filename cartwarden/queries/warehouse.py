@@ -1,7 +1,9 @@
 """Warehouse loads, models and marts."""
 
 import logging
+import uuid
 from datetime import date, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,9 +13,13 @@ from cartwarden.plans import flows, loading, marts
 from cartwarden.plans.incremental import ProductMart, RepairableFact
 from cartwarden.plans.ingest import new_rows
 from cartwarden.plans.messages import new_orders, score
+from cartwarden.plans.model_checks import check_models
 from cartwarden.plans.models import ModelBuild, build_report, with_product_details, with_user_details
 from cartwarden.plans.quality import run_checks
-from cartwarden.schemas import ORDERS, PRODUCTS, USERS
+from cartwarden.reports.dictionary import column_dictionary
+from cartwarden.schemas import ORDERS, PRODUCTS, TABLES, USERS
+from cartwarden.sources.catalog import Catalog
+from cartwarden.sources.model_store import ModelStore
 from cartwarden.sources.shop import ShopData
 from cartwarden.sources.warehouse import LOAD_DAY, Warehouse
 from cartwarden.workspace import materialize, work_folder
@@ -110,6 +116,61 @@ def build_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_report(_new_build(spark, data_dir).run())
 
 
+def _models_behind_the_warehouse(shop: ShopData, day: date) -> tuple[Warehouse, ModelStore]:
+    """A warehouse with all days, and models that were built when it had only those before `day`."""
+    warehouse, models = _new_warehouse(shop.spark), ModelStore(shop.spark, work_folder(shop.spark, "models"))
+    loading.backfill(shop, warehouse, last_day=day - timedelta(days=1))
+    ModelBuild(shop.spark, warehouse, models.root).run()
+    loading.backfill(shop, warehouse, first_day=day)
+    return warehouse, models
+
+
+def _by_stage(stages: dict[str, DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, (rows.select(F.lit(name).alias("stage"), "*") for name, rows in stages.items()))
+
+
+def swap_models(spark: SparkSession, data_dir: str, day: date = date(2025, 2, 16)) -> DataFrame:
+    """A failure drill: what readers find before, during and after a rebuild that breaks off, and after the next."""
+    warehouse, models = _models_behind_the_warehouse(ShopData(spark, data_dir), day)
+    found = {"before": models.read()}
+
+    def break_off(core_tables: dict[str, DataFrame]) -> None:
+        found["during"] = models.read()
+        raise InterruptedError(f"the drill stops the build after {', '.join(sorted(core_tables))}")
+
+    try:
+        ModelBuild(spark, warehouse, models.root).run(audit=break_off)
+    except InterruptedError as error:
+        log.warning("the rebuild failed: %s", error)
+    found["failed"] = models.read()
+    ModelBuild(spark, warehouse, models.root).run()
+    found["rebuilt"] = models.read()
+    return _by_stage({stage: build_report(tables) for stage, tables in found.items()}).drop("layer", "materialized")
+
+
+def model_tests(spark: SparkSession, data_dir: str, day: date = date(2025, 2, 28)) -> DataFrame:
+    """The failures of each model test, first with models that lack the latest days and then after a rebuild."""
+    shop = ShopData(spark, data_dir)
+    warehouse, models = _models_behind_the_warehouse(shop, day)
+    stale = check_models(shop, warehouse, models.read(), f"{models.root}/stale")
+    ModelBuild(spark, warehouse, models.root).run()
+    return _by_stage({"stale": stale, "fresh": check_models(shop, warehouse, models.read(), f"{models.root}/fresh")})
+
+
+def warehouse_catalog(spark: SparkSession, data_dir: str, day: date = date(2025, 2, 16)) -> DataFrame:
+    """Name the warehouse part of the way through its loads, build and name the models, and profile both by name."""
+    shop, warehouse, suffix = ShopData(spark, data_dir), _new_warehouse(spark), uuid.uuid4().hex[:12]
+    catalog = Catalog(spark, f"warehouse_{suffix}", f"analytics_{suffix}", home=work_folder(spark, "namespaces"))
+    loading.backfill(shop, warehouse, last_day=day - timedelta(days=1))
+    catalog.name_warehouse(warehouse)
+    loading.backfill(shop, warehouse, first_day=day)
+    build = ModelBuild(spark, catalog, work_folder(spark, "models"))
+    build.run()
+    catalog.name_models(build.models)
+    tables = {spec.name: catalog.read(spec).drop(LOAD_DAY) for spec in TABLES}
+    return column_dictionary(tables | {name: catalog.model(name) for name in ("dim_users", "dim_products", "fact_orders")})
+
+
 def data_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many orders fail each of the model build's checks."""
     return run_checks(ShopData(spark, data_dir), work_folder(spark, "failed-checks"))

@@ -9,7 +9,9 @@ from cartwarden import files
 from cartwarden.schemas import CHECKOUT_DDL, MESSAGE_DDL, ORDERS, PRODUCTS, REVIEW_DDL, USERS, VOUCHERS, TableSpec
 
 BATCH_BYTES_SETTING = "spark.cartwarden.bytesPerMicroBatch"
-DEFAULT_BATCH_BYTES = 2**40
+DEFAULT_BATCH_BYTES = 32 * 2**30
+BATCH_MESSAGES_SETTING = "spark.cartwarden.messagesPerBatch"
+DEFAULT_BATCH_MESSAGES = 100_000_000
 
 
 class TableSource(Protocol):
@@ -18,11 +20,17 @@ class TableSource(Protocol):
     def read(self, spec: TableSpec) -> DataFrame: ...
 
 
+def messages_per_batch(spark: SparkSession) -> int:
+    """The most messages that a job handles at once if their order matters to it."""
+    return int(spark.conf.get(BATCH_MESSAGES_SETTING, str(DEFAULT_BATCH_MESSAGES)))
+
+
 def stream_parquet(spark: SparkSession, path: str, ddl: str, in_order: bool = True) -> DataFrame:
     """Stream a Parquet file or folder from its beginning.
 
-    Files written together hold their rows in no particular order. To keep rows `in_order`, a micro-batch must
-    therefore take all files that have landed. Otherwise a backlog is worked off in batches of bounded size.
+    Files written together hold their rows in no particular order. To keep rows `in_order`, the source must
+    therefore hand over all files that have landed, and the job divides them by sequence number. Otherwise the source
+    itself divides a backlog, by size.
     """
     if files.is_file(spark, path):
         # The file source wants a folder or a pattern; this pattern matches just the one file.
@@ -70,8 +78,8 @@ class ShopData:
     def message_stream(self, in_order: bool = True) -> DataFrame:
         return stream_parquet(self.spark, self._path("order_messages"), MESSAGE_DDL, in_order)
 
-    def checkout_stream(self) -> DataFrame:
-        return stream_parquet(self.spark, self._path("checkouts"), CHECKOUT_DDL, in_order=False)
+    def checkout_stream(self, in_order: bool = False) -> DataFrame:
+        return stream_parquet(self.spark, self._path("checkouts"), CHECKOUT_DDL, in_order)
 
     def review_stream(self) -> DataFrame:
         return stream_parquet(self.spark, self._path("order_reviews"), REVIEW_DDL, in_order=False)

@@ -10,7 +10,7 @@ from cartwarden import files
 from cartwarden.functions.times import utc_reading
 from cartwarden.operators.firsts import first_per_key
 from cartwarden.schemas import MESSAGE_DDL
-from cartwarden.sources.shop import stream_parquet
+from cartwarden.sources.shop import messages_per_batch, stream_parquet
 from cartwarden.sources.tables import AppendTable
 
 _KAFKA_SCHEME = "kafka://"
@@ -22,8 +22,12 @@ class Topic(Protocol):
     def publish(self, messages: DataFrame, commit: str | None = None) -> None:
         """Send rows of (arrival_seq, order_id, value). A retry uses the same `commit` name."""
 
-    def stream(self) -> DataFrame:
-        """All messages, from the earliest on."""
+    def stream(self, total_order: bool = False) -> DataFrame:
+        """All messages, from the earliest on.
+
+        The sequence numbers of one order id are always in order of arrival. With `total_order` all must be, and a
+        topic that can't promise that fails.
+        """
 
 
 def open_topic(spark: SparkSession, location: str) -> Topic:
@@ -47,7 +51,7 @@ class FolderTopic:
         missing = (default.alias(name) for name, default in defaults.items() if name not in messages.columns)
         self.messages.append(messages.select("*", *missing), commit)
 
-    def stream(self) -> DataFrame:
+    def stream(self, total_order: bool = False) -> DataFrame:
         """A consumer may start before anything has been published."""
         if not files.exists(self.spark, self.messages.path):
             files.make_folder(self.spark, self.messages.path)
@@ -59,7 +63,7 @@ class KafkaTopic:
 
     Kafka keeps order within a partition only. Messages are keyed by order id, so that the repeats of an
     order share a partition and its first arrival is well defined. Across partitions, the sequence within one
-    micro-batch follows the offsets and not the clock.
+    micro-batch follows the offsets and not the clock, so only a topic of one partition has a total order.
     """
 
     def __init__(self, spark: SparkSession, servers: str, name: str, options: Mapping[str, str] | None = None):
@@ -72,11 +76,16 @@ class KafkaTopic:
         for records in to_kafka_records(messages):
             records.write.format("kafka").options(**self.options, topic=self.name).save()
 
-    def stream(self) -> DataFrame:
-        # Parsing is the costly part, so even a topic of one partition is read by all cores.
-        cores = self.spark.sparkContext.defaultParallelism
-        options = {"subscribe": self.name, "startingOffsets": "earliest", "minPartitions": cores, **self.options}
-        return from_kafka_records(self.spark.readStream.format("kafka").options(**options).load())
+    def stream(self, total_order: bool = False) -> DataFrame:
+        options = {
+            "subscribe": self.name,
+            "startingOffsets": "earliest",
+            "maxOffsetsPerTrigger": messages_per_batch(self.spark),
+            # Parsing is the costly part, so even a topic of one partition is read by all cores.
+            "minPartitions": self.spark.sparkContext.defaultParallelism,
+            **self.options,
+        }
+        return from_kafka_records(self.spark.readStream.format("kafka").options(**options).load(), total_order)
 
 
 def to_kafka_records(messages: DataFrame) -> list[DataFrame]:
@@ -90,9 +99,13 @@ def to_kafka_records(messages: DataFrame) -> list[DataFrame]:
     return [firsts.select(*record), repeats.select(*record)]
 
 
-def from_kafka_records(records: DataFrame) -> DataFrame:
+def from_kafka_records(records: DataFrame, total_order: bool = False) -> DataFrame:
+    partition = F.col("partition")
+    if total_order:
+        refusal = "this job needs each user's messages in order of arrival, which takes a topic of one partition"
+        partition = F.when(partition == 0, partition).otherwise(F.raise_error(refusal))
     return records.select(
-        (F.shiftleft("offset", _PARTITION_BITS) + F.col("partition")).alias("arrival_seq"),
+        (F.shiftleft("offset", _PARTITION_BITS) + partition).alias("arrival_seq"),
         utc_reading(F.col("timestamp")).alias("received_at"),
         F.col("value").cast("string").alias("value"),
     )

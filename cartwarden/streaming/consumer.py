@@ -10,7 +10,7 @@ from cartwarden.schemas import ORDERS
 from cartwarden.session import cached, side_by_side
 from cartwarden.sources.store import Store
 from cartwarden.sources.tables import AppendTable
-from cartwarden.streaming.job import StreamJob
+from cartwarden.streaming.job import InOrderJob, StreamJob
 
 REJECT_DDL = "arrival_seq bigint, value string, reason string"
 LOG_DDL = "arrival_seq bigint, order_id string, line string"
@@ -26,7 +26,7 @@ def to_log_lines(scored: DataFrame) -> DataFrame:
     return scored.withColumn("line", decision_line())
 
 
-class OrderConsumer(StreamJob):
+class OrderConsumer(InOrderJob):
     """Quarantine what is invalid; score and log the rest, alert on fraud, and store each order once.
 
     Alerts go to an outbox table. Sending them on is left to whoever owns the chat channel.

@@ -10,23 +10,31 @@ from pyspark.sql import functions as F
 from cartwarden.functions.rules import DEFAULT_POLICY, Policy, is_fraud
 from cartwarden.functions.times import utc_reading
 from cartwarden.operators.firsts import top_per_key
-from cartwarden.operators.joins import narrowed, unseen_rows
+from cartwarden.operators.joins import narrowed
 from cartwarden.plans import marts
 from cartwarden.plans.messages import decode, first_arrivals, score
 from cartwarden.plans.models import FACT_DDL, stage, with_product_details
 from cartwarden.schemas import ORDER_FIELDS, ORDERS, PRODUCTS, to_ddl
 from cartwarden.session import cached
+from cartwarden.sources.compacting import CompactingTable
 from cartwarden.sources.shop import TableSource
 from cartwarden.sources.tables import AppendTable, UpsertTable
-from cartwarden.streaming.job import StreamJob
+from cartwarden.streaming.job import InOrderJob
 
+_COMMITS_PER_COMPACTION = 64
 
-class OrderDeduplicator(StreamJob):
+
+def _known_orders(spark: SparkSession, path: str, ddl: str) -> CompactingTable:
+    """A table of orders that indexes its ids from time to time, so that a batch need not scan them all."""
+    return CompactingTable(spark, path, ddl, "order_id", compact_after=_COMMITS_PER_COMPACTION)
+
+
+class OrderDeduplicator(InOrderJob):
     """Pass on each order exactly once."""
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.orders = AppendTable(spark, f"{root}/orders", f"{to_ddl(ORDER_FIELDS)}, arrival_seq bigint")
+        self.orders = _known_orders(spark, f"{root}/orders", f"{to_ddl(ORDER_FIELDS)}, arrival_seq bigint")
 
     def transform(self, messages: DataFrame) -> DataFrame:
         return decode(messages).select(*self.orders.schema.names)
@@ -38,34 +46,37 @@ class OrderDeduplicator(StreamJob):
         return self.orders.read()
 
 
-class FactFeed(StreamJob):
+class FactFeed(InOrderJob):
     """Append new orders to a fact table partitioned by `order_day`, with the catalogue as it then stands."""
 
     def __init__(self, spark: SparkSession, root: str, masters: TableSource, policy: Policy = DEFAULT_POLICY):
         super().__init__(spark, root, policy)
         self.masters = masters
+        self.known = _known_orders(spark, f"{root}/known_orders", "order_id string")
         self.fact = AppendTable(spark, f"{root}/fact_orders", f"{FACT_DDL}, order_day date", ["order_day"])
 
     def transform(self, messages: DataFrame) -> DataFrame:
         return score(messages, self.policy).select("arrival_seq", *ORDERS.columns).drop("voucher_code")
 
     def write(self, batch: DataFrame, commit: str) -> None:
-        with cached(batch) as size, unseen_rows(first_arrivals(batch), self.fact.read(), "order_id") as orders:
+        with cached(batch) as size, self.known.unseen(first_arrivals(batch), "order_id") as orders:
             products = narrowed(self.masters.read(PRODUCTS), "product_id", batch, size)
             rows = with_product_details(stage(orders, ORDERS), products)
             by_day = rows.withColumn("order_day", F.to_date(utc_reading(F.col("created_at"))))
-            self.fact.append(by_day.hint("rebalance", "order_day"), commit)
+            added = self.fact.append(by_day.hint("rebalance", "order_day"), commit)
+        # The ids are written last, so a repeated micro-batch finds the same ones new.
+        self.known.append(added, commit)
 
     def result(self) -> DataFrame:
         return self.fact.read().drop("order_day")
 
 
-class SavingsTicker(StreamJob):
+class SavingsTicker(InOrderJob):
     """Keep the one row of headline figures current by adding each micro-batch's new orders to it."""
 
     def __init__(self, spark: SparkSession, root: str, policy: Policy = DEFAULT_POLICY):
         super().__init__(spark, root, policy)
-        self.counted = AppendTable(spark, f"{root}/counted_orders", "order_id string, amount bigint, status string")
+        self.counted = _known_orders(spark, f"{root}/counted_orders", "order_id string, amount bigint, status string")
         self.summary = UpsertTable(
             spark,
             f"{root}/summary",
@@ -88,18 +99,20 @@ class SavingsTicker(StreamJob):
         return self.summary.read() if self.summary.commits() else marts.savings(self.counted.read())
 
 
-class RepeatOffenders(StreamJob):
+class RepeatOffenders(InOrderJob):
     """Put a user on the watch list when their `limit`-th fraud order arrives.
 
     A user's first `limit` fraud orders are kept as numbered strikes; further ones are of no interest.
     """
 
+    needs_total_order = True
+
     def __init__(self, spark: SparkSession, root: str, limit: int = 3, policy: Policy = DEFAULT_POLICY):
         super().__init__(spark, root, policy)
         self.limit = limit
         order_ddl = "user_id string, arrival_seq bigint, order_id string"
         strike_ddl = f"{order_ddl}, received_at timestamp_ntz, amount bigint"
-        self.counted = AppendTable(spark, f"{root}/counted_orders", f"{strike_ddl}, status string")
+        self.counted = _known_orders(spark, f"{root}/counted_orders", f"{strike_ddl}, status string")
         self.strikes = AppendTable(spark, f"{root}/strikes", f"{strike_ddl}, strike int, fraud_amount bigint")
         self.watch_list = AppendTable(
             spark, f"{root}/watch_list", f"{order_ddl}, listed_at timestamp_ntz, fraud_amount bigint"

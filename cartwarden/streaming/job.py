@@ -1,11 +1,15 @@
 """What all streaming jobs share: saved progress, and commit names that make a repeated micro-batch harmless."""
 
+import math
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cartwarden import files
 from cartwarden.functions.rules import DEFAULT_POLICY, Policy
+from cartwarden.sources.shop import messages_per_batch
 from cartwarden.sources.tables import UpsertTable
 
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
@@ -21,6 +25,8 @@ class StreamJob(ABC):
     """
 
     output_mode = "append"
+    # Whether the job relies on the order of arrival even among messages of different order ids.
+    needs_total_order = False
 
     def __init__(self, spark: SparkSession, root: str, policy: Policy = DEFAULT_POLICY):
         self.spark = spark
@@ -43,7 +49,7 @@ class StreamJob(ABC):
         """Run at an interval such as '10 seconds', or without one until what has arrived is done."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
-            self.transform(*streams)
+            self._streamed(*streams)
             .writeStream.outputMode(self.output_mode)
             .foreachBatch(self._write_batch)
             .option("checkpointLocation", progress or f"{self.root}/progress")
@@ -60,10 +66,58 @@ class StreamJob(ABC):
             query.stop()
         return self.result()
 
+    def _streamed(self, *streams: DataFrame) -> DataFrame:
+        return self.transform(*streams)
+
+    def _handle(self, batch: DataFrame, commit: str) -> None:
+        self.write(batch, commit)
+
     def _write_batch(self, batch: DataFrame, batch_id: int) -> None:
         # Batch numbers start over with new saved progress; the query id keeps such batches apart.
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        self.write(batch, f"batch-{query_id}-{batch_id:010d}")
+        self._handle(batch, f"batch-{query_id}-{batch_id:010d}")
+
+
+class InOrderJob(StreamJob):
+    """A job that must see its one stream in the order of the unique number `sequence`.
+
+    A backlog of more than `batch_size` rows, by default the session's setting, is laid out once in rising ranges
+    of that number. Each range is then a batch with commits of its own, and a restart reads neither the source nor
+    the finished ranges again. Change the size only after a clean stop, as it decides the commit names.
+    """
+
+    sequence = "arrival_seq"
+    batch_size: int | None = None
+
+    def _streamed(self, messages: DataFrame) -> DataFrame:
+        # Parsing waits until the batch has its final size.
+        return messages
+
+    def _handle(self, batch: DataFrame, commit: str) -> None:
+        spark, backlogs = batch.sparkSession, f"{self.root}/_backlogs"
+        if files.exists(spark, f"{backlogs}/done/{commit}"):
+            return
+        is_new = not files.exists(spark, f"{backlogs}/{commit}")
+        if is_new:
+            count, lowest, highest = batch.agg(F.count("*"), F.min(self.sequence), F.max(self.sequence)).first()
+            size = self.batch_size or messages_per_batch(spark)
+            if count <= size or lowest == highest:
+                self.write(self.transform(batch), commit)
+                return
+            # Sequence numbers have gaps, so ranges aim at three quarters of the size. A fuller one is divided again.
+            width = (highest - lowest) // math.ceil(count / (0.75 * size)) + 1
+            part = F.expr(f"(CAST({self.sequence} AS DECIMAL(20)) - ({lowest})) div {width}")
+            files.write_whole(batch.withColumn("part", part).hint("rebalance", "part"), backlogs, commit, ["part"])
+
+        names = files.visible_names(spark, f"{backlogs}/{commit}")
+        for number in sorted(int(name.removeprefix("part=")) for name in names):
+            rows = spark.read.schema(batch.schema).parquet(f"{backlogs}/{commit}/part={number}")
+            self._handle(rows, f"{commit}-{number:06d}")
+            files.make_folder(spark, f"{backlogs}/done/{commit}-{number:06d}")
+        files.make_folder(spark, f"{backlogs}/done/{commit}")
+        if is_new:
+            file_system, own_copy = files.resolve(spark, f"{backlogs}/{commit}")
+            file_system.delete(own_copy, True)
 
 
 class AggregatingJob(StreamJob):

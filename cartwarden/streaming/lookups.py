@@ -2,10 +2,11 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwarden.functions.rules import DEFAULT_POLICY, Policy
+from cartwarden.functions.times import whole_seconds
 from cartwarden.operators.joins import narrowed
 from cartwarden.plans.master_keys import VIOLATIONS, any_violation, with_violations_as_of
 from cartwarden.plans.messages import decode, score
@@ -88,5 +89,12 @@ class ReviewMatcher(StreamJob):
         return self.matches.read()
 
     def _pairs(self, deliveries: DataFrame, reviews: DataFrame) -> DataFrame:
+        """Time is part of the join key: a delivery meets only the reviews of its own period and the next."""
+
+        def period(reading: str) -> Column:
+            return F.floor(whole_seconds(F.col(reading)) / (self.horizon // timedelta(seconds=1) + 1))
+
+        deliveries = deliveries.withColumn("period", F.explode(F.array(period("received_at"), period("received_at") + 1)))
+        reviews = reviews.withColumn("period", period("reviewed_at"))
         in_time = F.col("reviewed_at").between(F.col("received_at"), F.col("received_at") + self.horizon)
-        return deliveries.join(reviews, "order_id").where(in_time)
+        return deliveries.join(reviews, ["order_id", "period"]).where(in_time)

@@ -11,16 +11,18 @@ from cartwarden.operators.ordered import with_row_number
 from cartwarden.operators.throttle import passing_events
 from cartwarden.plans.messages import score
 from cartwarden.sources.tables import AppendTable, UpsertTable
-from cartwarden.streaming.job import StreamJob
+from cartwarden.streaming.job import InOrderJob
 from cartwarden.workspace import Scratch
 
 
-class AlertThrottle(StreamJob):
+class AlertThrottle(InOrderJob):
     """Send a user's alert only if it was received at least `quiet` after the last one sent; count the rest.
 
     An alert that is held back doesn't prolong the quiet. All alerts without a user count as one user's.
     """
 
+    needs_total_order = True
+
     def __init__(
         self, spark: SparkSession, root: str, quiet: timedelta = timedelta(hours=1), policy: Policy = DEFAULT_POLICY
     ):
@@ -40,7 +42,7 @@ class AlertThrottle(StreamJob):
     def write(self, batch: DataFrame, commit: str) -> None:
         with Scratch(self.spark) as scratch:
             # With a user's alerts numbered, those held between two sent ones are a difference of numbers.
-            numbered = with_row_number(scratch.keep(batch), ["user_id"], ["arrival_seq"], "seq")
+            numbered = with_row_number(scratch.keep(batch), ["user_id"], ["arrival_seq"], "seq", scratch)
             # Inside a struct the null user is a join key like any other.
             alerts = scratch.keep(numbered).withColumn("key", F.struct("user_id"))
             users = scratch.keep(self._users(alerts))

@@ -24,19 +24,30 @@ def test_from_checkouts_to_marts(spark, sample_root, tmp_path, capsys):
         run("publish", checkouts=data / "checkouts.parquet", store=store, topic=topic, output=tmp_path / "producer")
         run("consume", topic=topic, store=store, output=tmp_path / "consumer", progress=tmp_path / "progress")
     run("ingest", store=store, table="users", feed=data / "user_feed.parquet")
-    run("compact", store=store, output=tmp_path / "compacted")
-    run("reload-late", store=tmp_path / "compacted", warehouse=warehouse)
+    run("track-products", store=store, feed=data / "product_feed.parquet", output=tmp_path)
+    run("replay-rejects", store=store, output=tmp_path / "consumer")
+    run("compact", store=store)
+    run("reload-late", store=store, warehouse=warehouse)
     run("build-models", warehouse=warehouse, models=models)
+    run("name-tables", warehouse=warehouse, models=models)
 
     published = sql_definition("publish_orders")
     dated = "SELECT order_id FROM stored_orders WHERE created_date IS NOT NULL"
     expected = f"{dated} UNION SELECT order_id FROM ({published})"
-    assert tuples(spark.read.parquet(f"{models}/fact_orders"), "order_id") == sorted(fetch(data, expected))
+    assert tuples(spark.table("analytics.fact_orders"), "order_id") == sorted(fetch(data, expected))
     assert spark.read.parquet(f"{tmp_path}/consumer/log").count() == len(fetch(data, published))
     assert "undated rows left behind" in capsys.readouterr().out
 
     with pytest.raises(SystemExit, match="checks failed"):
         run("check", store=store, output=tmp_path / "checks")
+    with pytest.raises(SystemExit, match="checks failed"):
+        run("test-models", store=store, warehouse=warehouse, models=models)
+
+    live = tmp_path / "live"
+    run("produce", checkouts=data / "checkouts.parquet", store=store, topic=live / "topic", output=live / "producer")
+    run("watch-keys", topic=live / "topic", store=store, output=live)
+    assert spark.read.parquet(f"{live}/topic").count() >= len(fetch(data, published))
+    assert spark.read.parquet(f"{live}/violations").isEmpty()
 
 
 def test_limits_can_be_set_on_the_command_line(spark, sample_root, tmp_path):

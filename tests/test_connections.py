@@ -5,7 +5,9 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import PySparkException
 
+from cartwarden.queries import analysis
 from cartwarden.session import side_by_side
 from cartwarden.sources.jdbc import day_predicates
 from cartwarden.sources.topics import FolderTopic, from_kafka_records, open_topic, to_kafka_records
@@ -27,6 +29,13 @@ def test_scratch_tables_go_with_their_block_and_take_nothing_else_along(spark):
     assert data_files(shared) == before
 
 
+def test_an_iteration_leaves_only_its_result(spark, awkward_shop):
+    folder = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(folder.glob("cartwarden/*"))
+    analysis.voucher_risk_spread(spark, awkward_shop)
+    assert len(set(folder.glob("cartwarden/*")) - before) == 1
+
+
 def test_a_local_session_without_the_setting_gets_one_temporary_folder():
     folders = [None]
     context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append)
@@ -70,6 +79,13 @@ def test_kafka_records_become_messages_with_unique_rising_sequence_numbers(spark
     assert [row[1:] for row in messages] == [(datetime(2025, 3, 1, 12), text) for text in "abé"]
 
 
+def test_a_total_order_is_refused_on_several_partitions(spark):
+    records = spark.range(2).selectExpr("int(id) AS partition", "0L AS offset", "now() AS timestamp", "X'' AS value")
+    assert len(from_kafka_records(records.where("partition = 0"), total_order=True).collect()) == 1
+    with pytest.raises(PySparkException, match="one partition"):
+        from_kafka_records(records, total_order=True).collect()
+
+
 def test_a_database_day_is_divided_without_gap_or_overlap():
     assert day_predicates(date(2025, 2, 28), 2) == [
         "created_date >= TIMESTAMP '2025-02-28 00:00:00' AND created_date < TIMESTAMP '2025-02-28 12:00:00'",

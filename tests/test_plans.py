@@ -9,10 +9,15 @@ from pyspark.sql import functions as F
 
 from cartwarden.operators import joins, ordered
 from cartwarden.plans.loading import extract_day
+from cartwarden.plans.master_keys import with_violations
 from cartwarden.plans.messages import score
 from cartwarden.plans.models import with_product_details
+from cartwarden.plans.quality import failed_checks
 from cartwarden.queries import analysis, catalogue
+from cartwarden.reports.behaviour import velocity
 from cartwarden.sources.shop import ShopData
+from cartwarden.streaming.lookups import ReviewMatcher
+from cartwarden.workspace import Scratch
 from tests.support import settings
 
 REPORTS = [name for name, query in catalogue().items() if query.__module__ == analysis.__name__]
@@ -66,7 +71,8 @@ def test_a_mart_reads_only_the_columns_that_it_needs(spark, sample_shop, plan_of
 
 def test_scoring_neither_shuffles_nor_parses_again_for_a_filter(spark, sample_shop, plan_of):
     plan = plan_of(score(ShopData(spark, sample_shop).messages()).where("status = 'frauds'"))
-    assert "Exchange" not in plan and plan.count("regexp_replace(") == plan.count("from_json(StructField") == 1
+    # One pattern takes the usual layout apart, and one prepares the others for the one parse.
+    assert "Exchange" not in plan and (plan.count("regexp_replace("), plan.count("from_json(")) == (2, 1)
 
 
 def test_the_code_generated_for_scoring_is_small_enough_for_the_jvm_to_compile(spark, sample_shop, plan_of):
@@ -98,3 +104,38 @@ def test_a_hot_group_is_split_in_windows(spark, skewed_orders):
         assert largest_task_share(ordered.with_previous(skewed_orders, keys, order, [])) < 0.1
         lookbacks = {"recent": ordered.Lookback("order_id", 100)}
         assert largest_task_share(ordered.with_lookbacks(skewed_orders, keys, *order, lookbacks)) < 0.1
+
+
+def test_velocity_scans_the_orders_twice_and_splits_a_hot_user(spark, skewed_orders):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    created = "timestampadd(SECOND, at, TIMESTAMP_NTZ '2025-01-01 00:00:00') AS created_date"
+    orders = skewed_orders.selectExpr("order_id", "product_id AS user_id", "1 AS amount", "'frauds' AS status", created)
+    with settings(spark, SKEW_PRONE):
+        assert largest_task_share(velocity(orders.mapInArrow(counted, orders.schema))) < 0.1
+    assert rows_read.value == 2 * orders.count()
+
+
+def test_orders_without_a_voucher_stay_out_of_the_voucher_shuffle(spark, sample_shop, plan_of):
+    shop = ShopData(spark, sample_shop)
+    with settings(spark, SKEW_PRONE):
+        plan = plan_of(with_violations(shop.checkouts(), shop))
+    inputs = re.findall(r"Exchange hashpartitioning\(voucher_code.*?PushedFilters: \[(.*?)\]", plan, re.DOTALL)
+    assert len(inputs) == 2 and all("IsNotNull(voucher_code)" in filters for filters in inputs)
+
+
+def test_quality_checks_do_not_shuffle_the_orders(spark, sample_shop, plan_of):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "4k"}), Scratch(spark) as scratch:
+        assert "Exchange hashpartitioning" not in plan_of(failed_checks(ShopData(spark, sample_shop), scratch))
+
+
+def test_reviews_are_matched_by_id_and_time(spark, sample_shop, plan_of, tmp_path):
+    shop = ShopData(spark, sample_shop)
+    with settings(spark, SKEW_PRONE):
+        plan = plan_of(ReviewMatcher(spark, str(tmp_path))._pairs(score(shop.messages()), shop.reviews()))
+    assert len(re.findall(r"Exchange hashpartitioning\(order_id#\d+, period#", plan)) == 2

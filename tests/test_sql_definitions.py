@@ -11,6 +11,7 @@ from tests.support import assert_matches_sql, settings
 
 QUERIES = catalogue()
 STATED_IN_SQL = [name for name in QUERIES if sql_definition(name)]
+PUBLISHERS = ["publish_orders", "stream_publish"]
 
 # What a large cluster in another part of the world would do: no broadcasts, many slices and micro-batches,
 # and a time zone whose clocks skip an hour in which the awkward shop has orders.
@@ -34,11 +35,12 @@ def test_on_awkward_rows_with_unhelpful_settings(spark, awkward_shop, name):
         assert_matches_sql(QUERIES[name](spark, awkward_shop), name, awkward_shop)
 
 
-@pytest.mark.parametrize("name", [name for name in STATED_IN_SQL if name != "publish_orders"])
+@pytest.mark.parametrize("name", [name for name in STATED_IN_SQL if name not in PUBLISHERS])
 def test_on_empty_tables(spark, empty_shop, name):
     assert_matches_sql(QUERIES[name](spark, empty_shop), name, empty_shop)
 
 
-def test_publishing_refuses_empty_master_tables(spark, empty_shop):
+@pytest.mark.parametrize("name", PUBLISHERS)
+def test_publishing_refuses_empty_master_tables(spark, empty_shop, name):
     with pytest.raises(NoMasterDataError):
-        QUERIES["publish_orders"](spark, empty_shop)
+        QUERIES[name](spark, empty_shop)

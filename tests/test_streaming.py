@@ -1,8 +1,9 @@
 """Streaming jobs give the same result however the stream is cut, and wherever they crash."""
 
+import shutil
 import threading
 from collections.abc import Callable, Sequence
-from datetime import timedelta
+from datetime import datetime, timedelta
 from pathlib import Path
 from typing import NamedTuple
 
@@ -14,9 +15,11 @@ from pyspark.sql import DataFrame
 from cartwarden import files
 from cartwarden.learning.scorecard import Scorecard
 from cartwarden.plans.ingest import ingest_feed
+from cartwarden.plans.producer import sent_checkouts
+from cartwarden.plans.replay import replay_rejects
 from cartwarden.plans.store_setup import restore_store
 from cartwarden.schemas import MASTERS, MESSAGE_DDL, ORDERS, USERS
-from cartwarden.sources.shop import BATCH_BYTES_SETTING, ShopData, stream_parquet
+from cartwarden.sources.shop import BATCH_BYTES_SETTING, BATCH_MESSAGES_SETTING, ShopData, stream_parquet
 from cartwarden.sources.store import Store
 from cartwarden.sources.topics import FolderTopic
 from cartwarden.streaming.consumer import AlertOutbox, DecisionLog, OrderConsumer
@@ -24,6 +27,7 @@ from cartwarden.streaming.first_arrivals import FactFeed, OrderDeduplicator, Rep
 from cartwarden.streaming.job import StreamJob
 from cartwarden.streaming.lookups import MasterKeyWatch, ReviewMatcher
 from cartwarden.streaming.monitors import BurstMonitor, HourlyMonitor, SessionTracker
+from cartwarden.streaming.publisher import CheckoutPublisher
 from cartwarden.streaming.scoring import ModelScorer
 from cartwarden.streaming.throttle import AlertThrottle
 from tests.awkward_shop import awkward_tables
@@ -46,12 +50,12 @@ def consumer_with_history(shop: ShopData, root: str) -> OrderConsumer:
     return OrderConsumer(store, root)
 
 
-def watch_with_feeds(shop: ShopData, root: str) -> MasterKeyWatch:
+def fed_masters(shop: ShopData, root: str) -> Store:
     store = Store(shop.spark, f"{root}/store")
     restore_store(store, shop, MASTERS)
     for spec in MASTERS:
         ingest_feed(store, spec, shop.feed(spec))
-    return MasterKeyWatch(store, root)
+    return store
 
 
 CASES = {
@@ -70,7 +74,12 @@ CASES = {
     "stream_hourly_fraud": Case(plain(HourlyMonitor)),
     "stream_order_bursts": Case(plain(BurstMonitor), ("checkouts",)),
     "stream_user_sessions": Case(plain(SessionTracker), ("checkouts",)),
-    "stream_reference_check": Case(watch_with_feeds),
+    "stream_reference_check": Case(lambda shop, root: MasterKeyWatch(fed_masters(shop, root), root)),
+    "stream_publish": Case(
+        lambda shop, root: CheckoutPublisher(fed_masters(shop, root), FolderTopic(shop.spark, f"{root}/topic"), root),
+        ("checkouts",),
+        lambda job, _: sent_checkouts(job.topic.messages.read(), job.result()),
+    ),
     "stream_review_match": Case(plain(ReviewMatcher), ("order_messages", "order_reviews")),
 }
 
@@ -132,21 +141,85 @@ def test_cuts_and_crashes_change_no_model_score(spark, awkward_shop, tmp_path, r
     assert tuples(shaken.result()) == expected and len({row[-1] for row in expected}) == 4
 
 
-@pytest.mark.parametrize("in_order, batches", [(True, 1), (False, 3)])
-def test_a_backlog_is_divided_only_where_order_does_not_matter(spark, awkward_shop, tmp_path, in_order, batches):
+def test_a_backlog_whose_order_does_not_matter_is_divided_by_files(spark, awkward_shop, tmp_path):
     job = DecisionLog(spark, str(tmp_path))
     with settings(spark, {BATCH_BYTES_SETTING: 1}):
-        job.drain(ShopData(spark, awkward_shop).message_stream(in_order))
-    assert len(job.log.commits()) == batches
+        job.drain(ShopData(spark, awkward_shop).message_stream(in_order=False))
+    assert len(job.log.commits()) == 3
+
+
+@pytest.mark.parametrize("name", ["consume_orders", "stream_dedup"])
+def test_a_shuffled_backlog_is_worked_off_in_order_and_resumed_where_it_broke(spark, awkward_shop, tmp_path, name):
+    source = shutil.copytree(f"{awkward_shop}/order_messages.parquet", tmp_path / "source")
+    job = CASES[name].make(ShopData(spark, awkward_shop), f"{tmp_path}/job")
+    transform, batches = job.transform, []
+
+    def note_and_fail_once(messages: DataFrame) -> DataFrame:
+        batches.append([arrival_seq for (arrival_seq,) in tuples(messages, "arrival_seq")])
+        if len(batches) == 2:
+            raise RuntimeError("crash made up for the test")
+        return transform(messages)
+
+    job.transform, arrivals = note_and_fail_once, sorted(row["arrival_seq"] for row in awkward_tables()["order_messages"])
+    with settings(spark, {BATCH_MESSAGES_SETTING: len(arrivals) // 2}):
+        with pytest.raises(StreamingQueryException):
+            job.drain(stream_parquet(spark, str(source), MESSAGE_DDL))
+        # Deliberately corrupted, so that reading the source again would fail.
+        for file in data_files(source):
+            file.write_bytes(b"not Parquet")
+        result = job.drain(stream_parquet(spark, str(source), MESSAGE_DDL))
+    assert batches[1] == batches[2] and sum([batches[0], *batches[2:]], []) == arrivals
+    assert max(map(len, batches)) <= len(arrivals) // 2
+    assert_matches_sql(result, name, awkward_shop)
+
+
+def test_crowded_sequence_numbers_are_divided_again_and_the_copy_is_removed(spark, tmp_path):
+    topic, job = FolderTopic(spark, f"{tmp_path}/topic"), OrderDeduplicator(spark, f"{tmp_path}/job")
+    numbers = [-(2**62), 4, 3, 2, 2**62]
+    topic.publish(frame(spark, [message(n, str(abs(n) < 9), NOON) for n in numbers], MESSAGE_DDL))
+    job.batch_size = 2
+    assert tuples(job.drain(topic.stream()), "arrival_seq") == [(-(2**62),), (2,)]
+    assert len(job.orders.commits()) == 4 and not data_files(tmp_path / "job/_backlogs")
+
+
+def test_an_interrupted_replay_is_completed_and_a_further_one_does_nothing(spark, tmp_path, monkeypatch):
+    # The messages are deliberately malformed.
+    rows = [
+        message(1, "quoted", quantity=" +7 ", country="SG"),
+        message(2, "quoted", amount="Rp 1500"),
+        message(3, "local", amount="Rp. -1.500.000", created_date="02/03/2025 01:02:03"),
+        message(4, "resent", amount="Rp1.500"),
+        message(5, "resent"),
+        *(message(6, "a", amount="Rp.1.50"), message(7, "b", created_date="31/02/2025"), message(8, "c", quantity=7.0)),
+    ]
+    topic, consumer = FolderTopic(spark, f"{tmp_path}/topic"), OrderConsumer(Store(spark, str(tmp_path)), str(tmp_path))
+    topic.publish(frame(spark, rows, MESSAGE_DDL))
+    consumer.drain(topic.stream())
+    with monkeypatch.context() as patch, pytest.raises(AttributeError):
+        patch.delattr(consumer, "alerts")
+        replay_rejects(consumer)
+
+    assert tuples(replay_rejects(consumer), "arrival_seq", "outcome", "quantity", "amount", "created_date") == [
+        (1, "recovered", 7, 100_000, NOON),
+        (2, "duplicate", 1, 1500, NOON),
+        (3, "recovered", 1, -1_500_000, datetime(2025, 3, 2, 1, 2, 3)),
+        (4, "duplicate", 1, 1500, NOON),
+        *((n, "unmendable", None, None, None) for n in (6, 7, 8)),
+    ]
+    assert tuples(consumer.result(), "arrival_seq") == [(1,), (3,), (5,)]
+    assert tuples(consumer.alerts.read(), "arrival_seq") == [(1,)]
+    written = data_files(tmp_path)
+    assert replay_rejects(consumer).count() == 7 and data_files(tmp_path) == written
 
 
 def test_a_restart_reads_only_new_messages_and_without_any_writes_nothing(spark, tmp_path):
     topic, output = FolderTopic(spark, f"{tmp_path}/topic"), Path(tmp_path, "output")
 
-    def restart() -> int:
+    def restart() -> float:
         query = OrderConsumer(Store(spark, f"{output}/store"), str(output)).start(topic.stream())
         query.awaitTermination()
-        return sum(progress.numInputRows for progress in query.recentProgress)
+        # A new batch is read twice: for its size, and to handle it.
+        return sum(progress.numInputRows for progress in query.recentProgress) / 2
 
     assert restart() == 0
     topic.publish(frame(spark, [message(1, "a"), message(2, "b")], MESSAGE_DDL))
