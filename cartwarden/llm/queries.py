@@ -6,7 +6,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwarden.llm import extraction, jaccard, licences, mixing, packing, quality, repeats, search
+from cartwarden.llm import chat, extraction, fingerprints, jaccard, licences, mixing, packing, quality, repeats, search
 
 # Sources weigh 3, 1, 2 in turn and share one and a half times the corpus; none is taken more than twice.
 STANDARD_MIX = mixing.Recipe(mixing.cycling_weights([3, 1, 2]), volume=1.5, max_rate=2)
@@ -52,6 +52,17 @@ def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return extracted.select("page_id", "url", "text", n_chars, "path", "by_consensus")
 
 
+def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation as training text, with the spans that the loss applies to."""
+    return chat.format_chats(read_table(spark, data_dir, "conversations"))
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's fingerprint, by a lexicon drawn from all of them."""
+    docs = read_table(spark, data_dir, "documents")
+    return fingerprints.fingerprint(docs, fingerprints.build_lexicon(docs))
+
+
 def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences that each document declares, joined by AND, with the most restrictive category and the evidence."""
     scanned = licences.scan_licences(read_table(spark, data_dir, "documents"))

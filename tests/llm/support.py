@@ -4,6 +4,7 @@ import random
 from collections.abc import Iterable
 from pathlib import Path
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -31,3 +32,13 @@ def prose(seed: object, words: int, vocabulary: int = 5000) -> str:
 
 def sample_table(folder: str, name: str) -> list[dict]:
     return pq.read_table(Path(folder, f"{name}.parquet")).to_pylist()
+
+
+def assert_same_as_sql(result: DataFrame, sql: str, folder: str) -> None:
+    with duckdb.connect() as connection:
+        for name in ("documents", "embeddings", "conversations"):
+            connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
+        expected = pa.table(connection.sql(sql))
+    actual, order = result.toArrow(), [(name, "ascending") for name in result.columns]
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
+    assert actual.sort_by(order).to_pylist() == expected.sort_by(order).to_pylist()
