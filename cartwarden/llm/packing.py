@@ -46,7 +46,9 @@ class Layout:
         return self.pad_id.to_bytes(4, "little") * (0 if length.bit_count() == 1 else self.window - length)
 
 
-def pack(docs: DataFrame, tokenizer_file: str | Path, layout: Layout = Layout(), shards: int | None = None) -> DataFrame:
+def pack(
+    docs: DataFrame, tokenizer_file: str | Path, layout: Layout = Layout(), shards: int | None = None
+) -> DataFrame:
     """Pack `docs` (doc_id, text) into rows (sequence_id, n_tokens, token_ids, pieces).
 
     `token_ids` is the padded sequence as little-endian unsigned 32-bit integers, and `n_tokens` its length without
@@ -57,14 +59,15 @@ def pack(docs: DataFrame, tokenizer_file: str | Path, layout: Layout = Layout(),
     Rows are dealt out evenly to `shards` tasks, by default as many as their size asks for, which also keeps the
     copies of a document apart. A shard is sorted before it is packed, so a retried task gives the same sequences.
     """
-    docs = docs.select(F.col("doc_id").cast("bigint"), "text")
-    definition = Path(tokenizer_file).read_text("utf-8")
+    docs = docs.select(F.col("doc_id").cast("bigint"), F.make_valid_utf8("text").alias("text"))
+    # A worker keeps a broadcast value from task to task, and with it the words that the encoder has met.
+    encoder = docs.sparkSession.sparkContext.broadcast(TextEncoder(Path(tokenizer_file).read_text("utf-8")))
 
     def pack_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Spark already runs one task per core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         next_id = TaskContext.get().partitionId() << 32
-        for sequences in _sequences(batches, TextEncoder(definition), layout):
+        for sequences in _sequences(batches, encoder.value, layout):
             step = max(1, _TEXT_PER_STEP // layout.window)
             for start in range(0, len(sequences), step):
                 yield _as_batch(sequences[start : start + step], next_id + start, layout)

@@ -1,24 +1,36 @@
 """Token ids for batches of texts, from a tokenizer file of the `tokenizers` library."""
 
 import json
-from array import array
+import string
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from cartwarden.llm import arrays
 
-# About 100 MB of remembered words. Beyond it, further words are simply encoded each time.
-_CACHE_WORDS, _CACHED_WORD_BYTES = 700_000, 48
-_WORDS_PER_CALL = 4096
+# Memory for remembered words, each of which costs some bookkeeping. Further words are simply encoded each time.
+_CACHE_BYTES, _BYTES_PER_ENTRY = 128 * 2**20, 120
+_WORDS_PER_TEXT = 128
+
+
+def _byte_class(members: bytes) -> np.ndarray:
+    return np.isin(np.arange(256), list(members))
+
+
+_LETTER = _byte_class(string.ascii_letters.encode())
+_VISIBLE = _byte_class(bytes(range(0x21, 0x7F)))
+# Unicode's further white space begins with the bytes C2 and E1 to E3.
+_BEGINS_VISIBLE = _VISIBLE | _byte_class(bytes([*range(0xC3, 0xE1), *range(0xE4, 0xF5)]))
 
 
 class TextEncoder:
     """Gives the ids that the tokenizer gives for whole texts without added special tokens, several times faster.
 
-    A byte-level tokenizer never merges across the space before a word, so each distinct word needs to be encoded
-    only once. Tokenizers of any other kind get the texts whole.
+    A byte-level tokenizer never merges across the edge of a word, so each distinct word needs to be encoded only
+    once. Tokenizers of any other kind get the texts whole.
     """
 
     def __init__(self, definition: str):
@@ -26,49 +38,87 @@ class TextEncoder:
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
         self._by_word = _is_independent_by_word(json.loads(definition))
+        # A byte-level vocabulary spells each byte as one character.
+        vocabulary = self._tokenizer.get_vocab()
+        self._token_bytes = np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(np.int64)
         self._known: dict[bytes, bytes] = {}
+        self._cache_room = _CACHE_BYTES
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts as unsigned 32-bit integers, and their bounds. Null counts as empty."""
+        if not self._by_word:
+            return self._encode_whole(texts.fill_null("").to_pylist())
         data, bounds = arrays.utf8_bytes(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        if self._by_word:
-            # A space within other white space may belong to a token of white space, so one neighbour must be solid.
-            solid = (data > 0x20) & (data < 0x7F)
-            is_cut[1:-2] = (data[1:-1] == 0x20) & (solid[:-2] | solid[2:])
-            is_cut[bounds[1:] - 1] = False
-        is_cut[bounds] = True
-        cuts = np.flatnonzero(is_cut)
-        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
-        words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
-
-        encoded, encoded_bounds = arrays.utf8_bytes(self._encode_words(words.dictionary))
+        edges = _word_edges(data, bounds)
+        words = _as_binary(data, edges).dictionary_encode()
+
+        encoded, encoded_bounds = arrays.utf8_bytes(self._look_up(words.dictionary))
         which = words.indices.to_numpy()
         starts, lengths = (encoded_bounds[:-1] // 4)[which], (np.diff(encoded_bounds) // 4)[which]
         ids = encoded.view(np.uint32)[arrays.spread(starts, lengths)]
-        return ids, arrays.bounds_of(lengths)[np.searchsorted(cuts, bounds)]
-
-    def _encode_words(self, distinct: pa.Array) -> pa.Array:
-        words = distinct.to_numpy(zero_copy_only=False).tolist()
-        encoded = list(map(self._known.get, words))
-        missing = [index for index, ids in enumerate(encoded) if ids is None]
-        for start in range(0, len(missing), _WORDS_PER_CALL):
-            indices = missing[start : start + _WORDS_PER_CALL]
-            texts = [words[index].decode(errors="replace") for index in indices]
-            for index, encoding in zip(indices, self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-                encoded[index] = array("I", encoding.ids).tobytes()
-                if len(self._known) < _CACHE_WORDS and len(words[index]) <= _CACHED_WORD_BYTES:
-                    self._known[words[index]] = encoded[index]
+        return ids, arrays.bounds_of(lengths)[np.searchsorted(edges, bounds)]
+
+    def _look_up(self, distinct: pa.Array) -> pa.Array:
+        words = distinct.to_numpy(zero_copy_only=False)
+        encoded = np.fromiter(map(self._known.get, words), object, len(words))
+        missing = np.flatnonzero(~encoded.astype(bool))
+        if len(missing):
+            fresh = self._encode_words(distinct.take(missing))
+            encoded[missing] = fresh.to_numpy(zero_copy_only=False)
+            if (cost := 2 * fresh.nbytes + _BYTES_PER_ENTRY * len(missing)) <= self._cache_room:
+                self._known.update(zip(words[missing], encoded[missing]))
+                self._cache_room -= cost
         return pa.array(encoded, pa.large_binary())
 
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Each text costs the tokenizer time, so words that begin with a space are strung together and parted again."""
+        data, bounds = arrays.utf8_bytes(words)
+        starts, raw = bounds[:-1], data.tobytes()
+        can_follow = (data[starts] == 0x20) & _BEGINS_VISIBLE[data[np.minimum(starts + 1, bounds[1:] - 1)]]
+        can_follow[::_WORDS_PER_TEXT] = False
+        ids, _ = self._encode_whole([raw[a:b].decode() for a, b in pairwise([*starts[~can_follow].tolist(), len(raw)])])
+        return _as_binary(ids, 4 * np.searchsorted(arrays.bounds_of(self._token_bytes[ids]), bounds))
+
+    def _encode_whole(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(ids), np.uint32), arrays.bounds_of(list(map(len, ids)))
+
+
+def _word_edges(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Places at which the texts can be cut without changing their tokens."""
+    # Each byte's neighbours within its own text, or 0.
+    before, after = np.append(np.uint8(0), data), np.append(data, np.uint8(0))
+    before[bounds] = after[bounds] = 0
+    follows_visible, precedes_visible = _VISIBLE[before[:-1]], _BEGINS_VISIBLE[after[1:]]
+
+    # White space within other white space may belong to one token with it, so a neighbour must be visible.
+    line_end = (data == ord("\n")) & follows_visible
+    space = (data == ord(" ")) & (follows_visible | precedes_visible)
+    stop = ((data == ord(".")) | (data == ord(","))) & _LETTER[before[:-1]]
+    is_edge = np.append(line_end | space | stop, True)
+    is_edge[1:] |= line_end & precedes_visible
+    is_edge[bounds] = True
+    return np.flatnonzero(is_edge)
+
+
+def _as_binary(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(data)])
+
 
 def _is_independent_by_word(definition: dict) -> bool:
-    splitter = definition.get("pre_tokenizer") or {}
-    added = definition.get("added_tokens") or []
+    splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
+
+    def is_plain(token: dict) -> bool:
+        spans_words = any(edge in token["content"] for edge in " \n.,")
+        return token["content"].isascii() and not (spans_words or token["lstrip"] or token["rstrip"])
+
     return (
         definition.get("normalizer") is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
-        and not any(" " in token["content"] or token["lstrip"] or token["rstrip"] for token in added)
+        and model.get("type") == "BPE"
+        and not (model.get("continuing_subword_prefix") or model.get("end_of_word_suffix") or model.get("dropout"))
+        and model["vocab"].keys() >= set(ByteLevel.alphabet())
+        and all(map(is_plain, definition.get("added_tokens") or []))
     )
