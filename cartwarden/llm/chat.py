@@ -191,7 +191,8 @@ def format_chats(
     span = F.struct(body_start.alias("start"), F.length("body").alias("length"))
     loss_span = F.when(F.col("role").isin(*template.trained_roles), span)
     placed = F.struct("end", formatted.alias("text"), loss_span.alias("loss_span"), "attachments")
-    pieces = flat.withColumn("end", end).groupBy("conv_id", "piece").agg(F.sort_array(F.collect_list(placed)).alias("all"))
+    all_turns = F.sort_array(F.collect_list(placed)).alias("all")
+    pieces = flat.withColumn("end", end).groupBy("conv_id", "piece").agg(all_turns)
 
     attached = F.flatten("all.attachments")
     return pieces.select(

@@ -102,7 +102,8 @@ SENTENCES = {
     "zlib-grant": rf"permission is granted to anyone to use this software for any purpose {_words(20)}restrictions",
     "unlicense-release": "this is free and unencumbered software released into the public domain",
     "unlicense-freedom": rf"anyone is free to copy modify publish use compile sell or {_words(25)}by any means",
-    "gnu-no-warranty": rf"(?:this \w+ is )?distributed in the hope that it will be useful {_words(20)}particular purpose",
+    "gnu-no-warranty": rf"(?:this \w+ is )?distributed in the hope that it will be useful {_words(20)}"
+    "particular purpose",
     "gnu-see": rf"see the gnu {_words(1)}general public license for more details",
 }
 

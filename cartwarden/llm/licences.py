@@ -79,7 +79,8 @@ class Recogniser:
         folded = _SENTENCE_END.sub("\n", text).encode("ascii", "replace").translate(_FOLDED)
         raw = folded.replace(b"licenc", b"licens").split(b"\n")
         normal = [b" ".join(sentence.split()) for sentence in raw]
-        known = [_Sentence(self._ids[found.lastindex], *found.span()) for found in self._known.finditer(b"\n".join(normal))]
+        matches = self._known.finditer(b"\n".join(normal))
+        known = [_Sentence(self._ids[match.lastindex], *match.span()) for match in matches]
         if not known:
             return []
 

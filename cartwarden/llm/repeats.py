@@ -58,13 +58,18 @@ def repeated_spans(docs: DataFrame, min_length: int = 100, max_group: int = 256)
 
 
 def cut_repeats(docs: DataFrame, min_length: int = 100, max_group: int = 256) -> DataFrame:
-    """(document, spans, kept) for every row: the row itself, its `repeated_spans`, and the byte strings between them."""
+    """(document, spans, kept) per row: the row itself, its `repeated_spans`, and the byte strings between them."""
     rows = docs.select(F.struct("*").alias("document"), "doc_id")
     marked = rows.join(repeated_spans(docs, min_length, max_group), "doc_id", "left")
-    raw = F.coalesce("document.text", F.lit("")).cast("binary")
     marked = marked.select("document", F.coalesce("spans", F.array()).alias("spans"))
-    starts, ends = F.array_prepend("spans.end", 0), F.array_append("spans.start", F.length(raw))
-    return marked.withColumn("kept", F.zip_with(starts, ends, lambda start, end: raw.substr(start + 1, end - start)))
+
+    def between_spans(raw: Column) -> Column:
+        starts, ends = F.array_prepend("spans.end", 0), F.array_append("spans.start", F.length(raw))
+        return F.zip_with(starts, ends, lambda start, end: raw.substr(start + 1, end - start))
+
+    # Mapping over one element lets all pieces share the text's bytes, which each would otherwise copy whole.
+    kept = F.transform(F.array(F.coalesce("document.text", F.lit("")).cast("binary")), between_spans)[0]
+    return marked.withColumn("kept", kept)
 
 
 def remove_repeats(docs: DataFrame, min_length: int = 100) -> DataFrame:
@@ -159,8 +164,8 @@ def _matches(segments: DataFrame, window: int) -> DataFrame:
             heads = np.flatnonzero(np.diff(repeats, prepend=-2) > 1)
             rows = np.searchsorted(index.bounds, repeats[heads], "right") - 1
             starts = block["origin"].to_numpy()[rows] + repeats[heads] - index.bounds[rows]
-            lengths = np.diff(heads, append=len(repeats)) + window - 1
-            yield pa.record_batch([block["doc_id"].take(rows), starts.astype(np.int32), lengths.astype(np.int32)], _SPAN)
+            lengths = np.diff(heads, append=len(repeats)).astype(np.int32) + window - 1
+            yield pa.record_batch([block["doc_id"].take(rows), starts.astype(np.int32), lengths], _SPAN)
 
     grouped = segments.drop("count").repartition("anchor").distinct().sortWithinPartitions("anchor", "doc_id", "origin")
     return grouped.mapInArrow(match, "doc_id bigint, start int, length int")

@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from cartwarden.llm import arrays
@@ -53,15 +53,16 @@ def top_k_by_inner_product(
         "candidate_block": max(1, -(-candidates.count() // candidate_block)),
     }
 
-    def dealt(rows: DataFrame, own: str, other: str):
+    def dealt(side: DataFrame, own: str, other: str) -> GroupedData:
         block = F.pmod(F.xxhash64("vec_id"), F.lit(grid[own])).cast("int")
         partners = F.explode(F.sequence(F.lit(0), F.lit(grid[other] - 1)))
-        return rows.withColumn(own, block).withColumn(other, partners).groupBy(*grid)
+        return side.withColumn(own, block).withColumn(other, partners).groupBy(*grid)
 
     def search(query_rows: pa.Table, candidate_rows: pa.Table) -> pa.Table:
         return _search_blocks(query_rows, candidate_rows, k, exclude_self, segment_lengths)
 
-    cells = dealt(queries, "query_block", "candidate_block").cogroup(dealt(candidates, "candidate_block", "query_block"))
+    rows, columns = grid
+    cells = dealt(queries, rows, columns).cogroup(dealt(candidates, columns, rows))
     found = cells.applyInArrow(search, "query_id bigint, vec_id bigint, score bigint")
     ranked = top_per_key(found, ["query_id"], [F.desc("score"), "vec_id"], k, place="rank")
     return ranked.select("query_id", "rank", "vec_id", "score")

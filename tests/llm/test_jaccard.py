@@ -16,11 +16,11 @@ def brute_force(texts: dict[int, str | None], similarity: jaccard.Similarity) ->
         words, n = re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower()), similarity.words_per_shingle
         return {tuple(words[start : start + n]) for start in range(max(len(words) - n + 1, bool(words)))}
 
+    def are_similar(one: set, other: set) -> bool:
+        return len(one & other) >= similarity.threshold * len(one | other) > 0
+
     sets = {doc_id: shingles(text) for doc_id, text in texts.items()}
-    links = {
-        a: [b for b in sets if a != b and sets[a] and len(sets[a] & sets[b]) >= similarity.threshold * len(sets[a] | sets[b])]
-        for a in sets
-    }
+    links = {a: [b for b in sets if a != b and are_similar(sets[a], sets[b])] for a in sets}
     least = {doc_id: doc_id for doc_id in sets}
     for _ in sets:
         least = {a: min([least[a], *(least[b] for b in links[a])]) for a in sets}

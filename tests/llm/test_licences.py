@@ -90,8 +90,6 @@ def test_the_sample_has_exactly_the_licences_that_a_plain_search_finds(spark, sa
         "LicenseRef-All-Rights-Reserved": "All rights reserved.",
         "MIT": "Released under the MIT License.",
     }
-    expected = {
-        row["doc_id"]: " AND ".join(name for name, line in lines.items() if line in " ".join(row["text"].split())) or None
-        for row in sample_table(sample_shop, "documents")
-    }
+    texts = {row["doc_id"]: " ".join(row["text"].split()) for row in sample_table(sample_shop, "documents")}
+    expected = {key: " AND ".join(name for name in lines if lines[name] in text) or None for key, text in texts.items()}
     assert dict(tuples(queries.document_licences(spark, sample_shop), "doc_id", "licences")) == expected

@@ -54,7 +54,8 @@ def test_each_stage_acts_on_its_planted_case_and_leaves_clean_documents_alone(sp
         docs = spark.read.parquet(f"{tmp_path}/{name}")
         results.append(docs.toArrow())
     *tables, packed = results
-    assert all(table.schema.types == sample.schema.types and table.column_names == sample.column_names for table in tables)
+    for table in tables:
+        assert (table.column_names, table.schema.types) == (sample.column_names, sample.schema.types)
     filtered, distinct, cut, mixed = (table.to_pylist() for table in tables)
 
     def planted_in(rows: list[dict]) -> dict:
