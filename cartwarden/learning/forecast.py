@@ -93,7 +93,8 @@ def _usual_shares(daily: DataFrame, total_weight: float, weighted_shop_cases: fl
     share = F.col("cases") / F.col("shop_cases")
     from_the_top = Window.partitionBy("category").orderBy(share.desc())
     # A category that never reaches half of the weight has no case on most days: its median is 0.
-    median = F.max(F.when(F.col("reached") >= total_weight / 2, share).otherwise(0)).over(Window.partitionBy("category"))
+    from_the_middle = F.when(F.col("reached") >= total_weight / 2, share).otherwise(0)
+    median = F.max(from_the_middle).over(Window.partitionBy("category"))
     usual_high = F.col("usual") + _ATTACK_DEVIATIONS * F.sqrt(F.col("usual") + 1)
     return (
         daily.withColumn("reached", F.sum("weight").over(from_the_top))

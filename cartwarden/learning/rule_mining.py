@@ -17,7 +17,13 @@ from pyspark.sql import functions as F
 from cartwarden.functions.numbers import total
 from cartwarden.functions.rules import DEFAULT_POLICY, Policy
 from cartwarden.functions.text import holds, sql_text
-from cartwarden.learning.features import FLAGS, HISTORY_NUMBERS, ORDER_NUMBERS, with_history_features, with_order_features
+from cartwarden.learning.features import (
+    FLAGS,
+    HISTORY_NUMBERS,
+    ORDER_NUMBERS,
+    with_history_features,
+    with_order_features,
+)
 from cartwarden.learning.limits import candidate_limits, whole
 from cartwarden.reports.reviews import labelled
 from cartwarden.workspace import Scratch, materialize

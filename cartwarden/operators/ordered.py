@@ -46,7 +46,8 @@ def with_previous(
     """
     position = [*order, *carry]
     # A slice ends with its cut, so the first row of a slice follows the cut before it.
-    sliced = _Cuts(rows, keys, position, scratch).sliced(rows).withColumn("previous", F.get("_cuts", F.col("_slice") - 1))
+    cut_before = F.get("_cuts", F.col("_slice") - 1)
+    sliced = _Cuts(rows, keys, position, scratch).sliced(rows).withColumn("previous", cut_before)
     before = F.lag(F.struct(*position)).over(Window.partitionBy(*keys, "_slice").orderBy(*order))
     return sliced.select(*rows.columns, F.coalesce(before, "previous").alias("previous"))
 

@@ -21,7 +21,7 @@ def check_models(store: TableSource, warehouse: TableSource, models: Mapping[str
     The results are (test_name, failures, passed). The failures name the key or group as `subject`, with the number
     of rows or fraud cases that was `expected` there and that was `found`.
     """
-    tests = _failures_by_test(store, warehouse, models)
+    tests = _failures(store, warehouse, models)
     named = (failed.select(F.lit(name).alias("test_name"), "*") for name, failed in tests.items())
     failures = replace_table(reduce(DataFrame.unionByName, named), root, "model_failures")
     counts = failures.agg(*(total("failures", where=F.col("test_name") == name).alias(name) for name in tests))
@@ -29,7 +29,7 @@ def check_models(store: TableSource, warehouse: TableSource, models: Mapping[str
     return replace_table(results, root, "model_results")
 
 
-def _failures_by_test(store: TableSource, warehouse: TableSource, models: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+def _failures(store: TableSource, warehouse: TableSource, models: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     tests = {}
     for spec, model in ((USERS, "dim_users"), (PRODUCTS, "dim_products"), (ORDERS, "fact_orders")):
         tests[f"{spec.name}_loaded"] = _not_exactly_once(store.read(spec), warehouse.read(spec), spec.key)

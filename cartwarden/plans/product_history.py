@@ -52,13 +52,14 @@ class ProductHistory:
             later = offers.join(opened_at, "product_id", "left").where(is_later).withColumn("number", F.lit(1))
 
             in_turn = scratch.keep(current.unionByName(later.select(*current.columns)))
-            compared = with_previous(in_turn, ["product_id"], ["feed_seq"], _TERMS, scratch)
+            by_product = ["product_id"], ["feed_seq"]
+            compared = with_previous(in_turn, *by_product, _TERMS, scratch)
             same_terms = F.struct(*_TERMS) == F.struct(*(F.col("previous")[name].alias(name) for name in _TERMS))
             openings = scratch.keep(compared.where(F.col("previous").isNull() | ~same_terms).drop("previous"))
             if openings.count() > current.count():
                 # The current version brings its number along, and each further one adds 1.
-                counted = with_running_total(openings, ["product_id"], ["feed_seq"], F.col("number"), "n", scratch=scratch)
-                numbered = scratch.keep(counted.withColumn("number", F.col("n").cast("int")))
+                counted = with_running_total(openings, *by_product, F.col("number"), "so_far", scratch=scratch)
+                numbered = scratch.keep(counted.withColumn("number", F.col("so_far").cast("int")))
                 self.versions.upsert(_closed(numbered), f"merge{len(self.versions.commits())}")
 
     def read(self) -> DataFrame:

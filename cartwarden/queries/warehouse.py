@@ -126,7 +126,8 @@ def _models_behind_the_warehouse(shop: ShopData, day: date) -> tuple[Warehouse,
 
 
 def _by_stage(stages: dict[str, DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, (rows.select(F.lit(name).alias("stage"), "*") for name, rows in stages.items()))
+    named = (rows.select(F.lit(name).alias("stage"), "*") for name, rows in stages.items())
+    return reduce(DataFrame.unionByName, named)
 
 
 def swap_models(spark: SparkSession, data_dir: str, day: date = date(2025, 2, 16)) -> DataFrame:
@@ -168,7 +169,8 @@ def warehouse_catalog(spark: SparkSession, data_dir: str, day: date = date(2025,
     build.run()
     catalog.name_models(build.models)
     tables = {spec.name: catalog.read(spec).drop(LOAD_DAY) for spec in TABLES}
-    return column_dictionary(tables | {name: catalog.model(name) for name in ("dim_users", "dim_products", "fact_orders")})
+    tables |= {name: catalog.model(name) for name in ("dim_users", "dim_products", "fact_orders")}
+    return column_dictionary(tables)
 
 
 def data_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:

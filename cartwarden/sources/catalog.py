@@ -74,7 +74,8 @@ class Catalog:
         self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {name} {location}")
 
     def _view(self, name: str, columns: list[str], source: str) -> None:
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.model_namespace}.{name} AS SELECT {', '.join(columns)} FROM {source}")
+        query = f"SELECT {', '.join(columns)} FROM {source}"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.model_namespace}.{name} AS {query}")
 
     def _files(self, path: str) -> str:
         return "parquet.`{}`".format(self._qualified(path).replace("`", "``"))

@@ -121,7 +121,7 @@ class CompactingTable(AppendTable):
         return Compaction(files_before, self._file_count(after), size)
 
     def superseded(self) -> list[str]:
-        """The folders that compaction has replaced. They may go once no reader or restarting job can still want them."""
+        """The folders that compaction has replaced. They may go once no reader or restart can still want them."""
         runs, replaced, _ = self._snapshot()
         older = [name for name in files.visible_names(self.spark, self._runs_path) if runs and name < runs[-1].name]
         merged = sorted(set(older) - {run.name for run in runs})

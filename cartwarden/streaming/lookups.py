@@ -94,7 +94,8 @@ class ReviewMatcher(StreamJob):
         def period(reading: str) -> Column:
             return F.floor(whole_seconds(F.col(reading)) / (self.horizon // timedelta(seconds=1) + 1))
 
-        deliveries = deliveries.withColumn("period", F.explode(F.array(period("received_at"), period("received_at") + 1)))
+        arrival = period("received_at")
+        deliveries = deliveries.withColumn("period", F.explode(F.array(arrival, arrival + 1)))
         reviews = reviews.withColumn("period", period("reviewed_at"))
         in_time = F.col("reviewed_at").between(F.col("received_at"), F.col("received_at") + self.horizon)
         return deliveries.join(reviews, ["order_id", "period"]).where(in_time)

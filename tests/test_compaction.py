@@ -88,7 +88,8 @@ def test_a_small_batch_reads_only_a_small_part_of_the_index(spark, tmp_path):
 
     (index,) = tmp_path.glob("_compacted/*/index")
     blocks = spark.read.parquet(f"{index}/filter").count()
-    touched = {f"bucket={row[0]}" for row in ids(49_998, 50_003).selectExpr(f"pmod(xxhash64(id), {blocks}) % 50").collect()}
+    buckets = ids(49_998, 50_003).selectExpr(f"pmod(xxhash64(id), {blocks}) % 50")
+    touched = {f"bucket={bucket}" for (bucket,) in buckets.collect()}
     assert len(list(index.glob("keys/bucket=*"))) == 50
     ruin(path for path in data_files(tmp_path) if path.parent.name not in touched)
     with table.unseen(ids(49_998, 50_003), "id") as unseen:

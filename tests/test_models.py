@@ -50,8 +50,8 @@ def test_names_show_later_days_and_only_complete_builds(spark, first_night, tmp_
     assert data_files(tmp_path) == written
     assert [catalog.model(name).count() for name in MODEL_TABLES] == [1, 0, 1, 1, 1, 1]
 
-    during = []
-    ModelBuild(spark, catalog, models.root).run(audit=lambda core: during.extend([core["fact_orders"].count(), *seen()]))
+    during, rebuild = [], ModelBuild(spark, catalog, models.root)
+    rebuild.run(audit=lambda core: during.extend([core["fact_orders"].count(), *seen()]))
     assert (during, seen()) == ([2, 1, 1, 1], [2, 2, 2])
 
     other = Warehouse(spark, f"{tmp_path}/other")

@@ -146,7 +146,8 @@ def test_nearest_sources_take_few_steps_even_along_a_long_chain(spark, edges, sp
     steps, passed_on = [], graph._passed_on
     monkeypatch.setattr(graph, "_passed_on", lambda *arguments: steps.append(1) or passed_on(*arguments))
     sources = [a for a, _ in edges[::spacing]] + [-1, -1]
-    found = nearest_sources(spark.createDataFrame(edges, "a int, b int"), spark.createDataFrame(zip(sources), "node int"))
+    starts = spark.createDataFrame(zip(sources), "node int")
+    found = nearest_sources(spark.createDataFrame(edges, "a int, b int"), starts)
     assert len(steps) <= 20
     assert tuples(found) == sorted((node, *way) for node, way in search(edges, sources).items())
 

@@ -124,7 +124,8 @@ def test_vouchers_are_stamped_with_their_load_time_and_expire_as_written(spark,
 
 def test_the_product_history_is_the_same_in_several_runs_and_after_repeats(spark, tmp_path):
     prices = ["1", "2", "2", None, None, "1"]
-    feed = frame(spark, [offer(n, n // 2, product_id="P1", price=price) for n, price in enumerate(prices)], PRODUCTS.feed_ddl)
+    offers = [offer(n, n // 2, product_id="P1", price=price) for n, price in enumerate(prices)]
+    feed = frame(spark, offers, PRODUCTS.feed_ddl)
     history = ProductHistory(spark, str(tmp_path))
     for batches in ("batch_id = 0", "batch_id <= 1", "batch_id = 2"):
         history.start(frame(spark, [{"product_id": "P1", "price": 1}], PRODUCTS.ddl))

@@ -160,7 +160,8 @@ def test_a_shuffled_backlog_is_worked_off_in_order_and_resumed_where_it_broke(sp
             raise RuntimeError("crash made up for the test")
         return transform(messages)
 
-    job.transform, arrivals = note_and_fail_once, sorted(row["arrival_seq"] for row in awkward_tables()["order_messages"])
+    job.transform = note_and_fail_once
+    arrivals = sorted(row["arrival_seq"] for row in awkward_tables()["order_messages"])
     with settings(spark, {BATCH_MESSAGES_SETTING: len(arrivals) // 2}):
         with pytest.raises(StreamingQueryException):
             job.drain(stream_parquet(spark, str(source), MESSAGE_DDL))

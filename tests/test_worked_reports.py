@@ -38,7 +38,8 @@ REVIEWS = [
 
 def stored_order(order_id: str, user_id: str, product_id: str, at: str | None, *values) -> dict:
     rest = dict(zip(("quantity", "amount", "voucher_code", "country", "status"), values))
-    return order(order_id, user_id=user_id, product_id=product_id, created_date=at and datetime.fromisoformat(at), **rest)
+    created_date = at and datetime.fromisoformat(at)
+    return order(order_id, user_id=user_id, product_id=product_id, created_date=created_date, **rest)
 
 
 def offer(feed_seq: int, batch_id: int, product_id: str, price: str) -> dict:
@@ -97,7 +98,8 @@ def shop(tmp_path_factory) -> str:
 
 
 def test_a_spike_needs_two_weeks_of_history_five_cases_and_more_than_thrice_the_mean(spark, tmp_path):
-    cases = {"early": {13: 9}, "few": {14: 4}, "thrice": {0: 20, 13: 8, 14: 6}, "more": {0: 27, 14: 6}, "new": {0: 99, 15: 5}}
+    cases = {"early": {13: 9}, "few": {14: 4}, "thrice": {0: 20, 13: 8, 14: 6}}
+    cases |= {"more": {0: 27, 14: 6}, "new": {0: 99, 15: 5}}
     orders = [
         order(f"{product}-{day}-{n}", product_id=product, created_date=NOON + timedelta(days=day), status="frauds")
         for product, days in cases.items()
@@ -172,13 +174,14 @@ def test_risk_spreads_for_exactly_ten_steps(spark, shop):
 
 
 def test_a_split_purchase_ends_at_four_in_the_morning(spark, shop):
-    assert tuples(analysis.split_night_orders(spark, shop)) == [("U1", MONDAY, 2, 101, 100 * MILLION + 1, 100 * MILLION)]
+    nights = tuples(analysis.split_night_orders(spark, shop))
+    assert nights == [("U1", MONDAY, 2, 101, 100 * MILLION + 1, 100 * MILLION)]
 
 
 def test_each_limit_of_the_sweep_is_strict(spark, tmp_path):
     night, dawn = NOON.replace(hour=3), NOON.replace(hour=4)
-    orders = [order("a", created_date=night, quantity=125, amount=1), order("b", created_date=dawn, amount=200 * MILLION)]
-    orders.append(order("c", voucher_code=" ", amount=5 * MILLION))
+    orders = [order("a", created_date=night, quantity=125, amount=1)]
+    orders += [order("b", created_date=dawn, amount=200 * MILLION), order("c", voucher_code=" ", amount=5 * MILLION)]
     rows = tuples(analysis.threshold_sweep(spark, write_shop(tmp_path, {"stored_orders": orders})))
     sweep = {(end, items, amount // MILLION, small // MILLION): rest for end, items, amount, small, *rest in rows}
     assert len(sweep) == 81 and sweep[4, 100, 100, 5] == [1, 1, 0, 0]
