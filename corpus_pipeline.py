@@ -1,13 +1,19 @@
 """From raw documents to packed training sequences.
 
 Every stage takes the documents that the one before it kept. All but the last return documents again, and each
-result is written to the shared folder and read back, so a failure never repeats an earlier stage.
+result is written to the shared folder and read back, so a lost executor never repeats an earlier stage.
+Further columns pass through unchanged until packing. Texts count whole at any length, and a null text as empty.
+
+Run it as `python corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER`.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwarden.llm import jaccard, mixing, packing, quality, queries, repeats
+from cartwarden.session import build_session
 from cartwarden.workspace import Scratch, materialize
 
 
@@ -17,7 +23,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of exact and near copies, keep the smallest id. Documents without words are no copies."""
+    """Of each group of exact and near copies, keep the smallest id, once. Documents without words are no copies."""
     return jaccard.drop_near_duplicates(docs)
 
 
@@ -53,3 +59,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in document_stages:
             docs = scratch.keep(stage(spark, docs, sf_dir))
         return materialize(last_stage(spark, docs, sf_dir), last_name)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the sequences")
+    args = parser.parse_args()
+    run(build_session("corpus pipeline"), args.data).write.parquet(args.output)
