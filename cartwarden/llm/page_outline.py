@@ -38,7 +38,7 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 # Classes that describe a page's state or topic rather than the element, such as has-sidebar or tag-cookies.
-_INCIDENTAL_CLASS = re.compile(r"(?:category|has|is|no|tag|with)[-_]")
+_INCIDENTAL_CLASS = re.compile(r"(?:category|is|tag|(?:.*[-_])?(?:has|no|with))[-_]")
 _WORD, _NUMBER = re.compile(r"[a-z]+"), re.compile(r"\d+")
 
 

@@ -23,7 +23,7 @@ def pages(spark, rows):
         ("<nav><ul><li><a>no</a></ul></nav>1 < 2<footer>no</footer><aside>no</aside><form>no</form>", ["1 < 2"]),
         ('<p class="ad">no<p>yes<div id=comments><article>no</article></div><i hidden>no</i>', ["yes"]),
         ("<header>no</header><article><header><h1 id=ad>yes</h1></header><footer>no</footer>", ["yes"]),
-        ('<div class="has-sidebar road">yes</div><form><main>too</main>no</form>', ["yes", "too"]),
+        ('<div class="page-with-sidebar road">yes</div><form><main>too</main>no</form>', ["yes", "too"]),
         ('<ul><li class="promo">no<li>one<li>two</ul></div></span>three', ["one", "two", "three"]),
         ('<div role="navigation">no</div><div style="display: none">no</div><svg/>yes<a href="cut', ["yes"]),
         ("&#" + "9" * 5000 + ";", ["�"]),
