@@ -165,7 +165,7 @@ def format_chats(
 
     Null roles, texts, parts and contents are empty. Rows without a turn number come last, rows with the same
     number are ordered by role and text, and repeated rows are repeated turns. Null conv_ids form one
-    conversation. Other columns are ignored.
+    conversation. No text is shortened, other columns are ignored, and an empty table gives no rows.
     """
     content = F.array(part("text", text=F.col("text"))) if content is None else content
 

@@ -30,7 +30,8 @@ def extract_main_text(pages: DataFrame, paths: DataFrame | None = None) -> DataF
     comments. Character references are decoded, white space and line breaks within a block become one space, and
     blocks are joined by a newline. `path` tells where it was found. A page that has none of its host's winning
     paths, or no host, is read at its own best container. Null or empty html gives an empty text, repeated rows
-    stay repeated, and other columns are ignored. `paths` may be an earlier result of `winning_paths`.
+    stay repeated, and other columns are ignored. Pages of any length are read whole, and an empty table gives no
+    rows. `paths` may be an earlier result of `winning_paths`.
     """
     if paths is None:
         # Once written, the paths have a known size: Spark broadcasts them while small and else splits hot hosts.

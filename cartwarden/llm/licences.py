@@ -33,7 +33,7 @@ def scan_licences(docs: DataFrame, max_gap: int = 200) -> DataFrame:
     `licences` are the sorted distinct SPDX ids, and `category` is the most restrictive of theirs, or null if there
     is none. `findings` are the (licence, form, start, end) in text order, in code points from 0. Up to `max_gap`
     characters of unknown sentences may lie between two sentences of a rule. A null or empty text has no findings,
-    repeated rows stay repeated, and other columns are ignored.
+    a long one is scanned whole, repeated rows stay repeated, other columns are ignored, and no rows give none.
     """
     recogniser = Recogniser(max_gap)
 

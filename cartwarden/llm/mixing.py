@@ -67,7 +67,7 @@ def plan_copies(docs: DataFrame, recipe: Recipe, size: Column | None = None) ->
 
     `docs` needs doc_id and source. `size` gives a row's tokens, by default the words of `text`; null is 0. Rows
     without a source form a source of their own. Repeated rows count each time, and rows with the same id, or
-    with none, toss the same coin.
+    with none, toss the same coin. A document is never cut, however long, and an empty table gives no rows.
     """
     size = F.coalesce(word_count("text") if size is None else size, F.lit(0)).cast("bigint")
     sized = docs.select(F.struct("*").alias("document"), "source", size.alias("size"))

@@ -45,7 +45,8 @@ def top_k_by_inner_product(
     Both inputs have `vec_id` and an integer array `vector`; other columns are ignored. Ties go to the smaller
     vec_id. With `exclude_self`, a query doesn't find the candidate of its own id. Rows with a null id, vector
     or component take no part, repeated rows count once, and shorter vectors are filled up with zeros. Scores
-    are exact as long as they fit 64 bits. A task holds one block of about the given number of rows per side.
+    are exact as long as they fit 64 bits. If either side is empty, so is the result. A task holds one block of
+    about the given number of rows per side.
     """
     queries, candidates = _usable(queries), _usable(candidates)
     grid = {
