@@ -43,9 +43,10 @@ def score_later_orders(
     """Learn from the labelled orders before a day, score all from that day on, and save it all under `root`."""
     spark = orders.sparkSession
     is_later = F.col("created_date") >= midnight(first_scored_day)
-    history = with_history_features(orders.drop("status"), policy).join(labels(reviews), "order_id", "left")
     has_label = F.col("confirmed").isNotNull()
     with Scratch(spark) as scratch:
+        history = with_history_features(orders.drop("status"), scratch, policy)
+        history = history.join(labels(reviews), "order_id", "left")
         features = scratch.keep(with_order_features(history.where(is_later | has_label), users, products, policy))
         examples = features.where(~is_later)
         signals = choose_signals(examples, ORDER_NUMBERS + HISTORY_NUMBERS, policy)

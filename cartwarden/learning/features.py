@@ -7,6 +7,7 @@ from cartwarden.functions.rules import DEFAULT_POLICY, Policy
 from cartwarden.functions.text import holds, non_empty
 from cartwarden.functions.times import DAY, HOUR, MINUTE, micros
 from cartwarden.operators.ordered import Lookback, with_lookbacks
+from cartwarden.workspace import Scratch
 
 FLAGS = ("is_foreign", "has_voucher", "tagged_email", "unknown_user", "unknown_product")
 ORDER_NUMBERS = ("order_hour", "quantity", "amount", "price_percent", "account_age_hours")
@@ -42,7 +43,7 @@ def with_order_features(
     )
 
 
-def with_history_features(orders: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def with_history_features(orders: DataFrame, scratch: Scratch, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The dated orders with the `HISTORY_NUMBERS`: counts of their user's earlier orders, 0 without a user."""
     has_user = F.col("user_id").isNotNull()
     events = orders.where(F.col("created_date").isNotNull()).withColumns(
@@ -59,4 +60,5 @@ def with_history_features(orders: DataFrame, policy: Policy = DEFAULT_POLICY) ->
         "foreign_orders_1h": Lookback("abroad", HOUR),
         "earlier_orders": Lookback("orders"),
     }
-    return with_lookbacks(events, ["user_id"], "at", "order_id", lookbacks).select(*orders.columns, *HISTORY_NUMBERS)
+    counted = with_lookbacks(events, ["user_id"], "at", "order_id", lookbacks, scratch)
+    return counted.select(*orders.columns, *HISTORY_NUMBERS)

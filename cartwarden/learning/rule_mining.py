@@ -66,15 +66,15 @@ def suggest_rules(
     out from learning. The `held_out_` columns are measured on them, and the lift compares a rule's precision
     there with the share of fraud among all that the present rules let through.
     """
-    passed = labelled(with_history_features(orders.drop("status"), policy), reviews).where(~policy.any_rule())
     held_out = F.pmod(F.xxhash64("order_id"), F.lit(100)) < held_out_percent
-    features = with_order_features(passed, users, products, policy)
     columns = *FLAGS, *NUMBERS, *TEXTS, "confirmed", held_out.alias("held_out")
-    examples = materialize(features.select(*columns), "missed-orders")
-
-    training = examples.where(~F.col("held_out"))
-    limits, rules = candidate_limits(training, NUMBERS), []
     with Scratch(orders.sparkSession) as scratch:
+        reviewed = labelled(with_history_features(orders.drop("status"), scratch, policy), reviews)
+        features = with_order_features(reviewed.where(~policy.any_rule()), users, products, policy)
+        examples = materialize(features.select(*columns), "missed-orders")
+
+        training = examples.where(~F.col("held_out"))
+        limits, rules = candidate_limits(training, NUMBERS), []
         uncovered = scratch.keep(_with_steps(training, limits))
         while len(rules) < max_rules and (rule := _learn_rule(uncovered, limits, max_conditions, break_even_precision)):
             rules.append(rule)

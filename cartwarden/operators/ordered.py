@@ -101,7 +101,12 @@ def with_row_number(
 
 
 def with_lookbacks(
-    rows: DataFrame, keys: Sequence[str], time: str, row_id: str, lookbacks: Mapping[str, Lookback]
+    rows: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    row_id: str,
+    lookbacks: Mapping[str, Lookback],
+    scratch: Scratch | None = None,
 ) -> DataFrame:
     """Add sums over the group's rows with a strictly earlier `time`, which is a whole number.
 
@@ -111,8 +116,8 @@ def with_lookbacks(
     """
     lagged = {(column, lag) for column, span in lookbacks.values() for lag in (0, span or 0)}
     sums = {f"_{column}_{lag}": (column, lag) for column, lag in sorted(lagged)}
-    cuts = _Cuts(rows, keys, [time, row_id])
-    sliced = materialize(cuts.sliced(rows).select(*rows.columns, "_slice", "_is_cut"), "slices")
+    cuts = _Cuts(rows, keys, [time, row_id], scratch)
+    sliced = _written(cuts.sliced(rows).select(*rows.columns, "_slice", "_is_cut"), "slices", scratch)
 
     # In an uncut group the rows carry their own values. In a cut one, a stand-in carries them to the slice
     # where they start to count, and rows of the same instant share one stand-in.

@@ -51,12 +51,8 @@ class KeyIndex(NamedTuple):
         return (block % self.buckets).alias("bucket")
 
     def _buckets_of(self, probes: DataFrame, folder: str, schema: StructType) -> DataFrame:
-        spark = probes.sparkSession
-        names = set(files.visible_names(spark, folder))
-        if len(names) > 1:
-            # One number per folder at most, so this is no more than listing them.
-            touched = probes.select(self._bucket(F.col("block"))).distinct().collect()
-            names &= {f"bucket={bucket}" for (bucket,) in touched}
-        if not names:
-            return no_rows(spark, schema)
-        return spark.read.schema(schema).parquet(*(f"{folder}/{name}" for name in sorted(names)))
+        # At most one number per folder of the index is collected, which is less than listing them would fetch.
+        spark, touched = probes.sparkSession, probes.select(self._bucket(F.col("block"))).distinct()
+        numbers = [0] if self.buckets == 1 else [number for (number,) in touched.collect()]
+        paths = [path for number in numbers if files.exists(spark, path := f"{folder}/bucket={number}")]
+        return spark.read.schema(schema).parquet(*paths) if paths else no_rows(spark, schema)

@@ -18,9 +18,10 @@ from cartwarden.plans.ingest import ingest_feed
 from cartwarden.plans.producer import sent_checkouts
 from cartwarden.plans.replay import replay_rejects
 from cartwarden.plans.store_setup import restore_store
-from cartwarden.schemas import MASTERS, MESSAGE_DDL, ORDERS, USERS
+from cartwarden.schemas import CHECKOUT_DDL, MASTERS, MESSAGE_DDL, ORDERS, PRODUCTS, USERS
 from cartwarden.sources.shop import BATCH_BYTES_SETTING, BATCH_MESSAGES_SETTING, ShopData, stream_parquet
 from cartwarden.sources.store import Store
+from cartwarden.sources.tables import AppendTable
 from cartwarden.sources.topics import FolderTopic
 from cartwarden.streaming.consumer import AlertOutbox, DecisionLog, OrderConsumer
 from cartwarden.streaming.first_arrivals import FactFeed, OrderDeduplicator, RepeatOffenders, SavingsTicker
@@ -31,7 +32,18 @@ from cartwarden.streaming.publisher import CheckoutPublisher
 from cartwarden.streaming.scoring import ModelScorer
 from cartwarden.streaming.throttle import AlertThrottle
 from tests.awkward_shop import awkward_tables
-from tests.support import NOON, SHOP_TABLES, assert_matches_sql, data_files, frame, message, settings, to_arrow, tuples
+from tests.support import (
+    NOON,
+    SHOP_TABLES,
+    assert_matches_sql,
+    data_files,
+    frame,
+    message,
+    order,
+    settings,
+    to_arrow,
+    tuples,
+)
 
 
 class Case(NamedTuple):
@@ -254,3 +266,29 @@ def test_a_running_stream_picks_up_new_master_rows(spark, tmp_path):
     finally:
         query.stop()
     assert tuples(job.violations.read(), "arrival_seq", "unknown_user") == [(1, True), (2, True), (3, False)]
+
+
+def test_a_running_producer_picks_up_new_master_rows_and_feeds_the_consumer(spark, tmp_path):
+    store, topic = Store(spark, f"{tmp_path}/store"), FolderTopic(spark, f"{tmp_path}/topic")
+    store.create(USERS, frame(spark, [{"user_id": "U0"}], USERS.ddl))
+    store.create(PRODUCTS, frame(spark, [{"product_id": "P1"}], PRODUCTS.ddl))
+    checkouts, job = AppendTable(spark, f"{tmp_path}/in", CHECKOUT_DDL), CheckoutPublisher(store, topic, str(tmp_path))
+
+    def submit(*seconds: int) -> None:
+        rows = [order(str(n), checkout_seq=n, base_price=5, created_date=NOON + timedelta(seconds=n)) for n in seconds]
+        checkouts.append(frame(spark, rows, CHECKOUT_DDL))
+
+    submit(1)
+    query = job.start(stream_parquet(spark, checkouts.path, CHECKOUT_DDL), every="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        signup = {"feed_seq": 1, "batch_id": 1, "loaded_at": NOON + timedelta(seconds=3), "user_id": "U1"}
+        ingest_feed(store, USERS, frame(spark, [signup], USERS.feed_ddl))
+        submit(2, 3)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    reasons = dict(tuples(job.result(), "checkout_seq", "withheld_reason"))
+    assert reasons == {1: "unknown_user", 2: "unknown_user", 3: None}
+    stored = OrderConsumer(store, f"{tmp_path}/consumer").drain(topic.stream())
+    assert tuples(stored, "order_id", "amount") == [("3", 5)]
