@@ -6,11 +6,13 @@ no index can hold a corpus, so windows that could be equal must first meet in on
 1. Each window chooses as its *anchor* the short substring with the least hash (Roberts et al., 2004). Equal
    windows choose equal anchors, and neighbouring windows with the same anchor form a *segment*.
 2. A segment whose anchor occurs nowhere else holds no repeat. That is most of a corpus, and it never moves.
-3. Identical segments are folded into the earliest, so a passage with a million copies is indexed once.
-4. The distinct segments of each anchor are indexed together, and their matching statistics mark the repeats.
+3. The other segments of an anchor go to one small *group*, mostly together with their neighbours in the text.
+4. Groups are indexed, and the matching statistics mark each window that the index also has at an earlier place.
 
-An anchor can still be crowded, such as a stock phrase that occurs in a million contexts. Its segments then go
-through the same steps with a longer anchor, and at last with the whole window, which leaves nothing crowded.
+An anchor with many occurrences is *crowded*, and would overfill its group. Its identical segments are first folded
+into the earliest, so a passage with a million copies is indexed once. If it is crowded still, like a stock phrase
+in a million contexts, its segments go through the same steps with a longer anchor, and at last with the whole
+window, which leaves nothing crowded.
 """
 
 from collections.abc import Iterator
@@ -30,19 +32,23 @@ from cartwarden.workspace import Scratch, materialize
 _BLOCK_BYTES = 256 * 1024
 # The low bits of an anchor's hash give way to its position within a slice, so that one minimum finds both.
 _POSITION_MASK = np.uint64(2**24 - 1)
-_SPAN = ("doc_id", "start", "length")
+# A stretch is the windows of a document that begin from `start` up to `end`.
+_STRETCH = ("doc_id", "start", "end")
+# A group is the anchors that choose the same cell of this many bytes, out of all cells in which they occur.
+_CELL_BYTES = 256
 
 
-def repeated_spans(docs: DataFrame, min_length: int = 100, max_group: int = 256) -> DataFrame:
+def repeated_spans(docs: DataFrame, min_length: int = 100, crowd: int = 32) -> DataFrame:
     """(doc_id, spans) for the documents (doc_id, text) that repeat something: sorted maximal byte ranges (start, end).
 
     A byte is in a span if it lies in `min_length` UTF-8 bytes that also start earlier, in a document with a smaller
     id or in the same one. Occurrences may overlap but never cross documents. Null texts are empty, rows without an
-    id take no part, and rows that repeat an id are taken to be copies and count once. An anchor is crowded beyond
-    `max_group` distinct segments; this affects only how the work is divided.
+    id take no part, and rows that repeat an id are taken to be copies and count once. Texts of any length count
+    whole, other columns are ignored, and an empty table gives no rows. An anchor is crowded beyond `crowd`
+    occurrences; this affects only how the work is divided.
     """
-    if min_length < 1 or 2 * min_length * max_group + _BLOCK_BYTES > MAX_SYMBOLS:
-        raise ValueError("min_length must be positive, and small enough for max_group segments to fit one index")
+    if min(min_length, crowd) < 1 or _CELL_BYTES * crowd * 2 * min_length + _BLOCK_BYTES > MAX_SYMBOLS:
+        raise ValueError("min_length and crowd must be positive, and their product small enough for one index")
     long_enough = docs.where(F.col("doc_id").isNotNull() & (F.octet_length("text") >= min_length))
     pieces = long_enough.select(
         F.col("doc_id").cast("bigint"), F.lit(0).alias("origin"), F.col("text").cast("binary").alias("bytes")
@@ -50,17 +56,19 @@ def repeated_spans(docs: DataFrame, min_length: int = 100, max_group: int = 256)
     with staged(docs.sparkSession) as scratch:
         found = []
         for anchor_length in sorted({-(-min_length // 3), -(-4 * min_length // 5), min_length}):
-            repeats, pieces = _search(pieces, min_length, anchor_length, max_group, scratch)
+            repeats, pieces = _search(pieces, min_length, anchor_length, crowd, scratch)
             found.append(repeats)
             if pieces.isEmpty():
                 break
-        return materialize(_merged(reduce(DataFrame.unionByName, found)), "repeated-spans")
+        covered = reduce(DataFrame.unionByName, found).withColumn("end", F.col("end") + min_length - 1)
+        spans = F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")
+        return materialize(_joined_up(covered, ["doc_id"]).groupBy("doc_id").agg(spans), "repeated-spans")
 
 
-def cut_repeats(docs: DataFrame, min_length: int = 100, max_group: int = 256) -> DataFrame:
+def cut_repeats(docs: DataFrame, min_length: int = 100, crowd: int = 32) -> DataFrame:
     """(document, spans, kept) per row: the row itself, its `repeated_spans`, and the byte strings between them."""
     rows = docs.select(F.struct("*").alias("document"), "doc_id")
-    marked = rows.join(repeated_spans(docs, min_length, max_group), "doc_id", "left")
+    marked = rows.join(repeated_spans(docs, min_length, crowd), "doc_id", "left")
     marked = marked.select("document", F.coalesce("spans", F.array()).alias("spans"))
 
     def between_spans(raw: Column) -> Column:
@@ -92,30 +100,36 @@ def _whole_characters(piece: Column) -> Column:
 
 
 def _search(
-    pieces: DataFrame, window: int, anchor_length: int, max_group: int, scratch: Scratch
+    pieces: DataFrame, window: int, anchor_length: int, crowd: int, scratch: Scratch
 ) -> tuple[DataFrame, DataFrame]:
-    """The repeats among the windows of `pieces` (doc_id, origin, bytes), and the pieces left at crowded anchors."""
+    """The repeated stretches of `pieces` (doc_id, origin, bytes), and the pieces that are left at crowded anchors."""
     segments = _segments(pieces, window, anchor_length)
-    shared = scratch.keep(segments.join(scratch.keep(_recurring_anchors(segments)), "anchor", "left_semi"))
+    shared = scratch.keep(segments.join(scratch.keep(_recurring_anchors(segments)), "anchor"))
 
-    earliest = F.min(F.struct(*_SPAN, "origin")).alias("earliest")
-    distinct = scratch.keep(shared.groupBy("anchor", "content").agg(earliest).select("anchor", "earliest.*"))
-    copies = shared.join(distinct, ["doc_id", "start"], "left_anti").select(*_SPAN)
+    is_crowded, earliest = F.col("count") > crowd, F.min(F.struct(*_STRETCH, "origin")).alias("earliest")
+    crowded = shared.where(is_crowded)
+    folded = scratch.keep(crowded.groupBy("anchor", "content").agg(earliest).select("anchor", "earliest.*"))
+    copies = crowded.join(folded, ["doc_id", "start"], "left_anti").select(*_STRETCH)
+    rivals = join_summary(folded, _recurring_anchors(folded), "anchor")
+    rivals = rivals.unionByName(shared.where(~is_crowded).drop("content"))
 
-    rivals = join_summary(distinct, _recurring_anchors(distinct), "anchor")
-    own_bytes = F.col("bytes").substr(F.col("start") - F.col("origin") + 1, F.col("length"))
-    fetched = pieces.join(rivals, ["doc_id", "origin"]).withColumns({"origin": F.col("start"), "bytes": own_bytes})
-    fetched = scratch.keep(fetched.select("anchor", "count", *pieces.columns))
-    matches = _matches(fetched.where(F.col("count") <= max_group), window)
-    return copies.unionByName(matches), fetched.where(F.col("count") > max_group).select(*pieces.columns)
+    grouped = rivals.withColumn("group", F.when(~is_crowded, F.col("group")))
+    fetched = pieces.join(_joined_up(grouped, ["doc_id", "origin", "group"]), ["doc_id", "origin"])
+    own_bytes = F.col("bytes").substr(F.col("start") - F.col("origin") + 1, F.col("end") - F.col("start") + window - 1)
+    fetched = scratch.keep(fetched.select("group", "doc_id", F.col("start").alias("origin"), own_bytes.alias("bytes")))
+    matches = _matches(fetched.where(F.col("group").isNotNull()), window)
+    return matches.unionByName(copies), fetched.where(F.col("group").isNull()).drop("group")
 
 
 def _recurring_anchors(segments: DataFrame) -> DataFrame:
-    return segments.groupBy("anchor").count().where(F.col("count") > 1)
+    """(anchor, count, group) for the anchors of more than one segment."""
+    cell = F.xxhash64("doc_id", F.floor(F.col("start") / _CELL_BYTES))
+    anchors = segments.groupBy("anchor").agg(F.count("*").alias("count"), F.min(cell).alias("group"))
+    return anchors.where(F.col("count") > 1)
 
 
 def _segments(pieces: DataFrame, window: int, anchor_length: int) -> DataFrame:
-    """Each segment's place, and hashes of its anchor and content. Together these have 128 bits."""
+    """Each segment as a stretch, with hashes of its anchor and content. Together these have 128 bits."""
 
     def segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.small_batches(batches, "bytes"):
@@ -125,12 +139,12 @@ def _segments(pieces: DataFrame, window: int, anchor_length: int) -> DataFrame:
                 turn = data[first : first + arrays.SLICE_BYTES + window - 1]
                 rows, starts, ends, anchors, contents = _cut_by_anchor(turn, bounds - first, window, anchor_length)
                 origins = batch["origin"].take(rows)
-                in_document = (first + starts - bounds[rows] + origins.to_numpy()).astype(np.int32)
-                place = {"doc_id": batch["doc_id"].take(rows), "origin": origins, "start": in_document}
-                length = (ends - starts).astype(np.int32)
-                yield pa.record_batch({**place, "length": length, "anchor": anchors, "content": contents})
+                shift = first - bounds[rows] + origins.to_numpy()
+                start, end = (starts + shift).astype(np.int32), (ends - window + 1 + shift).astype(np.int32)
+                place = {"doc_id": batch["doc_id"].take(rows), "origin": origins, "start": start, "end": end}
+                yield pa.record_batch({**place, "anchor": anchors, "content": contents})
 
-    return pieces.mapInArrow(segment, "doc_id bigint, origin int, start int, length int, anchor bigint, content bigint")
+    return pieces.mapInArrow(segment, "doc_id bigint, origin int, start int, end int, anchor bigint, content bigint")
 
 
 def _cut_by_anchor(data: np.ndarray, bounds: np.ndarray, window: int, anchor_length: int) -> tuple[np.ndarray, ...]:
@@ -154,8 +168,8 @@ def _cut_by_anchor(data: np.ndarray, bounds: np.ndarray, window: int, anchor_len
     return rows, starts, ends, anchors.view(np.int64), contents.view(np.int64)
 
 
-def _matches(segments: DataFrame, window: int) -> DataFrame:
-    """The stretches of windows that an earlier segment of the same anchor has too."""
+def _matches(pieces: DataFrame, window: int) -> DataFrame:
+    """The stretches of windows that their group also has at an earlier place."""
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _blocks(batches):
@@ -164,36 +178,30 @@ def _matches(segments: DataFrame, window: int) -> DataFrame:
             heads = np.flatnonzero(np.diff(repeats, prepend=-2) > 1)
             rows = np.searchsorted(index.bounds, repeats[heads], "right") - 1
             starts = block["origin"].to_numpy()[rows] + repeats[heads] - index.bounds[rows]
-            lengths = np.diff(heads, append=len(repeats)).astype(np.int32) + window - 1
-            yield pa.record_batch([block["doc_id"].take(rows), starts.astype(np.int32), lengths], _SPAN)
+            ends = starts + np.diff(heads, append=len(repeats))
+            yield pa.record_batch([block["doc_id"].take(rows), *np.int32([starts, ends])], _STRETCH)
 
-    grouped = segments.drop("count").repartition("anchor").distinct().sortWithinPartitions("anchor", "doc_id", "origin")
-    return grouped.mapInArrow(match, "doc_id bigint, start int, length int")
+    in_order = pieces.repartition("group").distinct().sortWithinPartitions("group", "doc_id", "origin")
+    return in_order.mapInArrow(match, "doc_id bigint, start int, end int")
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows sorted by anchor, in blocks that never part the segments of an anchor."""
+    """Rows sorted by group, in blocks of whole groups."""
     waiting = []
     for batch in arrays.small_batches(batches, "bytes", _BLOCK_BYTES):
         rows = pa.concat_batches([*waiting, batch])
-        anchors = rows["anchor"].to_numpy()
-        complete = int(np.searchsorted(anchors, anchors[-1]))
+        groups = rows["group"].to_numpy()
+        complete = int(np.searchsorted(groups, groups[-1]))
         if complete:
             yield rows[:complete]
         waiting = [rows[complete:]]
     yield from waiting
 
 
-def _merged(stretches: DataFrame) -> DataFrame:
-    """Stretches that overlap or touch become one span."""
-    in_order = Window.partitionBy("doc_id").orderBy("start", "length")
-    end = F.col("start") + F.col("length")
-    reach = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+def _joined_up(ranges: DataFrame, keys: list[str]) -> DataFrame:
+    """Ranges (start, end) with the same keys become one where they overlap or touch."""
+    in_order = Window.partitionBy(*keys).orderBy("start", "end")
+    reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     gaps_so_far = F.count_if(F.col("start") > F.col("reach")).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
-    spans = (
-        stretches.withColumn("reach", reach)
-        .withColumn("span", gaps_so_far)
-        .groupBy("doc_id", "span")
-        .agg(F.min("start").alias("start"), F.max(end).alias("end"))
-    )
-    return spans.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
+    runs = ranges.withColumn("reach", reach).withColumn("run", gaps_so_far).groupBy(*keys, "run")
+    return runs.agg(F.min("start").alias("start"), F.max("end").alias("end")).drop("run")

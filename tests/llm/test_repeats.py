@@ -59,9 +59,9 @@ def test_copies_add_no_runs():
     assert len(index_of([text] * 500).run_starts) == len(index_of([text]).run_starts)
 
 
-@pytest.mark.parametrize(("length", "max_group"), [(100, 256), (100, 3), (12, 8), (1, 256)])
-def test_patchwork_documents_lose_exactly_their_repeats(spark, length, max_group):
-    draw = random.Random(length + max_group)
+@pytest.mark.parametrize(("length", "crowd"), [(100, 32), (100, 3), (12, 8), (1, 256)])
+def test_patchwork_documents_lose_exactly_their_repeats(spark, length, crowd):
+    draw = random.Random(length + crowd)
     stock = [prose(n, 60).replace("1", "é") for n in range(6)] + ["ab" * 200, " " * 300, "😀" * 80]
 
     def patch() -> str:
@@ -70,7 +70,7 @@ def test_patchwork_documents_lose_exactly_their_repeats(spark, length, max_group
 
     texts = {doc_id: "".join(patch() for _ in range(draw.randrange(6))) for doc_id in draw.sample(range(-99, 999), 150)}
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
-        assert cuts(documents(spark, texts.items()), length, max_group) == brute_force(texts, length)
+        assert cuts(documents(spark, texts.items()), length, crowd) == brute_force(texts, length)
 
 
 def test_limits_borders_long_texts_nulls_and_repeated_rows(spark):
