@@ -89,7 +89,7 @@ def _passed_on(ways: DataFrame, arcs: DataFrame, settled_hops: int) -> DataFrame
     offers = offers.select(F.col("b").alias("node"), onward.alias("way"), "is_new")
     # Of equal ways the old one sorts first.
     best = F.min(F.struct("way", "is_new")).alias("best")
-    known = ways.where(F.col("way.hops") > settled_hops)
+    known = ways.where(F.col("way.hops") > settled_hops).withColumn("is_new", F.lit(False))
     return known.unionByName(offers).groupBy("node").agg(best).select("node", "best.*")
 
 
