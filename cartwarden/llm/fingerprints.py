@@ -35,7 +35,8 @@ def build_lexicon(docs: DataFrame, min_idf: float = 0.2, max_idf: float = 0.8) -
     A term is a run of letters, marks and digits, in lower case.
     """
     rows = docs.count()
-    frequencies = docs.select(_terms(F.col("text"), F.explode)).groupBy(F.xxhash64("word").alias("term")).count()
+    words = docs.select(F.explode(_distinct_terms("text")).alias("word"))
+    frequencies = words.groupBy(F.xxhash64("word").alias("term")).count()
     in_band = F.col("count").between(rows ** (1 - max_idf), rows ** (1 - min_idf))
     terms = materialize(frequencies.where(in_band).select("term"), "lexicon")
     return Lexicon(terms, terms.count())
@@ -44,6 +45,7 @@ def build_lexicon(docs: DataFrame, min_idf: float = 0.2, max_idf: float = 0.8) -
 def fingerprint(
     docs: DataFrame,
     lexicon: Lexicon,
+    keep: Sequence[str] = (),
     halvings: Sequence[int] = (1, 2, 3, 4, 5, 6, 7, 8, 9),
     subsets_per_size: int = 6,
     seed: int = 0,
@@ -54,30 +56,35 @@ def fingerprint(
     subsets with 1 / 2^halving of the lexicon; they are empty where the document has no term of the subset.
 
     Equal texts have equal fingerprints. A text without any lexicon term is signed by a hash of all of it, so it
-    matches only its copies. Null counts as empty, repeated rows give one row, and other columns are ignored.
+    matches only its copies. Null counts as empty, and repeated rows give one row. The columns named in `keep`
+    follow unchanged, and others are ignored. Texts of any length count whole, and an empty table gives no rows.
     """
     text = F.coalesce("text", F.lit(""))
-    texts = docs.select("doc_id", F.xxhash64(text).alias("whole"), text.alias("text"))
-    words = texts.select("doc_id", "whole", _terms(F.col("text"), F.explode_outer))
+    texts = docs.select("doc_id", F.xxhash64(text).alias("whole"), text.alias("text"), F.struct(*keep).alias("kept"))
+    words = texts.select("doc_id", "whole", "kept", F.posexplode_outer(_distinct_terms("text")).alias("place", "word"))
     # A larger lexicon is joined by a shuffle, in which Spark splits the most common terms.
     known = F.broadcast(lexicon.terms) if lexicon.size <= MAX_BROADCAST_TERMS else lexicon.terms
+    # A document's first row always stays, and alone carries its columns.
+    is_first = F.coalesce("place", F.lit(0)) == 0
     # Within one document, half of a term's hash is enough to tell it from the others.
-    kept = (
-        words.join(known, F.xxhash64("word") == F.col("term"), "left")
+    terms = F.sort_array(F.collect_set(F.shiftright("term", 32).cast("int")))
+    documents = (
+        words.withColumn("kept", F.when(is_first, F.col("kept")))
+        .join(known, F.xxhash64("word") == F.col("term"), "left")
+        .where(is_first | F.col("term").isNotNull())
         .groupBy("doc_id", "whole")
-        .agg(F.sort_array(F.collect_set(F.shiftright("term", 32).cast("int"))).alias("terms"))
+        .agg(terms.alias("terms"), F.first("kept", ignorenulls=True).alias("kept"))
     )
 
     def signature(subset: Column) -> Column:
-        members = F.filter("terms", lambda term: term.bitwiseAND(subset["bits"]) == subset["values"])
-        return F.hash(members)
+        return F.hash(F.filter("terms", lambda term: term.bitwiseAND(subset["bits"]) == subset["values"]))
 
     def in_hex(signed: Column) -> Column:
         return F.when(signed != F.hash(F.array()), F.hex(signed.cast("bigint") + 2**31)).otherwise("")
 
     first = F.hex(F.when(F.size("terms") > 0, F.xxhash64("terms")).otherwise(F.col("whole")))
     others = F.transform(F.transform(_random_subsets(halvings, subsets_per_size, seed), signature), in_hex)
-    return kept.select("doc_id", F.concat_ws(_SEPARATOR, first, others).alias("fingerprint"))
+    return documents.select("doc_id", F.concat_ws(_SEPARATOR, first, others).alias("fingerprint"), "kept.*")
 
 
 def likeness(one: Column | str, other: Column | str) -> Column:
@@ -87,8 +94,8 @@ def likeness(one: Column | str, other: Column | str) -> Column:
     return F.try_divide(F.array_size(F.array_remove(equal, False)), F.array_size(equal))
 
 
-def _terms(text: Column, explode) -> Column:
-    return explode(F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0))).alias("word")
+def _distinct_terms(text: str) -> Column:
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0))
 
 
 def _random_subsets(halvings: Sequence[int], subsets_per_size: int, seed: int) -> Column:

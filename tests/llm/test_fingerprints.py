@@ -57,7 +57,8 @@ def test_nulls_repeats_long_texts_and_texts_without_lexicon_terms(spark, lexicon
     assert null == empty and marked == prints_of(spark, TEXTS[:1], lexicon)[0]
     assert likenesses(spark, [null, empty, signs, plain], [empty, signs, plain, None]) == [1, 0, 0, None]
     repeated = documents(spark, [(1, "a"), (1, "a"), (None, "b")])
-    assert tuples(fingerprints.fingerprint(repeated, lexicon), "doc_id") == [(None,), (1,)]
+    kept = fingerprints.fingerprint(repeated, lexicon, keep=["term"])
+    assert tuples(kept, "doc_id", "term") == [(None, "own term"), (1, "own term")]
 
 
 def test_a_lexicon_too_large_to_broadcast_gives_the_same(spark, lexicon):
