@@ -1,5 +1,8 @@
 """Every query that SQL can state returns exactly what its SQL does."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from cartwarden.operators.joins import MAX_BROADCAST_KEYS_SETTING
@@ -24,20 +27,31 @@ UNHELPFUL_SETTINGS = {
 }
 
 
-@pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_on_the_sample_shop(spark, sample_shop, name):
-    assert_matches_sql(QUERIES[name](spark, sample_shop), name, sample_shop)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_shop, awkward_shop, empty_shop) -> Iterator[dict[tuple[str, str], Future]]:
+    """The selected comparisons, run a few at a time in sessions of their own: one alone leaves most cores idle."""
+    folders = {"sample": sample_shop, "awkward": awkward_shop, "empty": empty_shop}
 
+    def compare(shop: str, name: str) -> None:
+        session = spark.newSession()
+        with settings(session, UNHELPFUL_SETTINGS if shop == "awkward" else {}):
+            assert_matches_sql(QUERIES[name](session, folders[shop]), name, folders[shop])
 
-@pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_on_awkward_rows_with_unhelpful_settings(spark, awkward_shop, name):
-    with settings(spark, UNHELPFUL_SETTINGS):
-        assert_matches_sql(QUERIES[name](spark, awkward_shop), name, awkward_shop)
+    # PySpark prepares for streams with the first one, and two must not do that at once.
+    QUERIES["decision_log"](spark, empty_shop)
+    selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        yield {(case["shop"], case["name"]): pool.submit(compare, **case) for case in selected}
+        pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", [name for name in STATED_IN_SQL if name not in PUBLISHERS])
-def test_on_empty_tables(spark, empty_shop, name):
-    assert_matches_sql(QUERIES[name](spark, empty_shop), name, empty_shop)
+@pytest.mark.parametrize(
+    ("shop", "name"),
+    [(shop, name) for shop in ("sample", "awkward") for name in STATED_IN_SQL]
+    + [("empty", name) for name in STATED_IN_SQL if name not in PUBLISHERS],
+)
+def test_a_query_returns_what_its_sql_does(comparisons, shop, name):
+    comparisons[shop, name].result()
 
 
 @pytest.mark.parametrize("name", PUBLISHERS)
