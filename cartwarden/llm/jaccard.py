@@ -59,7 +59,8 @@ def similar_groups(docs: DataFrame, similarity: Similarity = Similarity(), count
     within a group of near copies, so unlike the rest it is quadratic in the size of such a group.
 
     A null text, or one without words, has no shingles and no links. Rows without an id are left out, rows that
-    repeat an id are taken to be copies and give one row, and other columns are ignored.
+    repeat an id are taken to be copies and give one row, and other columns are ignored. Texts of any length
+    count whole, a similarity equal to the threshold links, and an empty table gives no rows.
     """
     docs = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("bigint"), "text")
     with staged(docs.sparkSession) as scratch:
@@ -67,7 +68,7 @@ def similar_groups(docs: DataFrame, similarity: Similarity = Similarity(), count
         candidates = members.where(F.col("may_link") & (F.col("doc_id") == F.col("representative")))
         sets = _ordered_sets(docs.join(candidates.select("doc_id", "copies"), "doc_id"), similarity, scratch)
         placed = scratch.keep(_join_within_tiles(_dealt_into_tiles(sets, similarity, scratch), similarity.threshold))
-        visits = scratch.keep(_join_across_tiles(sets.join(placed, "doc_id"), similarity.threshold, count_links, scratch))
+        visits = scratch.keep(_join_across_tiles(sets.join(placed, "doc_id"), similarity, count_links, scratch))
 
         linked = _with_least_ids(placed, connected_components(visits), scratch)
         if count_links:
@@ -83,9 +84,14 @@ def similar_groups(docs: DataFrame, similarity: Similarity = Similarity(), count
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The rows of `docs`, unchanged, except those that are linked to a smaller id, directly or through others."""
+    """The rows of `docs`, unchanged, except those that are linked to a smaller id, directly or through others.
+
+    A repeated row stays once. Rows without an id all stay.
+    """
     duplicates = similar_groups(docs, similarity).where(F.col("doc_id") != F.col("component_id"))
-    return docs.join(duplicates.select("doc_id"), "doc_id", "left_anti").to(docs.schema)
+    has_id = F.col("doc_id").isNotNull()
+    firsts = docs.where(has_id).join(duplicates.select("doc_id"), "doc_id", "left_anti").dropDuplicates(["doc_id"])
+    return docs.where(~has_id).unionByName(firsts)
 
 
 def _screened(docs: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
@@ -100,8 +106,8 @@ def _screened(docs: DataFrame, similarity: Similarity, scratch: Scratch) -> Data
         documents = once.select("doc_id", "profile.*")
         classes = documents.groupBy("digest").agg(F.min("doc_id").alias("representative"), F.count("*").alias("copies"))
         members = join_summary(documents.join(unshared, "doc_id", "left"), classes, "digest")
-        may_link = F.coalesce("unshared", F.lit(0)) <= F.col("max_unshared")
-        return scratch.keep(members.select("doc_id", "n_shingles", "representative", "copies", may_link.alias("may_link")))
+        may_link = (F.coalesce("unshared", F.lit(0)) <= F.col("max_unshared")).alias("may_link")
+        return scratch.keep(members.select("doc_id", "n_shingles", "representative", "copies", may_link))
 
 
 def _profiles(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -183,13 +189,13 @@ def _dealt_into_tiles(sets: DataFrame, similarity: Similarity, scratch: Scratch)
     parts = F.least(tiles, F.count("*")).alias("parts")
     groups = grouped.groupBy("leader").agg(parts, F.max("typical")["doc_id"].alias("centre"))
     home = F.pmod(F.xxhash64("doc_id"), "parts")
-    stays = F.when(F.col("doc_id") == F.col("centre"), _all_parts()).otherwise(F.array(home))
+    stays = F.when(F.col("doc_id") == F.col("centre"), _below("parts")).otherwise(F.array(home))
     placed = sets.join(join_summary(grouped.select("doc_id", "leader"), groups, "leader"), "doc_id")
     return placed.withColumn("part", F.explode(stays)).withColumn("is_guest", F.col("part") != home)
 
 
-def _all_parts() -> Column:
-    return F.sequence(F.lit(0), F.col("parts") - 1)
+def _below(count: str) -> Column:
+    return F.sequence(F.lit(0), F.col(count) - 1)
 
 
 class _Member(NamedTuple):
@@ -230,8 +236,9 @@ def _join_within_tiles(dealt: DataFrame, threshold: Fraction) -> DataFrame:
     return _per_tile(dealt.withColumnRenamed("centre", "label"), join, columns)
 
 
-def _join_across_tiles(placed: DataFrame, threshold: Fraction, every_link: bool, scratch: Scratch) -> DataFrame:
+def _join_across_tiles(placed: DataFrame, similarity: Similarity, every_link: bool, scratch: Scratch) -> DataFrame:
     """(doc_id, n_links, a, b): a set's links in a tile that it visits, and the components that they connect."""
+    threshold = similarity.threshold
 
     def join(tile: Iterator[_Member]) -> Iterator[tuple]:
         hosts: list[_Member] = []
@@ -242,15 +249,19 @@ def _join_across_tiles(placed: DataFrame, threshold: Fraction, every_link: bool,
                 yield from _visit(hosts, members, threshold)
 
     routes = scratch.keep(_routes(placed, threshold, every_link, scratch))
-    hosts = placed.join(routes.select("leader").distinct(), "leader", "left_semi").withColumn("is_guest", F.lit(False))
+    # Many guests come in parties, each of which gets its own copy of the tile.
+    parties = routes.groupBy("leader").agg(F.ceil(F.count("*") / similarity.tile_sets).alias("parties"))
+    hosts = join_summary(placed, parties, "leader").withColumn("party", F.explode(_below("parties")))
     travellers = placed.drop("parts").withColumnsRenamed({"leader": "own_leader", "part": "own_part"})
     guests = (
-        travellers.join(routes, "doc_id")
-        .withColumn("part", F.explode(_all_parts()))
+        travellers.join(join_summary(routes, parties, "leader"), "doc_id")
+        .withColumn("part", F.explode(_below("parts")))
         .where((F.col("leader") != F.col("own_leader")) | (F.col("part") != F.col("own_part")))
-        .withColumn("is_guest", F.lit(True))
+        .withColumns({"party": F.pmod(F.hash("doc_id"), "parties"), "is_guest": F.lit(True)})
     )
-    members = hosts.unionByName(guests.select(*hosts.columns)).withColumnRenamed("component", "label")
+    members = hosts.withColumn("is_guest", F.lit(False)).unionByName(guests, allowMissingColumns=True)
+    tile_copy = F.col("part") * F.col("parties") + F.col("party")
+    members = members.withColumns({"part": tile_copy, "label": F.col("component")})
     return _per_tile(members, join, ["doc_id", "n_links", "a", "b"])
 
 

@@ -82,8 +82,9 @@ def test_the_exact_threshold_short_and_long_texts_nulls_and_repeats(spark):
 
 def test_one_document_of_each_group_stays(spark):
     text = prose(1, 200)
-    docs = documents(spark, [(5, text), (3, text + " more"), (9, text), (1, None), (2, None), (7, prose(2, 200))])
-    assert tuples(jaccard.drop_near_duplicates(docs)) == tuples(docs.where("doc_id NOT IN (5, 9)"))
+    staying = [(3, text + " more"), (1, None), (2, None), (7, prose(2, 200)), (None, text), (None, "x")]
+    kept = jaccard.drop_near_duplicates(documents(spark, [(5, text), *staying, (9, text), staying[3]]))
+    assert tuples(kept) == tuples(documents(spark, staying))
 
 
 def test_an_empty_table_has_no_groups(spark):

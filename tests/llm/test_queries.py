@@ -7,12 +7,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from cartwarden.llm import definitions, queries
 from cartwarden.llm.__main__ import main
-from tests.llm.support import assert_same_as_sql, sample_table
+from tests.llm.support import assert_same_as_sql, documents, prose, sample_table
+from tests.support import tuples
 
 
 @pytest.mark.parametrize(
@@ -75,6 +77,22 @@ def test_each_stage_acts_on_its_planted_case_and_leaves_clean_documents_alone(sp
     assert Counter(n for ids in sequences for n in ids) == Counter(n for each in encoded for n in (*each.ids, 0))
 
 
+def test_odd_rows_and_clashing_columns_pass_through_all_stages(spark, sample_shop, tmp_path):
+    # No label has one of these ids, so the classifier rejects nothing.
+    rows = [(-1, None, None), (-2, "", "a"), (None, "no id", "a"), *[(-3, "twice", "a")] * 2]
+    rows.append((-4, prose(4, 60_000), "a"))
+    docs = given = documents(spark, rows).withColumn("n_chars", F.length("text").cast("bigint"))
+    results = []
+    for name, stage in corpus_pipeline.STAGES:
+        stage(spark, docs, sample_shop).write.parquet(f"{tmp_path}/{name}")
+        results.append(docs := spark.read.parquet(f"{tmp_path}/{name}"))
+    filtered, distinct, cut, mixed = map(tuples, results[:4])
+    assert filtered == tuples(given) and distinct == cut == tuples(given.distinct())
+    # The null source has no words, and so no share of the mix.
+    assert set(mixed) == {row for row in cut if row[0] != -1}
+    assert tuples(docs.select(F.inline("pieces")).where("start = 0"), "doc_id") == [row[:1] for row in mixed]
+
+
 def test_the_pipeline_packs_nothing_from_an_empty_corpus(spark, sample_shop, tmp_path):
     for name in ("documents.parquet", "labels.parquet"):
         pq.write_table(pq.read_schema(Path(sample_shop, name)).empty_table(), tmp_path / name)
