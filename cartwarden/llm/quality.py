@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwarden.llm import arrays
+from cartwarden.workspace import Scratch
 
 # Two rows of the table are not hashed into. One is in every document, so that an empty one has a vector too.
 # The other stands for any three words that the document has had before, which makes repetition visible even in
@@ -153,7 +154,10 @@ def train(
 
 
 def keep_good(docs: DataFrame, model: SubwordClassifier, min_score: float = 0.5) -> DataFrame:
-    """The rows of `docs`, unchanged, whose text scores at least `min_score`."""
+    """The rows of `docs`, unchanged, whose text scores at least `min_score`, however long it is.
+
+    Each row is judged alone, so repeated rows stay or go together, and an empty table stays empty.
+    """
     return docs.where(model.score("text") >= min_score)
 
 
@@ -161,15 +165,16 @@ def _sample(docs: DataFrame, labels: DataFrame, training: Training) -> pa.Table:
     """Sizes are fetched before texts, so that no more than the bounds allow ever leaves the executors."""
     order = F.xxhash64("doc_id", F.lit(training.seed)), "doc_id"
     drawn = labels.join(docs.select("doc_id"), "doc_id", "left_semi").orderBy(*order).limit(training.max_documents)
-    sized = docs.join(F.broadcast(drawn), "doc_id").groupBy("doc_id", "label").agg(F.max(F.octet_length("text")))
-    chosen, room = [], training.max_bytes
-    for doc_id, label, size in sized.orderBy(*order).limit(training.max_documents).collect():
-        if (size or 0) <= room:
-            chosen.append((doc_id, label))
-            room -= size or 0
-    wanted = F.broadcast(docs.sparkSession.createDataFrame(chosen, drawn.schema).coalesce(1))
-    texts = docs.join(wanted, "doc_id").groupBy("doc_id", "label").agg(F.max("text").alias("text"))
-    return texts.toArrow().sort_by("doc_id")
+    texts = docs.join(F.broadcast(drawn), "doc_id").groupBy("doc_id", "label").agg(F.max("text").alias("text"))
+    with Scratch(docs.sparkSession) as scratch:
+        texts = scratch.keep(texts)
+        chosen, room = [], training.max_bytes
+        for _, doc_id, size in sorted(texts.select(*order, F.coalesce(F.octet_length("text"), F.lit(0))).collect()):
+            if size <= room:
+                chosen.append(doc_id)
+                room -= size
+        wanted = docs.sparkSession.createDataFrame(pa.table({"doc_id": chosen}), texts.select("doc_id").schema)
+        return texts.join(F.broadcast(wanted), "doc_id").toArrow().sort_by("doc_id")
 
 
 def _descend(bags: list[_Bag], labels: np.ndarray, table_rows: int, training: Training) -> tuple[np.ndarray, ...]:
