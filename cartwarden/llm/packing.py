@@ -24,9 +24,9 @@ _PIECE = pa.struct([(name, pa.int64()) for name in ("doc_id", "start", "length",
 _SEQUENCES = pa.schema(
     {"sequence_id": pa.int64(), "n_tokens": pa.int64(), "token_ids": pa.binary(), "pieces": pa.list_(_PIECE)}
 )
-_TEXT_PER_STEP = 2 * 2**20
-# A shard has at most the larger amount of text. To keep all cores busy, it may have as little as the smaller.
-_MIN_SHARD_BYTES, _MAX_SHARD_BYTES = 2 * 2**20, 48 * 2**20
+_TEXT_PER_STEP = 2**20
+# With fewer documents, a shard would leave best fit too little to choose from.
+_MIN_SHARD_ROWS = 1000
 
 
 @dataclass(frozen=True)
@@ -54,9 +54,9 @@ def pack(
     `token_ids` is the padded sequence as little-endian unsigned 32-bit integers, and `n_tokens` its length without
     padding. `pieces` lists the (doc_id, start, length, doc_tokens, offset) of what lies in it, without gaps. Every
     id of every row is in exactly one piece: a null or empty text is just the end id, repeated rows are packed
-    each time, and a null doc_id stays null. Other columns are ignored.
+    each time, and a null doc_id stays null. Other columns are ignored, and an empty table gives no rows.
 
-    Rows are dealt out evenly to `shards` tasks, by default as many as their size asks for, which also keeps the
+    Rows are dealt out evenly to `shards` tasks, by default the session's shuffle partitions, which also keeps the
     copies of a document apart. A shard is sorted before it is packed, so a retried task gives the same sequences.
     """
     docs = docs.select(F.col("doc_id").cast("bigint"), F.make_valid_utf8("text").alias("text"))
@@ -93,9 +93,8 @@ def best_fit_decreasing(lengths: Sequence[int], capacity: int) -> list[list[int]
 
 
 def _shard_count(docs: DataFrame) -> int:
-    (size,) = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0)) + F.count("*")).first()
-    cores = docs.sparkSession.sparkContext.defaultParallelism
-    return max(size // _MAX_SHARD_BYTES + 1, min(size // _MIN_SHARD_BYTES, cores))
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, min(docs.count() // _MIN_SHARD_ROWS, tasks))
 
 
 class _OpenBins:

@@ -12,7 +12,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 from cartwarden.llm import arrays
 
 # Memory for remembered words, each of which costs some bookkeeping. Further words are simply encoded each time.
-_CACHE_BYTES, _BYTES_PER_ENTRY = 128 * 2**20, 120
+_CACHE_BYTES, _BYTES_PER_ENTRY = 64 * 2**20, 120
 _WORDS_PER_TEXT = 128
 
 
