@@ -109,7 +109,6 @@ def _search(
     is_crowded, earliest = F.col("count") > crowd, F.min(F.struct(*_STRETCH, "origin")).alias("earliest")
     crowded = shared.where(is_crowded)
     folded = scratch.keep(crowded.groupBy("anchor", "content").agg(earliest).select("anchor", "earliest.*"))
-    copies = crowded.join(folded, ["doc_id", "start"], "left_anti").select(*_STRETCH)
     rivals = join_summary(folded, _recurring_anchors(folded), "anchor")
     rivals = rivals.unionByName(shared.where(~is_crowded).drop("content"))
 
@@ -118,7 +117,15 @@ def _search(
     own_bytes = F.col("bytes").substr(F.col("start") - F.col("origin") + 1, F.col("end") - F.col("start") + window - 1)
     fetched = scratch.keep(fetched.select("group", "doc_id", F.col("start").alias("origin"), own_bytes.alias("bytes")))
     matches = _matches(fetched.where(F.col("group").isNotNull()), window)
-    return matches.unionByName(copies), fetched.where(F.col("group").isNull()).drop("group")
+    return matches.unionByName(_copies(crowded, folded)), fetched.where(F.col("group").isNull()).drop("group")
+
+
+def _copies(segments: DataFrame, originals: DataFrame) -> DataFrame:
+    """The segments other than the originals, as long stretches. One shuffle by document serves both steps."""
+    marked = originals.select(*_STRETCH, F.lit(True).alias("is_original"))
+    both = marked.unionByName(segments.select(*_STRETCH), allowMissingColumns=True).repartition("doc_id")
+    copies = both.groupBy(*_STRETCH).agg(F.count("is_original").alias("marks")).where(F.col("marks") == 0)
+    return _joined_up(copies, ["doc_id"])
 
 
 def _recurring_anchors(segments: DataFrame) -> DataFrame:
