@@ -148,9 +148,24 @@ def train(
     model, however they are partitioned.
     """
     known = labels.where(F.col(label).isin(0, 1)).groupBy("doc_id").agg(F.min(label).cast("int").alias("label"))
-    sample = _sample(docs.select("doc_id", "text"), known, training)
-    bags = list(features.bags(sample["text"].combine_chunks()))
-    return SubwordClassifier(features, *_descend(bags, sample["label"].to_numpy(), features.table_rows, training))
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bags, targets = [], []
+        for batch in batches:
+            bags += features.bags(batch["text"])
+            targets += batch["label"].to_pylist()
+        layers = _descend(bags, np.array(targets), features.table_rows, training)
+        yield pa.record_batch([[layer.tobytes()] for layer in layers], ["embeddings", "output"])
+
+    with Scratch(docs.sparkSession) as scratch:
+        sample = _sample(docs.select("doc_id", "text"), known, training, scratch)
+        # Descent is sequential, so one task takes the bounded sample and only the model comes back.
+        in_order = sample.repartition(1).sortWithinPartitions("doc_id")
+        fitted = in_order.mapInArrow(fit, "embeddings binary, output binary").collect()
+    if not fitted:
+        return SubwordClassifier(features, *_descend([], np.array([]), features.table_rows, training))
+    embeddings, output = (np.frombuffer(layer, np.float32) for layer in fitted[0])
+    return SubwordClassifier(features, embeddings.reshape(features.table_rows, -1), output.reshape(-1, 2))
 
 
 def keep_good(docs: DataFrame, model: SubwordClassifier, min_score: float = 0.5) -> DataFrame:
@@ -161,20 +176,19 @@ def keep_good(docs: DataFrame, model: SubwordClassifier, min_score: float = 0.5)
     return docs.where(model.score("text") >= min_score)
 
 
-def _sample(docs: DataFrame, labels: DataFrame, training: Training) -> pa.Table:
-    """Sizes are fetched before texts, so that no more than the bounds allow ever leaves the executors."""
+def _sample(docs: DataFrame, labels: DataFrame, training: Training, scratch: Scratch) -> DataFrame:
+    """(doc_id, label, text) within the bounds. Only the ids and sizes of the drawn documents are collected."""
     order = F.xxhash64("doc_id", F.lit(training.seed)), "doc_id"
     drawn = labels.join(docs.select("doc_id"), "doc_id", "left_semi").orderBy(*order).limit(training.max_documents)
     texts = docs.join(F.broadcast(drawn), "doc_id").groupBy("doc_id", "label").agg(F.max("text").alias("text"))
-    with Scratch(docs.sparkSession) as scratch:
-        texts = scratch.keep(texts)
-        chosen, room = [], training.max_bytes
-        for _, doc_id, size in sorted(texts.select(*order, F.coalesce(F.octet_length("text"), F.lit(0))).collect()):
-            if size <= room:
-                chosen.append(doc_id)
-                room -= size
-        wanted = docs.sparkSession.createDataFrame(pa.table({"doc_id": chosen}), texts.select("doc_id").schema)
-        return texts.join(F.broadcast(wanted), "doc_id").toArrow().sort_by("doc_id")
+    texts = scratch.keep(texts)
+    chosen, room = [], training.max_bytes
+    for _, doc_id, size in sorted(texts.select(*order, F.coalesce(F.octet_length("text"), F.lit(0))).collect()):
+        if size <= room:
+            chosen.append(doc_id)
+            room -= size
+    wanted = docs.sparkSession.createDataFrame(pa.table({"doc_id": chosen}), texts.select("doc_id").schema)
+    return texts.join(F.broadcast(wanted), "doc_id")
 
 
 def _descend(bags: list[_Bag], labels: np.ndarray, table_rows: int, training: Training) -> tuple[np.ndarray, ...]:
