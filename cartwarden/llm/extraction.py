@@ -31,7 +31,8 @@ def extract_main_text(pages: DataFrame, paths: DataFrame | None = None) -> DataF
     blocks are joined by a newline. `path` tells where it was found. A page that has none of its host's winning
     paths, or no host, is read at its own best container. Null or empty html gives an empty text, repeated rows
     stay repeated, and other columns are ignored. Pages of any length are read whole, and an empty table gives no
-    rows. `paths` may be an earlier result of `winning_paths`.
+    rows. An article that is spread over sibling containers of one class is read from all of them. `paths` may be
+    an earlier result of `winning_paths`.
     """
     if paths is None:
         # Once written, the paths have a known size: Spark broadcasts them while small and else splits hot hosts.
@@ -78,8 +79,21 @@ def _read_page(markup: str, host_paths: Sequence[str] | None) -> tuple[str, str,
     page = outline_of(markup)
     matches = next(filter(None, (_containers_at(page, path) for path in host_paths or ())), None)
     chosen = _best(page, matches)
+    parts = (page.containers[index] for index in _article_parts(page, chosen, matches or [chosen]))
+    blocks = (block for part in parts for block in page.blocks[part.first_block : part.end_block])
+    return "\n".join(blocks), _path(page, chosen), bool(matches)
+
+
+def _article_parts(page: Outline, chosen: int, matches: Sequence[int]) -> list[int]:
+    """The chosen container, with its siblings at the same path if the text is so spread that their parent wins.
+
+    Siblings without a class, or whose classes are numbered, may be anything, so they are never taken together.
+    """
     container = page.containers[chosen]
-    return "\n".join(page.blocks[container.first_block : container.end_block]), _path(page, chosen), bool(matches)
+    siblings = [index for index in matches if page.containers[index].parent == container.parent]
+    is_named = container.step != container.tag and "#" not in container.step
+    is_spread = len(siblings) > 1 and is_named and _best(page, [chosen, container.parent]) != chosen
+    return siblings if is_spread else [chosen]
 
 
 def _best(page: Outline, among: Sequence[int] | None = None) -> int:

@@ -62,6 +62,17 @@ def test_the_host_outvotes_a_page_whose_advert_is_longer_than_its_article(spark)
     ]
 
 
+@pytest.mark.parametrize(
+    ("names", "is_one_article"), [(("part", "part"), True), (("c1", "c2"), False), (("", ""), False)]
+)
+def test_an_article_in_several_parts_on_a_host_whose_others_have_one(spark, names, is_one_article):
+    first, second = prose("first", 100), prose("second", 80)
+    rows = [(n, f"//a.example/{n}", f'<div class="{names[0]}">{prose(n, 100)}</div>') for n in range(3)]
+    split = f'<div class="{names[0]}">{first}</div><div class="x">offer</div><div class="{names[1]}">{second}</div>'
+    found = tuples(extraction.extract_main_text(pages(spark, [*rows, (3, "//a.example/3", split)])), "page_id", "text")
+    assert found[3] == (3, f"{first}\n{second}" if is_one_article else first)
+
+
 def test_nulls_repeats_long_pages_and_empty_tables(spark):
     long = [prose(n, 100) for n in range(2000)]
     rows = [(1, None, "<p>a"), (1, None, "<p>a"), (2, "?", None), (None, "", ""), (3, "x", "<nav>only a menu</nav>")]
