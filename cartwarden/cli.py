@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cartwarden.functions.rules import Policy
 from cartwarden.plans import flows, loading, replay, rescoring
 from cartwarden.plans.ingest import ingest_feed
-from cartwarden.plans.model_checks import check_models
+from cartwarden.plans.model_checks import check_models, last_results
 from cartwarden.plans.models import ModelBuild, build_report
 from cartwarden.plans.producer import publish_checkouts
 from cartwarden.plans.product_history import ProductHistory
@@ -55,6 +55,7 @@ _OPTIONS = {
     "every": {"help": "keep running at this interval, such as '10 seconds'; by default stop when caught up"},
     "warehouse-namespace": {"default": "warehouse", "help": "default: %(default)s"},
     "model-namespace": {"default": "analytics", "help": "default: %(default)s"},
+    "strict": {"action": "store_true", "help": "exit with an error if a test of the models fails"},
     "sql": {"help": "a query to run against the names"},
     "day": {"type": date.fromisoformat},
     "first-day": {"type": date.fromisoformat},
@@ -205,6 +206,8 @@ def nightly(spark: SparkSession, args: Namespace) -> None:
     """Load one day, rebuild the models and test them."""
     models = flows.run_night(_day_source(spark, args), Warehouse(spark, args.warehouse), args.models, args.day)
     build_report(models).show(truncate=False)
+    if args.strict:
+        _show_and_judge(last_results(spark, args.models))
 
 
 def run_all(spark: SparkSession, args: Namespace) -> None:
@@ -257,7 +260,7 @@ def build_parser() -> argparse.ArgumentParser:
     add(name_tables, ["warehouse", "models"], ["warehouse-namespace", "model-namespace", "sql"])
     add(check, ["store", "output"])
     add(rescore, ["store", "output"], with_limits=True)
-    add(nightly, ["store", "warehouse", "models", "day"])
+    add(nightly, ["store", "warehouse", "models", "day"], ["strict"])
     add(run_all, ["data", "output"], with_limits=True)
     add(query, ["name", "data"], ["output"])
     commands.choices["query"].epilog = "\n".join(f"{name:30}{job.__doc__}" for name, job in catalogue().items())

@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwarden.files import replace_table
@@ -29,6 +29,11 @@ def check_models(store: TableSource, warehouse: TableSource, models: Mapping[str
     return replace_table(results, root, "model_results")
 
 
+def last_results(spark: SparkSession, root: str) -> DataFrame:
+    """The results that `check_models` last wrote under `root`."""
+    return spark.read.parquet(f"{root}/model_results")
+
+
 def _failures(store: TableSource, warehouse: TableSource, models: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     tests = {}
     for spec, model in ((USERS, "dim_users"), (PRODUCTS, "dim_products"), (ORDERS, "fact_orders")):

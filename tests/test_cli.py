@@ -4,6 +4,7 @@ import pytest
 
 from cartwarden.cli import main
 from cartwarden.queries import sql_definition
+from cartwarden.sources.model_store import ModelStore
 from cartwarden.sources.tables import MissingTableError
 from tests.support import assert_matches_sql, fetch, tuples
 
@@ -50,6 +51,15 @@ def test_from_checkouts_to_marts(spark, sample_root, tmp_path, capsys):
     assert spark.read.parquet(f"{live}/violations").isEmpty()
 
 
+def test_a_strict_night_fails_when_a_test_does_and_keeps_its_models(spark, awkward_shop, tmp_path):
+    folders = {name: tmp_path / name for name in ("store", "warehouse", "models")}
+    run("create-store", store=folders["store"], data=awkward_shop)
+    # Only one day is loaded, so the warehouse lacks the rest of the store.
+    with pytest.raises(SystemExit, match="checks failed"):
+        main(["nightly", "--strict", "--day=2025-02-28", *(f"--{name}={path}" for name, path in folders.items())])
+    assert "fact_orders" in ModelStore(spark, str(folders["models"])).read()
+
+
 def test_limits_can_be_set_on_the_command_line(spark, sample_root, tmp_path):
     run("run-all", data=sample_root / "sf0.001", output=tmp_path, home_country="nowhere")
     alerts, log = (spark.read.parquet(f"{tmp_path}/consumer/{name}") for name in ("alerts", "log"))
