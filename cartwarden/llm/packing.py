@@ -7,6 +7,7 @@ remainders go, longest first, into the open sequence that they fill most tightly
 import os
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from pathlib import Path
 from typing import NamedTuple
 
@@ -61,13 +62,13 @@ def pack(
     """
     docs = docs.select(F.col("doc_id").cast("bigint"), F.make_valid_utf8("text").alias("text"))
     # A worker keeps a broadcast value from task to task, and with it the words that the encoder has met.
-    encoder = docs.sparkSession.sparkContext.broadcast(TextEncoder(Path(tokenizer_file).read_text("utf-8")))
+    vocabulary = docs.sparkSession.sparkContext.broadcast(_Vocabulary(Path(tokenizer_file).read_bytes()))
 
     def pack_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Spark already runs one task per core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         next_id = TaskContext.get().partitionId() << 32
-        for sequences in _sequences(batches, encoder.value, layout):
+        for sequences in _sequences(batches, vocabulary.value.encoder, layout):
             step = max(1, _TEXT_PER_STEP // layout.window)
             for start in range(0, len(sequences), step):
                 yield _as_batch(sequences[start : start + step], next_id + start, layout)
@@ -97,6 +98,17 @@ def _shard_count(docs: DataFrame) -> int:
     return max(1, min(docs.count() // _MIN_SHARD_ROWS, tasks))
 
 
+@dataclass
+class _Vocabulary:
+    """A tokenizer's file. The encoder takes far more memory, so it is built only in the workers that use it."""
+
+    definition: bytes
+
+    @cached_property
+    def encoder(self) -> TextEncoder:
+        return TextEncoder(self.definition.decode())
+
+
 class _OpenBins:
     """A segment tree with one leaf per remaining capacity. A node holds the most room of any bin beneath it."""
 
