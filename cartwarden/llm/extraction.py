@@ -31,8 +31,8 @@ def extract_main_text(pages: DataFrame, paths: DataFrame | None = None) -> DataF
     blocks are joined by a newline. `path` tells where it was found. A page that has none of its host's winning
     paths, or no host, is read at its own best container. Null or empty html gives an empty text, repeated rows
     stay repeated, and other columns are ignored. Pages of any length are read whole, and an empty table gives no
-    rows. An article that is spread over sibling containers of one class is read from all of them. `paths` may be
-    an earlier result of `winning_paths`.
+    rows. An article that is spread over several containers at one path is read from all of them, in page order.
+    `paths` may be an earlier result of `winning_paths`.
     """
     if paths is None:
         # Once written, the paths have a known size: Spark broadcasts them while small and else splits hot hosts.
@@ -52,18 +52,21 @@ def extract_main_text(pages: DataFrame, paths: DataFrame | None = None) -> DataF
 def winning_paths(pages: DataFrame, paths_per_host: int = 3, min_votes: int = 2) -> DataFrame:
     """(host, paths): each host's paths with the most votes, best first. Ties go to the path that sorts first.
 
-    A host gets several because it may have several templates. Pages without text or host don't vote.
+    A host gets several because it may have several templates. Pages without text or host don't vote. A path
+    `is_sole` if most of its voters have text in only one container there, so that the layout makes no use of it.
     """
 
-    @F.arrow_udf("string")
-    def best_path(markup: pa.Array) -> pa.Array:
+    @F.arrow_udf("path string, is_sole boolean")
+    def vote(markup: pa.Array) -> pa.Array:
         outlines = (outline_of(page) for part in arrays.text_slices(markup) for page in _pages(markup[part]))
-        return pa.array((_path(page, _best(page)) if page.blocks else None for page in outlines), pa.string())
+        return pa.array(map(_vote, outlines), pa.struct({"path": pa.string(), "is_sole": pa.bool_()}))
 
-    votes = pages.groupBy(host_of("url").alias("host"), best_path("html").alias("path")).count()
+    ballots = pages.select(host_of("url").alias("host"), vote("html").alias("vote")).select("host", "vote.*")
+    is_sole = (2 * F.count_if("is_sole") > F.count("*")).alias("is_sole")
+    votes = ballots.groupBy("host", "path").agg(F.count("*").alias("count"), is_sole)
     valid = votes.where(F.when(F.col("path").isNotNull() & F.col("host").isNotNull(), F.col("count")) >= min_votes)
     winners = top_per_key(valid, ["host"], [F.desc("count"), "path"], paths_per_host)
-    return winners.groupBy("host").agg(F.sort_array(F.collect_list(F.struct("place", "path")))["path"].alias("paths"))
+    return winners.groupBy("host").agg(F.sort_array(F.collect_list(F.struct("place", "path", "is_sole"))).alias("paths"))
 
 
 def host_of(url: Column | str) -> Column:
@@ -75,29 +78,53 @@ def _pages(markup: pa.Array) -> list[str]:
     return [(page or b"").decode(errors="replace") for page in markup.cast(pa.large_binary()).to_pylist()]
 
 
-def _read_page(markup: str, host_paths: Sequence[str] | None) -> tuple[str, str, bool]:
+def _vote(page: Outline) -> tuple[str | None, bool]:
+    path = _path(page, _best(page))
+    return path if page.blocks else None, len(_with_text(page, _containers_at(page, path))) == 1
+
+
+def _read_page(markup: str, winners: Sequence[dict] | None) -> tuple[str, str, bool]:
     page = outline_of(markup)
-    matches = next(filter(None, (_containers_at(page, path) for path in host_paths or ())), None)
-    chosen = _best(page, matches)
-    parts = (page.containers[index] for index in _article_parts(page, chosen, matches or [chosen]))
-    blocks = (block for part in parts for block in page.blocks[part.first_block : part.end_block])
-    return "\n".join(blocks), _path(page, chosen), bool(matches)
+    winner = next((each for each in winners or () if _containers_at(page, each["path"])), None)
+    path, is_sole = (winner["path"], winner["is_sole"]) if winner else (_path(page, _best(page)), False)
+    return _text(page, _article_parts(page, _containers_at(page, path), is_sole)), path, bool(winner)
 
 
-def _article_parts(page: Outline, chosen: int, matches: Sequence[int]) -> list[int]:
-    """The chosen container, with its siblings at the same path if the text is so spread that their parent wins.
+def _article_parts(page: Outline, matches: Sequence[int], is_sole: bool) -> Sequence[int]:
+    """Those of the containers at one path that make up the article.
 
-    Siblings without a class, or whose classes are numbered, may be anything, so they are never taken together.
+    Sections are parts of a whole, however short, and so is everything at a path that the host's layout makes no
+    use of. Others may be columns of the layout or articles of their own: they count as parts if the text is so
+    spread that together, or in their parent, they outscore the best of them.
     """
-    container = page.containers[chosen]
-    siblings = [index for index in matches if page.containers[index].parent == container.parent]
-    is_named = container.step != container.tag and "#" not in container.step
-    is_spread = len(siblings) > 1 and is_named and _best(page, [chosen, container.parent]) != chosen
-    return siblings if is_spread else [chosen]
+    if len(matches) == 1:
+        return matches
+    near, scores = _scores(page)
+    best = max(matches, key=scores.__getitem__)
+    container = page.containers[best]
+    if container.tag == "section" or (is_sole and container.tag != "article"):
+        return matches
+    together = max(scores[container.parent], _INHERITED_SHARE * sum(near[index] for index in matches))
+    return matches if together >= scores[best] else [best]
+
+
+def _with_text(page: Outline, among: Sequence[int]) -> list[int]:
+    return [index for index in among if page.containers[index].end_block > page.containers[index].first_block]
+
+
+def _text(page: Outline, indices: Sequence[int]) -> str:
+    parts = (page.containers[index] for index in indices)
+    return "\n".join(block for part in parts for block in page.blocks[part.first_block : part.end_block])
+
+
+def _best(page: Outline) -> int:
+    """The container with the highest score. Ties go to the first."""
+    _, scores = _scores(page)
+    return scores.index(max(scores))
 
 
-def _best(page: Outline, among: Sequence[int] | None = None) -> int:
-    """The container with the most text outside links, close beneath it. Ties go to the first."""
+def _scores(page: Outline) -> tuple[list[float], list[float]]:
+    """For each container, how much text outside links lies close beneath it, and the score that this gives it."""
     near = [float(container.plain_chars - container.link_chars) for container in page.containers]
     whole = near.copy()
     for index in range(len(near) - 1, 0, -1):
@@ -109,7 +136,7 @@ def _best(page: Outline, among: Sequence[int] | None = None) -> int:
         weight = _DECLARED_CONTENT.get(page.containers[index].tag)
         return weight * whole[index] if weight else near[index]
 
-    return max(among or range(len(near)), key=score)
+    return near, [score(index) for index in range(len(near))]
 
 
 def _path(page: Outline, index: int | None) -> str:

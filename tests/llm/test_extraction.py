@@ -15,6 +15,11 @@ def pages(spark, rows):
     return with_clashing_columns(spark.createDataFrame(rows, "page_id bigint, url string, html string").coalesce(2))
 
 
+def texts_on_one_host(spark, markup):
+    rows = [(n, f"//a.example/{n}", page) for n, page in enumerate(markup)]
+    return [text for _, text in tuples(extraction.extract_main_text(pages(spark, rows)), "page_id", "text")]
+
+
 @pytest.mark.parametrize(
     ("markup", "blocks"),
     [
@@ -62,15 +67,31 @@ def test_the_host_outvotes_a_page_whose_advert_is_longer_than_its_article(spark)
     ]
 
 
-@pytest.mark.parametrize(
-    ("names", "is_one_article"), [(("part", "part"), True), (("c1", "c2"), False), (("", ""), False)]
-)
-def test_an_article_in_several_parts_on_a_host_whose_others_have_one(spark, names, is_one_article):
+@pytest.mark.parametrize("names", [("part", "part"), ("c1", "c2"), ("", "")])
+def test_an_article_in_several_parts_on_a_host_whose_others_have_one(spark, names):
     first, second = prose("first", 100), prose("second", 80)
     rows = [(n, f"//a.example/{n}", f'<div class="{names[0]}">{prose(n, 100)}</div>') for n in range(3)]
     split = f'<div class="{names[0]}">{first}</div><div class="x">offer</div><div class="{names[1]}">{second}</div>'
     found = tuples(extraction.extract_main_text(pages(spark, [*rows, (3, "//a.example/3", split)])), "page_id", "text")
-    assert found[3] == (3, f"{first}\n{second}" if is_one_article else first)
+    assert found[3] == (3, f"{first}\n{second}")
+
+
+@pytest.mark.parametrize(
+    "part", ["<section>{}</section>", '<div class="part-{n}">{}</div>', "<div><div>{}</div></div>"]
+)
+def test_every_part_is_read_however_many_or_short_they_are(spark, part):
+    articles = [[prose(n, 100)] for n in range(2)]
+    articles += [[prose(n, 100) for n in range(2000)], ["a short lead", prose("middle", 300), "the end"]]
+    markup = ["".join(part.format(text, n=n) for n, text in enumerate(parts)) for parts in articles]
+    assert texts_on_one_host(spark, markup) == ["\n".join(parts) for parts in articles]
+
+
+@pytest.mark.parametrize(
+    "layout", ["<div>Our site</div><div>{}</div>", '<div class="col-8">{}</div><div class="col-4">About us</div>']
+)
+def test_a_layout_that_shares_the_path_of_the_article_stays_out(spark, layout):
+    articles = [prose(n, 100) for n in range(3)]
+    assert texts_on_one_host(spark, map(layout.format, articles)) == articles
 
 
 def test_nulls_repeats_long_pages_and_empty_tables(spark):
