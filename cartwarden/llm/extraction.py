@@ -2,25 +2,38 @@
 
 One page says little: a short article loses against a long advert. But a host's pages share their templates. So
 each page scores its containers and votes for the tag-and-class path of its best, the votes are counted per host,
-and the pages are read again at their host's winning paths.
+and each page is read again at the one that suits it best among the winning paths that it has.
 """
 
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from cartwarden.llm import arrays
 from cartwarden.llm.page_outline import Outline, outline_of
-from cartwarden.operators.firsts import top_per_key
-from cartwarden.workspace import materialize
+from cartwarden.workspace import Scratch, materialize
 
 # A container gets this share of the scores of those inside it, so it wins only if the text is spread over several.
 _INHERITED_SHARE = 0.7
 # Elements that declare themselves content are scored on all their text instead, at these weights.
 _DECLARED_CONTENT = {"article": 1.5, "main": 1.1}
 _PATH_SEPARATOR = " > "
+_MIN_VOTES = 2
+# A page's vote, the hashes of the text that it votes for and of all its text, and every path that it has.
+_BALLOT = pa.struct(
+    {
+        "path": pa.string(),
+        "own_id": pa.int64(),
+        "is_sole": pa.bool_(),
+        "text_hash": pa.int64(),
+        "page_hash": pa.int64(),
+        "candidates": pa.list_(pa.struct({"path_id": pa.int64(), "contends": pa.bool_()})),
+    }
+)
 
 
 def extract_main_text(pages: DataFrame, paths: DataFrame | None = None) -> DataFrame:
@@ -34,39 +47,32 @@ def extract_main_text(pages: DataFrame, paths: DataFrame | None = None) -> DataF
     rows. An article that is spread over several containers at one path is read from all of them, in page order.
     `paths` may be an earlier result of `winning_paths`.
     """
-    if paths is None:
-        # Once written, the paths have a known size: Spark broadcasts them while small and else splits hot hosts.
-        paths = materialize(winning_paths(pages), "host-paths")
-    guided = pages.select("page_id", "url", "html", host_of("url").alias("host")).join(paths, "host", "left")
+    with Scratch(pages.sparkSession) as scratch:
+        ballots = scratch.keep(_ballots(pages))
+        # Once written, tables have a known size: Spark broadcasts them while small and else splits hot keys.
+        paths = scratch.keep(_counted(ballots) if paths is None else paths)
+        disputed = materialize(_disputed_pages(ballots, paths), "disputed-pages")
+    guided = pages.select("page_id", "url", "html", _page_key()).join(disputed, "page_key", "left")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.small_batches(batches, "html"):
-            texts, found_at, agreed = zip(*map(_read_page, _pages(batch["html"]), batch["paths"].to_pylist()))
+            texts, found_at, agreed = zip(*map(_read_page, _pages(batch["html"]), batch["winners"].to_pylist()))
             kept = {"page_id": batch["page_id"], "url": batch["url"]}
             yield pa.record_batch({**kept, "text": texts, "path": found_at, "by_consensus": agreed})
 
     schema = pages.select("page_id", "url").schema.add("text", "string").add("path", "string")
-    return guided.select("page_id", "url", "html", "paths").mapInArrow(read, schema.add("by_consensus", "boolean"))
+    return guided.select("page_id", "url", "html", "winners").mapInArrow(read, schema.add("by_consensus", "boolean"))
 
 
-def winning_paths(pages: DataFrame, paths_per_host: int = 3, min_votes: int = 2) -> DataFrame:
-    """(host, paths): each host's paths with the most votes, best first. Ties go to the path that sorts first.
+def winning_paths(pages: DataFrame, min_votes: int = _MIN_VOTES) -> DataFrame:
+    """(host, path_id, path, votes, share, is_sole, is_fixture): every path with at least `min_votes` on its host.
 
-    A host gets several because it may have several templates. Pages without text or host don't vote. A path
-    `is_sole` if most of its voters have text in only one container there, so that the layout makes no use of it.
+    A host may have any number of templates, and so of paths. Pages without text or host don't vote. `share` is the
+    part of the pages where the path was in the running that voted for it. A path `is_sole` if most of its voters
+    have text in only one container there, so that the layout makes no use of it. It `is_fixture` if its voters
+    differ but all have the same text there, as with a standing advert.
     """
-
-    @F.arrow_udf("path string, is_sole boolean")
-    def vote(markup: pa.Array) -> pa.Array:
-        outlines = (outline_of(page) for part in arrays.text_slices(markup) for page in _pages(markup[part]))
-        return pa.array(map(_vote, outlines), pa.struct({"path": pa.string(), "is_sole": pa.bool_()}))
-
-    ballots = pages.select(host_of("url").alias("host"), vote("html").alias("vote")).select("host", "vote.*")
-    is_sole = (2 * F.count_if("is_sole") > F.count("*")).alias("is_sole")
-    votes = ballots.groupBy("host", "path").agg(F.count("*").alias("count"), is_sole)
-    valid = votes.where(F.when(F.col("path").isNotNull() & F.col("host").isNotNull(), F.col("count")) >= min_votes)
-    winners = top_per_key(valid, ["host"], [F.desc("count"), "path"], paths_per_host)
-    return winners.groupBy("host").agg(F.sort_array(F.collect_list(F.struct("place", "path", "is_sole"))).alias("paths"))
+    return _counted(_ballots(pages), min_votes)
 
 
 def host_of(url: Column | str) -> Column:
@@ -78,16 +84,96 @@ def _pages(markup: pa.Array) -> list[str]:
     return [(page or b"").decode(errors="replace") for page in markup.cast(pa.large_binary()).to_pylist()]
 
 
-def _vote(page: Outline) -> tuple[str | None, bool]:
-    path = _path(page, _best(page))
-    return path if page.blocks else None, len(_with_text(page, _containers_at(page, path))) == 1
+def _page_key() -> Column:
+    """Equal for pages of the same host and markup, which are read alike. Ids may be null or repeated."""
+    return F.unhex(F.sha2(F.concat_ws(" ", F.coalesce(host_of("url"), F.lit("")), "html"), 256)).alias("page_key")
+
+
+def _ballots(pages: DataFrame) -> DataFrame:
+    @F.arrow_udf(from_arrow_type(_BALLOT))
+    def ballot(markup: pa.Array) -> pa.Array:
+        outlines = (outline_of(page) for part in arrays.text_slices(markup) for page in _pages(markup[part]))
+        return pa.array(map(_ballot, outlines), _BALLOT)
+
+    cast = pages.select(_page_key(), host_of("url").alias("host"), ballot("html").alias("ballot"))
+    return cast.select("page_key", "host", "ballot.*")
+
+
+def _counted(ballots: DataFrame, min_votes: int = _MIN_VOTES) -> DataFrame:
+    is_vote = (F.col("path_id") == F.col("own_id")) & F.col("host").isNotNull()
+
+    def is_same_for_voters(column: str) -> Column:
+        return F.min(F.when(is_vote, F.col(column))) == F.max(F.when(is_vote, F.col(column)))
+
+    by_path = ballots.select("*", F.inline("candidates")).groupBy("host", "path_id")
+    return by_path.agg(
+        F.min(F.when(is_vote, F.col("path"))).alias("path"),
+        F.count_if(is_vote).alias("votes"),
+        F.try_divide(F.count_if(is_vote), F.count_if("contends")).alias("share"),
+        (2 * F.count_if(is_vote & F.col("is_sole")) > F.count_if(is_vote)).alias("is_sole"),
+        (is_same_for_voters("text_hash") & ~is_same_for_voters("page_hash")).alias("is_fixture"),
+    ).where(F.col("votes") >= max(min_votes, 1))
+
+
+def _disputed_pages(ballots: DataFrame, paths: DataFrame) -> DataFrame:
+    """(page_key, winners): the winning paths that a page has, which may be none.
+
+    A page needs no row if its only winner is the one container that it voted for. The fewer rows there are, the
+    longer they can be sent to the pages, instead of shuffling the markup.
+    """
+    settled_id = F.when(F.col("is_sole"), F.col("own_id")).alias("settled_id")
+    candidates = ballots.select("page_key", "host", settled_id, F.explode("candidates.path_id").alias("path_id"))
+    winner = F.when(F.col("votes").isNotNull(), F.struct("path", "path_id", "votes", "share", "is_sole", "is_fixture"))
+    by_page = candidates.distinct().join(paths, ["host", "path_id"], "left").groupBy("page_key", "settled_id")
+    found = by_page.agg(F.sort_array(F.collect_list(winner)).alias("winners"))
+    return found.where(~F.col("winners.path_id").eqNullSafe(F.array("settled_id"))).drop("settled_id")
+
+
+def _ballot(page: Outline) -> tuple:
+    if not page.blocks:
+        return None, None, False, None, None, [(path_id, False) for path_id in _by_path(page)]
+    best, by_path = _best(page), _by_path(page)
+    own_id, own = next((path_id, matches) for path_id, matches in by_path.items() if best in matches)
+    wrappers = _wrappers(page) - {best}
+    candidates = [(path_id, not wrappers.issuperset(matches)) for path_id, matches in by_path.items()]
+    hashes = _hash(_text(page, [best])), _hash(_text(page, [0]))
+    return _path(page, best), own_id, len(_with_text(page, own)) == 1, *hashes, candidates
 
 
 def _read_page(markup: str, winners: Sequence[dict] | None) -> tuple[str, str, bool]:
+    """The text, its path, and whether that is a winning one. `winners` is None if the host agrees with the page."""
     page = outline_of(markup)
-    winner = next((each for each in winners or () if _containers_at(page, each["path"])), None)
-    path, is_sole = (winner["path"], winner["is_sole"]) if winner else (_path(page, _best(page)), False)
-    return _text(page, _article_parts(page, _containers_at(page, path), is_sole)), path, bool(winner)
+    best, by_path = _best(page), _by_path(page)
+    if winners:
+        winner = _most_fitting(page, best, by_path, winners)
+        matches, is_sole = by_path[winner["path_id"]], winner["is_sole"]
+    else:
+        matches, is_sole = next(matches for matches in by_path.values() if best in matches), False
+    return _text(page, _article_parts(page, matches, is_sole)), _path(page, matches[0]), winners != []
+
+
+def _most_fitting(page: Outline, best: int, by_path: dict[int, list[int]], winners: Sequence[dict]) -> dict:
+    """The winning path to read a page at. Ties go to the path that sorts first.
+
+    Fixtures and mere wrappers come last, and before them paths where the page has no text. Of the rest, the page's
+    own best path is taken if none has more votes. Otherwise the share of the votes counts before their number: a
+    rare template's path that wins wherever it occurs beats a teaser at the path of a common one.
+    """
+    _, scores = _scores(page)
+    wrappers, most_votes = _wrappers(page) - {best}, max(winner["votes"] for winner in winners)
+
+    def rank(winner: dict) -> tuple:
+        matches = by_path[winner["path_id"]]
+        return (
+            not winner["is_fixture"] and not wrappers.issuperset(matches),
+            bool(_with_text(page, matches)),
+            best in matches and winner["votes"] == most_votes,
+            winner["share"],
+            winner["votes"],
+            max(scores[index] for index in matches),
+        )
+
+    return max(winners, key=rank)
 
 
 def _article_parts(page: Outline, matches: Sequence[int], is_sole: bool) -> Sequence[int]:
@@ -147,11 +233,22 @@ def _path(page: Outline, index: int | None) -> str:
     return _PATH_SEPARATOR.join(reversed(steps))
 
 
-def _containers_at(page: Outline, path: str) -> list[int]:
-    steps = path.split(_PATH_SEPARATOR)
-    steps_matched: dict[int | None, int] = {None: 0}
+def _by_path(page: Outline) -> dict[int, list[int]]:
+    """The containers in page order, by a hash of their path. Spelling the paths out is quadratic in the depth."""
+    path_ids: dict[int | None, int] = {None: 0}
+    found: dict[int, list[int]] = {}
     for index, container in enumerate(page.containers):
-        matched = steps_matched.get(container.parent, len(steps))
-        if matched < len(steps) and steps[matched] == container.step:
-            steps_matched[index] = matched + 1
-    return [index for index, matched in steps_matched.items() if matched == len(steps)]
+        path_ids[index] = _hash(f"{path_ids[container.parent]} {container.step}")
+        found.setdefault(path_ids[index], []).append(index)
+    return found
+
+
+def _wrappers(page: Outline) -> set[int]:
+    """The containers whose text all lies in one container inside them. They are not in the running for a vote."""
+    spans = [(container.first_block, container.end_block) for container in page.containers]
+    parents = {index: page.containers[index].parent for index in _with_text(page, range(1, len(spans)))}
+    return {parent for index, parent in parents.items() if spans[index] == spans[parent]}
+
+
+def _hash(text: str) -> int:
+    return xxhash.xxh3_64_intdigest(text.encode(errors="surrogatepass")) - 2**63

@@ -94,6 +94,23 @@ def test_a_layout_that_shares_the_path_of_the_article_stays_out(spark, layout):
     assert texts_on_one_host(spark, map(layout.format, articles)) == articles
 
 
+def test_every_template_of_a_host_has_its_own_consensus(spark):
+    markup, articles = [], []
+    for name in "abcdef":
+        articles += [prose((name, 0), 100), prose((name, 1), 100), f"short {name}"]
+        markup += [f'<div class="x{name}">{prose(name, 30)}</div><div class="{name}">{text}' for text in articles[-3:]]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert texts_on_one_host(spark, markup) == articles
+
+
+def test_a_teaser_an_empty_container_or_a_standing_advert_does_not_replace_the_article(spark):
+    layouts = ['<div class="a">{}</div>'] * 5
+    layouts += ['<div class="a">a teaser</div><div class="b">{}</div>', '<div class="a"></div><div class="c">{}'] * 2
+    articles = [prose(n, 100) for n in range(len(layouts))] + ["short", "brief"]
+    layouts += [f'<div class="x">{prose("offer", 30)}</div><div class="a">{{}}</div>'] * 2
+    assert texts_on_one_host(spark, map(str.format, layouts, articles)) == articles
+
+
 def test_nulls_repeats_long_pages_and_empty_tables(spark):
     long = [prose(n, 100) for n in range(2000)]
     rows = [(1, None, "<p>a"), (1, None, "<p>a"), (2, "?", None), (None, "", ""), (3, "x", "<nav>only a menu</nav>")]
