@@ -41,7 +41,11 @@ reached(doc_id, origin) AS (
     UNION
     SELECT b, origin FROM reached JOIN links ON a = doc_id
 )
-SELECT doc_id, (SELECT count(*) FROM shingles WHERE doc_id = reached.doc_id) AS n_shingles, min(origin) AS component_id
+SELECT
+    doc_id,
+    (SELECT count(*) FROM shingles WHERE doc_id = reached.doc_id) AS n_shingles,
+    min(origin) AS component_id,
+    (SELECT count(*) FROM links WHERE a = reached.doc_id AND b <> a) AS n_links
 FROM reached
 GROUP BY doc_id
 """

@@ -83,8 +83,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group of near copies: five-word shingles, linked at a Jaccard similarity of 0.8."""
-    return jaccard.similar_groups(read_table(spark, data_dir, "documents"))
+    """Each document's group of near copies and number of links: five-word shingles, at a Jaccard similarity of 0.8."""
+    return jaccard.similar_groups(read_table(spark, data_dir, "documents"), count_links=True)
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,6 +29,15 @@ def test_a_query_returns_what_its_sql_does(spark, sample_shop, query, sql):
     assert_same_as_sql(query(spark, sample_shop), sql, sample_shop)
 
 
+def test_near_duplicate_groups_come_with_each_documents_number_of_links(spark, tmp_path):
+    words = prose("chain", 130).split()
+    chain = [" ".join(words[start : start + 104]) for start in (0, 10, 20)]
+    texts = [*chain, chain[0], prose("alone", 50), None]
+    pq.write_table(pa.table({"doc_id": range(len(texts)), "text": texts}), tmp_path / "documents.parquet")
+    found = tuples(queries.near_duplicate_groups(spark, str(tmp_path)), "doc_id", "component_id", "n_links")
+    assert found == [(0, 0, 2), (1, 0, 3), (2, 0, 1), (3, 0, 2), (4, 4, 0), (5, 5, 0)]
+
+
 @pytest.mark.parametrize(
     ("name", "table", "key"),
     [("formatted_chats", "conversations", "conv_id"), ("document_fingerprints", "documents", "doc_id")],
