@@ -11,6 +11,8 @@ from cartwarden.workspace import Scratch
 MAX_BROADCAST_KEYS_SETTING = "spark.cartwarden.maxBroadcastKeys"
 # Keys are numbers or at most 50 characters, so this many take up some tens of megabytes.
 DEFAULT_MAX_BROADCAST_KEYS = 500_000
+# A key with more than this share of the rows is hot. The search for such keys names a hundred at most.
+HOT_SHARE = 0.01
 
 
 def fence(rows: DataFrame) -> DataFrame:
@@ -32,6 +34,26 @@ def join_summary(rows: DataFrame, summary: DataFrame, on: str | list[str], how:
     return rows.join(fence(summary), on, how)
 
 
+def look_up(rows: DataFrame, table: DataFrame, key: str, origin: DataFrame | None = None) -> DataFrame:
+    """A left join that deals the rows of hot keys, and those without a key, out over all tasks.
+
+    Adaptive execution leaves a hot key in one task until that is both large and several times the median. Here the
+    table's rows for such a key are copied, and each row meets one of the copies. Which keys count as hot has no
+    bearing on the result. Finding them takes one scan of the key column, at once; if the rows are costly to compute,
+    give the `origin` that they take their keys from. A stream can't be scanned ahead and is joined as it is.
+    """
+    columns = [*rows.columns, *(name for name in table.columns if name != key)]
+    if rows.isStreaming:
+        return rows.join(table, key, "left").select(*columns)
+    (hot_keys,) = (rows if origin is None else origin).freqItems([key], HOT_SHARE).first()
+    is_hot = F.col(key).isin([value for value in hot_keys if value is not None])
+    copies = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # A hash rather than a random number, so that a repeated task sends every row where it went before.
+    copy = F.when(is_hot | F.col(key).isNull(), F.pmod(F.hash(*rows.columns), F.lit(copies))).otherwise(0)
+    copied = table.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.when(is_hot, copies - 1).otherwise(0))))
+    return rows.withColumn("_copy", copy).join(copied, [key, "_copy"], "left").select(*columns)
+
+
 def narrowed(table: DataFrame, key: str, rows: DataFrame, row_count: int) -> DataFrame:
     """As much of a large table as some counted rows need for looking up their keys in it.
 

@@ -11,6 +11,7 @@ from cartwarden import files
 from cartwarden.functions.numbers import total
 from cartwarden.functions.rules import is_fraud
 from cartwarden.functions.times import label_utc
+from cartwarden.operators.joins import look_up
 from cartwarden.plans import marts
 from cartwarden.schemas import ORDERS, PRODUCTS, STAGED_COLUMNS, USERS, TableSpec
 from cartwarden.session import side_by_side
@@ -35,16 +36,24 @@ def stage(rows: DataFrame, spec: TableSpec) -> DataFrame:
     return rows.select(*columns, created.alias("created_at"))
 
 
-def with_product_details(orders: DataFrame, products: DataFrame, *more: Column) -> DataFrame:
-    """Add the product's category, name, list price and any `more` columns; all null if it is unknown."""
+def with_product_details(
+    orders: DataFrame, products: DataFrame, *more: Column, origin: DataFrame | None = None
+) -> DataFrame:
+    """Add the product's category, name, list price and any `more` columns; all null if it is unknown.
+
+    Best sellers are sought in the orders or, if those are costly to compute, in their `origin`.
+    """
     details = products.select("product_id", "category", "product_name", F.col("price").alias("unit_price"), *more)
-    return orders.join(details, "product_id", "left").select(*orders.columns, *details.columns[1:])
+    return look_up(orders, details, "product_id", origin)
 
 
-def with_user_details(orders: DataFrame, users: DataFrame) -> DataFrame:
-    """Add the user's name and email; both null if the user is unknown."""
+def with_user_details(orders: DataFrame, users: DataFrame, origin: DataFrame | None = None) -> DataFrame:
+    """Add the user's name and email; both null if the user is unknown.
+
+    Busy accounts are sought in the orders or, if those are costly to compute, in their `origin`.
+    """
     details = users.select("user_id", F.col("name").alias("user_name"), "email")
-    return orders.join(details, "user_id", "left").select(*orders.columns, *details.columns[1:])
+    return look_up(orders, details, "user_id", origin)
 
 
 class ModelBuild:

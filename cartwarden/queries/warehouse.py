@@ -90,7 +90,8 @@ def fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def orders_with_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The star schema flattened for a dashboard: every order with its product and its user."""
     build = _new_build(spark, data_dir)
-    return with_user_details(with_product_details(build.view(ORDERS), build.view(PRODUCTS)), build.view(USERS))
+    orders = build.view(ORDERS)
+    return with_user_details(with_product_details(orders, build.view(PRODUCTS)), build.view(USERS), origin=orders)
 
 
 def fraud_by_user(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,8 @@ def _measures() -> list[Column]:
 
 def fraud_cases(orders: DataFrame, users: DataFrame, products: DataFrame) -> DataFrame:
     """Every fraud order with what is known of its user and product."""
-    cases = with_product_details(with_user_details(stage(orders.where(is_fraud()), ORDERS), users), products)
+    frauds = stage(orders.where(is_fraud()), ORDERS)
+    cases = with_product_details(with_user_details(frauds, users), products, origin=frauds)
     who, what = ("user_id", "user_name", "email"), ("product_id", "product_name", "category")
     return cases.select("order_id", *who, *what, "quantity", "amount", "country", "created_at")
 

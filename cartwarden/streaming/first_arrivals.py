@@ -61,7 +61,7 @@ class FactFeed(InOrderJob):
     def write(self, batch: DataFrame, commit: str) -> None:
         with cached(batch) as size, self.known.unseen(first_arrivals(batch), "order_id") as orders:
             products = narrowed(self.masters.read(PRODUCTS), "product_id", batch, size)
-            rows = with_product_details(stage(orders, ORDERS), products)
+            rows = with_product_details(stage(orders, ORDERS), products, origin=batch)
             by_day = rows.withColumn("order_day", F.to_date(utc_reading(F.col("created_at"))))
             added = self.fact.append(by_day.hint("rebalance", "order_day"), commit)
         # The ids are written last, so a repeated micro-batch finds the same ones new.

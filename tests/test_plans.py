@@ -11,14 +11,14 @@ from cartwarden.operators import joins, ordered
 from cartwarden.plans.loading import extract_day
 from cartwarden.plans.master_keys import with_violations
 from cartwarden.plans.messages import score
-from cartwarden.plans.models import with_product_details
+from cartwarden.plans.models import with_product_details, with_user_details
 from cartwarden.plans.quality import failed_checks
 from cartwarden.queries import analysis, catalogue
 from cartwarden.reports.behaviour import velocity
 from cartwarden.sources.shop import ShopData
 from cartwarden.streaming.lookups import ReviewMatcher
 from cartwarden.workspace import Scratch
-from tests.support import settings
+from tests.support import settings, tuples
 
 REPORTS = [name for name, query in catalogue().items() if query.__module__ == analysis.__name__]
 
@@ -96,6 +96,27 @@ def test_a_hot_product_is_split_in_lookups(spark, skewed_orders):
         assert largest_task_share(joins.join_summary(skewed_orders, per_product, "product_id")) < 0.1
 
 
+@pytest.mark.parametrize("hot_id", ["0", "-1", "NULL"], ids=["known", "unknown", "missing"])
+def test_lookups_spread_a_hot_id_that_adaptive_execution_leaves_whole(spark, skewed_orders, hot_id):
+    ids = f"IF(product_id = 0, {hot_id}, product_id)"
+    orders = skewed_orders.selectExpr("order_id", f"{ids} AS product_id", f"{ids} AS user_id")
+    products = spark.range(5000).selectExpr("id AS product_id", "'' AS category", "'' AS product_name", "id AS price")
+    users = spark.range(5000).selectExpr("id AS user_id", "'' AS name", "'' AS email")
+    with settings(spark, SKEW_PRONE | {"spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256m"}):
+        fact = with_product_details(orders, products)
+        assert largest_task_share(with_user_details(fact, users)) < 0.1
+        assert largest_task_share(fact) < 0.1
+
+
+@pytest.mark.parametrize("hot_in_origin", ["true", "key = 7", "false"])
+def test_a_lookup_returns_the_rows_of_a_left_join_whichever_keys_are_hot(spark, hot_in_origin):
+    rows = spark.range(3000).selectExpr("id % 1000 AS number", "nullif(IF(id % 2 = 0, 0, id % 500), 1) AS key")
+    table = spark.range(600).selectExpr("id AS detail", "nullif(id % 400, 3) AS key")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        found = joins.look_up(rows, table, "key", origin=rows.where(hot_in_origin))
+        assert tuples(found) == tuples(rows.join(table, "key", "left"), "number", "key", "detail")
+
+
 def test_a_hot_group_is_split_in_windows(spark, skewed_orders):
     keys, order = ["product_id"], ["at", "order_id"]
     with settings(spark, SKEW_PRONE):
