@@ -7,6 +7,9 @@ from contextlib import closing, contextmanager
 from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, SparkSession
 
+# For tables that hold the whole history. On ids and names it takes much less space than Spark's default.
+HISTORY_CODEC = "zstd"
+
 
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Hadoop's FileSystem and Path objects for a path."""
@@ -82,7 +85,9 @@ def committing(spark: SparkSession, parent: str, name: str) -> Iterator[str]:
         raise
 
 
-def write_whole(rows: DataFrame, parent: str, name: str, partition_by: Sequence[str] = ()) -> None:
+def write_whole(
+    rows: DataFrame, parent: str, name: str, partition_by: Sequence[str] = (), codec: str | None = None
+) -> None:
     """Write the new Parquet folder `parent/name` in one commit."""
     with committing(rows.sparkSession, parent, name) as pending:
-        rows.write.partitionBy(*partition_by).parquet(pending)
+        rows.write.partitionBy(*partition_by).parquet(pending, compression=codec)

@@ -1,7 +1,8 @@
 """Tests of what the night built. They reconcile store, warehouse, star schema and marts, and change none of them."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import reduce
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,21 @@ from cartwarden.plans.marts import PRODUCT_GROUP
 from cartwarden.schemas import ORDERS, PRODUCTS, USERS
 from cartwarden.sources.shop import TableSource
 
+# Per table the test of its load, and the test of its model, which has the model's name.
+_KEY_TESTS = {
+    USERS: ("users_loaded", "dim_users"),
+    PRODUCTS: ("products_loaded", "dim_products"),
+    ORDERS: ("orders_loaded", "fact_orders"),
+}
+_TESTS = (
+    *(name for names in _KEY_TESTS.values() for name in names),
+    "fact_user_known",
+    "fact_product_known",
+    "user_mart",
+    "product_mart",
+    "summary_mart",
+)
+
 
 def check_models(store: TableSource, warehouse: TableSource, models: Mapping[str, DataFrame], root: str) -> DataFrame:
     """Run all tests, write `model_failures` and `model_results` under `root`, and return the latter.
@@ -21,11 +37,9 @@ def check_models(store: TableSource, warehouse: TableSource, models: Mapping[str
     The results are (test_name, failures, passed). The failures name the key or group as `subject`, with the number
     of rows or fraud cases that was `expected` there and that was `found`.
     """
-    tests = _failures(store, warehouse, models)
-    named = (failed.select(F.lit(name).alias("test_name"), "*") for name, failed in tests.items())
-    failures = replace_table(reduce(DataFrame.unionByName, named), root, "model_failures")
-    counts = failures.agg(*(total("failures", where=F.col("test_name") == name).alias(name) for name in tests))
-    results = counts.unpivot([], list(tests), "test_name", "failures").withColumn("passed", F.col("failures") == 0)
+    failures = replace_table(reduce(DataFrame.unionByName, _failures(store, warehouse, models)), root, "model_failures")
+    counts = failures.agg(*(total("failures", where=F.col("test_name") == name).alias(name) for name in _TESTS))
+    results = counts.unpivot([], list(_TESTS), "test_name", "failures").withColumn("passed", F.col("failures") == 0)
     return replace_table(results, root, "model_results")
 
 
@@ -34,13 +48,13 @@ def last_results(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root}/model_results")
 
 
-def _failures(store: TableSource, warehouse: TableSource, models: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    tests = {}
-    for spec, model in ((USERS, "dim_users"), (PRODUCTS, "dim_products"), (ORDERS, "fact_orders")):
-        tests[f"{spec.name}_loaded"] = _not_exactly_once(store.read(spec), warehouse.read(spec), spec.key)
-        tests[model] = _not_exactly_once(warehouse.read(spec), models[model], spec.key)
-    tests["fact_user_known"] = _orphans(models["fact_orders"], models["dim_users"], USERS.key)
-    tests["fact_product_known"] = _orphans(models["fact_orders"], models["dim_products"], PRODUCTS.key)
+def _failures(store: TableSource, warehouse: TableSource, models: Mapping[str, DataFrame]) -> Iterator[DataFrame]:
+    for spec, (load_test, model) in _KEY_TESTS.items():
+        yield _not_exactly_once(store.read(spec), {load_test: warehouse.read(spec), model: models[model]}, spec.key)
+    tests = {
+        "fact_user_known": _orphans(models["fact_orders"], models["dim_users"], USERS.key),
+        "fact_product_known": _orphans(models["fact_orders"], models["dim_products"], PRODUCTS.key),
+    }
 
     # The marts are held against counts that share no code with theirs.
     frauds = warehouse.read(ORDERS).where(is_fraud())
@@ -51,12 +65,27 @@ def _failures(store: TableSource, warehouse: TableSource, models: Mapping[str, D
     tests["user_mart"] = _miscounted(by_user, user_mart, ["user_name", "email"])
     tests["product_mart"] = _miscounted(by_product, models["mart_fraud_by_product"], PRODUCT_GROUP)
     tests["summary_mart"] = _miscounted(frauds.groupBy().count(), models["mart_total_saved_grand"], [])
-    return tests
+    yield from (failed.select(F.lit(name).alias("test_name"), "*") for name, failed in tests.items())
+
+
+def _not_exactly_once(source: DataFrame, copies: Mapping[str, DataFrame], key: str) -> DataFrame:
+    """Test a chain of copies, given by test name: each must hold every key of the table before it exactly once.
+
+    All the tests share one shuffle, through which each table's keys pass once.
+    """
+    tables = [source, *copies.values()]
+    sides = (table.select(F.col(key).alias("subject"), F.lit(n).alias("side")) for n, table in enumerate(tables))
+    # A table has nearly every key once, so counting ahead of the shuffle would fill memory and merge nothing.
+    by_key = reduce(DataFrame.unionByName, sides).repartition("subject").groupBy("subject")
+    counts = by_key.agg(F.array(*(F.count_if(F.col("side") == n) for n in range(len(tables)))).alias("rows"))
 
+    def failure(n: int, name: str) -> Column:
+        offered, found = F.col("rows")[n], F.col("rows")[n + 1]
+        return F.when((offered > 0) & (found != 1), F.struct(F.lit(name).alias("test_name"), found.alias("found")))
 
-def _not_exactly_once(source: DataFrame, copy: DataFrame, key: str) -> DataFrame:
-    compared = _compared(source, F.lit(1), copy, F.lit(1), F.col(key))
-    return compared.where((F.col("expected") > 0) & (F.col("found") != 1)).withColumn("expected", F.lit(1))
+    irregular = counts.where(F.col("rows") != F.array_repeat(F.lit(1).cast("bigint"), len(tables)))
+    failed = irregular.select("subject", F.inline(F.array_compact(F.array(*starmap(failure, enumerate(copies))))))
+    return failed.selectExpr("test_name", "subject", "1 AS expected", "found", "1 AS failures")
 
 
 def _miscounted(counts: DataFrame, mart: DataFrame, group: Sequence[str]) -> DataFrame:
@@ -74,6 +103,6 @@ def _compared(source: DataFrame, expected: Column, copy: DataFrame, found: Colum
 
 
 def _orphans(fact: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
-    """Every row of an unknown id is a failure. They are counted before the join, so a hot id is one row in it."""
-    unknown = fence(fact.groupBy(key).count()).join(dimension, key, "left_anti")
-    return unknown.selectExpr(f"{key} AS subject", "0 AS expected", "count AS found", "count AS failures")
+    """Every row of a null or unknown id is a failure. Each task counts its own first, so a hot id is few rows."""
+    compared = _compared(dimension.where(F.col(key).isNotNull()), F.lit(1), fact, F.lit(1), F.col(key))
+    return compared.where(F.col("expected") == 0).withColumn("failures", F.col("found"))

@@ -124,7 +124,7 @@ class ModelBuild:
         return self.built
 
     def _table(self, name: str, rows: DataFrame) -> DataFrame:
-        files.write_whole(rows, self.models.versions_path(name), f"build={self.name}")
+        files.write_whole(rows, self.models.versions_path(name), f"build={self.name}", codec=files.HISTORY_CODEC)
         self.built[name] = self.spark.read.schema(rows.schema).parquet(self.models.path(name, self.name))
         return self.built[name]
 

@@ -41,7 +41,7 @@ class Warehouse:
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(LOAD_DAY)
-            .parquet(self.path(spec))
+            .parquet(self.path(spec), compression=files.HISTORY_CODEC)
         )
         self.refresh_names(spec)
         return written.get["rows"]

@@ -1,14 +1,17 @@
 """Models change all at once, can be found by name, and are tested against their sources."""
 
 import uuid
+from itertools import product
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from cartwarden.plans import flows, loading
 from cartwarden.plans.model_checks import check_models
 from cartwarden.plans.models import ModelBuild
-from cartwarden.schemas import USERS
+from cartwarden.schemas import ORDERS, USERS
 from cartwarden.sources.catalog import Catalog
 from cartwarden.sources.model_store import MODEL_TABLES, ModelStore
 from cartwarden.sources.warehouse import Warehouse
@@ -78,3 +81,41 @@ def test_the_night_tests_its_build_and_the_tests_name_what_is_stale_or_doubled(s
         ("summary_mart", "{}", 2, 1),
         ("user_mart", '{"user_name":null,"email":null}', 2, 1),
     ]
+
+
+def test_the_tests_of_load_and_model_take_the_warehouse_keys_once(spark, first_night, tmp_path):
+    warehouse, models = first_night
+    keys_read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(key):
+        keys_read.add(1)
+        return key
+
+    class Watched:
+        def read(self, spec):
+            return warehouse.read(spec).withColumns({spec.key: counted(spec.key)} if spec is ORDERS else {})
+
+    check_models(Rows(spark, **TABLES), Watched(), models.read(), f"{tmp_path}/watched")
+    assert keys_read.value == warehouse.read(ORDERS).count()
+
+
+def test_each_copy_is_held_against_the_table_before_it_whatever_the_third_holds(spark, tmp_path):
+    keys = {"".join(map(str, counts)): counts for counts in product(range(3), repeat=3)} | {None: (1, 2, 3)}
+    users = [{"user_id": None}]
+    store, warehouse, modelled = (
+        Rows(spark, users=users, orders=[order(key, user_id=None) for key in keys for _ in range(keys[key][side])])
+        for side in range(3)
+    )
+    check_models(store, warehouse, ModelBuild(spark, modelled, f"{tmp_path}/models").run(), str(tmp_path))
+    failures = spark.read.parquet(f"{tmp_path}/model_failures")
+    for side, name in enumerate(("orders_loaded", "fact_orders")):
+        wanted = [(name, key, 1, rows[side + 1], 1) for key, rows in keys.items() if rows[side] and rows[side + 1] != 1]
+        assert tuples(failures.where(F.col("test_name") == name)) == sorted(wanted, key=lambda row: row[1] or "")
+    assert tuples(failures.where("test_name = 'fact_user_known'")) == [("fact_user_known", None, 0, 30, 30)]
+
+
+def test_the_warehouse_and_the_models_are_stored_with_the_dense_codec(first_night, tmp_path):
+    for folder in ("warehouse/orders", "models/versions/fact_orders"):
+        footers = [pq.read_metadata(file) for file in data_files(tmp_path / folder)]
+        assert {footer.row_group(0).column(0).compression for footer in footers if footer.num_rows} == {"ZSTD"}
